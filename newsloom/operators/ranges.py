@@ -1,0 +1,30 @@
+"""Cutting a numeric column into ordered ranges."""
+
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsloom.functions.binding import ColumnOrName, as_column
+
+
+def with_range_number(rows: DataFrame, name: str, value: Column, ranges: int) -> DataFrame:
+    """Number up to ``ranges`` ranges of a non-null ``value`` from 0, each with about the same share of the rows.
+
+    The borders are estimated once and then fixed, so a recomputed row always falls into the same range. Equal values
+    share a range.
+    """
+    valued = rows.withColumn("_value", value.cast("double"))
+    shares = [step / ranges for step in range(1, ranges)]
+    borders = shares and valued.agg(F.percentile_approx("_value", shares, max(1000, 10 * ranges))).first()[0]
+    if not borders:
+        return rows.withColumn(name, F.lit(0))
+    numbering = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="_value", outputCol="_range")
+    return numbering.transform(valued).select(*rows.columns, F.col("_range").cast("int").alias(name))
+
+
+def magnitude_range(value: ColumnOrName) -> Column:
+    """A number that never falls as ``value`` rises and changes about every 1%: under 9,000 ranges for all bigints."""
+    value = as_column(value).cast("double")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 100)

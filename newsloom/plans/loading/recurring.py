@@ -1,0 +1,249 @@
+"""Loads that run again and again on a growing input, and must take every file or record exactly once."""
+
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsloom.functions.text import fingerprint
+from newsloom.functions.times import time_literal, week_of
+from newsloom.operators.documents import parse_documents
+from newsloom.operators.feed import story_sightings, timed_records
+from newsloom.operators.running import with_group_min
+from newsloom.operators.validation import check_documents, is_valid
+from newsloom.plans.loading.silver import silver_rows, valid_documents
+from newsloom.schemas import SESSION_KEY, STORY_KEY
+from newsloom.sinks.table import Progress, Table
+from newsloom.sinks.warehouse import ARTICLES_TABLE, OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
+from newsloom.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+CUTOFFS = (datetime(2025, 3, 24), datetime(2025, 4, 14), datetime.max)
+
+_LOAD_NUMBER = "load_no"
+
+
+class LoadStopped(RuntimeError):
+    """A load was stopped on request, between writing a batch and publishing it."""
+
+
+class Batch(NamedTuple):
+    rows: DataFrame
+    progress: Progress | None
+
+
+def pending_weeks(rows: DataFrame, arrival: str, table: Table) -> list[Batch]:
+    """The rows that arrived after those that ``table`` has taken, as one batch per week of the ``arrival`` column.
+
+    The table remembers the last arrival time, not the week, so a week that was still filling is continued later. A
+    missing table gets at least an empty batch, which creates it. Each batch is a range that the scan can skip to.
+    """
+    taken = table.position(arrival)
+    if taken:
+        rows = rows.where(F.col(arrival) > time_literal(datetime.fromisoformat(taken)))
+    weeks = rows.groupBy(week_of(arrival)).agg(F.min(arrival), F.max(arrival)).collect()
+    batches = [
+        Batch(
+            rows.where(F.col(arrival).between(time_literal(first), time_literal(last))),
+            Progress(arrival, last.isoformat(timespec="microseconds")),
+        )
+        for _, first, last in sorted(weeks)
+    ]
+    return batches if batches or table.exists() else [Batch(rows, None)]
+
+
+def load_pending_weeks(
+    files: DataFrame, sites: DataFrame, table: Table, run_time: datetime | None = None, stop_at: float | None = None
+) -> None:
+    """Append the valid files that the table lacks, week by week.
+
+    ``stop_at`` is for recovery drills: the load stops that far through its batches (0.5 is the middle one), with that
+    batch's rows written but not published.
+    """
+    batches = pending_weeks(files, "landed_at", table)
+    for number, batch in enumerate(batches):
+        load = table.stage(silver_rows(valid_documents(batch.rows), sites, run_time))
+        if stop_at is not None and number == int(stop_at * len(batches)):
+            raise LoadStopped(f"Stopped in batch {number + 1} of {len(batches)}")
+        table.publish(load, progress=batch.progress)
+
+
+def warehouse_load_restart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    schema: str = SILVER_SCHEMA,
+    table: str = ARTICLES_TABLE,
+    stop_at: float = 0.5,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Load session files week by week through a stop and a restart, and audit each file's rows in the table.
+
+    Rows and progress are published in one step, so the restart repeats the interrupted week and no other. ``stop_at``
+    places the stop as a share of the batches; with 1 the load runs undisturbed.
+    """
+    run_time = run_time or datetime.now()
+    warehouse = Warehouse(spark, output_dir)
+    files, sites = read_table(spark, data_dir, "session_files"), read_table(spark, data_dir, "sites")
+    try:
+        load_pending_weeks(files, sites, warehouse.table(schema, table), run_time, stop_at)
+    except LoadStopped as stop:
+        log.info("%s; restarting from the stored progress", stop)
+        load_pending_weeks(files, sites, warehouse.table(schema, table), run_time)
+
+    per_file = warehouse.table(schema, table).read().groupBy("file_id")
+    return per_file.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("pos").alias("distinct_positions"),
+        F.sum("title_length").alias("title_length_sum"),
+    )
+
+
+def load_new_files(
+    files: DataFrame, sites: DataFrame, table: Table, load_log: Table, run_time: datetime | None = None
+) -> None:
+    """Decide on every file that the log does not know yet, and append those that are valid and not duplicates.
+
+    The decisions are logged before the rows are appended. A run that dies in between is completed by the next one.
+    """
+
+    def append_logged(load_no: int) -> None:
+        accepted = load_log.read().where((F.col("load_no") == load_no) & (F.col("outcome") == "loaded"))
+        documents = parse_documents(files.join(accepted, "file_id", "left_semi"))
+        table.load(silver_rows(documents, sites, run_time), progress=Progress(_LOAD_NUMBER, load_no))
+
+    logged = load_log.position(_LOAD_NUMBER) or 0
+    if (table.position(_LOAD_NUMBER) or 0) < logged:
+        append_logged(logged)
+    load_log.load(_decide(files, load_log, logged + 1), progress=Progress(_LOAD_NUMBER, logged + 1))
+    append_logged(logged + 1)
+
+
+def _decide(files: DataFrame, load_log: Table, load_no: int) -> DataFrame:
+    """The log rows for new files. Payloads are compared by digest, so earlier files need not be read again."""
+    if load_log.exists():
+        files = files.join(load_log.read(), "file_id", "left_anti")
+    arrivals = check_documents(parse_documents(files)).select(
+        "file_id",
+        "site_id",
+        "landed_at",
+        F.lit(load_no).cast("bigint").alias("load_no"),
+        "status",
+        fingerprint("payload").alias("digest"),
+    )
+    if load_log.exists():
+        arrivals = arrivals.unionByName(load_log.read().where(F.col("outcome") == "loaded").select(arrivals.columns))
+
+    seniority = F.struct("load_no", "landed_at", "file_id")
+    compared = with_group_min(arrivals, "original", seniority, keys=["site_id", "digest"], row_id="file_id")
+    is_duplicate = is_valid() & (F.col("original.file_id") != F.col("file_id"))
+    return compared.where(F.col("load_no") == load_no).select(
+        *arrivals.columns,
+        F.when(is_duplicate, "duplicate").when(is_valid(), "loaded").otherwise("rejected").alias("outcome"),
+        F.when(is_duplicate, F.col("original.file_id")).alias("duplicate_of"),
+    )
+
+
+def warehouse_load_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    schema: str = SILVER_SCHEMA,
+    table: str = ARTICLES_TABLE,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Run one load per cut-off time, each taking only the new files that landed before it, and return the load log.
+
+    A file whose site already delivered the very same text is logged as a duplicate and not loaded. A scheduler passes
+    one cut-off per run; the default catches up on an archive in three steps.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    target, load_log = warehouse.table(schema, table), warehouse.table(OPERATIONS_SCHEMA, f"{schema}_{table}_load_log")
+    files, sites = read_table(spark, data_dir, "session_files"), read_table(spark, data_dir, "sites")
+    for cutoff in cutoffs:
+        load_new_files(files.where(F.col("landed_at") < time_literal(cutoff)), sites, target, load_log, run_time)
+
+    audited = load_log.read().join(target.read().groupBy("file_id").count(), "file_id", "left")
+    return audited.select("file_id", "load_no", "outcome", F.zeroifnull("count").alias("rows_in_table"), "duplicate_of")
+
+
+def session_reload_replace(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    schema: str = SILVER_SCHEMA,
+    table: str = ARTICLES_TABLE,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Load session files week by week, letting a later valid file replace all rows of its session; return the table.
+
+    Files without a session id are only appended. Old and new rows are swapped in one step, so a failure leaves the old
+    ones.
+    """
+    target = Warehouse(spark, output_dir).table(schema, table)
+    sites = read_table(spark, data_dir, "sites")
+    own_group = F.when(F.col("session_id").isNull(), F.col("file_id"))
+    document = F.struct("file_id", "timestamp", "articles_count", "records")
+    for batch in pending_weeks(read_table(spark, data_dir, "session_files"), "landed_at", target):
+        latest = (
+            valid_documents(batch.rows)
+            .groupBy(*SESSION_KEY, own_group)
+            .agg(F.max_by(document, F.struct("landed_at", "file_id")).alias("document"))
+            .select(*SESSION_KEY, "document.*")
+        )
+        target.upsert(silver_rows(latest, sites, run_time), SESSION_KEY, batch.progress)
+    return target.read().select("file_id", "pos", *SESSION_KEY, "url", "title", "description")
+
+
+def story_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    schema: str = SILVER_SCHEMA,
+    table: str = "stories",
+) -> DataFrame:
+    """Merge the records received since the last run into a table with one current row per story, and return it.
+
+    The record that was scraped last gives the story's text, so one that arrives late cannot overwrite a newer one.
+    """
+    target = Warehouse(spark, output_dir).table(schema, table)
+    for batch in pending_weeks(read_table(spark, data_dir, "article_records"), "received_at", target):
+        merge_stories(batch, target)
+    return target.read()
+
+
+def merge_stories(batch: Batch, table: Table) -> None:
+    """Merge a batch into the story table. A batch that the table has already taken changes nothing.
+
+    Copies of a record share their time of receipt and so their batch, which lets ``times_seen`` be added up.
+    """
+    texts = ("title", "author", "description")
+    sightings = timed_records(story_sightings(batch.rows)).select(
+        *STORY_KEY,
+        *(F.coalesce(name, F.lit("")).alias(name) for name in texts),
+        "record_id",
+        F.col("scraped_time").alias("first_scraped"),
+        F.col("scraped_time").alias("last_scraped"),
+        F.lit(1).cast("bigint").alias("times_seen"),
+    )
+    versions = sightings.distinct()
+    if table.exists():
+        known = table.read().join(sightings.select(STORY_KEY).distinct(), STORY_KEY, "left_semi")
+        versions = versions.unionByName(known)
+    stories = versions.groupBy(STORY_KEY).agg(
+        F.max_by(F.struct(*texts, "record_id"), F.struct("last_scraped", "record_id")).alias("current"),
+        F.min("first_scraped").alias("first_scraped"),
+        F.max("last_scraped").alias("last_scraped"),
+        F.sum("times_seen").alias("times_seen"),
+    )
+    merged = stories.select(*STORY_KEY, "current.*", "first_scraped", "last_scraped", "times_seen")
+    table.upsert(merged, STORY_KEY, batch.progress)

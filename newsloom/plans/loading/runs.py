@@ -1,0 +1,199 @@
+"""Requested runs of the load. All requests are carried out together by joins, not one after the other."""
+
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsloom.functions.text import fingerprint
+from newsloom.functions.times import MICROS_PER_SECOND, epoch_micros, name_stamp, week_of
+from newsloom.operators.cleaning import TITLE_MEASURES, transform_articles
+from newsloom.operators.documents import (
+    ALL_KEYS,
+    effective_limit,
+    is_readable,
+    list_size,
+    parse_documents,
+    take_first,
+    unwrap_articles,
+)
+from newsloom.operators.expiry import fill_times
+from newsloom.operators.validation import check_documents, is_cleanable, is_valid, null_records
+from newsloom.schemas import ARTICLE, ARTICLE_TYPE, SESSION_HEADER
+from newsloom.sinks.documents import EXTRACTED, TRANSFORMED, read_documents, write_documents
+from newsloom.sinks.metrics import metric_rows, metrics_table
+from newsloom.sinks.warehouse import DEFAULT_SCHEMA, DEFAULT_TABLE, SILVER_SCHEMA, TARGET, Warehouse
+from newsloom.sources.tables import read_table
+from newsloom.storage import new_folder
+
+CACHE_SECONDS = 3600
+
+_CHECKPOINT_SCHEMA = f"run_id bigint, checkpoint_name string, records array<{ALL_KEYS}>, stage string, week date"
+
+
+def run_extracts(runs: DataFrame, files: DataFrame, record_type: str = ALL_KEYS) -> DataFrame:
+    """Each run with the document that it was served, cut to its row limit. A run without a file has an unreadable one.
+
+    A file is parsed once, however many runs ask for it.
+    """
+    documents = parse_documents(files.select("file_id", "site_id", "payload"), record_type).drop("payload")
+    return take_first(runs.join(documents, "file_id", "left"), F.col("row_limit"))
+
+
+def _checked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs, files = read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files")
+    return check_documents(run_extracts(runs, files))
+
+
+def _rows_of_passing_runs(extracts: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
+    articles = unwrap_articles(extracts.where(is_valid()), "run_id", "file_id", "site_id", *SESSION_HEADER, *carried)
+    return transform_articles(articles, sites, run_time)
+
+
+def extract_with_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that each requested run extracts: the first ones of its document, 20 unless it sets a limit."""
+    runs, files = read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files")
+    extracts = run_extracts(runs, files, ARTICLE_TYPE).withColumn("effective_limit", effective_limit("row_limit"))
+    articles = unwrap_articles(extracts, "run_id", "effective_limit", "session_id")
+    return articles.select("run_id", "pos", "effective_limit", "session_id", "url", "title")
+
+
+def flow_run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    schema: str = SILVER_SCHEMA,
+    table: str = "run_articles",
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Carry out all requested runs into one table, append their metrics to ``operations.run_metrics`` and return it.
+
+    A run is validated on the records it took. One that fails inserts nothing and does not affect the others. The
+    inserted rows are counted in what was written.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    extracts = _checked_extracts(spark, data_dir)
+    target = warehouse.table(schema, table)
+    load = target.stage(_rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time))
+    target.publish(load)
+
+    written = target.read_staged(load).groupBy("run_id").count()
+    counts = extracts.select(
+        "run_id",
+        list_size("records").alias("records_fetched"),
+        F.when(is_cleanable(), list_size("records")).otherwise(0).alias("records_transformed"),
+    ).join(written, "run_id", "left")
+    metrics = metrics_table(warehouse)
+    metrics.load(metric_rows(counts.withColumn("records_inserted", F.zeroifnull("count"))))
+    return metrics.read()
+
+
+def routed_table_counts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Append each passing run to the table that it names, and report runs, passed runs and rows per table."""
+
+    def named_or(column: str, default: str) -> Column:
+        return F.when(F.col(column) != "", F.col(column)).otherwise(default)
+
+    warehouse = Warehouse(spark, output_dir)
+    extracts = (
+        _checked_extracts(spark, data_dir)
+        .withColumn("schema_name", named_or("target_schema", DEFAULT_SCHEMA))
+        .withColumn("table_name", named_or("target_table", DEFAULT_TABLE))
+    )
+    warehouse.append_routed(_rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time, *TARGET))
+
+    requests = extracts.groupBy(TARGET).agg(F.count("*").alias("runs"), F.count_if(is_valid()).alias("passed_runs"))
+    return requests.join(warehouse.totals(), TARGET, "left").fillna({"table_total": 0})
+
+
+def flow_run_checkpoints(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Checkpoint the runs that ask for it, and measure every checkpoint as it is read back.
+
+    A run saves what it extracted and, if that passes validation, also the transformed rows. Each checkpoint is one JSON
+    document among many in a folder per stage and week, which avoids a tiny file per run. ``read_run_checkpoint``
+    finds it again.
+    """
+    folder = f"{output_dir or new_folder(spark, 'checkpoints')}/run_checkpoints"
+    extracts = _checked_extracts(spark, data_dir).where(F.col("save_intermediate") & is_readable())
+
+    def save(stage: str, runs: DataFrame) -> None:
+        name = F.concat(F.lit(f"{stage}_"), name_stamp("requested_at")).alias("checkpoint_name")
+        documents = runs.select("run_id", name, "records", week_of("requested_at").alias("week"))
+        write_documents(documents, f"{folder}/stage={stage}", partition_by=["week"])
+
+    save(EXTRACTED, extracts.withColumn("records", F.coalesce("records", F.array())))
+    rows = _rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time, "requested_at")
+    records = F.sort_array(F.collect_list(F.struct("pos", *ARTICLE.fields, "processed_at", *TITLE_MEASURES)))
+    save(TRANSFORMED, rows.groupBy("run_id", "requested_at").agg(records.alias("records")))
+
+    title_length_sum = F.aggregate(
+        "records", F.lit(0).cast("bigint"), lambda total, record: total + record["title_length"].cast("bigint")
+    )
+    return read_documents(spark, folder, _CHECKPOINT_SCHEMA).select(
+        "run_id",
+        "stage",
+        "checkpoint_name",
+        list_size("records").alias("row_count"),
+        null_records("title").alias("null_titles"),
+        F.when(F.col("stage") == TRANSFORMED, title_length_sum).alias("title_length_sum"),
+    )
+
+
+def read_run_checkpoint(spark: SparkSession, output_dir: str, run_id: int, checkpoint_name: str) -> DataFrame:
+    """The records of one checkpoint that ``flow_run_checkpoints`` saved. Only the week in its name is read."""
+    stage, day_text, _ = checkpoint_name.rsplit("_", 2)
+    day = date.fromisoformat(day_text)
+    checkpoints = read_documents(spark, f"{output_dir}/run_checkpoints", _CHECKPOINT_SCHEMA)
+    return (
+        checkpoints.where((F.col("stage") == stage) & (F.col("week") == day - timedelta(days=day.weekday())))
+        .where((F.col("run_id") == run_id) & (F.col("checkpoint_name") == checkpoint_name))
+        .select(F.posexplode("records").alias("pos", "record"))
+    )
+
+
+def extract_cache_reuse(spark: SparkSession, data_dir: str, *, cache_seconds: int = CACHE_SECONDS) -> DataFrame:
+    """Decide for each requested run whether it fetches, reuses an earlier run's extract, or fails.
+
+    Runs with the same url and limit share an extract for ``cache_seconds`` from its fetch; reuse does not prolong that.
+    A reused extract is ``stale`` if the source was by then serving another file.
+    """
+    if cache_seconds < 1:
+        raise ValueError("cache_seconds must be positive")
+    lifetime = cache_seconds * MICROS_PER_SECOND
+    runs = read_table(spark, data_dir, "flow_runs").select(
+        "run_id",
+        "file_id",
+        fingerprint("api_url", effective_limit("row_limit").cast("string")).alias("entry"),
+        epoch_micros("requested_at").alias("at"),
+    )
+    chances = (
+        runs.where(F.col("file_id").isNotNull())
+        .groupBy("entry", "at")
+        .agg(F.min("run_id").alias("run_id"), F.min_by("file_id", "run_id").alias("file_id"))
+    )
+
+    # An extract lives in at most two periods of its own length, so a run meets at most two extracts in the join.
+    period = F.floor(F.col("at") / lifetime)
+    fetches = chances.join(fill_times(chances, lifetime), ["entry", "at"]).select(
+        F.struct("entry", "at", "run_id", "file_id").alias("fetch"),
+        F.explode(F.array(period, period + 1)).alias("live_period"),
+    )
+    serves = (
+        (F.col("entry") == F.col("fetch.entry"))
+        & (period == F.col("live_period"))
+        & (F.struct("fetch.at", "fetch.run_id") <= F.struct("at", "run_id"))
+        & (F.col("at") < F.col("fetch.at") + lifetime)
+    )
+    outcome = F.when(F.col("fetch").isNull(), "failed").when(F.col("fetch.run_id") == F.col("run_id"), "fetched")
+    return runs.join(fetches, serves, "left").select(
+        "run_id",
+        outcome.otherwise("hit").alias("outcome"),
+        F.col("fetch.run_id").alias("source_run_id"),
+        F.col("fetch.file_id").alias("served_file_id"),
+        (F.col("file_id") != F.col("fetch.file_id")).eqNullSafe(True).alias("stale"),
+    )

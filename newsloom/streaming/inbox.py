@@ -1,0 +1,51 @@
+"""A folder in which the rows of a landed table arrive as Parquet files, read as a stream."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsloom.functions.binding import ColumnOrName
+from newsloom.functions.times import epoch_micros, time_literal
+from newsloom.sources.tables import TABLE_SCHEMAS
+from newsloom.storage import SharedPath
+
+# How far behind the newest row of an inbox another row may still arrive.
+ALLOWED_DISORDER = "1 hour"
+
+
+class Inbox:
+    """Files arrive in ``rows``. Files in ``ticks`` say that time has moved on, which lets a quiet stream time out."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str):
+        self._spark = spark
+        self._schema = TABLE_SCHEMAS[table]
+        self._rows_folder = f"{folder}/rows"
+        self._ticks_folder = f"{folder}/ticks"
+        for path in (self._rows_folder, self._ticks_folder):
+            SharedPath(spark, path).make_folder()
+
+    def land(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._rows_folder, mode="append")
+
+    def tick(self, time: datetime) -> None:
+        """Advance the inbox's clock as a row of that time would, without delivering one."""
+        tick = self._spark.range(1, numPartitions=1).select(time_literal(time).alias("time"))
+        tick.write.parquet(self._ticks_folder, mode="append")
+
+    def rows(self) -> DataFrame:
+        return self._spark.readStream.schema(self._schema).parquet(self._rows_folder)
+
+    def with_ticks(self, rows: DataFrame, time: str) -> DataFrame:
+        """Mix the ticks into a stream, as rows that are null but for the column ``time``."""
+        ticks = self._spark.readStream.schema("time timestamp_ntz").parquet(self._ticks_folder)
+        return rows.unionByName(ticks.toDF(time), allowMissingColumns=True)
+
+
+def with_event_time(rows: DataFrame, name: str, time: ColumnOrName) -> DataFrame:
+    """Add a local time as a watermarked instant. It is read as UTC, so that no daylight saving distorts a gap."""
+    return rows.withColumn(name, _as_instant(time)).withWatermark(name, ALLOWED_DISORDER)
+
+
+def _as_instant(time: ColumnOrName) -> Column:
+    return F.timestamp_micros(epoch_micros(time))
