@@ -5,20 +5,26 @@ values are passed over. Every repetition in the patterns is possessive: matching
 time and constant stack on pages of any length, also when they are cut off.
 """
 
+from collections.abc import Sequence
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.binding import ColumnOrName, let
+from newsloom.functions.binding import ColumnOrName, as_column, let
 from newsloom.functions.text import collapse
 
+# Asked for like an attribute, this field is what a reader sees of an element: its collapsed text without markup.
+TEXT = "text"
+
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
 _VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
 _ATTRIBUTE = rf"[^{_SPACE}/>=]++(?:[{_SPACE}]*+=[{_SPACE}]*+{_VALUE})?+"
 _TAG_BODY = rf"(?:[^>=]++|=[{_SPACE}]*+{_VALUE})*+"
+_TAG = rf"</?[a-z]{_TAG_BODY}>?+"
 _COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
+_DECLARATION = r"<[!?/][^>]*+>?+"
 
 
 def _raw_text_element(name: str) -> str:
@@ -26,9 +32,7 @@ def _raw_text_element(name: str) -> str:
     return rf"<{name}{_NAME_END}{_TAG_BODY}(?:[^<]++|<(?!/{name}{_NAME_END}))*+"
 
 
-_MARKUP = "|".join(
-    [_COMMENT, _raw_text_element("script"), _raw_text_element("style"), rf"</?[a-z]{_TAG_BODY}>?+", r"<[!?/][^>]*+>?+"]
-)
+_MARKUP = f"(?=<)(?:{_COMMENT}|{_raw_text_element('script')}|{_raw_text_element('style')}|{_TAG}|{_DECLARATION})"
 _TOKEN = rf"(?:[^<]++|{_MARKUP}|<)"
 
 _ENTITY = r"&(?:#[0-9]++;?+|#[xX][0-9a-fA-F]++;?+|[A-Za-z][A-Za-z0-9]*+;)"
@@ -38,49 +42,57 @@ _REPLACEMENT_CHARACTER = "\ufffd"
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0))
 
 
-def _elements(html: ColumnOrName, name: str, content: str = "") -> Column:
-    opening = rf"<{name}{_NAME_END}"
-    pattern = rf"(?is)\G(?:(?!{opening}){_TOKEN})*+(?:({opening}{_TAG_BODY}>{content})|.*+)"
-    return F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+def anchors(html: ColumnOrName, *fields: str) -> Column:
+    """The page's anchors in document order, each as a struct of the wanted attributes and, if wanted, its ``TEXT``.
+
+    An absent attribute is null and one without a value is empty. An anchor that is left open ends at the next one.
+    """
+    return _elements(html, "a", fields, content=rf"(?:(?!</?a{_NAME_END}){_TOKEN})*+" if TEXT in fields else "")
+
 
+def meta_tags(html: ColumnOrName, *attributes: str) -> Column:
+    """The page's meta tags in document order, each as a struct of the wanted attributes."""
+    return _elements(html, "meta", attributes)
 
-def anchors(html: ColumnOrName) -> Column:
-    """The page's anchors in document order, each as its start tag and content. An open one ends at the next."""
-    return _elements(html, "a", content=rf"(?:(?!</?a{_NAME_END}){_TOKEN})*+")
 
+def has_class(classes: ColumnOrName, name: str) -> Column:
+    """Whether ``name`` is one of the names in a ``class`` attribute."""
+    return as_column(classes).rlike(rf"(?<![^{_SPACE}])\Q{name}\E(?![^{_SPACE}])")
+
+
+def _elements(html: ColumnOrName, tag: str, fields: Sequence[str], content: str = "") -> Column:
+    opening = rf"<{tag}{_NAME_END}"
+    pattern = rf"(?is)\G(?:(?!{opening}){_TOKEN})*+(?:({opening}{_TAG_BODY}>{content})|.*+)"
+    sources = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
 
-def meta_tags(html: ColumnOrName) -> Column:
-    """The page's meta tags in document order."""
-    return _elements(html, "meta")
+    def read_values(source: Column) -> Column:
+        encoded = [_without_markup(source) if field == TEXT else _attribute(source, field) for field in fields]
+        return F.transform(F.array(*encoded), decode_entities)
 
+    def name_values(values: Column) -> Column:
+        named = {field: values[place] for place, field in enumerate(fields)}
+        return F.struct(*((collapse(value) if field == TEXT else value).alias(field) for field, value in named.items()))
 
-def attribute(element: ColumnOrName, name: str) -> Column:
-    """The decoded value of an element's first attribute of that name: empty if it has no value, null if absent."""
+    return F.transform(F.transform(sources, read_values), name_values)
+
+
+def _attribute(source: Column, name: str) -> Column:
+    """The value of the first attribute of that name in an element's start tag."""
     wanted = rf"\Q{name}\E(?=[{_SPACE}/>=])"
     others = rf"(?:[{_SPACE}/=]++|(?!{wanted}){_ATTRIBUTE})*+"
     value = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
     pattern = rf"(?i)\A<[^{_SPACE}/>]++{others}{wanted}(?:[{_SPACE}]*+=[{_SPACE}]*+{value})?"
-    return decode_entities(F.get(F.regexp_extract_all(element, F.lit(pattern), 1), 0))
-
+    return F.get(F.regexp_extract_all(source, F.lit(pattern), 1), 0)
 
-def has_class(element: ColumnOrName, name: str) -> Column:
-    """Whether ``name`` is one of the element's class names; null if it has no class attribute."""
-    return attribute(element, "class").rlike(rf"(?<![^{_SPACE}])\Q{name}\E(?![^{_SPACE}])")
 
+def _without_markup(source: Column) -> Column:
+    return F.regexp_replace(source, f"(?i){_MARKUP}([^<]*+)", "$1")
 
-def rendered_text(element: ColumnOrName) -> Column:
-    """What a reader sees of an element: its text without markup, decoded and collapsed."""
-    return collapse(decode_entities(F.regexp_replace(element, f"(?i){_MARKUP}", "")))
 
-
-def decode_entities(text: ColumnOrName) -> Column:
+def decode_entities(text: Column) -> Column:
     """Decode numeric entities and the named ones of HTML 4, once: ``&amp;lt;`` becomes ``&lt;``."""
-
-    def decode(encoded: Column) -> Column:
-        pieces = F.regexp_extract_all(encoded, F.lit(f"[^&]++|{_ENTITY}|&"), 0)
-        return F.when(encoded.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(encoded)
-
-    return let(text, decode)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^&]++|{_ENTITY}|&"), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
 def _decode_piece(piece: Column) -> Column:

@@ -8,8 +8,8 @@ from newsloom.functions.binding import ColumnOrName, as_column
 # Every white space character; the ideographic space U+3000 is the last one. The zero-width space is not among them.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
-_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_TERM = r"[\p{L}\p{Nd}]+"
+# The same characters in a pattern. Java tests single characters and a category several times faster than ranges.
+_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -32,13 +32,19 @@ def char_count(text: ColumnOrName) -> Column:
 
 
 def word_count(text: ColumnOrName) -> Column:
-    """The number of non-empty pieces between white space; null for null."""
-    return F.regexp_count(text, F.lit(f"[^{_SPACE}]+")).cast("bigint")
+    """The number of non-empty pieces between white space; null for null.
+
+    In printable ASCII with single spaces, as most titles are, counting the spaces is enough and much faster.
+    """
+    text, space = as_column(text), F.lit(" ")
+    is_irregular = F.concat(space, text, space).contains("  ") | text.rlike("[^ -~]")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, space))
+    return F.when(is_irregular, F.regexp_count(text, F.lit(f"[^{_SPACE}]+"))).otherwise(spaces + 1).cast("bigint")
 
 
 def terms(*texts: ColumnOrName) -> Column:
     """The longest runs of letters and digits in the lower-cased texts, repeats included. A null text has none."""
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(_TERM), 0)
+    return F.array_remove(F.split(F.lower(F.concat_ws(" ", *texts)), r"\P{javaLetterOrDigit}+"), "")
 
 
 def headline_form(title: ColumnOrName) -> Column:

@@ -1,9 +1,9 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.storage import materialize
+from newsloom.storage import materialize, materialize_measured
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.max("moved").alias("moved"))
         )
-        change = Observation()
-        edges = materialize(lifted.observe(change, F.count_if("moved").alias("moved")).drop("moved"), "edges")
-        if not change.get["moved"]:
+        edges, moved = materialize_measured(lifted, "edges", F.count_if("moved"))
+        edges = edges.drop("moved")
+        if not moved:
             return edges.toDF("node", "root")

@@ -23,6 +23,8 @@ NO_KEYS = "struct<>"
 # How many records an extract takes when its request sets no limit.
 DEFAULT_LIMIT = 20
 
+NOTE = "note"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -120,3 +122,13 @@ def explode_records(documents: DataFrame, *carried: ColumnOrName, records: str =
 def unwrap_articles(documents: DataFrame, *carried: ColumnOrName, records: str = "records") -> DataFrame:
     """One row per list element: the ``carried`` columns, ``pos`` from 0, and the article fields."""
     return explode_records(documents, *carried, records=records).select("*", *article_fields("record")).drop("record")
+
+
+def unwrap_with_notes(documents: DataFrame, accepted: Column, note: Column, *carried: ColumnOrName) -> DataFrame:
+    """The articles of the ``accepted`` documents, and for every document one more row in which ``NOTE`` is not null.
+
+    This lets a load write its rows and its report in one pass, instead of parsing the files for each.
+    """
+    records = F.array_prepend(F.when(accepted, F.col("records")).otherwise(F.array()), None)
+    rows = unwrap_articles(documents.withColumns({NOTE: note, "records": records}), *carried, NOTE)
+    return rows.withColumns({"pos": F.col("pos") - 1, NOTE: F.when(F.col("pos") == 0, F.col(NOTE))})

@@ -1,28 +1,28 @@
 """Which requests fill a cache whose entries expire."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.running import max_before
-from newsloom.storage import materialize
-
-QUIET_ENTRY_SIZE = 100_000
+from newsloom.operators.skew import by_group_size
+from newsloom.storage import materialize, materialize_measured
 
 
-def fill_times(chances: DataFrame, lifetime: int, quiet_entry_size: int = QUIET_ENTRY_SIZE) -> DataFrame:
+def fill_times(chances: DataFrame, lifetime: int) -> DataFrame:
     """Of the distinct times ``at`` which each ``entry`` could be filled, those at which it is.
 
     The first chance fills the entry, and after that the first one at least ``lifetime`` later than the last fill.
-    Each fill thus depends on the one before. An entry with at most ``quiet_entry_size`` chances is walked within one
-    row. For busier ones, the chain of fills is followed by joins whose reach doubles with every pass.
+    Each fill thus depends on the one before. An entry that is not a hot key is walked within one row. For hot ones,
+    the chain of fills is followed by joins whose reach doubles with every pass.
     """
-    busy = chances.groupBy("entry").count().where(F.col("count") > quiet_entry_size)
-    if busy.isEmpty():
-        return _walk_within_rows(chances, lifetime)
-    busy = materialize(busy, "busy-entries")
-    quiet_fills = _walk_within_rows(chances.join(busy, "entry", "left_anti"), lifetime)
-    busy_chances = materialize(chances.join(busy, "entry", "left_semi").select("entry", "at"), "busy-chances")
-    return quiet_fills.unionByName(_follow_by_doubling(busy_chances, lifetime))
+    return by_group_size(
+        chances.select("entry", "at"),
+        ["entry"],
+        ordinary=partial(_walk_within_rows, lifetime=lifetime),
+        hot=partial(_follow_by_doubling, lifetime=lifetime),
+    )
 
 
 def _walk_within_rows(chances: DataFrame, lifetime: int) -> DataFrame:
@@ -38,9 +38,8 @@ def _follow_by_doubling(chances: DataFrame, lifetime: int) -> DataFrame:
     fills = chances.groupBy("entry").agg(F.min("at").alias("at"))
     jumps = _next_fills(chances, lifetime)
     while True:
-        remaining = Observation()
-        jumps = materialize(jumps.observe(remaining, F.count("*").alias("jumps")), "jumps")
-        if not remaining.get["jumps"]:
+        jumps, remaining = materialize_measured(jumps, "jumps", F.count("*"))
+        if not remaining:
             return fills
         further = fills.join(jumps, ["entry", "at"]).select("entry", F.col("next").alias("at"))
         fills = materialize(fills.unionByName(further), "fills")
@@ -50,16 +49,14 @@ def _follow_by_doubling(chances: DataFrame, lifetime: int) -> DataFrame:
 
 def _next_fills(chances: DataFrame, lifetime: int) -> DataFrame:
     """For each chance, the ``next`` one that would fill the entry after it, found by reading time backwards."""
-    backwards = -F.col("at")
-    arrivals = chances.select("entry", "at", backwards.alias("moment"), F.lit(False).alias("is_expiry"))
-    expiries = chances.select("entry", "at", (backwards - lifetime).alias("moment"), F.lit(True).alias("is_expiry"))
+    backwards, is_expiry = -F.col("at"), F.col("is_expiry")
+    moments = chances.withColumn("is_expiry", F.explode(F.lit([False, True])))
     timeline = max_before(
-        arrivals.unionByName(expiries),
+        moments.withColumn("moment", F.when(is_expiry, backwards - lifetime).otherwise(backwards)),
         "nearest",
-        F.when(~F.col("is_expiry"), backwards),
+        F.when(~is_expiry, backwards),
         keys=["entry"],
         order=["moment", "is_expiry"],
-        piece=F.floor(F.col("moment") / lifetime),
     )
-    followed = timeline.where(F.col("is_expiry") & F.col("nearest").isNotNull())
+    followed = timeline.where(is_expiry & F.col("nearest").isNotNull())
     return followed.select("entry", "at", (-F.col("nearest")).alias("next"))

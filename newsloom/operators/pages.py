@@ -1,4 +1,7 @@
-"""What a single landed page says: its links, which selectors they match, and its author and description."""
+"""What a single landed page says: its links, which selectors they match, and its author and description.
+
+The expressions here read the columns ``html`` and ``url`` of a fetch, and work within that one row.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ ARTICLE_PAGE = "article"
 SUMMARY_TEST_ID = "SummaryItemWrapper"
 SUMMARY_CLASS = "summary-item__href"
 STORY_PATH = "/story/"
+
 SELECTORS = (1, 2, 3)
+SELECTOR_ATTRIBUTES = ("data-testid", "class", "href")
 
 # Link texts of up to this many characters ("More", an image without text) are not headlines.
 SHORT_TEXT_LENGTH = 5
@@ -34,32 +39,52 @@ def with_story_pattern(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(sites.select("site_id", "story_pattern"), "site_id")
 
 
-def explode_anchors(pages: DataFrame, anchors: ColumnOrName) -> DataFrame:
-    """One row per anchor, adding ``anchor_pos`` from 0, the ``anchor`` itself and its decoded ``href``."""
-    exploded = pages.select("*", F.posexplode(anchors).alias("anchor_pos", "anchor"))
-    numbered = exploded.withColumn("anchor_pos", F.col("anchor_pos").cast("bigint"))
-    return with_computed(numbered, href=html.attribute("anchor", "href"))
+def is_story(url: ColumnOrName) -> Column:
+    """Whether a url has the ``story_pattern`` of the row's site."""
+    return as_column(url).contains(F.col("story_pattern"))
 
 
-def matching_selectors(anchor: ColumnOrName, href: ColumnOrName) -> Column:
-    """The numbers of the selectors that an anchor matches, ascending."""
-    tests = (
-        html.attribute(anchor, "data-testid") == SUMMARY_TEST_ID,
-        html.has_class(anchor, SUMMARY_CLASS),
-        as_column(href).contains(STORY_PATH),
-    )
+def is_headline(text: ColumnOrName) -> Column:
+    return F.length(text) > SHORT_TEXT_LENGTH
+
+
+def explode_anchors(pages: DataFrame, *fields: str) -> DataFrame:
+    """One row per anchor, adding ``anchor_pos`` from 0 and the struct ``anchor`` with the wanted fields."""
+    exploded = pages.select("*", F.posexplode(html.anchors("html", *fields)).alias("anchor_pos", "anchor"))
+    return exploded.withColumn("anchor_pos", F.col("anchor_pos").cast("bigint"))
+
+
+def matching_selectors(anchor: ColumnOrName) -> Column:
+    """The numbers of the selectors that an anchor with the ``SELECTOR_ATTRIBUTES`` matches, ascending."""
+    test_id, classes, href = (as_column(anchor)[name] for name in SELECTOR_ATTRIBUTES)
+    tests = (test_id == SUMMARY_TEST_ID, html.has_class(classes, SUMMARY_CLASS), href.contains(STORY_PATH))
     numbers = F.array(*(F.when(test, number) for number, test in zip(SELECTORS, tests)))
     return F.array_compact(numbers.cast("array<bigint>"))
 
 
-def is_headline(text: ColumnOrName) -> Column:
-    return F.length(text) > SHORT_TEXT_LENGTH
+def page_links() -> Column:
+    """Each anchor as the scraper sees it: its first ``selector`` if any, ``anchor_pos``, ``url`` and ``text``."""
+
+    def describe(anchor: Column, place: Column) -> Column:
+        return F.struct(
+            F.array_min(matching_selectors(anchor)).alias("selector"),
+            place.alias("anchor_pos"),
+            resolve_url("url", anchor["href"]).alias("url"),
+            anchor[html.TEXT].alias("text"),
+        )
 
+    return F.transform(html.anchors("html", *SELECTOR_ATTRIBUTES, html.TEXT), describe)
 
-def linked_stories(anchors: ColumnOrName) -> Column:
-    """The distinct stories that any of a page's anchors lead to. The row must have ``url`` and ``story_pattern``."""
-    targets = F.transform(anchors, lambda anchor: without_fragment(resolve_url("url", html.attribute(anchor, "href"))))
-    return F.array_distinct(F.filter(targets, lambda target: target.contains(F.col("story_pattern"))))
+
+def link_targets() -> Column:
+    """The distinct urls, without fragments, that any of the page's anchors lead to."""
+    hrefs = F.array_compact(html.anchors("html", "href")["href"])
+    return F.array_distinct(F.transform(hrefs, lambda href: without_fragment(resolve_url("url", href))))
+
+
+def linked_stories() -> Column:
+    """Those of the ``link_targets`` that are stories. The row must have its site's ``story_pattern``."""
+    return F.filter(link_targets(), is_story)
 
 
 def with_metadata(pages: DataFrame) -> DataFrame:
@@ -70,18 +95,14 @@ def with_metadata(pages: DataFrame) -> DataFrame:
     """
 
     def first_tag(key: str, value: str) -> Column:
-        return F.get(F.filter("_tags", lambda tag: tag[key] == value), 0)["tag"]
-
-    def describe(tag: Column) -> Column:
-        return F.struct(tag.alias("tag"), *(html.attribute(tag, key).alias(key) for key in ("name", "property")))
+        return F.get(F.filter("_tags", lambda tag: tag[key] == value), 0)
 
     by_name, by_property = first_tag("name", "author"), first_tag("property", "article:author")
-    tagged = with_computed(pages, _tags=F.transform(html.meta_tags("html"), describe))
-    named = with_computed(tagged, _name=html.attribute(F.coalesce(by_name, by_property), "content"))
     author_tag = F.when(by_name.isNotNull(), "name").when(by_property.isNotNull(), "property").otherwise("none")
-    return named.select(
+    name = F.nullif(F.coalesce(by_name, by_property)["content"], F.lit(""))
+    return with_computed(pages, _tags=html.meta_tags("html", "name", "property", "content")).select(
         *pages.columns,
         author_tag.alias("author_tag"),
-        byline(F.when(F.col("_name") != "", trim("_name"))).alias("author"),
-        F.coalesce(html.attribute(first_tag("name", "description"), "content"), F.lit("")).alias("description"),
+        byline(trim(name)).alias("author"),
+        F.coalesce(first_tag("name", "description")["content"], F.lit("")).alias("description"),
     )

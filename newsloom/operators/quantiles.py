@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators.ranges import magnitude_range
-
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """One column per named share: the value at place ``share * (n - 1)`` of the group, linear between neighbours.
@@ -14,7 +12,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
     Spark's ``percentile`` holds all of a group's distinct values in one task. Here a histogram first shows which
     narrow ranges hold the wanted places, and only the distinct values of those ranges are sorted.
     """
-    ranged = rows.select(*keys, value, magnitude_range(value).alias("_range"))
+    ranged = rows.select(*keys, value, _magnitude_range(value).alias("_range"))
     places = {name: share * (F.col("size") - 1) for name, share in shares.items()}
 
     def holds(place: Column) -> Column:
@@ -37,3 +35,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
         return lower + (upper - lower) * F.max(place - F.floor(place))
 
     return values.groupBy(*keys).agg(*(interpolate(place).alias(name) for name, place in places.items()))
+
+
+def _magnitude_range(value: str) -> Column:
+    """A number that never falls as ``value`` rises and changes about every 1%: under 9,000 ranges for all bigints."""
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * 100)

@@ -2,32 +2,29 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.storage import materialize
+from newsloom.operators.skew import by_group_size
+from newsloom.storage import materialize, materialize_measured
 
 # Stands in for the story of a crawl's start page. No real story contains this character.
 START = "#"
 
-SMALL_GRAPH_SIZE = 20_000
 
-
-def link_depths(pages: DataFrame, small_graph_size: int = SMALL_GRAPH_SIZE) -> DataFrame:
+def link_depths(pages: DataFrame) -> DataFrame:
     """Breadth-first search in each crawl, giving ``crawl_id``, ``story_url``, ``depth`` and ``has_page``.
 
-    ``pages`` has one row per ``crawl_id`` and ``story_url`` with the array of its ``links``. A crawl with at most
-    ``small_graph_size`` pages and links is searched within one row. Larger ones are searched with one join per level.
+    ``pages`` has one row per ``crawl_id`` and ``story_url`` with the array of its ``links``. A crawl is searched within
+    one row, unless its pages and links together make it a hot key; then it is searched with one join per level.
     """
-    pages = materialize(pages, "link-graph")
-    sizes = pages.groupBy("crawl_id").agg(F.sum(F.size("links") + 1).alias("size"))
-    large = sizes.where(F.col("size") > small_graph_size)
-    if large.isEmpty():
-        return _search_within_rows(pages)
-    large = materialize(large, "large-crawls")
-    small_depths = _search_within_rows(pages.join(large, "crawl_id", "left_anti"))
-    large_pages = materialize(pages.join(large, "crawl_id", "left_semi"), "large-link-graph")
-    return small_depths.unionByName(_search_by_joins(large_pages))
+    return by_group_size(
+        materialize(pages, "link-graph"),
+        ["crawl_id"],
+        ordinary=_search_within_rows,
+        hot=_search_by_joins,
+        row_size=F.size("links") + 1,
+    )
 
 
 def _search_within_rows(pages: DataFrame) -> DataFrame:
@@ -58,14 +55,14 @@ def _search_within_rows(pages: DataFrame) -> DataFrame:
 
 def _search_by_joins(pages: DataFrame) -> DataFrame:
     key = ["crawl_id", "story_url"]
+    pages = materialize(pages, "large-link-graph")
     reached = pages.where(F.col("story_url") == START).select(*key, F.lit(0).cast("bigint").alias("depth"))
     for depth in count(1):
         frontier = reached.where(F.col("depth") == depth - 1).join(pages, key)
         linked = frontier.select("crawl_id", F.explode("links").alias("story_url"), F.lit(depth).alias("depth"))
         nearest = reached.unionByName(linked).groupBy(*key).agg(F.min("depth").alias("depth"))
-        level = Observation()
-        reached = materialize(nearest.observe(level, F.count_if(F.col("depth") == depth).alias("new")), "reached")
-        if not level.get["new"]:
+        reached, new = materialize_measured(nearest, "reached", F.count_if(F.col("depth") == depth))
+        if not new:
             break
     landed = pages.select(*key, F.lit(True).alias("has_page"))
     return reached.where(F.col("depth") > 0).join(landed, key, "left").fillna({"has_page": False})

@@ -1,68 +1,91 @@
 """Window functions for groups that may be too large for one task.
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task, and one site or story can hold a large part of the
-data. The operators here cut each group into *pieces*, run the window inside the pieces, and pass only one summary row
-per piece through the window over the whole group. Keys and pieces must not be null.
+data. The operators here cut such a group into *pieces*, run the window inside the pieces, and pass only one summary
+row per piece through the window over the whole group. Keys must not be null.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.binding import ColumnOrName
+from newsloom.operators.skew import by_group_size
+from newsloom.storage import materialize
 
-Aggregate = Callable[[ColumnOrName], Column]
-
+PIECE = "_piece"
 NUMBERS_PER_PIECE = 4096
-SALTS = 1024
+
+
+def ordered_pieces(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Cut rows into ranges of ``order`` that fit a task, numbered by the column ``PIECE``. Tied rows share a piece.
+
+    Spark draws the borders anew whenever a plan runs, so the result is stored and all its readers see the same pieces.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(PIECE, F.spark_partition_id()), "pieces")
 
 
 def sum_before(
-    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Sequence[ColumnOrName], piece: Column
+    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str] = (), order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each group. ``piece`` must never fall along ``order``."""
-    joined, within_piece = _scan(rows, F.sum, value, keys, order, piece)
-    return joined.select(*rows.columns, (F.zeroifnull("_carried") + F.zeroifnull(within_piece)).alias(name))
+    """Add the sum of ``value`` over the earlier rows of each group; without ``keys``, over all earlier rows."""
+    scan = _Scan(name, value, keys, order, F.sum, lambda *sums: sum(map(F.zeroifnull, sums)))
+    return by_group_size(rows, keys, ordinary=scan.whole, hot=scan.in_pieces) if keys else scan.in_pieces(rows)
 
 
 def max_before(
-    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Sequence[ColumnOrName], piece: Column
+    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of each group. ``piece`` must never fall along ``order``.
+    """Add the greatest ``value`` among the earlier rows of each group.
 
-    With a struct that starts with the ordering columns, this is the latest non-null value: an as-of lookup.
+    With a struct that starts with the ordering columns, this is the latest non-null value: an as-of lookup. Identical
+    rows cannot be cut into pieces, so in a hot group they are returned only once.
     """
-    joined, within_piece = _scan(rows, F.max, value, keys, order, piece)
-    return joined.select(*rows.columns, F.greatest("_carried", within_piece).alias(name))
+    scan = _Scan(name, value, keys, order, F.max, F.greatest)
+    return by_group_size(rows, keys, ordinary=scan.whole, hot=lambda hot_rows: scan.in_pieces(hot_rows.distinct()))
+
+
+class _Scan(NamedTuple):
+    """An ``aggregate`` over each row's predecessors. ``combine`` joins two of its results, which may be null."""
+
+    name: str
+    value: Column
+    keys: Sequence[str]
+    order: Sequence[ColumnOrName]
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def whole(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.name, self.combine(F.lit(None), self._before(self.value, self.keys, self.order)))
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        piece_keys = [*self.keys, PIECE]
+        pieces = ordered_pieces(rows, *self.keys, *self.order)
+        totals = pieces.groupBy(piece_keys).agg(self.aggregate(self.value).alias("_total"))
+        carried = totals.select(*piece_keys, self._before(F.col("_total"), self.keys, [PIECE]).alias("_carried"))
+        # Only the first group of a piece can have begun earlier, so at most one row per shuffle partition is broadcast.
+        joined = pieces.join(F.broadcast(carried.dropna(subset="_carried")), piece_keys, "left")
+        result = self.combine(F.col("_carried"), self._before(self.value, piece_keys, self.order))
+        return joined.select(*rows.columns, result.alias(self.name))
 
+    def _before(self, value: Column, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(earlier)
 
-def _scan(
-    rows: DataFrame,
-    aggregate: Aggregate,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    piece: Column,
-) -> tuple[DataFrame, Column]:
-    """The rows with ``_carried``, the aggregate of all earlier pieces, and the aggregate within the row's own piece."""
-    piece_keys = [*keys, "_piece"]
-    cut = rows.withColumns({"_piece": piece, "_value": value})
-    totals = cut.groupBy(*piece_keys).agg(aggregate("_value").alias("_total"))
-    carried = totals.select(*piece_keys, aggregate("_total").over(_earlier(keys, ["_piece"])).alias("_carried"))
-    return cut.join(carried, piece_keys), aggregate("_value").over(_earlier(piece_keys, order))
 
+def with_group_min(rows: DataFrame, name: str, value: Column, *, keys: Sequence[str]) -> DataFrame:
+    """Add the least ``value`` of each row's group. A hot group is reduced in each task, and the result joined back."""
 
-def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    def join_back(hot_rows: DataFrame) -> DataFrame:
+        least = materialize(hot_rows.groupBy(*keys).agg(F.min(value).alias(name)), "group-minima")
+        return hot_rows.join(least, list(keys))
 
+    def over_group(ordinary_rows: DataFrame) -> DataFrame:
+        return ordinary_rows.withColumn(name, F.min(value).over(Window.partitionBy(*keys)))
 
-def with_group_min(rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Add the least ``value`` of each row's group, spreading a large group over tasks by a hash of ``row_id``."""
-    piece_keys = [*keys, "_piece"]
-    cut = rows.withColumn("_piece", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
-    partial = cut.groupBy(*piece_keys).agg(F.min(value).alias(name))
-    return cut.join(partial.withColumn(name, F.min(name).over(Window.partitionBy(*keys))), piece_keys).drop("_piece")
+    return by_group_size(rows, keys, ordinary=over_group, hot=join_back)
 
 
 def consecutive_runs(
@@ -75,13 +98,13 @@ def consecutive_runs(
     """
 
     def join_neighbours(runs: DataFrame, piece: Column) -> DataFrame:
-        covered = F.sum(F.col("last") - F.col("first") + 1).over(Window.partitionBy(*keys, "_piece").orderBy("first"))
+        covered = F.sum(F.col("last") - F.col("first") + 1).over(Window.partitionBy(*keys, PIECE).orderBy("first"))
         return (
-            runs.withColumn("_piece", piece)
+            runs.withColumn(PIECE, piece)
             .withColumn("_skipped", F.col("last") - covered)
-            .groupBy(*keys, "_piece", "_skipped")
+            .groupBy(*keys, PIECE, "_skipped")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min(lowest).alias(lowest))
-            .drop("_piece", "_skipped")
+            .drop(PIECE, "_skipped")
         )
 
     singles = rows.select(*keys, F.col(number).alias("first"), F.col(number).alias("last"), lowest)

@@ -3,20 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions import html
-from newsloom.functions.binding import with_computed
 from newsloom.functions.bylines import UNKNOWN_BYLINE
 from newsloom.functions.times import iso_text, name_stamp
-from newsloom.functions.urls import resolve_url, without_fragment
+from newsloom.functions.urls import without_fragment
 from newsloom.operators.documents import list_size
 from newsloom.operators.pages import (
     ARTICLE_PAGE,
     CATEGORY,
     HOME,
-    explode_anchors,
     is_headline,
+    is_story,
     loaded_pages,
-    matching_selectors,
+    page_links,
     with_metadata,
 )
 from newsloom.schemas import ARTICLE
@@ -38,13 +36,8 @@ def discover_links(crawls: DataFrame, pages: DataFrame, minimum: int = MINIMUM_A
     Each crawl is first reduced to two pages, so the windows below hold no more than the anchors of those two, and
     they share the one shuffle by crawl.
     """
-    anchors = explode_anchors(_latest_index_pages(crawls, pages), "anchors")
-    matched = with_computed(anchors, selector=F.array_min(matching_selectors("anchor", "href")))
-    candidates = with_computed(
-        matched.where(F.col("selector").isNotNull()),
-        url=resolve_url("page_url", "href"),
-        text=html.rendered_text("anchor"),
-    ).where(F.col("url").contains(F.col("story_pattern")) & is_headline("text"))
+    links = _latest_index_pages(pages).join(crawls, "crawl_id").select(*crawls.columns, "page_kind", F.inline("links"))
+    candidates = links.where(F.col("selector").isNotNull() & is_story("url") & is_headline("text"))
 
     on_home = F.col("page_kind") == HOME
     discovery = [on_home.desc(), "selector", "anchor_pos"]
@@ -66,13 +59,11 @@ def discover_links(crawls: DataFrame, pages: DataFrame, minimum: int = MINIMUM_A
     )
 
 
-def _latest_index_pages(crawls: DataFrame, pages: DataFrame) -> DataFrame:
-    """The url and anchors of the last loaded home page and category page of each crawl."""
-    page = F.struct("page_kind", F.col("url").alias("page_url"), html.anchors("html").alias("anchors"))
-    fetches = loaded_pages(pages, HOME, CATEGORY).select("crawl_id", "fetch_id", "page_kind", page.alias("page"))
+def _latest_index_pages(pages: DataFrame) -> DataFrame:
+    """The ``links`` of the last loaded home page and category page of each crawl, partitioned by crawl."""
+    fetches = loaded_pages(pages, HOME, CATEGORY).withColumn("page", F.struct("page_kind", page_links().alias("links")))
     latest = [F.max_by("page", F.when(F.col("page_kind") == kind, F.col("fetch_id"))) for kind in (HOME, CATEGORY)]
-    per_crawl = fetches.groupBy("crawl_id").agg(F.array(*latest).alias("pages"))
-    return per_crawl.join(crawls, "crawl_id").select(*crawls.columns, F.inline("pages"))
+    return fetches.groupBy("crawl_id").agg(F.array(*latest).alias("pages")).select("crawl_id", F.inline("pages"))
 
 
 def session_links(links: DataFrame, minimum: int = MINIMUM_ARTICLES, cap: int = FETCH_CAP) -> DataFrame:

@@ -13,14 +13,15 @@ from newsloom.operators.documents import (
     is_readable,
     list_size,
     parse_documents,
-    unwrap_articles,
+    unwrap_with_notes,
 )
-from newsloom.operators.validation import check_documents, is_valid
+from newsloom.operators.validation import is_valid
+from newsloom.plans.loading.silver import checked_documents, stage_without_notes
 from newsloom.schemas import ARTICLE, ARTICLE_TYPE
 from newsloom.sinks.documents import EXTRACTED, read_documents, write_checkpoint
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.files import UNKNOWN_SITE, read_checkpoint_files
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_sites, read_table
 from newsloom.storage import new_folder
 
 log = logging.getLogger(__name__)
@@ -89,21 +90,20 @@ def resume_from_checkpoints(
     checkpoint = F.struct("checkpoint_id", "site_id", "status", "records")
     recency = F.when(F.col("shape") == BARE_LIST, F.struct("file_name", "checkpoint_id"))
     newest = (
-        check_documents(parse_documents(files))
+        checked_documents(files)
         .groupBy("folder")
         .agg(F.max_by(checkpoint, recency).alias("checkpoint"))
         .select("folder", "checkpoint.*")
         .fillna({"status": NO_CHECKPOINT})
     )
+    note = F.struct("folder", "checkpoint_id", "status")
+    rows = unwrap_with_notes(newest, is_valid(), note, "folder", "checkpoint_id", "site_id")
 
     warehouse = Warehouse(spark, output_dir)
-    unresumed = warehouse.table(OPERATIONS_SCHEMA, "unresumed_folders")
-    failures = unresumed.load(newest.where(~is_valid()).select("folder", "checkpoint_id", "status"))
+    target, unresumed = warehouse.table(schema, table), warehouse.table(OPERATIONS_SCHEMA, "unresumed_folders")
+    articles, notes = stage_without_notes(transform_articles(rows, read_sites(spark, data_dir), run_time), target)
+    failures = unresumed.load(notes.where(~is_valid())).row_count
     if failures:
         log.warning("Could not resume %d folders; the reasons are in %s", failures, unresumed.path)
-
-    articles = unwrap_articles(newest.where(is_valid()), "folder", "checkpoint_id", "site_id")
-    target = warehouse.table(schema, table)
-    load = target.stage(transform_articles(articles, read_table(spark, data_dir, "sites"), run_time))
-    target.publish(load)
-    return target.read_staged(load).select("folder", "pos", "checkpoint_id", *ARTICLE.fields, *TITLE_MEASURES)
+    target.publish(articles)
+    return articles.read().select("folder", "pos", "checkpoint_id", *ARTICLE.fields, *TITLE_MEASURES)

@@ -13,12 +13,13 @@ from newsloom.operators.documents import (
     list_size,
     parse_documents,
     record_keys,
-    unwrap_articles,
+    unwrap_with_notes,
 )
-from newsloom.operators.validation import check_documents, is_cleanable
+from newsloom.operators.validation import is_cleanable
+from newsloom.plans.loading.silver import checked_documents, stage_without_notes
 from newsloom.schemas import ARTICLE
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_sites, read_table
 
 
 def append_alignment(
@@ -40,23 +41,20 @@ def append_alignment(
         {"extra_keys": F.array_except("keys", columns), "missing_keys": F.array_except(columns, "keys")}
     )
     fits = F.size("extra_keys") == 0
+    note = F.struct(
+        "file_id",
+        F.when(fits, "appended").otherwise("refused").alias("outcome"),
+        "extra_keys",
+        "missing_keys",
+        F.when(fits, list_size("records")).otherwise(0).alias("rows_inserted"),
+        F.when(~fits, F.concat(F.lit("The table has no columns "), F.to_json("extra_keys"))).alias("error"),
+    )
 
     warehouse = Warehouse(spark, output_dir)
-    warehouse.table(schema, table).load(unwrap_articles(compared.where(fits)).drop("pos"))
-
-    alignment_log = warehouse.table(OPERATIONS_SCHEMA, "alignment_log")
-    report = alignment_log.stage(
-        compared.select(
-            "file_id",
-            F.when(fits, "appended").otherwise("refused").alias("outcome"),
-            "extra_keys",
-            "missing_keys",
-            F.when(fits, list_size("records")).otherwise(0).alias("rows_inserted"),
-            F.when(~fits, F.concat(F.lit("The table has no columns "), F.to_json("extra_keys"))).alias("error"),
-        )
-    )
-    alignment_log.publish(report)
-    return alignment_log.read_staged(report).drop("error")
+    target = warehouse.table(schema, table)
+    articles, notes = stage_without_notes(unwrap_with_notes(compared, fits, note).drop("pos"), target)
+    target.publish(articles)
+    return warehouse.table(OPERATIONS_SCHEMA, "alignment_log").load(notes).read().drop("error")
 
 
 def extra_fields_load(
@@ -74,7 +72,7 @@ def extra_fields_load(
     column per key, that needs no pass to discover the keys and keeps those apart that differ only in case. A ``body``
     is measured like the title.
     """
-    documents = check_documents(parse_documents(read_table(spark, data_dir, "session_files"))).where(is_cleanable())
+    documents = checked_documents(read_table(spark, data_dir, "session_files")).where(is_cleanable())
     articles = explode_records(documents, "file_id", "site_id").select(
         "file_id",
         "site_id",
@@ -84,7 +82,7 @@ def extra_fields_load(
         F.col("record.body"),
     )
     target = Warehouse(spark, output_dir).table(schema, table)
-    target.load(transform_articles(articles, read_table(spark, data_dir, "sites"), run_time).drop("body"))
+    target.load(transform_articles(articles, read_sites(spark, data_dir), run_time).drop("body"))
 
     is_body = F.col("field") == "body"
     measures = [F.when(is_body, F.col(name)).alias(name) for name in ("body_length", "body_word_count")]

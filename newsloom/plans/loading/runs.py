@@ -10,52 +10,55 @@ from newsloom.functions.times import MICROS_PER_SECOND, epoch_micros, name_stamp
 from newsloom.operators.cleaning import TITLE_MEASURES, transform_articles
 from newsloom.operators.documents import (
     ALL_KEYS,
+    DEFAULT_LIMIT,
     effective_limit,
     is_readable,
     list_size,
+    missing_keys,
     parse_documents,
     take_first,
     unwrap_articles,
 )
 from newsloom.operators.expiry import fill_times
-from newsloom.operators.validation import check_documents, is_cleanable, is_valid, null_records
-from newsloom.schemas import ARTICLE, ARTICLE_TYPE, SESSION_HEADER
+from newsloom.operators.skew import salted_left_join
+from newsloom.operators.validation import check_documents, is_valid, null_records
+from newsloom.plans.loading.silver import audited_silver_rows, silver_rows, stage_without_notes
+from newsloom.schemas import ARTICLE
 from newsloom.sinks.documents import EXTRACTED, TRANSFORMED, read_documents, write_documents
-from newsloom.sinks.metrics import metric_rows, metrics_table
+from newsloom.sinks.metrics import LoadCounts, metric_rows, metrics_table
 from newsloom.sinks.warehouse import DEFAULT_SCHEMA, DEFAULT_TABLE, SILVER_SCHEMA, TARGET, Warehouse
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_sites, read_table
 from newsloom.storage import new_folder
 
 CACHE_SECONDS = 3600
 
-_CHECKPOINT_SCHEMA = f"run_id bigint, checkpoint_name string, records array<{ALL_KEYS}>, stage string, week date"
+_CHECKPOINT_SCHEMA = f"""
+    run_id bigint, site_id bigint, requested_at timestamp_ntz, checkpoint_name string, records array<{ALL_KEYS}>,
+    stage string, week date"""
 
 
 def run_extracts(runs: DataFrame, files: DataFrame, record_type: str = ALL_KEYS) -> DataFrame:
     """Each run with the document that it was served, cut to its row limit. A run without a file has an unreadable one.
 
-    A file is parsed once, however many runs ask for it.
+    A file is parsed once, however many runs ask for it. Documents are many times larger than the compressed files by
+    which Spark would judge them, so they are never broadcast.
     """
     documents = parse_documents(files.select("file_id", "site_id", "payload"), record_type).drop("payload")
-    return take_first(runs.join(documents, "file_id", "left"), F.col("row_limit"))
-
-
-def _checked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, files = read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files")
-    return check_documents(run_extracts(runs, files))
-
-
-def _rows_of_passing_runs(extracts: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
-    articles = unwrap_articles(extracts.where(is_valid()), "run_id", "file_id", "site_id", *SESSION_HEADER, *carried)
-    return transform_articles(articles, sites, run_time)
+    served = salted_left_join(runs, documents.hint("merge"), "file_id", row_id="run_id", row_size=DEFAULT_LIMIT)
+    return take_first(served, F.col("row_limit"))
 
 
 def extract_with_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that each requested run extracts: the first ones of its document, 20 unless it sets a limit."""
     runs, files = read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files")
-    extracts = run_extracts(runs, files, ARTICLE_TYPE).withColumn("effective_limit", effective_limit("row_limit"))
-    articles = unwrap_articles(extracts, "run_id", "effective_limit", "session_id")
-    return articles.select("run_id", "pos", "effective_limit", "session_id", "url", "title")
+    extracts = run_extracts(runs, files, "struct<url: string, title: string>")
+    return extracts.select("*", F.posexplode("records").alias("pos", "record")).select(
+        "run_id",
+        F.col("pos").cast("bigint"),
+        effective_limit("row_limit").alias("effective_limit"),
+        "session_id",
+        "record.*",
+    )
 
 
 def flow_run_metrics(
@@ -67,26 +70,25 @@ def flow_run_metrics(
     table: str = "run_articles",
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Carry out all requested runs into one table, append their metrics to ``operations.run_metrics`` and return it.
+    """Carry out all requested runs into one table, append their metrics to ``operations.run_metrics`` and return them.
 
     A run is validated on the records it took. One that fails inserts nothing and does not affect the others. The
     inserted rows are counted in what was written.
     """
     warehouse = Warehouse(spark, output_dir)
-    extracts = _checked_extracts(spark, data_dir)
     target = warehouse.table(schema, table)
-    load = target.stage(_rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time))
-    target.publish(load)
-
-    written = target.read_staged(load).groupBy("run_id").count()
-    counts = extracts.select(
-        "run_id",
-        list_size("records").alias("records_fetched"),
-        F.when(is_cleanable(), list_size("records")).otherwise(0).alias("records_transformed"),
-    ).join(written, "run_id", "left")
-    metrics = metrics_table(warehouse)
-    metrics.load(metric_rows(counts.withColumn("records_inserted", F.zeroifnull("count"))))
-    return metrics.read()
+    extracts = run_extracts(read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files"))
+    rows = audited_silver_rows(check_documents(extracts), read_sites(spark, data_dir), run_time, "run_id")
+    articles, notes = stage_without_notes(rows, target)
+    target.publish(articles)
+
+    written = articles.read().select("run_id", F.lit(1).alias("records_inserted"))
+    counts = (
+        notes.unionByName(written, allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in LoadCounts._fields))
+    )
+    return metrics_table(warehouse).load(metric_rows(counts)).read()
 
 
 def routed_table_counts(
@@ -98,15 +100,17 @@ def routed_table_counts(
         return F.when(F.col(column) != "", F.col(column)).otherwise(default)
 
     warehouse = Warehouse(spark, output_dir)
-    extracts = (
-        _checked_extracts(spark, data_dir)
+    runs = (
+        read_table(spark, data_dir, "flow_runs")
         .withColumn("schema_name", named_or("target_schema", DEFAULT_SCHEMA))
         .withColumn("table_name", named_or("target_table", DEFAULT_TABLE))
     )
-    warehouse.append_routed(_rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time, *TARGET))
+    passing = check_documents(run_extracts(runs, read_table(spark, data_dir, "session_files"))).where(is_valid())
+    written = warehouse.append_routed(silver_rows(passing, read_sites(spark, data_dir), run_time, "run_id", *TARGET))
 
-    requests = extracts.groupBy(TARGET).agg(F.count("*").alias("runs"), F.count_if(is_valid()).alias("passed_runs"))
-    return requests.join(warehouse.totals(), TARGET, "left").fillna({"table_total": 0})
+    requested = runs.groupBy(TARGET).agg(F.count("*").alias("runs"))
+    passed = written.groupBy(TARGET).agg(F.count_if(F.col("pos") == 0).alias("passed_runs"))
+    return requested.join(passed, TARGET, "left").join(warehouse.totals(), TARGET, "left").fillna(0)
 
 
 def flow_run_checkpoints(
@@ -114,22 +118,29 @@ def flow_run_checkpoints(
 ) -> DataFrame:
     """Checkpoint the runs that ask for it, and measure every checkpoint as it is read back.
 
-    A run saves what it extracted and, if that passes validation, also the transformed rows. Each checkpoint is one JSON
-    document among many in a folder per stage and week, which avoids a tiny file per run. ``read_run_checkpoint``
-    finds it again.
+    A run saves what it extracted. If that passes validation it is transformed, from the checkpoint, and saved again.
+    Each checkpoint is one JSON document among many in a folder per stage and week, which avoids a tiny file per run.
+    ``read_run_checkpoint`` finds it again.
     """
     folder = f"{output_dir or new_folder(spark, 'checkpoints')}/run_checkpoints"
-    extracts = _checked_extracts(spark, data_dir).where(F.col("save_intermediate") & is_readable())
 
-    def save(stage: str, runs: DataFrame) -> None:
+    def save(stage: str, runs: DataFrame) -> DataFrame:
+        path = f"{folder}/stage={stage}"
         name = F.concat(F.lit(f"{stage}_"), name_stamp("requested_at")).alias("checkpoint_name")
-        documents = runs.select("run_id", name, "records", week_of("requested_at").alias("week"))
-        write_documents(documents, f"{folder}/stage={stage}", partition_by=["week"])
-
-    save(EXTRACTED, extracts.withColumn("records", F.coalesce("records", F.array())))
-    rows = _rows_of_passing_runs(extracts, read_table(spark, data_dir, "sites"), run_time, "requested_at")
+        documents = runs.select("run_id", "site_id", "requested_at", name, "records")
+        write_documents(documents.withColumn("week", week_of("requested_at")), path, partition_by=["week"])
+        return read_documents(spark, path, _CHECKPOINT_SCHEMA)
+
+    saving = read_table(spark, data_dir, "flow_runs").where("save_intermediate")
+    extracts = run_extracts(saving, read_table(spark, data_dir, "session_files")).where(is_readable())
+    extracted = save(EXTRACTED, extracts.withColumn("records", F.coalesce("records", F.array())))
+
+    run_key = ["run_id", "site_id", "requested_at"]
+    passing = extracted.where(F.size(missing_keys("records", ARTICLE.fields)) == 0)
+    rows = transform_articles(unwrap_articles(passing, *run_key), read_sites(spark, data_dir), run_time)
+    # A run's rows came out of one document, so they fit into one again.
     records = F.sort_array(F.collect_list(F.struct("pos", *ARTICLE.fields, "processed_at", *TITLE_MEASURES)))
-    save(TRANSFORMED, rows.groupBy("run_id", "requested_at").agg(records.alias("records")))
+    save(TRANSFORMED, rows.groupBy(run_key).agg(records.alias("records")))
 
     title_length_sum = F.aggregate(
         "records", F.lit(0).cast("bigint"), lambda total, record: total + record["title_length"].cast("bigint")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
 from newsloom.operators.cleaning import TITLE_MEASURES, clean, enrich, transform_articles
-from newsloom.operators.documents import explode_records, list_size, parse_documents, take_first, unwrap_articles
+from newsloom.operators.documents import (
+    NOTE,
+    explode_records,
+    list_size,
+    parse_documents,
+    take_first,
+    unwrap_articles,
+    unwrap_with_notes,
+)
 from newsloom.operators.validation import (
     check_documents,
     is_cleanable,
@@ -20,6 +28,7 @@ from newsloom.operators.validation import (
 from newsloom.schemas import ARTICLE, POST, SESSION_HEADER
 from newsloom.sinks.documents import EXTRACTED, TRANSFORMED, write_checkpoint
 from newsloom.sinks.metrics import LoadCounts, emit_metrics
+from newsloom.sinks.staging import Load
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import (
     ARTICLES_TABLE,
@@ -31,7 +40,7 @@ from newsloom.sinks.warehouse import (
     choose_warehouse,
 )
 from newsloom.sources.files import UNKNOWN_SITE, read_session_files
-from newsloom.sources.tables import read_table, read_table_as_stored
+from newsloom.sources.tables import read_sites, read_table_as_stored
 from newsloom.storage import new_folder
 
 log = logging.getLogger(__name__)
@@ -39,77 +48,60 @@ log = logging.getLogger(__name__)
 SILVER_COLUMNS = ("file_id", "site_id", "pos", *ARTICLE.fields, "processed_at", *TITLE_MEASURES, *SESSION_HEADER)
 
 
-def valid_documents(files: DataFrame) -> DataFrame:
-    """The parsed files that pass validation."""
-    return check_documents(parse_documents(files)).where(is_valid())
+def checked_documents(files: DataFrame, limit: int | None = None) -> DataFrame:
+    """The files parsed, cut to their first ``limit`` records, and labelled with their validation ``status``."""
+    return check_documents(take_first(parse_documents(files), limit))
 
 
-def silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
     """The records of parsed files as rows of the silver table: cleaned, enriched and with their session's header."""
-    articles = unwrap_articles(documents, "file_id", "site_id", *SESSION_HEADER)
-    return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS)
+    articles = unwrap_articles(documents, "file_id", "site_id", *SESSION_HEADER, *carried)
+    return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried)
 
 
-def rejected_files_table(warehouse: Warehouse) -> Table:
-    return warehouse.table(OPERATIONS_SCHEMA, "rejected_files")
+def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
+    """The silver rows of the valid ones among checked documents, mixed with a note on how far each document got."""
+    note = F.struct(
+        *carried,
+        "file_id",
+        "site_id",
+        "status",
+        "missing_columns",
+        list_size("records").alias("records_fetched"),
+        F.when(is_cleanable(), list_size("records")).otherwise(0).alias("records_transformed"),
+        F.when(is_valid(), F.struct(*(null_records(name).alias(name) for name in ARTICLE.critical))).alias("nulls"),
+    )
+    articles = unwrap_with_notes(documents, is_valid(), note, "file_id", "site_id", *SESSION_HEADER, *carried)
+    return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried, NOTE)
 
 
-def load_session_files(
-    files: DataFrame,
-    sites: DataFrame,
-    warehouse: Warehouse,
-    schema: str = SILVER_SCHEMA,
-    table: str = ARTICLES_TABLE,
-    *,
-    limit: int | None = None,
-    checkpoint_dir: str | None = None,
-    run_time: datetime | None = None,
-    progress: Progress | None = None,
-) -> DataFrame:
-    """Validate files, append the records of the valid ones, record the rest and the metrics; return the new rows.
+def stage_without_notes(rows: DataFrame, target: Table) -> tuple[Load, DataFrame]:
+    """Stage the articles among the rows for a table, and return them with the fields of the notes."""
+    articles, notes = target.stage_split(rows, F.col(NOTE).isNull())
+    return articles.without(NOTE), notes.read().select(f"{NOTE}.*")
 
-    The files are parsed once for the check and again for the load, so that nothing has to be kept in between.
-    With ``progress``, repeating the call adds nothing to any of the three tables.
-    """
-    run_time = run_time or datetime.now()
-    documents = check_documents(take_first(parse_documents(files), limit))
-    fetched, transformed = _report_rejections(documents, rejected_files_table(warehouse), run_time, progress)
-    if checkpoint_dir:
-        write_checkpoint(explode_records(documents, "file_id"), checkpoint_dir, EXTRACTED, run_time)
 
-    target = warehouse.table(schema, table)
-    load = target.stage(silver_rows(documents.where(is_valid()), sites, run_time))
-    if checkpoint_dir:
-        write_checkpoint(target.read_staged(load), checkpoint_dir, TRANSFORMED, run_time)
-    target.publish(load, progress=progress)
+def store_audited_rows(rows: DataFrame, warehouse: Warehouse, target: Table, progress: Progress | None = None) -> Load:
+    """Append ``audited_silver_rows`` to a table, and record the rejected files and the metrics beside it.
 
-    run_id = int(f"{run_time:%Y%m%d%H%M%S}{run_time.microsecond // 1000:03d}")
-    emit_metrics(warehouse, run_id, LoadCounts(fetched, transformed, load.rows), progress)
-    return target.read_staged(load)
+    With ``progress``, repeating the call adds nothing to any of the three tables.
+    """
+    articles, notes = stage_without_notes(rows, target)
+    counted = ["records_fetched", "records_transformed", *(f"nulls.{name}" for name in ARTICLE.critical)]
+    totals = Observation()
+    notes = notes.observe(totals, *(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
 
+    rejected_files = warehouse.table(OPERATIONS_SCHEMA, "rejected_files")
+    reasons = notes.where(~is_valid()).select("file_id", "site_id", "status", "missing_columns")
+    rejected = rejected_files.load(reasons.withColumn("rejected_at", time_literal(datetime.now())), progress=progress)
+    if rejected.row_count:
+        log.warning("Rejected %d files; the reasons are in %s", rejected.row_count, rejected_files.path)
+    fetched, transformed, *nulls = (totals.get[name] for name in counted)
+    warn_about_nulls(dict(zip(ARTICLE.critical, nulls)))
 
-def _report_rejections(
-    documents: DataFrame, rejected_files: Table, run_time: datetime, progress: Progress | None
-) -> tuple[int, int]:
-    """Record why files are rejected and warn about nulls in the others; return the records found and cleanable."""
-    totals = Observation()
-    observed = documents.select(
-        "file_id",
-        "site_id",
-        "status",
-        "missing_columns",
-        list_size("records").alias("found"),
-        F.when(is_cleanable(), list_size("records")).alias("cleanable"),
-        *(F.when(is_valid(), null_records(name)).alias(name) for name in ARTICLE.critical),
-    ).observe(totals, *(F.zeroifnull(F.sum(name)).alias(name) for name in ("found", "cleanable", *ARTICLE.critical)))
-    rejections = observed.where(~is_valid()).select(
-        "file_id", "site_id", "status", "missing_columns", time_literal(run_time).alias("rejected_at")
-    )
-    rejected = rejected_files.load(rejections, progress=progress)
-    if rejected:
-        log.warning("Rejected %d files; the reasons are in %s", rejected, rejected_files.path)
-    warn_about_nulls({name: totals.get[name] for name in ARTICLE.critical})
-    return totals.get["found"], totals.get["cleanable"]
+    target.publish(articles, progress=progress)
+    emit_metrics(warehouse, LoadCounts(fetched, transformed, articles.row_count), progress)
+    return articles
 
 
 def warehouse_load(
@@ -133,11 +125,16 @@ def warehouse_load(
     ``checkpoint_dir`` saves the extracted and the transformed records. A ``preferred_dir`` is loaded instead of
     ``output_dir``. Returns the rows that this run added; a second run adds them again.
     """
+    run_time = run_time or datetime.now()
     _, warehouse = choose_warehouse(spark, preferred_dir, output_dir or new_folder(spark, "warehouse"))
-    files, sites = read_session_files(spark, data_dir, source, site_id), read_table(spark, data_dir, "sites")
-    loaded = load_session_files(
-        files, sites, warehouse, schema, table, limit=limit, checkpoint_dir=checkpoint_dir, run_time=run_time
-    )
+    documents = checked_documents(read_session_files(spark, data_dir, source, site_id), limit)
+    if checkpoint_dir:
+        write_checkpoint(explode_records(documents, "file_id"), checkpoint_dir, EXTRACTED, run_time)
+
+    rows = audited_silver_rows(documents, read_sites(spark, data_dir), run_time)
+    loaded = store_audited_rows(rows, warehouse, warehouse.table(schema, table)).read()
+    if checkpoint_dir:
+        write_checkpoint(loaded, checkpoint_dir, TRANSFORMED, run_time)
     return loaded.drop("site_id")
 
 
@@ -153,14 +150,13 @@ def warehouse_load_simple(
     limit: int | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Load session files in a single pass, without validation, session columns or metrics, and return the table.
+    """Load session files without validation, session columns or metrics, and return the table.
 
     A file only needs the required fields. A field that none of its records has stays null: it gets no default.
     """
-    files = read_session_files(spark, data_dir, source, site_id)
-    documents = check_documents(take_first(parse_documents(files), limit)).where(is_cleanable())
+    documents = checked_documents(read_session_files(spark, data_dir, source, site_id), limit).where(is_cleanable())
     articles = unwrap_articles(documents, "file_id", "site_id", "missing_columns")
-    rows = transform_articles(articles, read_table(spark, data_dir, "sites"), run_time)
+    rows = transform_articles(articles, read_sites(spark, data_dir), run_time)
     optional = [name for name in ARTICLE.fields if name not in ARTICLE.required]
     rows = rows.withColumns({name: F.when(~F.array_contains("missing_columns", name), rows[name]) for name in optional})
 
@@ -176,14 +172,16 @@ def posts_load(
     output_dir: str | None = None,
     schema: str = DEFAULT_SCHEMA,
     table: str = DEFAULT_TABLE,
+    mode: str = "append",
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Append generic posts with the length and word count of title and body, and return the table.
+    """Load generic posts with the length and word count of title and body, and return the table.
 
-    An input that is empty or lacks a column fails before anything is written.
+    An input that is empty or lacks a column fails before anything is written. ``mode`` says what happens if the table
+    exists: ``append``, ``replace`` or ``fail``.
     """
     posts = enrich(clean(read_table_as_stored(spark, data_dir, "posts"), POST), run_time)
     validate(posts, POST)
     target = Warehouse(spark, output_dir).table(schema, table)
-    target.load(posts)
+    target.load(posts, mode)
     return target.read()

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
-from newsloom.operators.ranges import with_range_number
 from newsloom.operators.running import sum_before
+from newsloom.sinks.staging import stage
 from newsloom.sinks.table import LOAD_MODES, TableExistsError
 from newsloom.sinks.warehouse import SILVER_SCHEMA, Warehouse, choose_warehouse
 from newsloom.sources.tables import read_table
@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 RECORDS_TABLE = "article_records"
 CUTOVER = datetime(2025, 4, 1)
 BATCH_SIZE = 500
-ROWS_PER_RANGE = 20_000_000
 
 
 def _split_at(records: DataFrame, cutover: datetime) -> tuple[DataFrame, DataFrame]:
@@ -42,17 +41,19 @@ def load_modes(
 ) -> DataFrame:
     """Show what each load mode does to an existing table.
 
-    One table per mode is filled with the records received before ``cutover``. The later ones are then loaded into it:
-    ``append`` adds them, ``replace`` leaves only them, and ``fail`` refuses and writes nothing.
+    One table per mode starts with the records received before ``cutover``, which are stored once for all three. The
+    later ones are then loaded into it: ``append`` adds them, ``replace`` leaves only them, and ``fail`` refuses and
+    writes nothing.
     """
     warehouse = Warehouse(spark, output_dir)
     earlier, later = _split_at(read_table(spark, data_dir, "article_records"), cutover)
+    common_start = stage(earlier, warehouse.folder("shared", RECORDS_TABLE))
 
     def try_mode(mode: str) -> DataFrame:
         table = warehouse.table(schema, f"{RECORDS_TABLE}_{mode}")
-        table.load(earlier)
+        table.publish(common_start)
         try:
-            outcome, inserted = "loaded", table.load(later, mode)
+            outcome, inserted = "loaded", table.load(later, mode).row_count
         except TableExistsError as refusal:
             log.info("Load refused: %s", refusal)
             outcome, inserted = "refused", 0
@@ -113,18 +114,14 @@ def batch_load(
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
-    target = Warehouse(spark, output_dir).table(schema, table)
-    load = target.stage(read_table(spark, data_dir, "article_records"))
-    target.publish(load)
-    ranges = max(spark.sparkContext.defaultParallelism, load.rows // ROWS_PER_RANGE)
-    return batch_report(target.read_staged(load), batch_size, ranges)
-
-
-def batch_report(records: DataFrame, batch_size: int, ranges: int) -> DataFrame:
-    """Number the rows by ``record_id``, in ``ranges`` separate tasks, and summarise every ``batch_size`` of them."""
-    ranged = with_range_number(records.select("record_id"), "id_range", F.col("record_id"), ranges)
-    ids = ranged.groupBy("id_range", "record_id").agg(F.count("*").alias("copies"))
-    placed = sum_before(ids, "start", F.col("copies"), keys=[], order=["record_id"], piece=F.col("id_range"))
+    load = Warehouse(spark, output_dir).table(schema, table).load(read_table(spark, data_dir, "article_records"))
+    return batch_report(load.read(), batch_size)
+
+
+def batch_report(records: DataFrame, batch_size: int) -> DataFrame:
+    """Number the rows by ``record_id``, without sorting them in one task, and summarise every ``batch_size`` rows."""
+    ids = records.groupBy("record_id").agg(F.count("*").alias("copies"))
+    placed = sum_before(ids, "start", F.col("copies"), order=["record_id"])
 
     def batch_of(place: Column) -> Column:
         return F.call_function("div", place, F.lit(batch_size)) + 1

@@ -13,10 +13,11 @@ from newsloom.operators.cleaning import TITLE_MEASURES, transform_articles
 from newsloom.operators.feed import session_records
 from newsloom.operators.validation import ValidationError
 from newsloom.schemas import ARTICLE, SESSION_KEY
+from newsloom.sinks.staging import stage
 from newsloom.sinks.table import Table
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import read_table, read_table_as_stored
-from newsloom.storage import materialize
+from newsloom.sources.tables import read_sites, read_table, read_table_as_stored
+from newsloom.storage import materialize_measured
 
 
 def transform_records(spark: SparkSession, data_dir: str, *, run_time: datetime | None = None) -> DataFrame:
@@ -26,7 +27,7 @@ def transform_records(spark: SparkSession, data_dir: str, *, run_time: datetime
     """
     records = read_table_as_stored(spark, data_dir, "article_records")
     fields = [name for name in ARTICLE.fields if name in records.columns]
-    rows = transform_articles(records, read_table(spark, data_dir, "sites"), run_time)
+    rows = transform_articles(records, read_sites(spark, data_dir), run_time)
     return rows.select("record_id", *fields, "processed_at", *TITLE_MEASURES)
 
 
@@ -48,7 +49,7 @@ def null_report(spark: SparkSession, data_dir: str, *, critical: Sequence[str] =
     counts = (
         records.groupBy("site_id")
         .agg(F.count("*").alias("row_count"), F.array(*map(tally, fields)).alias("tallies"))
-        .join(read_table(spark, data_dir, "sites"), "site_id", "left")
+        .join(read_sites(spark, data_dir), "site_id", "left")
         .select("site_id", "source_name", "row_count", F.inline("tallies"))
     )
     name = F.col("column_name")
@@ -112,15 +113,14 @@ def typed_scrape_times(spark: SparkSession, data_dir: str, *, output_dir: str |
         .when(F.col("lag_micros").isNotNull(), "on_time")
         .when(F.col("scraped_at") != "", "invalid")
         .otherwise("missing")
-        .alias("status")
     )
 
     warehouse = Warehouse(spark, output_dir)
     typed = warehouse.table(SILVER_SCHEMA, "scrape_times")
+    with_time, without_time = typed.stage_split(timed.withColumn("status", status), F.col("scraped_time").isNotNull())
+    typed.publish(with_time.without("scraped_at", "received_at"), replacing=typed.folders())
     unreadable = warehouse.table(OPERATIONS_SCHEMA, "unreadable_times")
-    has_time = F.col("scraped_time").isNotNull()
-    typed.load(timed.where(has_time).select("record_id", "scraped_time", "lag_micros", status), "replace")
-    unreadable.load(timed.where(~has_time).select("record_id", "scraped_at", status), "replace")
+    unreadable.load(without_time.read().select("record_id", "scraped_at", "status"), "replace")
     return typed.read().unionByName(unreadable.read().drop("scraped_at"), allowMissingColumns=True)
 
 
@@ -136,9 +136,9 @@ def remove_copies(table: Table) -> DataFrame:
         .agg(F.min_by(F.struct(*stored.columns), "record_id").alias("row"), (F.count("*") - 1).alias("copies_removed"))
         .select("row.*", "copies_removed")
     )
-    load = table.stage(survivors)
-    table.publish(load._replace(schema=stored.schema), replacing=folders)
-    return table.read_staged(load)
+    load = stage(survivors, table.path)
+    table.publish(load.without("copies_removed"), replacing=folders)
+    return load.read()
 
 
 def remove_rerun_duplicates(
@@ -170,8 +170,8 @@ def site_freshness(spark: SparkSession, data_dir: str, *, stale_seconds: int = 8
         F.max("received_at").alias("last_received"),
         F.when(F.min("received_at") < F.max("received_at"), 0).alias("longest_gap_seconds"),
     )
-    per_site = materialize(_join_periods(_join_periods(seconds, "site_id", "day"), "site_id"), "site-receipts")
-    (now,) = per_site.agg(F.max("last_received").cast("string")).first()
+    per_site = _join_periods(_join_periods(seconds, "site_id", "day"), "site_id")
+    per_site, now = materialize_measured(per_site, "site-receipts", F.max("last_received").cast("string"))
 
     silence = seconds_between("last_received", F.lit(now).cast("timestamp_ntz"))
     status = F.when(silence.isNull(), "never").when(silence > stale_seconds, "stale").otherwise("fresh")

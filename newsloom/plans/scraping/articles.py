@@ -17,11 +17,11 @@ from newsloom.operators.scraper import (
     scrape_sessions,
     session_links,
 )
-from newsloom.plans.loading.silver import load_session_files
+from newsloom.plans.loading.silver import audited_silver_rows, checked_documents, store_audited_rows
 from newsloom.schemas import SESSION_HEADER
 from newsloom.sinks.documents import read_documents, write_documents
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import crawls_of_known_sites, read_table
+from newsloom.sources.tables import crawls_of_known_sites, read_sites, read_table
 from newsloom.storage import new_folder
 
 
@@ -117,10 +117,11 @@ def scrape_to_warehouse(
     """
     warehouse = Warehouse(spark, output_dir)
     path = warehouse.folder("sessions")
-    pages, sites = read_table(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "sites")
+    pages = read_table(spark, data_dir, "crawl_pages")
     write_documents(scrape_sessions(crawls_of_known_sites(spark, data_dir), pages, minimum, cap), path)
 
     ids = F.from_json("value", "crawl_id bigint, site_id bigint")
     files = spark.read.text(path).select(F.inline(F.array(ids)), "value").toDF("file_id", "site_id", "payload")
-    loaded = load_session_files(files, sites, warehouse, schema, table, run_time=run_time)
+    rows = audited_silver_rows(checked_documents(files), read_sites(spark, data_dir), run_time)
+    loaded = store_audited_rows(rows, warehouse, warehouse.table(schema, table)).read()
     return loaded.select(F.col("file_id").alias("crawl_id"), "url", "title", "source", *TITLE_MEASURES, *SESSION_HEADER)

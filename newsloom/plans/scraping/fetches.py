@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions import html
 from newsloom.functions.times import day_of
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.pages import ARTICLE_PAGE, CATEGORY, HOME, linked_stories, loaded_pages, with_story_pattern
 from newsloom.schemas import STORY_KEY
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_sites, read_table
 
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,8 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     no more than any other.
     """
     pages = read_table(spark, data_dir, "crawl_pages")
-    index_pages = with_story_pattern(loaded_pages(pages, HOME, CATEGORY), read_table(spark, data_dir, "sites"))
-    links = index_pages.select(
-        "site_id", F.explode(linked_stories(html.anchors("html"))).alias("story_url"), "crawl_id", "fetched_at"
-    )
+    index_pages = with_story_pattern(loaded_pages(pages, HOME, CATEGORY), read_sites(spark, data_dir))
+    links = index_pages.select("site_id", F.explode(linked_stories()).alias("story_url"), "crawl_id", "fetched_at")
     fetches = pages.where(F.col("page_kind") == ARTICLE_PAGE).select(
         "site_id", without_fragment("url").alias("story_url"), F.col("html").isNull().alias("failed")
     )

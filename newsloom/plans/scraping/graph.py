@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions import html
+from newsloom.functions.binding import with_computed
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.feed import story_sightings
 from newsloom.operators.pagerank import DAMPING, page_rank
-from newsloom.operators.pages import ARTICLE_PAGE, HOME, linked_stories, loaded_pages, with_story_pattern
+from newsloom.operators.pages import (
+    ARTICLE_PAGE,
+    HOME,
+    is_story,
+    link_targets,
+    linked_stories,
+    loaded_pages,
+    with_story_pattern,
+)
 from newsloom.operators.reachability import START, link_depths
-from newsloom.sources.tables import crawls_of_known_sites, read_table
+from newsloom.sources.tables import crawls_of_known_sites, read_sites, read_table
 
 
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +29,12 @@ def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     story = F.when(F.col("page_kind") == HOME, START).otherwise(without_fragment("url"))
     latest = (
         loaded_pages(read_table(spark, data_dir, "crawl_pages"), HOME, ARTICLE_PAGE)
-        .withColumn("anchors", html.anchors("html"))
+        .transform(with_computed, targets=link_targets())
         .groupBy("crawl_id", story.alias("story_url"))
-        .agg(F.max_by(F.struct("url", "anchors"), "fetch_id").alias("page"))
-        .select("crawl_id", "story_url", "page.*")
+        .agg(F.max_by("targets", "fetch_id").alias("targets"))
     )
     pages = latest.join(crawls_of_known_sites(spark, data_dir), "crawl_id")
-    return link_depths(pages.select("crawl_id", "story_url", linked_stories("anchors").alias("links")))
+    return link_depths(pages.select("crawl_id", "story_url", F.filter("targets", is_story).alias("links")))
 
 
 def story_link_rank(
@@ -39,8 +46,8 @@ def story_link_rank(
     ``tolerance`` of the exact one.
     """
     pages = story_sightings(loaded_pages(read_table(spark, data_dir, "crawl_pages"), ARTICLE_PAGE))
-    targets = F.array_remove(linked_stories(html.anchors("html")), F.col("story_url"))
-    links = with_story_pattern(pages, read_table(spark, data_dir, "sites")).select(
+    targets = F.array_remove(linked_stories(), F.col("story_url"))
+    links = with_story_pattern(pages, read_sites(spark, data_dir)).select(
         F.col("story_url").alias("source"), F.explode_outer(targets).alias("target")
     )
     return page_rank(links.distinct(), damping, tolerance).withColumnRenamed("node", "story_url")

@@ -4,21 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import html
-from newsloom.functions.binding import let, with_computed
+from newsloom.functions.binding import with_computed
 from newsloom.functions.times import day_of
 from newsloom.functions.urls import resolve_url, without_fragment
 from newsloom.operators.documents import list_size
 from newsloom.operators.pages import (
     CATEGORY,
     HOME,
+    SELECTOR_ATTRIBUTES,
     SELECTORS,
     explode_anchors,
     is_headline,
+    is_story,
     loaded_pages,
     matching_selectors,
+    page_links,
     with_story_pattern,
 )
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_sites, read_table
 
 
 def _index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,23 +30,21 @@ def _index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each anchor of the home and category pages once per selector it matches, with its raw href and text."""
-    anchors = explode_anchors(_index_pages(spark, data_dir), html.anchors("html"))
-    described = with_computed(
-        anchors, selectors=matching_selectors("anchor", "href"), link_text=html.rendered_text("anchor")
+    return explode_anchors(_index_pages(spark, data_dir), *SELECTOR_ATTRIBUTES, html.TEXT).select(
+        "fetch_id",
+        "anchor_pos",
+        F.explode(matching_selectors("anchor")).alias("selector"),
+        "anchor.href",
+        F.col("anchor")[html.TEXT].alias("link_text"),
     )
-    return described.select("fetch_id", "anchor_pos", F.explode("selectors").alias("selector"), "href", "link_text")
 
 
 def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every link of every loaded page to an absolute url, and flag those that lead to the site's stories."""
-    patterns = read_table(spark, data_dir, "sites").select("site_id", "story_pattern")
-    anchors = explode_anchors(loaded_pages(read_table(spark, data_dir, "crawl_pages")), html.anchors("html"))
-    links = with_computed(anchors.where(F.col("href").isNotNull()), target=resolve_url("url", "href"))
-    return links.join(patterns, "site_id", "left").select(
-        "fetch_id",
-        "anchor_pos",
-        F.col("target").alias("url"),
-        F.col("target").contains(F.col("story_pattern")).eqNullSafe(True).alias("is_story"),
+    anchors = explode_anchors(loaded_pages(read_table(spark, data_dir, "crawl_pages")), "href")
+    links = with_computed(anchors, target=resolve_url("url", "anchor.href")).where(F.col("target").isNotNull())
+    return links.join(read_sites(spark, data_dir), "site_id", "left").select(
+        "fetch_id", "anchor_pos", F.col("target").alias("url"), is_story("target").eqNullSafe(True).alias("is_story")
     )
 
 
@@ -53,20 +54,13 @@ def link_drop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     An anchor is charged to the first filter that rejects it, so the counts add up to ``matched``. A page is judged
     within its own row, which needs no shuffle.
     """
-
-    def describe_if_matched(anchor: Column) -> Column:
-        def describe(href: Column) -> Column:
-            link = F.struct(resolve_url("url", href).alias("url"), html.rendered_text(anchor).alias("text"))
-            return F.when(F.size(matching_selectors(anchor, href)) > 0, link)
-
-        return let(html.attribute(anchor, "href"), describe)
-
-    pages = with_computed(_index_pages(spark, data_dir), links=F.transform(html.anchors("html"), describe_if_matched))
-    to_stories = F.filter("links", lambda link: link["url"].contains(F.col("story_pattern")))
+    pages = with_computed(_index_pages(spark, data_dir), links=page_links())
+    matched = F.filter("links", lambda link: link["selector"].isNotNull())
+    to_stories = F.filter(matched, lambda link: is_story(link["url"]))
     pages = with_computed(
-        with_story_pattern(pages, read_table(spark, data_dir, "sites")),
-        matched=list_size(F.array_compact("links")),
-        with_href=list_size(F.array_compact("links.url")),
+        with_story_pattern(pages, read_sites(spark, data_dir)),
+        matched=list_size(matched),
+        with_href=list_size(F.array_compact(matched["url"])),
         to_stories=list_size(to_stories),
         usable=F.filter(to_stories, lambda link: is_headline(link["text"]))["url"],
     )
@@ -96,7 +90,7 @@ def selector_yield_daily(spark: SparkSession, data_dir: str, *, drop_factor: int
         sole_matches = F.filter("hits", lambda hit: hit == F.array(selector))
         return F.struct(selector.alias("selector"), F.size(matches).alias("all"), F.size(sole_matches).alias("sole"))
 
-    hits = F.transform(html.anchors("html"), lambda anchor: matching_selectors(anchor, html.attribute(anchor, "href")))
+    hits = F.transform(html.anchors("html", *SELECTOR_ATTRIBUTES), matching_selectors)
     days = (
         with_computed(_index_pages(spark, data_dir), hits=hits)
         .select("site_id", "fetched_at", F.inline(F.transform(F.lit(list(SELECTORS)).cast("array<bigint>"), tally)))

@@ -24,7 +24,7 @@ def serve_sessions(
     files = read_session_files(spark, data_dir, source)
     unreadable = parse_documents(files, NO_KEYS).where(~is_readable()).select("file_id", "site_id", "file_path")
     report = Warehouse(spark, output_dir).table(OPERATIONS_SCHEMA, "unreadable_files")
-    failures = report.load(unreadable, "replace")
+    failures = report.load(unreadable, "replace").row_count
     if failures:
         log.warning("Could not read %d files; they are listed in %s", failures, report.path)
 

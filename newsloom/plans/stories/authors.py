@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.binding import with_computed
 from newsloom.functions.bylines import author_name, byline, co_authors
-from newsloom.functions.times import hour_of, parse_iso, week_of
+from newsloom.functions.times import parse_iso, week_of
 from newsloom.functions.urls import story_of
 from newsloom.operators.feed import story_sightings
 from newsloom.operators.running import max_before
-from newsloom.schemas import STORY_KEY
 from newsloom.sources.tables import read_table
 
 
@@ -62,24 +61,20 @@ def fill_unknown_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``donor_record_id`` is the record that had the name. Without one, the byline stays unknown.
     """
-    records = with_computed(
-        read_table(spark, data_dir, "article_records"),
-        story_url=story_of("url"),
-        scraped_time=parse_iso("scraped_at"),
-        name=author_name("author"),
-    ).select("record_id", *STORY_KEY, "scraped_time", "name")
+    records = with_computed(read_table(spark, data_dir, "article_records"), scraped_time=parse_iso("scraped_at"))
+    # A record without a story or a time has no donor, so it gets a timeline of its own. No story starts with a "#".
+    story = F.when(F.col("scraped_time").isNotNull(), story_of("url"))
+    timeline = F.coalesce(story, F.concat(F.lit("#"), "record_id")).alias("timeline")
     is_nameless = F.col("name").isNull()
-    is_placed = F.col("story_url").isNotNull() & F.col("scraped_time").isNotNull()
-    placed = max_before(
-        records.where(is_placed).distinct(),
+    with_donors = max_before(
+        records.select("record_id", "site_id", timeline, "scraped_time", author_name("author").alias("name")),
         "donor",
         F.when(~is_nameless, F.struct("scraped_time", "record_id", "name")),
-        keys=STORY_KEY,
-        order=["scraped_time", is_nameless],
-        piece=hour_of("scraped_time"),
+        keys=["site_id", "timeline"],
+        order=["scraped_time", is_nameless, "record_id"],
     )
     return (
-        placed.unionByName(records.where(~is_placed).distinct(), allowMissingColumns=True)
-        .where(is_nameless)
+        with_donors.where(is_nameless)
         .select("record_id", byline("donor.name").alias("author"), F.col("donor.record_id").alias("donor_record_id"))
+        .distinct()
     )

@@ -61,7 +61,7 @@ def story_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     stories = materialize(texts.groupBy(STORY_KEY).agg(F.min("record_id").alias("node")), "stories")
 
     holders = texts.where(F.col("text").isNotNull()).join(stories, STORY_KEY).select("site_id", "text", "node")
-    links = with_group_min(holders, "first_holder", F.col("node"), keys=["site_id", "text"], row_id="node")
+    links = with_group_min(holders, "first_holder", F.col("node"), keys=["site_id", "text"])
     roots = component_roots(links.select("node", "first_holder"))
 
     groups = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.binding import with_computed
 from newsloom.functions.text import headline_form, is_blank, terms
-from newsloom.functions.times import hour_of, seconds_between, week_of
+from newsloom.functions.times import seconds_between, week_of
 from newsloom.operators.documents import list_size
 from newsloom.operators.feed import first_received, last_received, story_sightings, timed_records
+from newsloom.operators.running import PIECE, ordered_pieces
+from newsloom.operators.skew import by_group_size
 from newsloom.schemas import STORY_KEY
 from newsloom.sources.tables import read_table
+from newsloom.storage import materialize
 
 KEYWORDS = ("ai", "climate", "security")
 
@@ -26,50 +29,61 @@ def _titled_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_headline_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the versions of each story's headline, with the scrape times from and until which they held.
 
-    Changes of case or spacing make no new version; a headline that returns does. Changes are first found within each
-    hour, and only one row per hour passes through the window over the whole story, so a story that is listed all the
-    time is spread over many tasks.
+    Changes of case or spacing make no new version; a headline that returns does.
     """
-    hour_key = [*STORY_KEY, "hour"]
-    in_hour = Window.partitionBy(hour_key).orderBy("scraped_time", "record_id")
-    changed = ~F.col("headline").eqNullSafe(F.lag("headline").over(in_hour))
-    runs = (
-        _titled_sightings(spark, data_dir)
-        .select(*STORY_KEY, "scraped_time", "record_id", "title")
-        .distinct()
-        .withColumns({"hour": hour_of("scraped_time"), "headline": headline_form("title")})
-        .withColumn("run_no", F.count_if(changed).over(in_hour))
-        .groupBy(*hour_key, "run_no", "headline")
-        .agg(
-            F.min_by("title", F.struct("scraped_time", "record_id")).alias("title"),
-            F.min("scraped_time").alias("start"),
-            F.count("*").alias("sightings"),
+    sightings = _titled_sightings(spark, data_dir).select(*STORY_KEY, "scraped_time", "record_id", "title")
+    return by_group_size(sightings, STORY_KEY, ordinary=_versions, hot=_versions_in_pieces)
+
+
+def _versions(sightings: DataFrame, keys: Sequence[str] = STORY_KEY) -> DataFrame:
+    """One row per run of equal headlines. Copies of a record share their rank, so they count once."""
+    group = Window.partitionBy(*keys)
+    in_order = group.orderBy("scraped_time", "record_id")
+    return (
+        sightings.withColumn("headline", headline_form("title"))
+        .withColumns({"place": F.dense_rank().over(in_order), "previous": F.lag("headline").over(in_order)})
+        .withColumn("end", F.max("place").over(group) + 1)
+        .where(~F.col("headline").eqNullSafe(F.col("previous")))
+        .select(
+            *keys,
+            F.row_number().over(in_order).cast("bigint").alias("version_no"),
+            "title",
+            F.col("scraped_time").alias("valid_from"),
+            F.lead("scraped_time").over(in_order).alias("valid_to"),
+            (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).cast("bigint").alias("sightings"),
         )
     )
 
-    hours = runs.groupBy(hour_key).agg(
-        F.count("*").alias("runs"),
-        F.min("start").alias("start"),
-        F.min_by("headline", "run_no").alias("opening"),
-        F.max_by("headline", "run_no").alias("closing"),
-    )
-    in_story = Window.partitionBy(STORY_KEY).orderBy("hour")
-    continued = F.col("opening").eqNullSafe(F.lag("closing").over(in_story)).cast("int")
-    hours = hours.select(
-        *hour_key,
-        (F.sum(F.col("runs") - continued).over(in_story) - F.col("runs")).alias("versions_before"),
-        F.lead("start").over(in_story).alias("next_hour_start"),
-    )
 
-    end = F.coalesce(F.lead("start").over(Window.partitionBy(hour_key).orderBy("run_no")), "next_hour_start")
+def _versions_in_pieces(sightings: DataFrame) -> DataFrame:
+    """Find the versions within pieces of a story, then join those that go on across the border of two pieces."""
+    piece_key = [*STORY_KEY, PIECE]
+    pieces = ordered_pieces(sightings.distinct(), *STORY_KEY, "scraped_time", "record_id")
+    runs = materialize(_versions(pieces, piece_key), "headline-runs")
+
+    in_story = Window.partitionBy(STORY_KEY).orderBy(PIECE)
+    goes_on = F.col("opening").eqNullSafe(F.lag("closing").over(in_story)).cast("int")
+    borders = (
+        runs.groupBy(piece_key)
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("valid_from").alias("start"),
+            headline_form(F.min_by("title", "version_no")).alias("opening"),
+            headline_form(F.max_by("title", "version_no")).alias("closing"),
+        )
+        .select(
+            *piece_key,
+            (F.sum(F.col("runs") - goes_on).over(in_story) - F.col("runs")).alias("versions_before"),
+            F.lead("start").over(in_story).alias("next_start"),
+        )
+    )
     return (
-        runs.join(hours, hour_key)
-        .withColumn("end", end)
-        .groupBy(*STORY_KEY, (F.col("versions_before") + F.col("run_no")).alias("version_no"))
+        runs.join(materialize(borders, "headline-borders"), piece_key)
+        .groupBy(*STORY_KEY, (F.col("versions_before") + F.col("version_no")).alias("version_no"))
         .agg(
-            F.min_by("title", "hour").alias("title"),
-            F.min("start").alias("valid_from"),
-            F.max_by("end", "hour").alias("valid_to"),
+            F.min_by("title", PIECE).alias("title"),
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_start"), PIECE).alias("valid_to"),
             F.sum("sightings").alias("sightings"),
         )
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import hour_of
 from newsloom.operators.feed import session_records, story_sightings, timed_records
 from newsloom.operators.running import consecutive_runs, sum_before
 from newsloom.schemas import SESSION_KEY, STORY_KEY
@@ -16,10 +15,8 @@ _TURN_KEY = ["site_id", "turn"]
 def _sessions_and_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sessions with their ``turn`` within their site, by start time, and the listed stories with that turn."""
     records = timed_records(story_sightings(session_records(read_table(spark, data_dir, "article_records"))))
-    starts = records.groupBy(SESSION_KEY).agg(F.min("scraped_time").alias("started"))
-    turns = sum_before(
-        starts, "turn", F.lit(1), keys=["site_id"], order=["started", "session_id"], piece=hour_of("started")
-    )
+    starts = materialize(records.groupBy(SESSION_KEY).agg(F.min("scraped_time").alias("started")), "session-starts")
+    turns = sum_before(starts, "turn", F.lit(1), keys=["site_id"], order=["started", "session_id"])
     sessions = materialize(turns, "session-turns")
     return sessions, records.join(sessions, SESSION_KEY).select(*STORY_KEY, "turn", "pos")
 

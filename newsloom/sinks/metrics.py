@@ -1,6 +1,7 @@
 """Load metrics, kept as one row per run and metric."""
 
 import logging
+import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,9 @@ def metric_rows(counts: DataFrame, prefix: str = LOAD_PREFIX) -> DataFrame:
     )
 
 
-def emit_metrics(warehouse: Warehouse, run_id: int, counts: LoadCounts, progress: Progress | None = None) -> None:
-    """Log the metrics of one run and append them to the metrics table."""
+def emit_metrics(warehouse: Warehouse, counts: LoadCounts, progress: Progress | None = None) -> None:
+    """Log the metrics of one run and append them to the metrics table. Its id is the time in microseconds."""
+    run_id = time.time_ns() // 1000
     log.info("Run %d: %s", run_id, counts)
     values = {"run_id": run_id, **counts._asdict()}
     columns = [F.lit(value).cast("bigint").alias(name) for name, value in values.items()]

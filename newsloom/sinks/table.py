@@ -1,28 +1,32 @@
 """A Parquet table whose loads appear all at once or not at all.
 
-Spark writes each load to a folder of its own. The load becomes part of the table when a small numbered file in
-``_versions`` lists that folder, so a job that dies halfway changes nothing, and a rewrite can read the table that it
-replaces. Nothing is ever deleted. A table takes one writer at a time.
+Spark's own append can leave half a load behind, and its overwrite deletes the old rows first. Here Spark writes each
+load to a folder of its own, which becomes part of the table when a small numbered file in ``_versions`` lists it. A job
+that dies halfway thus changes nothing, and a rewrite can read the table that it replaces. Nothing is ever deleted.
+A table takes one writer at a time.
 """
 
 import json
 import logging
 import posixpath
-import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.sinks.staging import Load, read_folders, stage, stage_split
 from newsloom.storage import SharedPath
 
 log = logging.getLogger(__name__)
 
 LOAD_MODES = ("append", "replace", "fail")
 
+# Rewriting this many rows takes no longer than finding out which of them need it.
+SMALL_TABLE_ROWS = 100_000
+
 
 class TableExistsError(RuntimeError):
     """A load in mode ``fail`` met an existing table."""
@@ -39,14 +43,6 @@ class Progress(NamedTuple):
     position: int | str
 
 
-class StagedLoad(NamedTuple):
-    """Rows that are written but not yet visible. ``folder`` is relative to the table."""
-
-    folder: str
-    rows: int
-    schema: StructType
-
-
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -59,8 +55,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        names = SharedPath(spark, f"{path}/_versions").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._versions = SharedPath(spark, f"{path}/_versions")
+        numbers = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
         self._known = self._read_version(max(numbers)) if numbers else _Version()
 
     def exists(self) -> bool:
@@ -74,105 +70,91 @@ class Table:
         """The position of the last load that ``writer`` completed."""
         return self._latest().positions.get(writer)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later loads do not change the returned rows."""
+    def schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._read_folders(self._latest().rows_by_folder, self._schema())
-
-    def load(self, rows: DataFrame, mode: str = "append", progress: Progress | None = None) -> int:
-        """Load rows in one of ``LOAD_MODES`` and return how many were inserted. Every mode creates a missing table."""
+        return StructType.fromJson(self._known.schema).toNullable()
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, relative to its path."""
+        return list(self._latest().rows_by_folder)
+
+    def folders_to_rewrite(self, keys: DataFrame) -> list[str]:
+        """The folders that may hold rows with one of the given keys. Finding them reads only the key columns."""
+        if self.total() <= SMALL_TABLE_ROWS:
+            return self.folders()
+        folder_end = F.regexp_extract("_metadata.file_path", r".*/(load-.*)/", 1).alias("_folder")
+        hits = self.read().select(*keys.columns, folder_end).join(keys.distinct(), keys.columns, "left_semi")
+        ends = tuple(end for (end,) in hits.select("_folder").distinct().collect())
+        return [folder for folder in self.folders() if folder.endswith(ends)]
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its folders, as it is now. Later loads do not change the returned rows."""
+        paths = (f"{self.path}/{folder}" for folder in (self.folders() if folders is None else folders))
+        return read_folders(self.spark, paths, self.schema())
+
+    def load(self, rows: DataFrame, mode: str = "append", progress: Progress | None = None) -> Load:
+        """Load rows in one of ``LOAD_MODES`` and return what was inserted. Every mode creates a missing table.
+
+        Appended columns are matched to the table's by name: missing ones become null, unknown ones are refused.
+        """
         if mode not in LOAD_MODES:
             raise ValueError(f"Unknown load mode {mode!r}; choose from {LOAD_MODES}")
         if mode == "fail" and self.exists():
             raise TableExistsError(f"A table already exists at {self.path}")
-        if mode == "replace":
-            return self.publish(self.stage(rows), replacing=self.folders(), progress=progress)
-        return self.publish(self.stage(self._aligned(rows)), progress=progress)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> int:
-        """Insert rows and remove all stored rows with the same keys. A null key matches nothing.
-
-        Only the folders that hold one of the keys are rewritten; finding them reads just the key columns.
-        """
-        fresh = self.stage(self._aligned(rows))
-        fresh_keys = self.read_staged(fresh).select(*keys).distinct()
-        outdated = self._folders_holding(fresh_keys) if self.exists() else []
-        kept = None
-        if outdated:
-            kept = self.stage(self._read_folders(outdated, self._schema()).join(fresh_keys, list(keys), "left_anti"))
-        return self.publish(fresh, replacing=outdated, carried_over=kept, progress=progress)
-
-    def stage(self, rows: DataFrame) -> StagedLoad:
-        """Write rows next to the table without making them part of it."""
-        folder = f"load-{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        return StagedLoad(folder, written.get["rows"], rows.schema)
-
-    def read_staged(self, load: StagedLoad) -> DataFrame:
-        return self._read_folders([load.folder], load.schema)
-
-    def publish(
-        self,
-        load: StagedLoad,
-        replacing: Collection[str] = (),
-        carried_over: StagedLoad | None = None,
-        progress: Progress | None = None,
-    ) -> int:
-        """Make a staged load visible in one step, in place of the ``replacing`` folders; return the rows inserted.
-
-        ``carried_over`` holds the rows of the replaced folders that are to stay.
+        load = stage(rows, self.path) if mode == "replace" else self.stage(rows)
+        is_new = self.publish(load, replacing=self.folders() if mode == "replace" else (), progress=progress)
+        return load if is_new else replace(load, row_count=0)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
+        """Insert rows in place of all stored rows with the same keys. A null key matches nothing."""
+        fresh = self.stage(rows)
+        fresh_keys = fresh.read().select(*keys).distinct()
+        outdated = self.folders_to_rewrite(fresh_keys) if fresh.row_count else []
+        kept = [self.stage(self.read(outdated).join(fresh_keys, list(keys), "left_anti"))] if outdated else []
+        self.publish(fresh, *kept, replacing=outdated, progress=progress)
+
+    def stage(self, rows: DataFrame) -> Load:
+        """Write rows with the table's columns next to the table, without making them part of it."""
+        if self.exists():
+            self._refuse_unknown(rows.columns)
+            rows = rows.to(self.schema())
+        return stage(rows, self.path)
+
+    def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Load, Load]:
+        """Write rows next to the table as two loads: those that meet the condition, and the rest."""
+        return stage_split(rows, self.path, condition)
+
+    def publish(self, *loads: Load, replacing: Collection[str] = (), progress: Progress | None = None) -> bool:
+        """Make staged loads visible in one step, in place of the ``replacing`` folders.
+
+        Returns False, and changes nothing, if the table has already come as far as ``progress``.
         """
         latest = self._latest()
         positions = dict(latest.positions)
         if progress:
             if progress.writer in positions and progress.position <= positions[progress.writer]:
                 log.info("%s already holds %s", self.path, progress)
-                return 0
+                return False
             positions[progress.writer] = progress.position
 
-        rows_by_folder = {folder: rows for folder, rows in latest.rows_by_folder.items() if folder not in replacing}
-        if rows_by_folder:
-            self._refuse_unknown(load.schema.names)
-        schema = latest.schema if rows_by_folder else load.schema.jsonValue()
-        rows_by_folder |= {staged.folder: staged.rows for staged in (carried_over, load) if staged}
+        staying = {folder: rows for folder, rows in latest.rows_by_folder.items() if folder not in replacing}
+        added = {posixpath.relpath(load.path, self.path): load.row_count for load in loads if load.row_count}
+        if staying:
+            self._refuse_unknown(loads[0].schema.names)
+        schema = latest.schema if staying else loads[0].schema.jsonValue()
 
-        version = _Version(latest.number + 1, schema, rows_by_folder, positions)
+        version = _Version(latest.number + 1, schema, staying | added, positions)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._known = version
-        log.info("%s: %d rows inserted, %d in total", self.path, load.rows, sum(rows_by_folder.values()))
-        return load.rows
-
-    def folders(self) -> set[str]:
-        """The folders that make up the table now. Any other ``load-`` folder was replaced or never finished."""
-        return set(self._latest().rows_by_folder)
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        """Match columns to the table's by name: missing ones become null, unknown ones are refused."""
-        if not self.exists():
-            return rows
-        self._refuse_unknown(rows.columns)
-        return rows.to(self._schema().toNullable())
+        log.info("%s: %d rows written, %d in total", self.path, sum(added.values()), self.total())
+        return True
 
     def _refuse_unknown(self, columns: Sequence[str]) -> None:
-        unknown = sorted(set(columns) - set(self._schema().names))
+        unknown = sorted(set(columns) - set(self.schema().names))
         if unknown:
             raise UnknownColumnsError(f"The table at {self.path} has no columns {unknown}")
 
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
-        folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        stored = self.read().select(*keys.columns, folder_name.alias("_folder"))
-        hits = stored.join(keys, keys.columns, "left_semi").select("_folder").distinct()
-        names = {name for (name,) in hits.collect()}
-        return [folder for folder in self.folders() if posixpath.basename(folder) in names]
-
-    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._known.schema)
-
     def _latest(self) -> _Version:
         while self._version_file(self._known.number + 1).exists():
             self._known = self._read_version(self._known.number + 1)
@@ -182,4 +164,4 @@ class Table:
         return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _version_file(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_versions/{number:010d}.json")
+        return self._versions / f"{number:010d}.json"

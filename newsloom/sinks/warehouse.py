@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.sinks.table import StagedLoad, Table
-from newsloom.storage import SharedPath, new_folder
+from newsloom.sinks.staging import Load
+from newsloom.sinks.table import Table
+from newsloom.storage import SharedPath, new_folder, write_parts
 
 # Where articles are loaded, and where rows go when a request names no schema or table.
 SILVER_SCHEMA = "silver"
@@ -41,11 +42,12 @@ class Warehouse:
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every table of the warehouse by its schema and name."""
+        root = SharedPath(self.spark, self.root)
         candidates = {
             (unquote(schema), unquote(name)): Table(self.spark, f"{self.root}/{schema}/{name}")
-            for schema in SharedPath(self.spark, self.root).names()
+            for schema in root.names()
             if not schema.startswith(_RESERVED)
-            for name in SharedPath(self.spark, f"{self.root}/{schema}").names()
+            for name in (root / schema).names()
         }
         return {names: table for names, table in candidates.items() if table.exists()}
 
@@ -55,21 +57,29 @@ class Warehouse:
         totals = [dict(zip(columns.names, (*names, table.total()))) for names, table in self.tables().items()]
         return self.spark.createDataFrame(pa.Table.from_pylist(totals, columns))
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` as the temporary view ``<schema>_<name>``."""
+        for (schema, name), table in self.tables().items():
+            table.read().createOrReplaceTempView(f"`{_folder_name(f'{schema}_{name}')}`")
+
     def folder(self, purpose: str, name: str | None = None) -> str:
-        """A path inside the warehouse for files that are not a table; without a name, an unused one."""
-        return f"{self.root}/{_RESERVED}{purpose}/{_folder_name(name or uuid.uuid4().hex)}"
-
-    def append_routed(self, rows: DataFrame) -> None:
-        """Append each row to the table named by its ``TARGET`` columns, in one pass however many tables there are."""
-        staging = self.folder("routed")
-        routed = rows.withColumn("route", F.sha2(F.to_json(F.struct(*TARGET)), 256))
-        routed.write.partitionBy("route").parquet(staging)
-
-        written = self.spark.read.schema(routed.schema).parquet(staging)
-        columns = rows.drop(*TARGET).schema
-        for schema, name, route, count in written.groupBy(*TARGET, "route").count().collect():
-            folder = f"../..{staging.removeprefix(self.root)}/route={route}"
-            self.table(schema, name).publish(StagedLoad(folder, count, columns))
+        """A path inside the warehouse for files that belong to no one table; without a name, an unused one."""
+        return f"{self.root}/{_RESERVED}{purpose}/{_folder_name(name or f'load-{uuid.uuid4().hex}')}"
+
+    def append_routed(self, rows: DataFrame) -> DataFrame:
+        """Append each row to the table named by its ``TARGET`` columns, and return the rows as they were written.
+
+        All tables are written in one pass. Only one line per table is then collected, to publish that table's load.
+        """
+        path = self.folder("routed")
+        route = F.concat(F.lit("t"), F.sha2(F.to_json(F.struct(*TARGET)), 256))
+        write_parts(rows, path, route)
+
+        written = self.spark.read.schema(rows.withColumn("part", route).schema).parquet(path)
+        for schema, name, part, count in written.groupBy(*TARGET, "part").count().collect():
+            load = Load(self.spark, f"{path}/part={part}", count, rows.schema)
+            self.table(schema, name).publish(load.without(*TARGET))
+        return written.drop("part")
 
 
 def choose_warehouse(spark: SparkSession, preferred: str | None, fallback: str | None) -> tuple[str, Warehouse]:

@@ -1,8 +1,12 @@
 """The landed Parquet tables, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.schemas import ARTICLE_TYPE
+from newsloom.storage import SharedPath
+
+BROADCAST_SITES_BYTES = 8 * 1024 * 1024
 
 TABLE_SCHEMAS = {
     "sites": """
@@ -38,6 +42,16 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings of the sites, marked for broadcast if their files are small; otherwise they are joined by shuffle.
+
+    A few sites hold most rows of every other table, so those should not be shuffled by site.
+    """
+    sites = read_table(spark, data_dir, "sites")
+    is_small = SharedPath(spark, f"{data_dir}/sites.parquet").size() <= BROADCAST_SITES_BYTES
+    return F.broadcast(sites) if is_small else sites
+
+
 def crawls_of_known_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawls of configured sites, each with its site's settings."""
-    return read_table(spark, data_dir, "crawls").join(read_table(spark, data_dir, "sites"), "site_id")
+    return read_table(spark, data_dir, "crawls").join(read_sites(spark, data_dir), "site_id")

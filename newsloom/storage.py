@@ -1,10 +1,14 @@
 """Shared storage: small control files, work folders, and intermediate results that survive a lost executor."""
 
-import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from newsloom.session import temporary_settings
+
+# A task keeps this many files open before it sorts its remaining rows by the folder that they go to.
+OPEN_FILES_PER_TASK = 8
 
 
 class SharedPath:
@@ -16,18 +20,30 @@ class SharedPath:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder is missing."""
+        """The names of the folder's entries, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path)]
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename the file or folder. An existing target is an error."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -43,8 +59,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
     return context.getCheckpointDir()
@@ -78,3 +93,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(copy.path)
     copy._file_system.deleteOnExit(copy._hadoop_path)
     return spark.read.schema(rows.schema).parquet(copy.path)
+
+
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
+    """Like ``materialize``, with the value of an aggregate over all rows, taken in the same pass."""
+    observation = Observation()
+    copy = materialize(rows.observe(observation, measure.alias("measure")), label)
+    return copy, observation.get["measure"]
+
+
+def write_parts(rows: DataFrame, path: str, part: Column) -> None:
+    """Write each row as Parquet into the subfolder ``part=<its part>``, in one pass. An existing path is an error."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}):
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)

@@ -1,5 +1,6 @@
 """The Structured Streaming jobs.
 
-Given ``inbox_dir``, a job takes whatever has landed in that folder since its last run. Without it, the job replays the
-landed table through a private inbox in ``batches`` parts, and is stopped and restarted between them.
+Given ``inbox_dir``, a job takes whatever Parquet files have landed in that folder since its last run. Without it, the
+job backfills: it replays the landed table through an inbox of its own in ``batches`` parts, and is stopped and
+restarted between them.
 """

@@ -1,5 +1,7 @@
 """Stateful streams over the article feed: new stories, hourly quality, and deliveries of sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,14 @@ from newsloom.functions.times import MICROS_PER_HOUR, hour_of, micros_between
 from newsloom.operators.documents import list_size
 from newsloom.operators.feed import session_records, story_sightings, timed_records
 from newsloom.schemas import SESSION_KEY, STORY_KEY
-from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
-from newsloom.streaming.inbox import Inbox, with_event_time
-from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
+from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob, with_event_time
 
 ALERT_MINIMUM_RECORDS = 10
 QUIET_SECONDS = 600
 
+HOUR_KEY = ["site_id", "hour_start"]
+
 
 def stream_new_stories(
     spark: SparkSession,
@@ -25,33 +27,33 @@ def stream_new_stories(
     inbox_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Append each story to ``silver.new_stories`` once, with the first record that brought it, and return the table.
-
-    ``dropDuplicates`` would keep any one record of a story's first batch. An aggregate keeps the right one, and reduces
-    a much repeated story before the shuffle. A story is new while the first batch that had it is also the last.
-    """
+    """Append each story to ``silver.new_stories`` once, with the first record that brought it, and return the table."""
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(SILVER_SCHEMA, "new_stories")
-
-    def plan(inbox: Inbox) -> DataFrame:
-        sightings = story_sightings(inbox.rows()).withColumn("batch_time", F.current_timestamp())
-        stories = sightings.groupBy(STORY_KEY).agg(
-            F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        return stories.where("is_new").select(*STORY_KEY, "first.*")
-
-    def store(stories: DataFrame, progress: Progress) -> None:
-        table.load(stories, progress=progress)
-
-    job = StreamJob("new_stories", "article_records", "record_id", plan, store, output_mode="update")
-    job.run(warehouse, data_dir, inbox_dir, batches)
+    StreamJob(
+        name="new_stories",
+        table="article_records",
+        columns=["record_id", "site_id", "url", "title", "received_at"],
+        order="record_id",
+        plan=_new_stories,
+        store=lambda stories, progress: table.load(stories, progress=progress),
+        output_mode="update",
+    ).run(warehouse, data_dir, inbox_dir, batches)
     return table.read()
 
 
-def _without_copies(records: DataFrame) -> DataFrame:
-    """Drop repeated rows. Copies share their time of receipt, so an id is forgotten once the watermark passes it."""
-    return with_event_time(records, "event_time", "received_at").dropDuplicates(["record_id", "event_time"])
+def _new_stories(records: DataFrame) -> DataFrame:
+    """Each story in the batch that first has it.
+
+    ``dropDuplicates`` would keep any one record of that batch. An aggregate keeps the right one, and reduces a much
+    repeated story before the shuffle. A story is new while the first batch that had it is also the last.
+    """
+    sightings = story_sightings(records).withColumn("batch_time", F.current_timestamp())
+    stories = sightings.groupBy(STORY_KEY).agg(
+        F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id").alias("first"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+    return stories.where("is_new").select(*STORY_KEY, "first.*")
 
 
 def stream_hourly_quality(
@@ -69,34 +71,37 @@ def stream_hourly_quality(
     """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(OPERATIONS_SCHEMA, "hourly_quality")
-    hour_key = ["site_id", "hour_start"]
-
-    def plan(inbox: Inbox) -> DataFrame:
-        faults = {
-            "null_urls": F.col("url").isNull(),
-            "null_titles": F.col("title").isNull(),
-            "unknown_authors": author_name("author").isNull(),
-        }
-        records = timed_records(inbox.rows()).withColumns({"hour_start": hour_of("scraped_time"), **faults})
-        is_late = micros_between("hour_start", "received_at") > 2 * MICROS_PER_HOUR
-        hours = (
-            _without_copies(records.select("record_id", "received_at", *hour_key, *faults))
-            .groupBy(hour_key)
-            .agg(
-                F.count_if(~is_late).alias("records"),
-                F.count_if(is_late).alias("late_records"),
-                *(F.count_if(~is_late & F.col(fault)).alias(fault) for fault in faults),
-            )
-        )
-        mostly_unknown = F.col("unknown_authors") * 2 > F.col("records")
-        return hours.withColumn("alert", (F.col("records") >= ALERT_MINIMUM_RECORDS) & mostly_unknown)
+    StreamJob(
+        name="hourly_quality",
+        table="article_records",
+        columns=["record_id", "site_id", "url", "title", "author", "scraped_at", "received_at"],
+        order="received_at",
+        plan=_hourly_quality,
+        store=lambda hours, progress: table.upsert(hours, HOUR_KEY, progress),
+        output_mode="update",
+    ).run(warehouse, data_dir, inbox_dir, batches)
+    return table.read()
 
-    def store(hours: DataFrame, progress: Progress) -> None:
-        table.upsert(hours, hour_key, progress)
 
-    job = StreamJob("hourly_quality", "article_records", "received_at", plan, store, output_mode="update")
-    job.run(warehouse, data_dir, inbox_dir, batches)
-    return table.read()
+def _hourly_quality(records: DataFrame) -> DataFrame:
+    faults = {
+        "null_urls": F.col("url").isNull(),
+        "null_titles": F.col("title").isNull(),
+        "unknown_authors": author_name("author").isNull(),
+    }
+    judged = timed_records(records).withColumns({"hour_start": hour_of("scraped_time"), **faults})
+    is_late = micros_between("hour_start", "received_at") > 2 * MICROS_PER_HOUR
+    hours = (
+        _without_copies(judged.select("record_id", "received_at", *HOUR_KEY, *faults))
+        .groupBy(HOUR_KEY)
+        .agg(
+            F.count_if(~is_late).alias("records"),
+            F.count_if(is_late).alias("late_records"),
+            *(F.count_if(~is_late & F.col(fault)).alias(fault) for fault in faults),
+        )
+    )
+    mostly_unknown = F.col("unknown_authors") * 2 > F.col("records")
+    return hours.withColumn("alert", (F.col("records") >= ALERT_MINIMUM_RECORDS) & mostly_unknown)
 
 
 def stream_session_assembly(
@@ -115,30 +120,38 @@ def stream_session_assembly(
     """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(SILVER_SCHEMA, "deliveries")
+    StreamJob(
+        name="deliveries",
+        table="article_records",
+        columns=["record_id", *SESSION_KEY, "pos", "author", "received_at"],
+        order="received_at",
+        plan=partial(_deliveries, quiet_seconds=quiet_seconds),
+        # Heartbeats are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
+        store=lambda deliveries, progress: table.load(session_records(deliveries), progress=progress),
+        waits=True,
+    ).run(warehouse, data_dir, inbox_dir, batches)
+    return table.read()
 
-    def plan(inbox: Inbox) -> DataFrame:
-        records = session_records(inbox.rows()).select(
-            "record_id", *SESSION_KEY, "pos", "received_at", is_known("author").alias("known")
-        )
-        return (
-            _without_copies(inbox.with_ticks(records, "received_at"))
-            .groupBy(*SESSION_KEY, F.session_window("event_time", f"{quiet_seconds} seconds"))
-            .agg(
-                F.min("received_at").alias("first_received"),
-                F.max("received_at").alias("last_received"),
-                F.count("*").alias("records"),
-                list_size(F.collect_set("pos")).alias("articles_count"),
-                F.min("pos").alias("first_pos"),
-                F.max("pos").alias("last_pos"),
-                F.count_if("known").alias("known_authors"),
-            )
-            .drop("session_window")
+
+def _deliveries(records: DataFrame, quiet_seconds: int) -> DataFrame:
+    is_heartbeat = F.col("record_id").isNull()
+    wanted = records.where(F.col("session_id").isNotNull() | is_heartbeat)
+    return (
+        _without_copies(wanted.withColumn("known", is_known("author")).drop("author"))
+        .groupBy(*SESSION_KEY, F.session_window("event_time", f"{quiet_seconds} seconds"))
+        .agg(
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+            F.count("*").alias("records"),
+            list_size(F.collect_set("pos")).alias("articles_count"),
+            F.min("pos").alias("first_pos"),
+            F.max("pos").alias("last_pos"),
+            F.count_if("known").alias("known_authors"),
         )
+        .drop("session_window")
+    )
 
-    def store(deliveries: DataFrame, progress: Progress) -> None:
-        # Ticks are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
-        table.load(session_records(deliveries), progress=progress)
 
-    job = StreamJob("deliveries", "article_records", "received_at", plan, store)
-    job.run(warehouse, data_dir, inbox_dir, batches)
-    return table.read()
+def _without_copies(records: DataFrame) -> DataFrame:
+    """Drop repeated rows. Copies share their time of receipt, so an id is forgotten once the watermark passes it."""
+    return with_event_time(records, "received_at").dropDuplicates(["record_id", "event_time"])

@@ -1,14 +1,14 @@
 """The silver load as a stream."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.cleaning import TITLE_MEASURES
-from newsloom.plans.loading.silver import load_session_files
+from newsloom.plans.loading.silver import audited_silver_rows, checked_documents, store_audited_rows
 from newsloom.schemas import ARTICLE
-from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import read_table
-from newsloom.streaming.inbox import Inbox
+from newsloom.sources.tables import read_sites
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
 
 
@@ -21,18 +21,20 @@ def stream_warehouse_load(
     batches: int = REPLAY_BATCHES,
     schema: str = SILVER_SCHEMA,
     table: str = ARTICLES_TABLE,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Load session files into the silver table as they land, exactly once across restarts, and return the table.
 
     Each batch is a full load of its own, with its rejected files and its metrics.
     """
     warehouse = Warehouse(spark, output_dir)
-
-    def store(files: DataFrame, progress: Progress) -> None:
-        sites = read_table(files.sparkSession, data_dir, "sites")
-        load_session_files(files, sites, warehouse, schema, table, progress=progress)
-
-    job = StreamJob(f"load_{schema}_{table}", "session_files", "landed_at", Inbox.rows, store)
-    job.run(warehouse, data_dir, inbox_dir, batches)
-    loaded = warehouse.table(schema, table).read()
-    return loaded.select("file_id", "pos", *ARTICLE.fields, *TITLE_MEASURES, "session_id")
+    target, sites = warehouse.table(schema, table), read_sites(spark, data_dir)
+    StreamJob(
+        name=f"load_{schema}_{table}",
+        table="session_files",
+        columns=["file_id", "site_id", "landed_at", "payload"],
+        order="landed_at",
+        plan=lambda files: audited_silver_rows(checked_documents(files), sites, run_time),
+        store=lambda rows, progress: store_audited_rows(rows, warehouse, target, progress),
+    ).run(warehouse, data_dir, inbox_dir, batches)
+    return target.read().select("file_id", "pos", *ARTICLE.fields, *TITLE_MEASURES, "session_id")

@@ -1,11 +1,17 @@
-"""Pairing story links with their pages while a crawl is still running."""
+"""Pairing story links with their pages while a crawl is still running.
 
-from datetime import timedelta
+A stream-stream join would compare every link to a story with every fetch of it. Instead, links and pages become
+*events* on one timeline per crawl and story, on which a link only looks at the next page. The events whose wait is not
+over are kept in a table from one batch to the next.
+"""
+
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions import html
+from newsloom.functions.times import epoch_micros, time_literal
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.pages import (
     ARTICLE_PAGE,
@@ -16,11 +22,12 @@ from newsloom.operators.pages import (
     with_metadata,
     with_story_pattern,
 )
+from newsloom.operators.running import max_before
 from newsloom.sinks.table import Progress
-from newsloom.sinks.warehouse import SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import read_table
-from newsloom.streaming.inbox import Inbox, with_event_time
-from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
+from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
+from newsloom.sources.tables import read_sites
+from newsloom.storage import materialize_measured
+from newsloom.streaming.runner import ALLOWED_DISORDER, REPLAY_BATCHES, StreamJob
 
 WAIT_SECONDS = 600
 
@@ -34,57 +41,64 @@ def stream_link_page_match(
     batches: int = REPLAY_BATCHES,
     wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
-    """Append each story link of an index page to ``silver.matched_links`` with its page's description; return that.
+    """Append each story link of an index page to ``silver.matched_links``, with the description of its page.
 
     A link's page is the first one that the same crawl loads within ``wait_seconds`` after the index page. The link is
-    written once that time is over, without a page if none came. Only that much of either side is kept in state.
+    written once that time is over, without a page if none came. Returns the written links and, as they stand so far,
+    those still waiting in ``operations.waiting_events``.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(SILVER_SCHEMA, "matched_links")
+    matched = warehouse.table(SILVER_SCHEMA, "matched_links")
+    waiting = warehouse.table(OPERATIONS_SCHEMA, "waiting_events")
+    wait = timedelta(seconds=wait_seconds)
+
+    def settle(events: DataFrame, progress: Progress) -> None:
+        if waiting.exists():
+            events = events.unionByName(waiting.read())
+        events, newest = materialize_measured(events, "link-events", F.max("fetched_at").cast("string"))
+        settled_before = datetime.fromisoformat(newest) - ALLOWED_DISORDER - wait if newest else datetime.min
+        is_settled = F.col("fetched_at") < time_literal(settled_before)
+        # In this order, a batch that is repeated after a failure in between still finds the same events waiting.
+        matched.load(_match(events, wait).where(is_settled), progress=progress)
+        waiting.load(events.where(~is_settled), "replace", progress)
 
-    def plan(inbox: Inbox) -> DataFrame:
-        fetches = inbox.rows()
-        links = inbox.with_ticks(_links(fetches, read_table(spark, data_dir, "sites")), "fetched_at")
-        is_its_page = (
-            (F.col("crawl_id") == F.col("page_crawl_id"))
-            & (F.col("story_url") == F.col("page_story_url"))
-            & F.col("loaded_at").between(F.col("linked_at"), F.col("linked_at") + timedelta(seconds=wait_seconds))
-        )
-        return (
-            with_event_time(links, "linked_at", "fetched_at")
-            .join(with_event_time(_pages(fetches), "loaded_at", "page.fetched_at"), is_its_page, "left")
-            .select("linked_at", "index_fetch_id", "story_url", "page")
-            # The window does not group anything further; it tells Spark when a link can have no more matches.
-            .groupBy(F.window("linked_at", "1 second"), "index_fetch_id", "story_url")
-            .agg(F.min("page").alias("page"))
-            .select(
-                "index_fetch_id",
-                "story_url",
-                F.col("page.fetch_id").alias("page_fetch_id"),
-                F.coalesce("page.description", F.lit("")).alias("description"),
-            )
-        )
+    StreamJob(
+        name="matched_links",
+        table="crawl_pages",
+        columns=["*"],
+        order="fetched_at",
+        plan=partial(_events, sites=read_sites(spark, data_dir)),
+        store=settle,
+    ).run(warehouse, data_dir, inbox_dir, batches)
+    return matched.read().unionByName(_match(waiting.read(), wait)).drop("fetched_at")
 
-    def store(links: DataFrame, progress: Progress) -> None:
-        # Ticks are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
-        table.load(links.where(F.col("index_fetch_id").isNotNull()), progress=progress)
 
-    StreamJob("matched_links", "crawl_pages", "fetched_at", plan, store).run(warehouse, data_dir, inbox_dir, batches)
-    return table.read()
+def _events(fetches: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per story link of an index page, and one with a ``description`` per loaded article page."""
+    fetch = ["fetch_id", "crawl_id", "fetched_at"]
+    index_pages = with_story_pattern(loaded_pages(fetches, HOME, CATEGORY), sites)
+    links = index_pages.select(*fetch, F.explode(linked_stories()).alias("story_url"))
+    article_pages = with_metadata(loaded_pages(fetches, ARTICLE_PAGE))
+    pages = article_pages.select(*fetch, without_fragment("url").alias("story_url"), "description")
+    return links.unionByName(pages, allowMissingColumns=True)
 
 
-def _links(fetches: DataFrame, sites: DataFrame) -> DataFrame:
-    return with_story_pattern(loaded_pages(fetches, HOME, CATEGORY), sites).select(
+def _match(events: DataFrame, wait: timedelta) -> DataFrame:
+    """Give each link the next page on its timeline, found by reading time and ids backwards."""
+    is_link = F.col("description").isNull()
+    time_left, ids_left = -epoch_micros("fetched_at"), F.bitwise_not("fetch_id")
+    timeline = max_before(
+        events,
+        "next_page",
+        F.when(~is_link, F.struct(time_left, ids_left, "fetched_at", "fetch_id", "description")),
+        keys=["crawl_id", "story_url"],
+        order=[time_left, is_link, ids_left],
+    )
+    page = F.when(F.col("next_page.fetched_at") <= F.col("fetched_at") + wait, F.col("next_page"))
+    return timeline.where(is_link).select(
         F.col("fetch_id").alias("index_fetch_id"),
-        "crawl_id",
+        "story_url",
+        page["fetch_id"].alias("page_fetch_id"),
+        F.coalesce(page["description"], F.lit("")).alias("description"),
         "fetched_at",
-        F.explode(linked_stories(html.anchors("html"))).alias("story_url"),
-    )
-
-
-def _pages(fetches: DataFrame) -> DataFrame:
-    return with_metadata(loaded_pages(fetches, ARTICLE_PAGE)).select(
-        F.col("crawl_id").alias("page_crawl_id"),
-        without_fragment("url").alias("page_story_url"),
-        F.struct("fetched_at", "fetch_id", "description").alias("page"),
     )

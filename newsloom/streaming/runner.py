@@ -2,68 +2,101 @@
 
 import logging
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.session import temporary_settings
+from newsloom.functions.times import epoch_micros, time_literal
+from newsloom.session import shuffle_partitions, temporary_settings
 from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import Warehouse
-from newsloom.sources.tables import read_table
-from newsloom.storage import new_folder
-from newsloom.streaming.inbox import Inbox
+from newsloom.sources.tables import TABLE_SCHEMAS, read_table
+from newsloom.storage import SharedPath, write_parts
 
 log = logging.getLogger(__name__)
 
+# How far behind the newest row of an inbox another row may still arrive.
+ALLOWED_DISORDER = timedelta(hours=1)
+
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_BATCH = 1_000_000_000
-ROWS_PER_STATE_PARTITION = 2_000
+ROWS_PER_STATE_PARTITION = 25_000
 END_OF_TIME = datetime(9999, 1, 1)
 
+# Used unless the session sets them. RocksDB keeps state off the heap, so that it can outgrow an executor's memory.
 _STREAM_SETTINGS = {
-    # All inputs of a job come from one inbox, so the one that is furthest ahead tells the time for all.
-    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Reduce the rows of a busy session in each task before they meet in one.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
+def with_event_time(rows: DataFrame, time: str) -> DataFrame:
+    """Add a local time as the watermarked ``event_time``. It is read as UTC, so no daylight saving distorts a gap."""
+    timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
+    return timed.withWatermark("event_time", f"{ALLOWED_DISORDER.total_seconds()} seconds")
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream over the landed ``table``, whose rows arrive in the order of the column ``order``.
+    """A stream over some ``columns`` of a landed ``table``, whose rows arrive in the order of the column ``order``.
 
     ``store`` writes one batch of the ``plan``'s output. Spark repeats a batch after a failure, so ``store`` must hand
     the progress that it is given on to its tables.
+
+    A plan that ``waits`` holds rows back until the watermark has passed them. A *heartbeat*, a row that is null but
+    for its time, moves the watermark of a quiet inbox; the replay of such a job ends with one.
     """
 
     name: str
     table: str
+    columns: Sequence[str]
     order: str
-    plan: Callable[[Inbox], DataFrame]
+    plan: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame, Progress], object]
     output_mode: str = "append"
+    waits: bool = False
 
     def run(self, warehouse: Warehouse, data_dir: str, inbox_dir: str | None, batches: int) -> None:
-        """Catch up on ``inbox_dir``, keeping the stream's state in the warehouse; without one, replay the table."""
-        if inbox_dir:
-            inbox = Inbox(warehouse.spark, inbox_dir, self.table)
-            self.catch_up(inbox, warehouse.folder("streams", self.name))
-        else:
-            self.replay(warehouse.spark, data_dir, batches)
-
-    def catch_up(self, inbox: Inbox, checkpoint: str) -> None:
+        """Catch up on ``inbox_dir`` or, without one, replay the table. Progress and state are kept in the warehouse."""
+        spark = warehouse.spark
+        home = SharedPath(spark, warehouse.folder("streams", self.name))
+        if not inbox_dir:
+            (home / "inbox").make_folder()
+        source = spark.readStream.schema(TABLE_SCHEMAS[self.table]).option("recursiveFileLookup", True)
+        # By default Spark ignores files that were written over a week before the newest one.
+        source = source.option("maxFileAge", "36500d")
+        output = self.plan(source.parquet(inbox_dir or (home / "inbox").path).select(*self.columns))
+
+        defaults = {name: spark.conf.get(name, value) for name, value in _STREAM_SETTINGS.items()}
+        with temporary_settings(spark, defaults):
+            if inbox_dir:
+                self._catch_up(output, home)
+            else:
+                self._replay(read_table(spark, data_dir, self.table).select(*self.columns), batches, output, home)
+        if not (home / "checkpoint/commits").names():
+            nothing = spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(inbox_dir or (home / "inbox").path)
+            self.store(self.plan(nothing.limit(0).select(*self.columns)), Progress(self.name, -1))
+
+    def _catch_up(self, output: DataFrame, home: SharedPath, more_to_come: bool = False) -> None:
         """Start from the checkpoint, process everything that has landed since, and stop."""
-        output = self.plan(inbox)
         writer = (
             output.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", (home / "checkpoint").path)
             .trigger(availableNow=True)
-            .foreachBatch(lambda rows, batch: self.store(rows, Progress(checkpoint, batch)))
+            .foreachBatch(lambda rows, batch: self.store(rows, Progress(self.name, batch)))
         )
-        with temporary_settings(output.sparkSession, _STREAM_SETTINGS):
+        # A batch without data only releases rows that wait for the watermark, which the next batch would do as well.
+        releases = str(self.waits and not more_to_come).lower()
+        with temporary_settings(output.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": releases}):
             query = writer.start()
             query.awaitTermination()
         states = (state for progress in query.recentProgress for state in progress.stateOperators)
@@ -71,34 +104,30 @@ class StreamJob:
         if dropped:
             log.warning("%s left out %d rows that landed too far out of order", self.name, dropped)
 
-    def replay(self, spark: SparkSession, data_dir: str, batches: int) -> None:
-        """Land the table in order, in at least ``batches`` parts, and catch up on each. The last one ends all waits."""
-        rows = read_table(spark, data_dir, self.table)
-        total = rows.count()
-        *earlier, last = _ordered_parts(rows, self.order, max(batches, math.ceil(total / MAX_ROWS_PER_BATCH)))
-        folder = new_folder(spark, f"replay-{self.name}")
-        inbox, checkpoint = Inbox(spark, f"{folder}/inbox", self.table), f"{folder}/checkpoint"
+    def _replay(self, rows: DataFrame, batches: int, output: DataFrame, home: SharedPath) -> None:
+        """Cut the rows into parts, and move these into the inbox one at a time. A later run continues an earlier."""
+        total, queue = rows.count(), home / "queue"
+        if not queue.exists():
+            draft = home / f"queue-{uuid.uuid4().hex}"
+            self._write_in_order(rows, max(batches, math.ceil(total / MAX_ROWS_PER_BATCH)), draft.path)
+            draft.move_to(queue)
 
         # Spark cannot coalesce the partitions of a stateful stream, and each costs a commit per batch.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ROWS_PER_STATE_PARTITION + 1)
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-                for part in earlier:
-                    inbox.land(part)
-                    self.catch_up(inbox, checkpoint)
-            inbox.land(last)
-            inbox.tick(END_OF_TIME)
-            self.catch_up(inbox, checkpoint)
-
-
-def _ordered_parts(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut rows into up to ``count`` ranges of the ``order`` column of about equal size."""
-    shares = [step / count for step in range(1, count)]
-    quantiles = F.array_distinct(F.percentile_approx(order, shares)).cast("array<string>")
-    borders = rows.agg(quantiles).first()[0] if shares else None
-    parts = []
-    for border in borders or []:
-        is_within = F.col(order) <= F.lit(border).cast(rows.schema[order].dataType)
-        parts.append(rows.where(is_within))
-        rows = rows.where(~is_within)
-    return [*parts, rows]
+        partitions = min(shuffle_partitions(rows.sparkSession), total // ROWS_PER_STATE_PARTITION + 1)
+        with temporary_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+            for number, part in enumerate(name for name in queue.names() if name.startswith("part=")):
+                if number:
+                    self._catch_up(output, home, more_to_come=True)
+                (queue / part).move_to(home / "inbox" / part)
+            self._catch_up(output, home)
+
+    def _write_in_order(self, rows: DataFrame, parts: int, path: str) -> None:
+        """Write up to that many ranges of the ``order`` column, of about equal size, into folders that sort alike."""
+        shares = [step / parts for step in range(1, parts + 1)]
+        (ends,) = rows.agg(F.percentile_approx(self.order, shares).cast("array<string>")).first()
+        order_type = rows.schema[self.order].dataType
+        passed = [(F.col(self.order) > F.lit(end).cast(order_type)).cast("int") for end in (ends or [])[:-1]]
+        if self.waits:
+            heartbeat = rows.sparkSession.range(1, numPartitions=1).select(time_literal(END_OF_TIME).alias(self.order))
+            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
+        write_parts(rows, path, F.lpad(sum(passed, F.lit(0)).cast("string"), len(str(parts)), "0"))

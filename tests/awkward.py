@@ -15,12 +15,12 @@ KNOWN_SITES = (1, 2, 3, 4)
 DELIVERING_SITES = (1, 1, 1, 2, 3, 99)
 
 TITLES = (
-    None, "", " ", " 　", "​", "Rain Again", "RAIN  again", " rain Again\n", "Sun Returns",
+    None, "", " ", "\xa0\u3000", "\u200b", "Rain Again", "RAIN  again", " rain\u2003Again\n", "Sun Returns",
     "AI's climate: AI, airlines & security", "Café 東京 ١٢ x_y", "🚀 lift-off", "～ wave", 'Say "no"\\\t\x1c\x85now',
 )
 AUTHORS = (
-    None, "", "By ", "By Unknown", "By Unknown", "ByUnknown", "Unknown", " By Unknown ", "By Ka Lo", "ByKa Lo",
-    "Ka  Lo", "By By Lo", "by ka lo", "By Ka Lo, Mi Ré", "By Mi Ré ,Mi Ré,, Unknown", "By ,", "By Unknown Poet",
+    None, "", "By ", "By Unknown", "By Unknown", "ByUnknown", "Unknown", " By\xa0Unknown ", "By Ka Lo", "ByKa Lo",
+    "Ka\u2003 Lo", "By By Lo", "by ka lo", "By Ka Lo, Mi Ré", "By Mi Ré ,Mi Ré,, Unknown", "By ,", "By Unknown Poet",
 )
 DESCRIPTIONS = (None, "", " ", "Clouds.", "clouds.", "Security, said the AI.\nClimate-wise", "Long " * 400)
 BAD_TIMES = (
@@ -43,8 +43,9 @@ EMPTY_PAYLOADS = ("[]", "{}", " \n[ ]\n", '{"articles": null}', '{"articles": []
 HREFS = (
     "/story/{n}/", "/story/{n}/", "/story/{n}/#top", " /story/{n}/\n", "https://www.site{site}.test/story/{n}/",
     "//www.site{site}.test/story/{n}/", "../../story/{n}/", "story/{n}/", "./x/../../../story/./{n}/", "../{n}/",
-    "/story/{n}/?a=1&amp;b=../2", "&#47;story&#x2F;{n}/", "/STORY/{n}/", "https://other.test/story/{n}/", "/story/{n}/..",
-    "/gallery/{n}/", "?page=2", "#main", "", "mailto:desk@site{site}.test", "/x#site{site}.test/story/", "/story/é%20{n}",
+    "/story/{n}/?a=1&amp;b=../2", "&#47;story&#x2F;{n}/", "/STORY/{n}/", "https://other.test/story/{n}/",
+    "/story/{n}/..", "/gallery/{n}/", "?page=2", "#main", "", "mailto:desk@site{site}.test",
+    "/x#site{site}.test/story/", "/story/é%20{n}",
 )
 MARKERS = (
     "", "", 'data-testid="SummaryItemWrapper"', "DATA-TESTID=SummaryItemWrapper", 'data-testid="summaryitemwrapper"',
@@ -260,7 +261,7 @@ def _pages(random: Random, crawl: dict) -> list[dict]:
             "page_kind": kind,
             "url": url,
             "fetched_at": crawl["started_at"] + random.choice(PAUSES[:-8]),
-            "html": page(random, crawl["site_id"], stories, 4 if kind == "article" else random.choice((6, 90, 220))),
+            "html": page(random, crawl["site_id"], stories, 4 if kind == "article" else random.choice((6, 150, 320))),
         }
         for kind, url in requests
     ]
