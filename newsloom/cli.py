@@ -37,9 +37,13 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         if parameter.kind is not parameter.KEYWORD_ONLY or not isinstance(kind, type):
             continue
+        option = f"--{parameter.name.replace('_', '-')}"
+        if kind is bool:
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            continue
         required = parameter.default is parameter.empty
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=_CONVERTERS[kind],
             nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
             required=required,

@@ -1,7 +1,7 @@
 """Anchors and meta tags of raw HTML, found the way a browser finds them.
 
 A page is consumed token by token from its start, so look-alike tags inside comments, scripts, styles and attribute
-values are passed over. Every repetition in the patterns is possessive: matching never backtracks, and takes linear
+values are passed over. Every repeated group in the patterns is possessive: matching never backtracks, and takes linear
 time and constant stack on pages of any length, also when they are cut off.
 """
 
@@ -19,21 +19,21 @@ TEXT = "text"
 
 _SPACE = r"\t\n\f\r "
 _NAME_END = rf"(?=[{_SPACE}/>])"
-_VALUE = rf"""(?:"[^"]*+"?+|'[^']*+'?+|[^{_SPACE}>]*+)"""
-_ATTRIBUTE = rf"[^{_SPACE}/>=]++(?:[{_SPACE}]*+=[{_SPACE}]*+{_VALUE})?+"
-_TAG_BODY = rf"(?:[^>=]++|=[{_SPACE}]*+{_VALUE})*+"
+_VALUE = rf"""(?:"[^"]*"?|'[^']*'?|[^{_SPACE}>]*)"""
+_ATTRIBUTE = rf"[^{_SPACE}/>=]+(?:[{_SPACE}]*+=[{_SPACE}]*{_VALUE})?"
+_TAG_BODY = rf"(?:[^>=]+|=[{_SPACE}]*{_VALUE})*+"
 _TAG = rf"</?[a-z]{_TAG_BODY}>?+"
-_COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
+_COMMENT = r"<!--(?:-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?+)"
 _DECLARATION = r"<[!?/][^>]*+>?+"
 
 
 def _raw_text_element(name: str) -> str:
     """An element whose content is not markup, up to its end tag."""
-    return rf"<{name}{_NAME_END}{_TAG_BODY}(?:[^<]++|<(?!/{name}{_NAME_END}))*+"
+    return rf"<{name}{_NAME_END}{_TAG_BODY}(?:[^<]+|<(?!/{name}{_NAME_END}))*+"
 
 
 _MARKUP = f"(?=<)(?:{_COMMENT}|{_raw_text_element('script')}|{_raw_text_element('style')}|{_TAG}|{_DECLARATION})"
-_TOKEN = rf"(?:[^<]++|{_MARKUP}|<)"
+_TOKEN = rf"(?:[^<]+|{_MARKUP}|<)"
 
 _ENTITY = r"&(?:#[0-9]++;?+|#[xX][0-9a-fA-F]++;?+|[A-Za-z][A-Za-z0-9]*+;)"
 _ENTITY_CODE_POINTS = {"apos": ord("'"), **name2codepoint}
@@ -80,13 +80,13 @@ def _attribute(source: Column, name: str) -> Column:
     """The value of the first attribute of that name in an element's start tag."""
     wanted = rf"\Q{name}\E(?=[{_SPACE}/>=])"
     others = rf"(?:[{_SPACE}/=]++|(?!{wanted}){_ATTRIBUTE})*+"
-    value = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)"""
+    value = rf"""["']?+((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)"""
     pattern = rf"(?i)\A<[^{_SPACE}/>]++{others}{wanted}(?:[{_SPACE}]*+=[{_SPACE}]*+{value})?"
     return F.get(F.regexp_extract_all(source, F.lit(pattern), 1), 0)
 
 
 def _without_markup(source: Column) -> Column:
-    return F.regexp_replace(source, f"(?i){_MARKUP}([^<]*+)", "$1")
+    return F.regexp_replace(source, f"(?i){_MARKUP}([^<]*)", "$1")
 
 
 def decode_entities(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Landing raw input from the network, in the shape of the tables that the other jobs read."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from newsloom.functions.urls import without_fragment
 from newsloom.operators.documents import effective_limit
 from newsloom.operators.pages import ARTICLE_PAGE, CATEGORY, HOME
 from newsloom.operators.scraper import FETCH_CAP, MINIMUM_ARTICLES, discover_links
+from newsloom.plans.loading.runs import CACHE_SECONDS
+from newsloom.sources.browser import render_page
 from newsloom.sources.files import UNKNOWN_SITE
 from newsloom.sources.http import Download, download_text, fetch_urls
 from newsloom.sources.tables import read_table
-from newsloom.storage import new_folder
+from newsloom.storage import SharedPath, new_folder
 
 # Seconds to wait for an index page, an article page and a session API, and the pauses before the API's retries.
 INDEX_TIMEOUT = 15
@@ -34,21 +36,26 @@ def live_page_fetch(
     output_dir: str | None = None,
     minimum: int = MINIMUM_ARTICLES,
     cap: int = FETCH_CAP,
+    render: bool = False,
     download: Download = download_text,
 ) -> DataFrame:
     """Crawl every site once, append to ``crawls`` and ``crawl_pages`` in ``output_dir``, and return the new pages.
 
     Only what the scraper will use is fetched: the category page if the home page has fewer than ``minimum`` links, and
-    the pages of the first ``cap`` links. A failed load is landed without html. Pages are taken as served; for sites that
-    need scripts run or scrolling, pass a ``download`` function that uses a browser.
+    the pages of the first ``cap`` links. A failed load is landed without html. With ``render``, home and category
+    pages are scrolled in a browser; article pages are always taken as served, since only their meta tags are read.
     """
     output_dir = output_dir or new_folder(spark, "landing")
     crawls = read_table(spark, data_dir, "sites").withColumn("started_at", time_literal(datetime.now()))
     crawls = crawls.withColumn("crawl_id", F.xxhash64("site_id", "started_at"))
 
-    def fetch(kind: str, requests: DataFrame, url: str, timeout: float) -> DataFrame:
+    def fetch(kind: str, requests: DataFrame, url: str) -> DataFrame:
         wanted = requests.select("crawl_id", "site_id", without_fragment(url).alias("url")).distinct()
-        return fetch_urls(wanted, timeout, download=download).select(
+        if kind == ARTICLE_PAGE:
+            responses = fetch_urls(wanted, ARTICLE_TIMEOUT, download=download)
+        else:
+            responses = fetch_urls(wanted, INDEX_TIMEOUT, download=render_page if render else download)
+        return responses.select(
             F.xxhash64("crawl_id", F.lit(kind), "url").alias("fetch_id"),
             "crawl_id",
             "site_id",
@@ -58,12 +65,12 @@ def live_page_fetch(
             F.col("text").alias("html"),
         )
 
-    home_pages = fetch(HOME, crawls, "home_url", INDEX_TIMEOUT)
+    home_pages = fetch(HOME, crawls, "home_url")
     found = discover_links(crawls, home_pages).groupBy("crawl_id").count()
     sparse = crawls.join(found, "crawl_id", "left").where(F.zeroifnull("count") < minimum)
-    index_pages = home_pages.unionByName(fetch(CATEGORY, sparse, "category_url", INDEX_TIMEOUT))
+    index_pages = home_pages.unionByName(fetch(CATEGORY, sparse, "category_url"))
     links = discover_links(crawls, index_pages, minimum).where(F.col("pos") < cap)
-    pages = index_pages.unionByName(fetch(ARTICLE_PAGE, links, "url", ARTICLE_TIMEOUT))
+    pages = index_pages.unionByName(fetch(ARTICLE_PAGE, links, "url"))
 
     pages.write.parquet(f"{output_dir}/crawl_pages.parquet", mode="append")
     finished = crawls.select("crawl_id", "site_id", "started_at", time_literal(datetime.now()).alias("finished_at"))
@@ -79,28 +86,37 @@ def api_fetch_with_retries(
     default_url: str = DEFAULT_API_URL,
     timeout: float = API_TIMEOUT,
     retry_delays: Sequence[float] = API_RETRY_DELAYS,
+    cache_seconds: int = CACHE_SECONDS,
     download: Download = download_text,
 ) -> DataFrame:
     """Fetch the document of every API that a run names, and append it to ``session_files`` in ``output_dir``.
 
-    Runs with the same url and limit share a request. Returns each request's attempts, and the id of the landed file or
-    the last error. Requests do not say which site an API serves, so the files are landed as those of an unknown site.
+    Runs with the same url and limit share a request, and none is sent if its answer was landed within the last
+    ``cache_seconds``. Returns for each run the attempts made, and the id of its file or the last error. Runs do not say
+    which site an API serves, so the files are landed as those of an unknown site.
     """
-    url = F.concat(
-        F.when(F.col("api_url") != "", F.col("api_url")).otherwise(default_url),
-        F.lit(ARTICLES_ENDPOINT),
-        effective_limit("row_limit"),
-    )
-    requests = read_table(spark, data_dir, "flow_runs").select(url.alias("url")).distinct()
-    responses = fetch_urls(requests, timeout, retry_delays, download).withColumn(
-        "file_id", F.when(F.col("error").isNull(), F.xxhash64("url", "fetched_at"))
+    output_dir = output_dir or new_folder(spark, "landing")
+    landing = SharedPath(spark, f"{output_dir}/session_files.parquet")
+    landing.make_folder()
+    cached = (
+        read_table(spark, output_dir, "session_files")
+        .where(F.col("landed_at") > time_literal(datetime.now() - timedelta(seconds=cache_seconds)))
+        .groupBy(F.col("file_path").alias("url"))
+        .agg(F.max_by("file_id", "landed_at").alias("file_id"), F.lit(0).alias("attempts"))
     )
-    files = responses.where(F.col("file_id").isNotNull()).select(
+
+    api = F.when(F.col("api_url") != "", F.col("api_url")).otherwise(default_url)
+    url = F.concat(api, F.lit(ARTICLES_ENDPOINT), effective_limit("row_limit"))
+    runs = read_table(spark, data_dir, "flow_runs").select("run_id", url.alias("url"))
+    responses = fetch_urls(runs.select("url").distinct().join(cached, "url", "anti"), timeout, retry_delays, download)
+    responses = responses.withColumn("file_id", F.when(F.col("error").isNull(), F.xxhash64("url", "fetched_at")))
+    responses.where(F.col("file_id").isNotNull()).select(
         "file_id",
         F.lit(UNKNOWN_SITE).cast("bigint").alias("site_id"),
         F.col("url").alias("file_path"),
         F.col("fetched_at").alias("landed_at"),
         F.col("text").alias("payload"),
-    )
-    files.write.parquet(f"{output_dir or new_folder(spark, 'landing')}/session_files.parquet", mode="append")
-    return responses.select("url", "attempts", "file_id", "error")
+    ).write.parquet(landing.path, mode="append")
+
+    answers = responses.unionByName(cached, allowMissingColumns=True)
+    return runs.join(answers, "url").select("run_id", "url", "attempts", "file_id", "error")

@@ -16,6 +16,7 @@ from newsloom.sources.tables import read_table
 from newsloom.storage import materialize
 
 TERMS_PER_TOPIC = 10
+ITERATIONS = 10
 
 # Every story is given this term, which no real one equals. Its count is the number of stories, and its slight weight
 # gives a story without any known term the non-zero vector that the cosine needs.
@@ -53,7 +54,7 @@ def _with_topic(stories: DataFrame, topics: int, vocabulary_size: int, seed: int
     presence = CountVectorizerModel.from_vocabulary(list(stories_by_term), "marked_terms", "presence")
     weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="presence", outputCol="features")
     vectors = weighting.transform(presence.transform(marked))
-    model = KMeans(k=topics, distanceMeasure="cosine", seed=seed).fit(vectors)
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed).fit(vectors)
     return model.transform(vectors).select(*stories.columns, F.col("prediction").cast("bigint").alias("topic"))
 
 

@@ -77,7 +77,7 @@ def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: dateti
 
 def stage_without_notes(rows: DataFrame, target: Table) -> tuple[Load, DataFrame]:
     """Stage the articles among the rows for a table, and return them with the fields of the notes."""
-    articles, notes = target.stage_split(rows, F.col(NOTE).isNull())
+    articles, notes = target.stage_parts(rows, [F.col(NOTE).isNull(), F.col(NOTE).isNotNull()])
     return articles.without(NOTE), notes.read().select(f"{NOTE}.*")
 
 
@@ -161,7 +161,9 @@ def warehouse_load_simple(
     rows = rows.withColumns({name: F.when(~F.array_contains("missing_columns", name), rows[name]) for name in optional})
 
     target = Warehouse(spark, output_dir).table(schema, table)
-    target.load(rows.drop("missing_columns"))
+    # The session columns stay empty, but let the short and the full load share a table.
+    no_header = {name: F.lit(None).cast(documents.schema[name].dataType) for name in SESSION_HEADER}
+    target.load(rows.withColumns(no_header).select(*SILVER_COLUMNS))
     return target.read().select("file_id", "pos", *ARTICLE.fields, *TITLE_MEASURES)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
 from newsloom.operators.running import sum_before
-from newsloom.sinks.staging import stage
+from newsloom.session import finer_splits
+from newsloom.sinks.staging import Load, stage
 from newsloom.sinks.table import LOAD_MODES, TableExistsError
 from newsloom.sinks.warehouse import SILVER_SCHEMA, Warehouse, choose_warehouse
 from newsloom.sources.tables import read_table
@@ -47,9 +48,8 @@ def load_modes(
     """
     warehouse = Warehouse(spark, output_dir)
     earlier, later = _split_at(read_table(spark, data_dir, "article_records"), cutover)
-    common_start = stage(earlier, warehouse.folder("shared", RECORDS_TABLE))
 
-    def try_mode(mode: str) -> DataFrame:
+    def try_mode(mode: str, common_start: Load) -> DataFrame:
         table = warehouse.table(schema, f"{RECORDS_TABLE}_{mode}")
         table.publish(common_start)
         try:
@@ -65,7 +65,9 @@ def load_modes(
             *_received_span(),
         )
 
-    return reduce(DataFrame.unionByName, map(try_mode, LOAD_MODES))
+    with finer_splits(spark, 2):
+        start = stage(earlier, warehouse.folder("shared", RECORDS_TABLE))
+        return reduce(DataFrame.unionByName, (try_mode(mode, start) for mode in LOAD_MODES))
 
 
 def hybrid_target_load(
@@ -95,7 +97,8 @@ def hybrid_target_load(
         per_site = target.read().groupBy(F.lit(role).alias("target"), "site_id")
         return per_site.agg(F.count("*").alias("row_count"), *_received_span())
 
-    return append(earlier, preferred_dir).unionByName(append(later, None))
+    with finer_splits(spark, 2):
+        return append(earlier, preferred_dir).unionByName(append(later, None))
 
 
 def batch_load(

@@ -1,7 +1,10 @@
 """Loads that work through a growing input week by week, and must take every file or record exactly once."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +15,8 @@ from newsloom.operators.feed import story_sightings, timed_records
 from newsloom.operators.validation import is_valid
 from newsloom.plans.loading.silver import checked_documents, silver_rows
 from newsloom.schemas import SESSION_KEY, STORY_KEY
+from newsloom.session import finer_splits
+from newsloom.sinks.staging import Load
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites, read_table
@@ -19,6 +24,7 @@ from newsloom.sources.tables import read_sites, read_table
 log = logging.getLogger(__name__)
 
 STORY_TEXTS = ("title", "author", "description")
+STORY_COLUMNS = (*STORY_KEY, *STORY_TEXTS, "record_id", "first_scraped", "last_scraped", "times_seen")
 
 
 class LoadStopped(RuntimeError):
@@ -52,6 +58,18 @@ def pending_weeks(rows: DataFrame, arrival: str, table: Table) -> list[Batch]:
     return batches if batches or table.exists() else [Batch(F.lit(False), None)]
 
 
+def stage_pending_weeks(
+    rows: DataFrame, arrival: str, table: Table, prepare: Callable[[DataFrame], DataFrame]
+) -> list[tuple[Load, Progress | None]]:
+    """Stage the ``pending_weeks`` as one load each, in a single pass. ``prepare`` must keep the column ``arrival``."""
+    batches = pending_weeks(rows, arrival, table)
+    if not batches:
+        return []
+    conditions = [batch.condition for batch in batches]
+    loads = table.stage_parts(prepare(rows.where(reduce(or_, conditions))), conditions)
+    return [(load.without(arrival), batch.progress) for load, batch in zip(loads, batches)]
+
+
 def load_pending_weeks(
     files: DataFrame, sites: DataFrame, table: Table, run_time: datetime | None = None, stop_at: float | None = None
 ) -> None:
@@ -63,7 +81,8 @@ def load_pending_weeks(
     rows = silver_rows(checked_documents(files).where(is_valid()), sites, run_time, "landed_at")
     batches = pending_weeks(files, "landed_at", table)
     for number, batch in enumerate(batches):
-        load = table.stage(rows.where(batch.condition).drop("landed_at"))
+        with finer_splits(table.spark, len(batches)):
+            load = table.stage(rows.where(batch.condition).drop("landed_at"))
         if stop_at is not None and number == int(stop_at * len(batches)):
             raise LoadStopped(f"Stopped in batch {number + 1} of {len(batches)}")
         table.publish(load, progress=batch.progress)
@@ -115,16 +134,22 @@ def session_reload_replace(
     Files without a session id are only appended. Only the loads that hold a replaced session are rewritten, and old
     and new rows are swapped in one step, so a failure leaves the old ones.
     """
-    run_time = run_time or datetime.now()
-    target = Warehouse(spark, output_dir).table(schema, table)
-    files, sites = read_table(spark, data_dir, "session_files"), read_sites(spark, data_dir)
-    documents = checked_documents(files).where(is_valid())
-    own_group = F.when(F.col("session_id").isNull(), F.col("file_id"))
-    latest = F.max_by(F.struct("file_id", "timestamp", "articles_count", "records"), F.struct("landed_at", "file_id"))
-    for batch in pending_weeks(files, "landed_at", target):
-        sessions = documents.where(batch.condition).groupBy(*SESSION_KEY, own_group).agg(latest.alias("latest"))
-        rows = silver_rows(sessions.select(*SESSION_KEY, "latest.*"), sites, run_time)
-        target.upsert(rows, SESSION_KEY, batch.progress)
+
+    def latest_file_per_session(files: DataFrame) -> DataFrame:
+        own_group = F.when(F.col("session_id").isNull(), F.col("file_id"))
+        document = F.struct("file_id", "landed_at", "timestamp", "articles_count", "records")
+        sessions = (
+            checked_documents(files)
+            .where(is_valid())
+            .groupBy(*SESSION_KEY, own_group, week_of("landed_at"))
+            .agg(F.max_by(document, F.struct("landed_at", "file_id")).alias("latest"))
+        )
+        return silver_rows(sessions.select(*SESSION_KEY, "latest.*"), sites, run_time, "landed_at")
+
+    target, sites = Warehouse(spark, output_dir).table(schema, table), read_sites(spark, data_dir)
+    landed = read_table(spark, data_dir, "session_files")
+    for load, progress in stage_pending_weeks(landed, "landed_at", target, latest_file_per_session):
+        target.upsert(load, SESSION_KEY, progress)
     return target.read().select("file_id", "pos", *SESSION_KEY, "url", "title", "description")
 
 
@@ -142,34 +167,45 @@ def story_upsert(
     """
     target = Warehouse(spark, output_dir).table(schema, table)
     records = read_table(spark, data_dir, "article_records")
-    sightings = timed_records(story_sightings(records)).fillna("", STORY_TEXTS)
-    sightings = sightings.withColumns({"first_scraped": F.col("scraped_time"), "last_scraped": F.col("scraped_time")})
-    for batch in pending_weeks(records, "received_at", target):
-        merge_stories(sightings.where(batch.condition), target, batch.progress)
+    for load, progress in stage_pending_weeks(records, "received_at", target, _stories_per_week):
+        merge_stories(load, target, progress)
     return target.read()
 
 
-def merge_stories(sightings: DataFrame, table: Table, progress: Progress | None) -> None:
-    """Merge a batch of sightings into the story table. A batch that the table has already taken changes nothing.
+def merge_stories(batch: Load, table: Table, progress: Progress | None) -> None:
+    """Merge a batch's stories into the table. A batch that the table has already taken changes nothing.
 
-    Copies of a record share their time of receipt and so their batch, which lets ``times_seen`` be added up. Only the
-    ids are made distinct; the texts are reduced to one per story before they are shuffled. Stories that the batch saw
-    are stored apart from the rest, because they are the ones that the next batch is likely to see again.
+    Stories that the batch saw are stored apart from the rest, because the next batch is likely to see them again.
     """
-    counted = sightings.select(*STORY_KEY, "record_id").distinct().select(*STORY_KEY, F.lit(1).alias("new_sightings"))
-    versions = sightings.select(*STORY_KEY, *STORY_TEXTS, "record_id", "first_scraped", "last_scraped")
-    versions = versions.withColumn("times_seen", F.lit(0)).unionByName(counted, allowMissingColumns=True)
-    outdated = table.folders_to_rewrite(sightings.select(STORY_KEY))
+    outdated = table.folders_to_rewrite(batch.read().select(STORY_KEY))
+    loads = [batch]
     if outdated:
-        versions = versions.unionByName(table.read(outdated), allowMissingColumns=True)
-    stories = versions.groupBy(STORY_KEY).agg(
+        versions = batch.read().withColumn("seen", F.lit(True))
+        versions = versions.unionByName(table.read(outdated).withColumn("seen", F.lit(False)))
+        stories = _combine_versions(versions, STORY_KEY, "seen")
+        loads = [load.without("seen") for load in table.stage_parts(stories, [F.col("seen"), ~F.col("seen")])]
+    table.publish(*loads, replacing=outdated, progress=progress)
+
+
+def _stories_per_week(records: DataFrame) -> DataFrame:
+    """Reduce records to one row per story and week of receipt.
+
+    Copies of a record share their time of receipt and so their week, which lets the weeks' ``times_seen`` be added up.
+    Only the ids are made distinct; the texts are reduced to one per story before they are shuffled.
+    """
+    sightings = timed_records(story_sightings(records)).withColumn("week", week_of("received_at"))
+    week_key, time = [*STORY_KEY, "week"], F.col("scraped_time")
+    texts = sightings.fillna("", STORY_TEXTS).withColumns({"first_scraped": time, "last_scraped": time})
+    ids = sightings.select(*week_key, "record_id").distinct().withColumn("times_seen", F.lit(1))
+    return _combine_versions(texts.unionByName(ids, allowMissingColumns=True), week_key, "received_at")
+
+
+def _combine_versions(versions: DataFrame, keys: list[str], carried: str) -> DataFrame:
+    """One row of ``STORY_COLUMNS`` per key, and the greatest value of the column ``carried``."""
+    combined = versions.groupBy(keys).agg(
         F.max(F.struct("last_scraped", "record_id", *STORY_TEXTS)).alias("current"),
         F.min("first_scraped").alias("first_scraped"),
-        F.sum(F.coalesce("times_seen", "new_sightings")).alias("times_seen"),
-        (F.count("new_sightings") > 0).alias("was_seen"),
-    )
-    stories = stories.select("*", "current.*").select(
-        *STORY_KEY, *STORY_TEXTS, "record_id", "first_scraped", "last_scraped", "times_seen", "was_seen"
+        F.sum("times_seen").alias("times_seen"),
+        F.max(carried).alias(carried),
     )
-    loads = table.stage_split(stories, F.col("was_seen"))
-    table.publish(*(load.without("was_seen") for load in loads), replacing=outdated, progress=progress)
+    return combined.select("*", "current.*").select(*STORY_COLUMNS, carried)

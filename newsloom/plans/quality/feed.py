@@ -117,7 +117,8 @@ def typed_scrape_times(spark: SparkSession, data_dir: str, *, output_dir: str |
 
     warehouse = Warehouse(spark, output_dir)
     typed = warehouse.table(SILVER_SCHEMA, "scrape_times")
-    with_time, without_time = typed.stage_split(timed.withColumn("status", status), F.col("scraped_time").isNotNull())
+    has_time = F.col("scraped_time").isNotNull()
+    with_time, without_time = typed.stage_parts(timed.withColumn("status", status), [has_time, ~has_time])
     typed.publish(with_time.without("scraped_at", "received_at"), replacing=typed.folders())
     unreadable = warehouse.table(OPERATIONS_SCHEMA, "unreadable_times")
     unreadable.load(without_time.read().select("record_id", "scraped_at", "status"), "replace")

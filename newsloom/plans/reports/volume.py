@@ -1,6 +1,6 @@
 """How much arrives: articles per site and day, and posts per user."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.bylines import is_known
@@ -38,20 +38,29 @@ def site_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("words").alias("words"),
         )
     )
-    sessions = session_records(feed).select("site_id", "day", F.concat_ws(":", *SESSION_KEY).alias("session"))
-    stories = story_sightings(feed).select("site_id", "day", "story_url")
-    members = sessions.distinct().unionByName(stories.distinct(), allowMissingColumns=True)
-    return site_period_rollup(
-        sums.unionByName(members, allowMissingColumns=True),
+    totals = site_period_rollup(
+        sums,
         "day",
         F.sum("records").alias("records"),
-        F.count_distinct("session").alias("sessions"),
-        F.count_distinct("story_url").alias("stories"),
         F.sum("known").alias("known_authors"),
         (F.sum("length") / F.sum("records")).alias("avg_title_length"),
         (F.sum("words") / F.sum("records")).alias("avg_title_words"),
     )
 
+    def distinct_count(rows: DataFrame, member: Column, name: str) -> DataFrame:
+        members = rows.select("site_id", "day", member.alias("member")).distinct()
+        return site_period_rollup(members, "day", F.count_distinct("member").alias(name))
+
+    sessions = distinct_count(session_records(feed), F.concat_ws(":", *SESSION_KEY), "sessions")
+    stories = distinct_count(story_sightings(feed), F.col("story_url"), "stories")
+    figures = ("records", "sessions", "stories", "known_authors", "avg_title_length", "avg_title_words")
+    return (
+        totals.unionByName(sessions, allowMissingColumns=True)
+        .unionByName(stories, allowMissingColumns=True)
+        .groupBy("level", "site_id", "day")
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in figures))
+    )
+
 
 def post_stats_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the number and size of each user's posts. Repeated rows count once, edits as further versions.

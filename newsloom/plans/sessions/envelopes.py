@@ -10,6 +10,7 @@ from newsloom.functions.urls import without_fragment
 from newsloom.operators.documents import list_size, unwrap_articles
 from newsloom.operators.feed import first_received, session_records
 from newsloom.operators.scraper import articles_in_order
+from newsloom.operators.skew import by_group_size
 from newsloom.schemas import ARTICLE, SESSION_HEADER, SESSION_KEY
 from newsloom.sinks.documents import read_documents, write_documents
 from newsloom.sources.tables import read_table
@@ -70,13 +71,18 @@ def assemble_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """Gather the feed into one JSON document per session, and return the documents as read back.
 
     Only the first record received for each position is used, and the copies are removed before a list is built, so a
-    document grows with its session's length and not with the number of deliveries. Its timestamp is the session's last
-    valid scrape time.
+    document grows with its session's length and not with the number of deliveries. A hot session loses its copies even
+    before it is gathered in a task. The timestamp is the session's last valid scrape time.
     """
+
+    def first_per_position(records: DataFrame) -> DataFrame:
+        return first_received(records, [*SESSION_KEY, "pos"], "record_id", *ARTICLE.fields)
+
     path = f"{output_dir or new_folder(spark, 'assembled')}/sessions"
-    records = session_records(read_table(spark, data_dir, "article_records"))
+    delivered = session_records(read_table(spark, data_dir, "article_records")).drop("received_at")
+    thinned = by_group_size(delivered, SESSION_KEY, ordinary=lambda records: records, hot=first_per_position)
     sessions = (
-        first_received(records, [*SESSION_KEY, "pos"], *ARTICLE.fields)
+        first_per_position(thinned.repartition(*SESSION_KEY))
         .groupBy(SESSION_KEY)
         .agg(
             iso_text(F.max(parse_iso("scraped_at"))).alias("timestamp"),

@@ -1,7 +1,7 @@
 """The Spark session that the command line runs jobs in, and its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +38,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def finer_splits(spark: SparkSession, ranges: int) -> AbstractContextManager[None]:
+    """Settings for reading a table in that many time ranges, each of which would otherwise keep few cores busy."""
+    splits = spark.sparkContext.defaultParallelism * max(ranges, 1)
+    return temporary_settings(spark, {"spark.sql.files.minPartitionNum": str(splits)})

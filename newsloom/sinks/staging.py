@@ -1,7 +1,7 @@
 """Rows that are written as Parquet but not yet part of any table."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,15 +35,14 @@ def stage(rows: DataFrame, parent: str) -> Load:
     return Load(rows.sparkSession, path, written.get["rows"], rows.schema)
 
 
-def stage_split(rows: DataFrame, parent: str, condition: Column) -> tuple[Load, Load]:
-    """Stage the rows that meet a condition and, apart from them, those that do not. ``rows`` is computed once."""
-    path, written, meets = _new_path(parent), Observation(), condition.eqNullSafe(True)
-    write_parts(rows.observe(written, F.count_if(meets).alias("true"), F.count_if(~meets).alias("false")), path, meets)
-
-    def load_of(part: str) -> Load:
-        return Load(rows.sparkSession, f"{path}/part={part}", written.get[part], rows.schema)
-
-    return load_of("true"), load_of("false")
+def stage_parts(rows: DataFrame, parent: str, conditions: Sequence[Column]) -> list[Load]:
+    """Stage one load per condition, computing ``rows`` only once. Each row must meet exactly one of the conditions."""
+    path, written = _new_path(parent), Observation()
+    parts = {str(number): condition for number, condition in enumerate(conditions)}
+    counted = rows.observe(written, *(F.count_if(condition).alias(part) for part, condition in parts.items()))
+    write_parts(counted, path, F.coalesce(*(F.when(condition, part) for part, condition in parts.items())))
+    counts = written.get
+    return [Load(rows.sparkSession, f"{path}/part={part}", counts[part], rows.schema) for part in parts]
 
 
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:

@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.sinks.staging import Load, read_folders, stage, stage_split
+from newsloom.sinks.staging import Load, read_folders, stage, stage_parts
 from newsloom.storage import SharedPath
 
 log = logging.getLogger(__name__)
 
 LOAD_MODES = ("append", "replace", "fail")
 
-# Rewriting this many rows takes no longer than finding out which of them need it.
-SMALL_TABLE_ROWS = 100_000
+# Rewriting this many rows takes hardly longer than finding out which of them need it.
+SMALL_TABLE_ROWS = 1_000_000
 
 
 class TableExistsError(RuntimeError):
@@ -106,9 +106,8 @@ class Table:
         is_new = self.publish(load, replacing=self.folders() if mode == "replace" else (), progress=progress)
         return load if is_new else replace(load, row_count=0)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
-        """Insert rows in place of all stored rows with the same keys. A null key matches nothing."""
-        fresh = self.stage(rows)
+    def upsert(self, fresh: Load, keys: Sequence[str], progress: Progress | None = None) -> None:
+        """Publish a staged load in place of all stored rows with the same keys. A null key matches nothing."""
         fresh_keys = fresh.read().select(*keys).distinct()
         outdated = self.folders_to_rewrite(fresh_keys) if fresh.row_count else []
         kept = [self.stage(self.read(outdated).join(fresh_keys, list(keys), "left_anti"))] if outdated else []
@@ -121,9 +120,9 @@ class Table:
             rows = rows.to(self.schema())
         return stage(rows, self.path)
 
-    def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Load, Load]:
-        """Write rows next to the table as two loads: those that meet the condition, and the rest."""
-        return stage_split(rows, self.path, condition)
+    def stage_parts(self, rows: DataFrame, conditions: Sequence[Column]) -> list[Load]:
+        """Write rows next to the table as they are, as one load per condition."""
+        return stage_parts(rows, self.path, conditions)
 
     def publish(self, *loads: Load, replacing: Collection[str] = (), progress: Progress | None = None) -> bool:
         """Make staged loads visible in one step, in place of the ``replacing`` folders.

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import temporary_settings
 from newsloom.storage import materialize
 
 # Takes a url and a timeout in seconds, and returns the text or raises.
@@ -17,13 +18,21 @@ Download = Callable[[str, float], str]
 
 REQUESTS_PER_TASK = 8
 
+# A task holds the responses of one batch in memory.
+URLS_PER_BATCH = 128
+
 _RESPONSE_FIELDS = {"text": "string", "error": "string", "attempts": "bigint", "fetched_at": "timestamp_ntz"}
 
 
-def download_text(url: str, timeout: float) -> str:
-    """GET a url. Urls come from crawled pages, so other schemes, which could reach local files, are refused."""
+def require_http(url: str) -> None:
+    """Urls come from crawled pages, so other schemes, which could reach local files, are refused."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"Not an HTTP url: {url}")
+
+
+def download_text(url: str, timeout: float) -> str:
+    """GET a url and decode its body. An error status raises."""
+    require_http(url)
     with urlopen(url, timeout=timeout) as response:
         return response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
 
@@ -33,8 +42,8 @@ def fetch_urls(
 ) -> DataFrame:
     """Fetch each row's ``url`` and add its ``text`` or ``error``, the number of ``attempts``, and ``fetched_at``.
 
-    A failure is retried after each of ``retry_delays`` seconds, then recorded. The responses are stored before they are
-    returned, so that using the result again, or losing an executor, sends no further requests.
+    A failure is retried after each of ``retry_delays`` seconds, then recorded; only a missing package fails the job.
+    The responses are stored before they are returned, so that using the result again sends no further requests.
     """
 
     def fetch(url: str) -> tuple:
@@ -42,6 +51,8 @@ def fetch_urls(
             time.sleep(delay)
             try:
                 return download(url, timeout), None, attempt, datetime.now()
+            except ImportError:
+                raise
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
         return None, error, attempt, datetime.now()
@@ -53,6 +64,8 @@ def fetch_urls(
                 yield pd.DataFrame(pool.map(fetch, urls), columns=list(_RESPONSE_FIELDS))
 
     # A request is a few bytes but takes seconds, so Spark's size-based partitioning would leave most cores idle.
-    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "url")
+    spark = requests.sparkSession
+    spread = requests.repartition(spark.sparkContext.defaultParallelism, "url")
     responses = spread.withColumn("response", fetch_all.asNondeterministic()("url"))
-    return materialize(responses.select(*requests.columns, "response.*"), "responses")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(URLS_PER_BATCH)}):
+        return materialize(responses.select(*requests.columns, "response.*"), "responses")

@@ -77,7 +77,7 @@ def stream_hourly_quality(
         columns=["record_id", "site_id", "url", "title", "author", "scraped_at", "received_at"],
         order="received_at",
         plan=_hourly_quality,
-        store=lambda hours, progress: table.upsert(hours, HOUR_KEY, progress),
+        store=lambda hours, progress: table.upsert(table.stage(hours), HOUR_KEY, progress),
         output_mode="update",
     ).run(warehouse, data_dir, inbox_dir, batches)
     return table.read()

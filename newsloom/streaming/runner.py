@@ -24,14 +24,19 @@ ALLOWED_DISORDER = timedelta(hours=1)
 
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_BATCH = 1_000_000_000
-ROWS_PER_STATE_PARTITION = 25_000
 END_OF_TIME = datetime(9999, 1, 1)
 
-# Used unless the session sets them. RocksDB keeps state off the heap, so that it can outgrow an executor's memory.
+# A replay is given no more state partitions than it can fill, and keeps its state on the heap if that is sure to fit.
+ROWS_PER_STATE_PARTITION = 25_000
+HEAP_STATE_ROWS = 5_000_000
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Used unless the session sets them.
 _STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _DISK_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Reduce the rows of a busy session in each task before they meet in one.
@@ -114,7 +119,10 @@ class StreamJob:
 
         # Spark cannot coalesce the partitions of a stateful stream, and each costs a commit per batch.
         partitions = min(shuffle_partitions(rows.sparkSession), total // ROWS_PER_STATE_PARTITION + 1)
-        with temporary_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)}
+        if total <= HEAP_STATE_ROWS:
+            sizing[_STATE_STORE] = _HEAP_STORE
+        with temporary_settings(rows.sparkSession, sizing):
             for number, part in enumerate(name for name in queue.names() if name.startswith("part=")):
                 if number:
                     self._catch_up(output, home, more_to_come=True)

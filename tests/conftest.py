@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from newsloom.session import build_session
+from newsloom.operators.skew import HOT_ROWS_SETTING
+from newsloom.session import build_session, temporary_settings
+from newsloom.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -58,3 +60,15 @@ def land(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, output_dir: str) -> Warehouse:
+    return Warehouse(spark, output_dir)
+
+
+@pytest.fixture
+def hot_keys(spark: SparkSession) -> Iterator[None]:
+    """Makes small groups count as hot, and keeps Spark from merging their pieces back into one."""
+    with temporary_settings(spark, {HOT_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,14 +1,15 @@
 """Writing landed tables for a test, and reading results in a form that can be compared."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,12 +22,60 @@ MONDAY = datetime(2025, 3, 17)
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every landed table into ``folder``. Tables that are not given are empty, and absent keys are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLE_SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), schema), folder / f"{name}.parquet")
+    for name in TABLE_SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_rows(file: Path, table: str, rows: Iterable[Mapping]) -> None:
+    pq.write_table(_arrow_table(rows, TABLE_SCHEMAS[table]), file)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    names = StructType.fromDDL(columns).names
+    return spark.createDataFrame(_arrow_table((dict(zip(names, row)) for row in rows), columns), columns)
+
+
+def _arrow_table(rows: Iterable[Mapping], columns: str) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(columns)))
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+    """The expression for each of the values, which it reads as the column ``value``."""
+    rows = frame(spark, enumerate(values), f"place int, value {kind}")
+    return rows.select("place", expression.alias("result")).toArrow().sort_by("place")["result"].to_pylist()
+
+
+def article(number: int = 0, **fields: str | None) -> dict:
+    """A complete article of site 1."""
+    return {
+        "url": f"https://www.site1.test/story/{number}/",
+        "title": f"Headline number {number}",
+        "author": "By Ka Lo",
+        "description": "What happened.",
+        "scraped_at": MONDAY.isoformat(),
+        "source": "Agency",
+    } | fields
+
+
+def record(record_id: int, seconds: float = 0, **fields: object) -> dict:
+    """A row of the feed that is received that many seconds into ``MONDAY``."""
+    received = MONDAY + timedelta(seconds=seconds)
+    delivery = {"record_id": record_id, "site_id": 1, "session_id": "s", "pos": record_id, "received_at": received}
+    return delivery | article(record_id) | fields
+
+
+def session_file(file_id: int, articles: list[dict], day: float = 0, **header: object) -> dict:
+    """An envelope of site 1 that lands that many days after ``MONDAY``."""
+    return {
+        "file_id": file_id,
+        "site_id": 1,
+        "file_path": f"landing/{file_id}.json",
+        "landed_at": MONDAY + timedelta(days=day),
+        "payload": json.dumps({**header, "articles": articles}, indent=2),
+    }
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the landed tables in a folder."""
     with duckdb.connect() as database:

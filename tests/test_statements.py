@@ -8,9 +8,45 @@ from tests.tables import assert_same_rows, stated
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if name in STATEMENT_FILES}
 
+JOBS_THAT_SPLIT_HOT_KEYS = (
+    "assemble_sessions",
+    "batch_load",
+    "crawl_link_depth",
+    "extract_cache_reuse",
+    "extract_with_limit",
+    "fill_unknown_authors",
+    "flow_run_metrics",
+    "front_page_stays",
+    "session_churn",
+    "story_headline_history",
+    "story_identity_groups",
+    "stream_link_page_match",
+    "warehouse_load_incremental",
+)
+
+
+def check(spark, name, data_dir):
+    expected = stated(data_dir, name)
+    assert_same_rows(STATED_JOBS[name](spark, data_dir).drop("processed_at"), expected)
+    return expected.num_rows
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert check(spark, name, sample_dir) > 0
+
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_the_stated_rows(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(STATED_JOBS[name](spark, data_dir).drop("processed_at"), stated(data_dir, name))
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert check(spark, name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
+def test_with_hot_keys(spark, awkward_dir, hot_keys, name):
+    assert check(spark, name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", [name for name in STATED_JOBS if name != "posts_load"])
+def test_on_empty_tables(spark, empty_dir, name):
+    """The posts load is left out because it refuses an empty input."""
+    check(spark, name, empty_dir)
