@@ -1,20 +1,22 @@
 """A naive Bayes text classifier whose model is a table, so that it can have any number of labels and terms.
 
 MLlib's classifiers hold a dense matrix of labels by terms, which rules out a label per author. This model only keeps
-the terms that are significantly more common under a label than elsewhere. Everyday words then point to no label, and
-scoring a text joins it with a handful of labels instead of all of them.
+the terms that are typical of a label. Everyday words then point to no label and no term points to more than five, so
+scoring takes time in proportion to the text, however many labels there are.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.storage import materialize
+from newsloom.storage import materialize, materialize_measured
 
-# A term is evidence for a label if at least two of its texts have it and the G-test passes at the 1% level.
+# A term is typical of a label if two of its texts have it, if those are a fifth of the group's texts that do, and if
+# a G-test at the 5% level finds it more common there than elsewhere.
 MINIMUM_TEXTS = 2
-MINIMUM_G = 6.63
+MINIMUM_SHARE = 0.2
+MINIMUM_G = 3.84
 
 # A label's rate for a term is pulled towards the rate elsewhere, as if it had this many more average texts.
 SMOOTHING_TEXTS = 5
@@ -28,12 +30,12 @@ def train(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     The model has a ``weight`` (a log likelihood ratio) per group, term and label, beside the label's ``texts``.
     """
-    corpus = Observation()
     is_total = F.col("term") == _ANY_TEXT
     counts = _with_terms(examples).groupBy(*groups, "label", "term").agg(F.count("*").alias("hits"))
-    counts = materialize(counts.observe(corpus, F.sum(F.when(is_total, F.col("hits"))).alias("texts")), "term-counts")
-    all_texts = corpus.get["texts"] or 1
+    counts, all_texts = materialize_measured(counts, "term-counts", F.sum(F.when(is_total, F.col("hits"))))
 
+    in_group = counts.groupBy(*groups, "term").agg(F.sum("hits").alias("group_hits"))
+    overall = counts.groupBy("term").agg(F.sum("hits").alias("term_hits"))
     labels = counts.where(is_total).select(*groups, "label", F.col("hits").alias("texts"))
     hits, texts, term_hits = F.col("hits"), F.col("texts"), F.col("term_hits")
     expected = texts / all_texts * term_hits
@@ -41,7 +43,9 @@ def train(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
     rate = (hits + SMOOTHING_TEXTS * rate_elsewhere) / (texts + SMOOTHING_TEXTS)
     evidence = (
         counts.where(~is_total & (hits >= MINIMUM_TEXTS))
-        .join(counts.groupBy("term").agg(F.sum("hits").alias("term_hits")), "term")
+        .join(in_group, [*groups, "term"])
+        .where(hits >= MINIMUM_SHARE * F.col("group_hits"))
+        .join(overall, "term")
         .join(labels, [*groups, "label"])
         .where((hits > expected) & (2 * (hits * F.log(hits / expected) - hits + expected) >= MINIMUM_G))
         # Decimals add up to the same sum in any order, so equal texts get equal predictions.

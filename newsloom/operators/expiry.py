@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.running import max_before
 from newsloom.operators.skew import by_group_size
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import materialize_measured
+
+# A chance is a single number, so a task can take ten of them for each ordinary row.
+CHANCE_SIZE = 0.1
 
 
 def fill_times(chances: DataFrame, lifetime: int) -> DataFrame:
@@ -22,6 +25,7 @@ def fill_times(chances: DataFrame, lifetime: int) -> DataFrame:
         ["entry"],
         ordinary=partial(_walk_within_rows, lifetime=lifetime),
         hot=partial(_follow_by_doubling, lifetime=lifetime),
+        row_size=CHANCE_SIZE,
     )
 
 
@@ -35,14 +39,15 @@ def _walk_within_rows(chances: DataFrame, lifetime: int) -> DataFrame:
 
 
 def _follow_by_doubling(chances: DataFrame, lifetime: int) -> DataFrame:
+    """Given the first n fills and each chance's jump over n fills, one join finds the next n."""
     fills = chances.groupBy("entry").agg(F.min("at").alias("at"))
     jumps = _next_fills(chances, lifetime)
     while True:
         jumps, remaining = materialize_measured(jumps, "jumps", F.count("*"))
         if not remaining:
             return fills
-        further = fills.join(jumps, ["entry", "at"]).select("entry", F.col("next").alias("at"))
-        fills = materialize(fills.unionByName(further), "fills")
+        known_and_next = F.explode(F.array_compact(F.array("at", "next"))).alias("at")
+        fills = fills.join(jumps, ["entry", "at"], "left").select("entry", known_and_next)
         first_half, second_half = jumps.toDF("entry", "at", "via"), jumps.toDF("entry", "via", "next")
         jumps = first_half.join(second_half, ["entry", "via"]).drop("via")
 

@@ -20,7 +20,8 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     """
     links = materialize(links, "links")
     nodes = materialize(_with_degrees(links).withColumn("id", F.monotonically_increasing_id()), "nodes")
-    edges = materialize(_weighted_edges(links, nodes, damping), "weighted-edges")
+    # Spark would add this null check to all steps but the last, which then could not share their shuffle of the edges.
+    edges = materialize(_weighted_edges(links, nodes, damping), "weighted-edges").where(F.col("target_id").isNotNull())
     # Scaling by the mean can add the mean's error to a score's own.
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
 
@@ -61,7 +62,7 @@ def _weighted_edges(links: DataFrame, nodes: DataFrame, damping: float) -> DataF
 
 def _step(scores: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return (
-        edges.join(scores, "id")
+        edges.join(scores.hint("shuffle_hash"), "id")
         .groupBy("target_id")
         .agg(
             (1 - damping + F.sum(F.col("score") * F.col("weight"))).alias("score"),

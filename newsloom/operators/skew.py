@@ -20,15 +20,18 @@ HOT_ROWS = 20_000
 # Up to this many hot keys are written into the plan. More of them are joined.
 LISTED_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
+
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Step, row_size: Column | int = 1
+    rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Step, row_size: Column | float = 1
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit a task and ``hot`` to the others. A row counts ``row_size`` times."""
-    flagged = _flag_hot_keys(rows, keys, row_size)
-    if flagged is None:
+    flag = _hot_key_flagger(rows, keys, row_size)
+    if flag is None:
         return ordinary(rows)
-    hot_rows, ordinary_rows = (flagged.where(test).drop("_hot") for test in (F.col("_hot"), ~F.col("_hot")))
+    hot_rows, ordinary_rows = (flag(rows).where(test).drop("_hot") for test in (F.col("_hot"), ~F.col("_hot")))
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
 
@@ -38,26 +41,22 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, *, row_id: st
     Adaptive execution only splits partitions that are large going into a join. This is for small rows that grow to
     ``row_size`` rows after it.
     """
-    flagged = _flag_hot_keys(rows, [key], row_size)
-    if flagged is None:
+    flag = _hot_key_flagger(rows, [key], row_size)
+    if flag is None:
         return rows.join(lookup, key, "left")
-    salts = shuffle_partitions(rows.sparkSession) * 4
-    salted = flagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(row_id), F.lit(salts))).otherwise(0))
-    hot_salts = salted.where("_hot").select(key, "_salt").distinct()
-    copies = lookup.join(hot_salts, key, "left").fillna({"_salt": 0})
-    return salted.join(copies, [key, "_salt"], "left").drop("_hot", "_salt")
+    salts = F.when(F.col("_hot"), shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION).otherwise(1)
+    salted = flag(rows).select(*rows.columns, F.pmod(F.hash(row_id), salts).alias("_salt"))
+    copies = flag(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def _flag_hot_keys(rows: DataFrame, keys: Sequence[str], row_size: Column | int) -> DataFrame | None:
-    """The rows with the column ``_hot``, or None if no key is hot."""
+def _hot_key_flagger(rows: DataFrame, keys: Sequence[str], row_size: Column | float) -> Step | None:
+    """A step that adds ``_hot``, true for the keys that are hot among ``rows``; None if there are no such keys."""
     limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     key = F.xxhash64(*keys)
     sizes = rows.groupBy(key.alias("_key")).agg(F.sum(F.lit(row_size)).alias("size"))
-    hot_keys = sizes.where(F.col("size") > limit).select("_key")
-    listed = [found for (found,) in hot_keys.take(LISTED_KEYS + 1)]
-    if not listed:
-        return None
-    if len(listed) <= LISTED_KEYS:
-        return rows.withColumn("_hot", key.isin(listed))
-    joined = rows.join(hot_keys, key == F.col("_key"), "left")
-    return joined.select(*rows.columns, F.col("_key").isNotNull().alias("_hot"))
+    hot_keys = sizes.where(F.col("size") > limit).select("_key", F.lit(True).alias("_hot"))
+    listed = [row["_key"] for row in hot_keys.take(LISTED_KEYS + 1)]
+    if len(listed) > LISTED_KEYS:
+        return lambda other: other.join(hot_keys, key == F.col("_key"), "left").drop("_key").fillna({"_hot": False})
+    return (lambda other: other.withColumn("_hot", key.isin(listed))) if listed else None

@@ -2,5 +2,5 @@
 
 A job is a function of a Spark session and the folder of landed tables, and returns a DataFrame. Its options are
 keyword arguments. A job that stores something takes ``output_dir``; without one it writes to a new folder under
-``spark.checkpoint.dir``. A ``.sql`` file beside a job states the same result in plain SQL, for the tests.
+``spark.checkpoint.dir``. A ``.sql`` file beside a job states the same result in plain SQL.
 """

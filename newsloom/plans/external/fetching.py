@@ -11,7 +11,7 @@ from newsloom.functions.urls import without_fragment
 from newsloom.operators.documents import effective_limit
 from newsloom.operators.pages import ARTICLE_PAGE, CATEGORY, HOME
 from newsloom.operators.scraper import FETCH_CAP, MINIMUM_ARTICLES, discover_links
-from newsloom.plans.loading.runs import CACHE_SECONDS
+from newsloom.plans.runs.cache import CACHE_SECONDS
 from newsloom.sources.browser import render_page
 from newsloom.sources.files import UNKNOWN_SITE
 from newsloom.sources.http import Download, download_text, fetch_urls

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.bylines import UNKNOWN_BYLINE, is_known
+from newsloom.functions.urls import without_fragment
 from newsloom.operators.cleaning import TITLE_MEASURES
 from newsloom.operators.documents import list_size
 from newsloom.operators.pages import ARTICLE_PAGE, with_metadata
@@ -56,6 +57,22 @@ def link_backfill(spark: SparkSession, data_dir: str, *, minimum: int = 70, cap:
     )
 
 
+def capped_out_stories(
+    spark: SparkSession, data_dir: str, *, minimum: int = MINIMUM_ARTICLES, cap: int = FETCH_CAP
+) -> DataFrame:
+    """List the stories that crawls found a link to, but always beyond the ``cap``, so that their page was never read.
+
+    ``best_pos`` is the earliest place that a story ever had, so a cap above it would have caught the story.
+    """
+    links = discover_links(crawls_of_known_sites(spark, data_dir), read_table(spark, data_dir, "crawl_pages"), minimum)
+    stories = links.groupBy("site_id", without_fragment("url").alias("story_url")).agg(
+        F.count_distinct("crawl_id").alias("crawls"),
+        F.min("pos").alias("best_pos"),
+        F.max("started_at").alias("last_found"),
+    )
+    return stories.where(F.col("best_pos") >= cap)
+
+
 def scrape_articles(
     spark: SparkSession,
     data_dir: str,

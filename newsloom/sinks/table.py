@@ -116,7 +116,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Load:
         """Write rows with the table's columns next to the table, without making them part of it."""
         if self.exists():
-            self._refuse_unknown(rows.columns)
+            self._refuse_unknown(rows.columns, self.schema().names)
             rows = rows.to(self.schema())
         return stage(rows, self.path)
 
@@ -140,7 +140,7 @@ class Table:
         staying = {folder: rows for folder, rows in latest.rows_by_folder.items() if folder not in replacing}
         added = {posixpath.relpath(load.path, self.path): load.row_count for load in loads if load.row_count}
         if staying:
-            self._refuse_unknown(loads[0].schema.names)
+            self._refuse_unknown(_typed_columns(loads[0].schema), _typed_columns(self.schema()))
         schema = latest.schema if staying else loads[0].schema.jsonValue()
 
         version = _Version(latest.number + 1, schema, staying | added, positions)
@@ -149,8 +149,8 @@ class Table:
         log.info("%s: %d rows written, %d in total", self.path, sum(added.values()), self.total())
         return True
 
-    def _refuse_unknown(self, columns: Sequence[str]) -> None:
-        unknown = sorted(set(columns) - set(self.schema().names))
+    def _refuse_unknown(self, columns: Sequence[str], known: Sequence[str]) -> None:
+        unknown = sorted(set(columns) - set(known))
         if unknown:
             raise UnknownColumnsError(f"The table at {self.path} has no columns {unknown}")
 
@@ -164,3 +164,7 @@ class Table:
 
     def _version_file(self, number: int) -> SharedPath:
         return self._versions / f"{number:010d}.json"
+
+
+def _typed_columns(schema: StructType) -> list[str]:
+    return [column.simpleString() for column in schema]

@@ -1,5 +1,6 @@
 """Stateful streams over the article feed: new stories, hourly quality, and deliveries of sessions."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +129,7 @@ def stream_session_assembly(
         plan=partial(_deliveries, quiet_seconds=quiet_seconds),
         # Heartbeats are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
         store=lambda deliveries, progress: table.load(session_records(deliveries), progress=progress),
-        waits=True,
+        waits=timedelta(seconds=quiet_seconds),
     ).run(warehouse, data_dir, inbox_dir, batches)
     return table.read()
 

@@ -24,7 +24,6 @@ ALLOWED_DISORDER = timedelta(hours=1)
 
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_BATCH = 1_000_000_000
-END_OF_TIME = datetime(9999, 1, 1)
 
 # A replay is given no more state partitions than it can fill, and keeps its state on the heap if that is sure to fit.
 ROWS_PER_STATE_PARTITION = 25_000
@@ -57,8 +56,8 @@ class StreamJob:
     ``store`` writes one batch of the ``plan``'s output. Spark repeats a batch after a failure, so ``store`` must hand
     the progress that it is given on to its tables.
 
-    A plan that ``waits`` holds rows back until the watermark has passed them. A *heartbeat*, a row that is null but
-    for its time, moves the watermark of a quiet inbox; the replay of such a job ends with one.
+    A plan that ``waits`` holds rows back until the watermark is that far past them. A *heartbeat*, a row that is null
+    but for its time, moves the watermark of a quiet inbox; the replay of such a job ends with one that ends all waits.
     """
 
     name: str
@@ -68,7 +67,7 @@ class StreamJob:
     plan: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame, Progress], object]
     output_mode: str = "append"
-    waits: bool = False
+    waits: timedelta | None = None
 
     def run(self, warehouse: Warehouse, data_dir: str, inbox_dir: str | None, batches: int) -> None:
         """Catch up on ``inbox_dir`` or, without one, replay the table. Progress and state are kept in the warehouse."""
@@ -100,7 +99,7 @@ class StreamJob:
             .foreachBatch(lambda rows, batch: self.store(rows, Progress(self.name, batch)))
         )
         # A batch without data only releases rows that wait for the watermark, which the next batch would do as well.
-        releases = str(self.waits and not more_to_come).lower()
+        releases = str(self.waits is not None and not more_to_come).lower()
         with temporary_settings(output.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": releases}):
             query = writer.start()
             query.awaitTermination()
@@ -135,7 +134,8 @@ class StreamJob:
         (ends,) = rows.agg(F.percentile_approx(self.order, shares).cast("array<string>")).first()
         order_type = rows.schema[self.order].dataType
         passed = [(F.col(self.order) > F.lit(end).cast(order_type)).cast("int") for end in (ends or [])[:-1]]
-        if self.waits:
-            heartbeat = rows.sparkSession.range(1, numPartitions=1).select(time_literal(END_OF_TIME).alias(self.order))
+        if ends and self.waits is not None:
+            quiet_until = datetime.fromisoformat(ends[-1]) + self.waits + ALLOWED_DISORDER + timedelta(seconds=1)
+            heartbeat = rows.sparkSession.range(1, numPartitions=1).select(time_literal(quiet_until).alias(self.order))
             rows = rows.unionByName(heartbeat, allowMissingColumns=True)
         write_parts(rows, path, F.lpad(sum(passed, F.lit(0)).cast("string"), len(str(parts)), "0"))

@@ -10,10 +10,11 @@ from pyspark.errors import AnalysisException
 from newsloom.operators.validation import ValidationError
 from newsloom.plans.loading.checkpoints import checkpoint_round_trip, read_checkpoints, resume_from_checkpoints
 from newsloom.plans.loading.fields import append_alignment, extra_fields_load
-from newsloom.plans.loading.runs import flow_run_checkpoints, flow_run_metrics, read_run_checkpoint
 from newsloom.plans.loading.silver import posts_load, warehouse_load, warehouse_load_simple
 from newsloom.plans.loading.targets import batch_load
 from newsloom.plans.quality.feed import remove_copies, remove_rerun_duplicates, typed_scrape_times
+from newsloom.plans.runs.checkpoints import flow_run_checkpoints, read_run_checkpoint
+from newsloom.plans.runs.loads import flow_run_metrics
 from newsloom.plans.sessions.documents import serve_sessions
 from newsloom.plans.sessions.envelopes import assemble_sessions
 from newsloom.schemas import ARTICLE
