@@ -27,7 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the landed tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet instead of showing it")
+        saving = command.add_mutually_exclusive_group()
+        saving.add_argument("--save", metavar="PATH", help="write the result there as Parquet instead of showing it")
+        saving.add_argument("--save-table", metavar="NAME", help="append the result to that table of Spark's catalog")
         _add_job_options(command, job)
     return parser
 
@@ -58,11 +60,13 @@ def _describe(default: object) -> str:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, master, save = options.pop("job"), options.pop("master"), options.pop("save")
+    job, master, save, save_table = map(options.pop, ("job", "master", "save", "save_table"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
     result = job(build_session(master), **options)
     if save:
         result.write.parquet(save)
+    elif save_table:
+        result.write.saveAsTable(save_table, mode="append")
     else:
         result.show()

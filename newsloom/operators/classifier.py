@@ -79,7 +79,7 @@ def predict(texts: DataFrame, model: DataFrame, groups: Sequence[str]) -> DataFr
     without_evidence = (F.max("group_texts") - F.sum("texts")) * F.exp(-F.max("score"))
     return candidates.groupBy(identity).agg(
         F.min_by("label", F.struct(-F.col("score"), "label")).alias("prediction"),
-        (1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + without_evidence)).alias("confidence"),
+        F.round(1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + without_evidence), 6).alias("confidence"),
         F.max_by("label", "group_texts").alias("baseline"),
     )
 

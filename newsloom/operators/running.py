@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.binding import ColumnOrName
 from newsloom.operators.skew import by_group_size
+from newsloom.session import shuffle_partitions
 from newsloom.storage import materialize
 
 PIECE = "_piece"
@@ -27,6 +28,11 @@ def ordered_pieces(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(PIECE, F.spark_partition_id()), "pieces")
 
 
+def one_task_per_piece(pieces: DataFrame) -> DataFrame:
+    """Partition pieces for a window within them. Hashing would put several into some tasks and none into others."""
+    return pieces.repartitionById(shuffle_partitions(pieces.sparkSession), PIECE)
+
+
 def sum_before(
     rows: DataFrame, name: str, value: Column, *, keys: Sequence[str] = (), order: Sequence[ColumnOrName]
 ) -> DataFrame:
@@ -68,7 +74,7 @@ class _Scan(NamedTuple):
         # Only the first group of a piece can have begun earlier, so at most one row per shuffle partition is broadcast.
         joined = pieces.join(F.broadcast(carried.dropna(subset="_carried")), piece_keys, "left")
         result = self.combine(F.col("_carried"), self._before(self.value, piece_keys, self.order))
-        return joined.select(*rows.columns, result.alias(self.name))
+        return one_task_per_piece(joined).select(*rows.columns, result.alias(self.name))
 
     def _before(self, value: Column, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from newsloom.operators.documents import (
     unwrap_with_notes,
 )
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.silver import checked_documents, stage_without_notes
+from newsloom.plans.loading.steps import checked_documents, stage_without_notes
 from newsloom.schemas import ARTICLE, ARTICLE_TYPE
 from newsloom.sinks.documents import EXTRACTED, read_documents, write_checkpoint
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse

@@ -16,7 +16,7 @@ from newsloom.operators.documents import (
     unwrap_with_notes,
 )
 from newsloom.operators.validation import is_cleanable
-from newsloom.plans.loading.silver import checked_documents, stage_without_notes
+from newsloom.plans.loading.steps import checked_documents, stage_without_notes, with_rows_written
 from newsloom.schemas import ARTICLE
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites, read_table
@@ -46,15 +46,15 @@ def append_alignment(
         F.when(fits, "appended").otherwise("refused").alias("outcome"),
         "extra_keys",
         "missing_keys",
-        F.when(fits, list_size("records")).otherwise(0).alias("rows_inserted"),
         F.when(~fits, F.concat(F.lit("The table has no columns "), F.to_json("extra_keys"))).alias("error"),
     )
 
     warehouse = Warehouse(spark, output_dir)
     target = warehouse.table(schema, table)
-    articles, notes = stage_without_notes(unwrap_with_notes(compared, fits, note).drop("pos"), target)
-    target.publish(articles)
-    return warehouse.table(OPERATIONS_SCHEMA, "alignment_log").load(notes).read().drop("error")
+    articles, notes = stage_without_notes(unwrap_with_notes(compared, fits, note, "file_id"), target)
+    target.publish(articles.without("file_id", "pos"))
+    report = with_rows_written(notes, articles, "file_id", "rows_inserted")
+    return warehouse.table(OPERATIONS_SCHEMA, "alignment_log").load(report).read().drop("error")
 
 
 def extra_fields_load(

@@ -11,7 +11,7 @@ from newsloom.functions.times import time_literal
 from newsloom.operators.documents import parse_documents
 from newsloom.operators.running import with_group_min
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.silver import checked_documents, silver_rows
+from newsloom.plans.loading.steps import checked_documents, silver_rows
 from newsloom.schemas import ARTICLE_TYPE
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import ARTICLES_TABLE, OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse

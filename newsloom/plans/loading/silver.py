@@ -1,40 +1,26 @@
 """Loading session files and posts into the warehouse."""
 
-import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import time_literal
 from newsloom.operators.cleaning import TITLE_MEASURES, clean, enrich, transform_articles
-from newsloom.operators.documents import (
-    NOTE,
-    explode_records,
-    list_size,
-    parse_documents,
-    take_first,
-    unwrap_articles,
-    unwrap_with_notes,
-)
-from newsloom.operators.validation import (
-    check_documents,
-    is_cleanable,
-    is_valid,
-    null_records,
-    validate,
-    warn_about_nulls,
+from newsloom.operators.documents import explode_records, unwrap_articles
+from newsloom.operators.validation import is_cleanable, validate
+from newsloom.plans.loading.steps import (
+    SILVER_COLUMNS,
+    audited_silver_rows,
+    checked_documents,
+    publish_audited,
+    stage_without_notes,
 )
 from newsloom.schemas import ARTICLE, POST, SESSION_HEADER
 from newsloom.sinks.documents import EXTRACTED, TRANSFORMED, write_checkpoint
-from newsloom.sinks.metrics import LoadCounts, emit_metrics
-from newsloom.sinks.staging import Load
-from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import (
     ARTICLES_TABLE,
     DEFAULT_SCHEMA,
     DEFAULT_TABLE,
-    OPERATIONS_SCHEMA,
     SILVER_SCHEMA,
     Warehouse,
     choose_warehouse,
@@ -43,66 +29,6 @@ from newsloom.sources.files import UNKNOWN_SITE, read_session_files
 from newsloom.sources.tables import read_sites, read_table_as_stored
 from newsloom.storage import new_folder
 
-log = logging.getLogger(__name__)
-
-SILVER_COLUMNS = ("file_id", "site_id", "pos", *ARTICLE.fields, "processed_at", *TITLE_MEASURES, *SESSION_HEADER)
-
-
-def checked_documents(files: DataFrame, limit: int | None = None) -> DataFrame:
-    """The files parsed, cut to their first ``limit`` records, and labelled with their validation ``status``."""
-    return check_documents(take_first(parse_documents(files), limit))
-
-
-def silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
-    """The records of parsed files as rows of the silver table: cleaned, enriched and with their session's header."""
-    articles = unwrap_articles(documents, "file_id", "site_id", *SESSION_HEADER, *carried)
-    return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried)
-
-
-def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
-    """The silver rows of the valid ones among checked documents, mixed with a note on how far each document got."""
-    note = F.struct(
-        *carried,
-        "file_id",
-        "site_id",
-        "status",
-        "missing_columns",
-        list_size("records").alias("records_fetched"),
-        F.when(is_cleanable(), list_size("records")).otherwise(0).alias("records_transformed"),
-        F.when(is_valid(), F.struct(*(null_records(name).alias(name) for name in ARTICLE.critical))).alias("nulls"),
-    )
-    articles = unwrap_with_notes(documents, is_valid(), note, "file_id", "site_id", *SESSION_HEADER, *carried)
-    return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried, NOTE)
-
-
-def stage_without_notes(rows: DataFrame, target: Table) -> tuple[Load, DataFrame]:
-    """Stage the articles among the rows for a table, and return them with the fields of the notes."""
-    articles, notes = target.stage_parts(rows, [F.col(NOTE).isNull(), F.col(NOTE).isNotNull()])
-    return articles.without(NOTE), notes.read().select(f"{NOTE}.*")
-
-
-def store_audited_rows(rows: DataFrame, warehouse: Warehouse, target: Table, progress: Progress | None = None) -> Load:
-    """Append ``audited_silver_rows`` to a table, and record the rejected files and the metrics beside it.
-
-    With ``progress``, repeating the call adds nothing to any of the three tables.
-    """
-    articles, notes = stage_without_notes(rows, target)
-    counted = ["records_fetched", "records_transformed", *(f"nulls.{name}" for name in ARTICLE.critical)]
-    totals = Observation()
-    notes = notes.observe(totals, *(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
-
-    rejected_files = warehouse.table(OPERATIONS_SCHEMA, "rejected_files")
-    reasons = notes.where(~is_valid()).select("file_id", "site_id", "status", "missing_columns")
-    rejected = rejected_files.load(reasons.withColumn("rejected_at", time_literal(datetime.now())), progress=progress)
-    if rejected.row_count:
-        log.warning("Rejected %d files; the reasons are in %s", rejected.row_count, rejected_files.path)
-    fetched, transformed, *nulls = (totals.get[name] for name in counted)
-    warn_about_nulls(dict(zip(ARTICLE.critical, nulls)))
-
-    target.publish(articles, progress=progress)
-    emit_metrics(warehouse, LoadCounts(fetched, transformed, articles.row_count), progress)
-    return articles
-
 
 def warehouse_load(
     spark: SparkSession,
@@ -131,11 +57,11 @@ def warehouse_load(
     if checkpoint_dir:
         write_checkpoint(explode_records(documents, "file_id"), checkpoint_dir, EXTRACTED, run_time)
 
-    rows = audited_silver_rows(documents, read_sites(spark, data_dir), run_time)
-    loaded = store_audited_rows(rows, warehouse, warehouse.table(schema, table)).read()
+    target = warehouse.table(schema, table)
+    articles, notes = stage_without_notes(audited_silver_rows(documents, read_sites(spark, data_dir), run_time), target)
     if checkpoint_dir:
-        write_checkpoint(loaded, checkpoint_dir, TRANSFORMED, run_time)
-    return loaded.drop("site_id")
+        write_checkpoint(articles.read(), checkpoint_dir, TRANSFORMED, run_time)
+    return publish_audited(articles, notes, warehouse, target).read().drop("site_id")
 
 
 def warehouse_load_simple(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import time_literal, week_of
 from newsloom.operators.feed import story_sightings, timed_records
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.silver import checked_documents, silver_rows
+from newsloom.plans.loading.steps import checked_documents, silver_rows
 from newsloom.schemas import SESSION_KEY, STORY_KEY
 from newsloom.session import finer_splits
 from newsloom.sinks.staging import Load

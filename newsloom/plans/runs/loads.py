@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from newsloom.operators.documents import ALL_KEYS, DEFAULT_LIMIT, effective_limit, parse_documents, take_first
 from newsloom.operators.skew import salted_left_join
 from newsloom.operators.validation import check_documents, is_valid
-from newsloom.plans.loading.silver import audited_silver_rows, silver_rows, stage_without_notes
-from newsloom.sinks.metrics import LoadCounts, metric_rows, metrics_table
+from newsloom.plans.loading.steps import audited_silver_rows, silver_rows, stage_without_notes, with_rows_written
+from newsloom.sinks.metrics import metric_rows, metrics_table
 from newsloom.sinks.warehouse import DEFAULT_SCHEMA, DEFAULT_TABLE, SILVER_SCHEMA, TARGET, Warehouse
 from newsloom.sources.tables import read_sites, read_table
 
@@ -58,13 +58,7 @@ def flow_run_metrics(
     rows = audited_silver_rows(check_documents(extracts), read_sites(spark, data_dir), run_time, "run_id")
     articles, notes = stage_without_notes(rows, target)
     target.publish(articles)
-
-    written = articles.read().select("run_id", F.lit(1).alias("records_inserted"))
-    counts = (
-        notes.unionByName(written, allowMissingColumns=True)
-        .groupBy("run_id")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in LoadCounts._fields))
-    )
+    counts = with_rows_written(notes, articles, "run_id", "records_inserted")
     return metrics_table(warehouse).load(metric_rows(counts)).read()
 
 

@@ -18,11 +18,11 @@ from newsloom.operators.scraper import (
     scrape_sessions,
     session_links,
 )
-from newsloom.plans.loading.silver import audited_silver_rows, checked_documents, store_audited_rows
+from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, store_audited_rows
 from newsloom.schemas import SESSION_HEADER
 from newsloom.sinks.documents import read_documents, write_documents
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
-from newsloom.sources.tables import crawls_of_known_sites, read_sites, read_table
+from newsloom.sources.tables import crawls_of_known_sites, read_pages, read_sites
 from newsloom.storage import new_folder
 
 
@@ -32,13 +32,13 @@ def story_links(spark: SparkSession, data_dir: str, *, minimum: int = MINIMUM_AR
     Each link comes with the page and selector that found it. The category page only contributes when the home page
     gave fewer than ``minimum`` links.
     """
-    links = discover_links(crawls_of_known_sites(spark, data_dir), read_table(spark, data_dir, "crawl_pages"), minimum)
+    links = discover_links(crawls_of_known_sites(spark, data_dir), read_pages(spark, data_dir), minimum)
     return links.select("crawl_id", "pos", "url", "title", "page_kind", "selector")
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the author and description from every fetch of an article page, and say which tag named the author."""
-    article_pages = read_table(spark, data_dir, "crawl_pages").where(F.col("page_kind") == ARTICLE_PAGE)
+    article_pages = read_pages(spark, data_dir).where(F.col("page_kind") == ARTICLE_PAGE)
     return with_metadata(article_pages).select("fetch_id", "author_tag", "author", "description")
 
 
@@ -47,7 +47,7 @@ def link_backfill(spark: SparkSession, data_dir: str, *, minimum: int = 70, cap:
 
     Their own pages are never consulted, so they carry the default author and description.
     """
-    links = discover_links(crawls_of_known_sites(spark, data_dir), read_table(spark, data_dir, "crawl_pages"), minimum)
+    links = discover_links(crawls_of_known_sites(spark, data_dir), read_pages(spark, data_dir), minimum)
     return (
         session_links(links, minimum, cap)
         .withColumn("session_size", F.count("*").over(Window.partitionBy("crawl_id")))
@@ -64,7 +64,7 @@ def capped_out_stories(
 
     ``best_pos`` is the earliest place that a story ever had, so a cap above it would have caught the story.
     """
-    links = discover_links(crawls_of_known_sites(spark, data_dir), read_table(spark, data_dir, "crawl_pages"), minimum)
+    links = discover_links(crawls_of_known_sites(spark, data_dir), read_pages(spark, data_dir), minimum)
     stories = links.groupBy("site_id", without_fragment("url").alias("story_url")).agg(
         F.count_distinct("crawl_id").alias("crawls"),
         F.min("pos").alias("best_pos"),
@@ -87,7 +87,7 @@ def scrape_articles(
     reach ``minimum``. Failed and missing pages give default values and never stop the job.
     """
     path = f"{output_dir or new_folder(spark, 'scrape')}/articles"
-    articles = scrape(crawls_of_known_sites(spark, data_dir), read_table(spark, data_dir, "crawl_pages"), minimum, cap)
+    articles = scrape(crawls_of_known_sites(spark, data_dir), read_pages(spark, data_dir), minimum, cap)
     articles.write.parquet(path)
     return spark.read.schema(articles.schema).parquet(path)
 
@@ -105,7 +105,7 @@ def scrape_session_export(
     Returns the header of each saved document, its urls, and how many of its articles have a known author.
     """
     path = f"{output_dir or new_folder(spark, 'scrape')}/sessions"
-    pages = read_table(spark, data_dir, "crawl_pages")
+    pages = read_pages(spark, data_dir)
     sessions = scrape_sessions(crawls_of_known_sites(spark, data_dir), pages, minimum, cap)
     write_documents(sessions, path)
     return read_documents(spark, path, sessions.schema).select(
@@ -134,7 +134,7 @@ def scrape_to_warehouse(
     """
     warehouse = Warehouse(spark, output_dir)
     path = warehouse.folder("sessions")
-    pages = read_table(spark, data_dir, "crawl_pages")
+    pages = read_pages(spark, data_dir)
     write_documents(scrape_sessions(crawls_of_known_sites(spark, data_dir), pages, minimum, cap), path)
 
     ids = F.from_json("value", "crawl_id bigint, site_id bigint")

@@ -7,7 +7,7 @@ from newsloom.functions.times import day_of
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.pages import ARTICLE_PAGE, CATEGORY, HOME, linked_stories, loaded_pages, with_story_pattern
 from newsloom.schemas import STORY_KEY
-from newsloom.sources.tables import read_sites, read_table
+from newsloom.sources.tables import read_pages, read_sites, read_table
 
 
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,12 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     Links and fetches are counted in one grouping instead of being joined, so a story that every page links to costs
     no more than any other.
     """
-    pages = read_table(spark, data_dir, "crawl_pages")
-    index_pages = with_story_pattern(loaded_pages(pages, HOME, CATEGORY), read_sites(spark, data_dir))
-    links = index_pages.select("site_id", F.explode(linked_stories()).alias("story_url"), "crawl_id", "fetched_at")
-    fetches = pages.where(F.col("page_kind") == ARTICLE_PAGE).select(
+    index_pages = loaded_pages(read_pages(spark, data_dir), HOME, CATEGORY)
+    links = with_story_pattern(index_pages, read_sites(spark, data_dir)).select(
+        "site_id", F.explode(linked_stories()).alias("story_url"), "crawl_id", "fetched_at"
+    )
+    article_pages = read_table(spark, data_dir, "crawl_pages").where(F.col("page_kind") == ARTICLE_PAGE)
+    fetches = article_pages.select(
         "site_id", without_fragment("url").alias("story_url"), F.col("html").isNull().alias("failed")
     )
     return (

@@ -17,7 +17,7 @@ from newsloom.operators.pages import (
     with_story_pattern,
 )
 from newsloom.operators.reachability import START, link_depths
-from newsloom.sources.tables import crawls_of_known_sites, read_sites, read_table
+from newsloom.sources.tables import crawls_of_known_sites, read_pages, read_sites
 
 
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     story = F.when(F.col("page_kind") == HOME, START).otherwise(without_fragment("url"))
     latest = (
-        loaded_pages(read_table(spark, data_dir, "crawl_pages"), HOME, ARTICLE_PAGE)
+        loaded_pages(read_pages(spark, data_dir), HOME, ARTICLE_PAGE)
         .transform(with_computed, targets=link_targets())
         .groupBy("crawl_id", story.alias("story_url"))
         .agg(F.max_by("targets", "fetch_id").alias("targets"))
@@ -45,7 +45,7 @@ def story_link_rank(
     A link counts once over all crawls and sites, and self-links not at all. Each score is within the fraction
     ``tolerance`` of the exact one.
     """
-    pages = story_sightings(loaded_pages(read_table(spark, data_dir, "crawl_pages"), ARTICLE_PAGE))
+    pages = story_sightings(loaded_pages(read_pages(spark, data_dir), ARTICLE_PAGE))
     targets = F.array_remove(linked_stories(), F.col("story_url"))
     links = with_story_pattern(pages, read_sites(spark, data_dir)).select(
         F.col("story_url").alias("source"), F.explode_outer(targets).alias("target")

@@ -21,11 +21,11 @@ from newsloom.operators.pages import (
     page_links,
     with_story_pattern,
 )
-from newsloom.sources.tables import read_sites, read_table
+from newsloom.sources.tables import read_pages, read_sites
 
 
 def _index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_pages(read_table(spark, data_dir, "crawl_pages"), HOME, CATEGORY)
+    return loaded_pages(read_pages(spark, data_dir), HOME, CATEGORY)
 
 
 def selector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def selector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every link of every loaded page to an absolute url, and flag those that lead to the site's stories."""
-    anchors = explode_anchors(loaded_pages(read_table(spark, data_dir, "crawl_pages")), "href")
+    anchors = explode_anchors(loaded_pages(read_pages(spark, data_dir)), "href")
     links = with_computed(anchors, target=resolve_url("url", "anchor.href")).where(F.col("target").isNotNull())
     return links.join(read_sites(spark, data_dir), "site_id", "left").select(
         "fetch_id", "anchor_pos", F.col("target").alias("url"), is_story("target").eqNullSafe(True).alias("is_story")

@@ -10,7 +10,7 @@ from newsloom.functions.text import headline_form, is_blank, terms
 from newsloom.functions.times import seconds_between, week_of
 from newsloom.operators.documents import list_size
 from newsloom.operators.feed import first_received, last_received, story_sightings, timed_records
-from newsloom.operators.running import PIECE, ordered_pieces
+from newsloom.operators.running import PIECE, one_task_per_piece, ordered_pieces
 from newsloom.operators.skew import by_group_size
 from newsloom.schemas import STORY_KEY
 from newsloom.sources.tables import read_table
@@ -59,7 +59,7 @@ def _versions_in_pieces(sightings: DataFrame) -> DataFrame:
     """Find the versions within pieces of a story, then join those that go on across the border of two pieces."""
     piece_key = [*STORY_KEY, PIECE]
     pieces = ordered_pieces(sightings.distinct(), *STORY_KEY, "scraped_time", "record_id")
-    runs = materialize(_versions(pieces, piece_key), "headline-runs")
+    runs = materialize(_versions(one_task_per_piece(pieces), piece_key), "headline-runs")
 
     in_story = Window.partitionBy(STORY_KEY).orderBy(PIECE)
     goes_on = F.col("opening").eqNullSafe(F.lag("closing").over(in_story)).cast("int")

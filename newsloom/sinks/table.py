@@ -98,8 +98,7 @@ class Table:
 
         Appended columns are matched to the table's by name: missing ones become null, unknown ones are refused.
         """
-        if mode not in LOAD_MODES:
-            raise ValueError(f"Unknown load mode {mode!r}; choose from {LOAD_MODES}")
+        require_load_mode(mode)
         if mode == "fail" and self.exists():
             raise TableExistsError(f"A table already exists at {self.path}")
         load = stage(rows, self.path) if mode == "replace" else self.stage(rows)
@@ -166,5 +165,10 @@ class Table:
         return self._versions / f"{number:010d}.json"
 
 
+def require_load_mode(mode: str) -> None:
+    if mode not in LOAD_MODES:
+        raise ValueError(f"Unknown load mode {mode!r}; choose from {LOAD_MODES}")
+
+
 def _typed_columns(schema: StructType) -> list[str]:
     return [column.simpleString() for column in schema]

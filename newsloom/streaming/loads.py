@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.cleaning import TITLE_MEASURES
-from newsloom.plans.loading.silver import audited_silver_rows, checked_documents, store_audited_rows
+from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, store_audited_rows
 from newsloom.schemas import ARTICLE
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites

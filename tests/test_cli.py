@@ -10,7 +10,7 @@ from tests.tables import record, tuples
 
 def options_of(*arguments):
     options = vars(build_parser().parse_args(arguments))
-    return {name: value for name, value in options.items() if name not in ("job", "data_dir", "master", "save")}
+    return {name: value for name, value in options.items() if value is not None and name not in ("job", "data_dir")}
 
 
 def test_options_take_the_types_of_the_jobs_arguments():
@@ -33,6 +33,13 @@ def test_a_job_runs_and_saves_its_result(spark, land, output_dir):
     assert tuples(spark.read.parquet(output_dir), "record_id", "keyword", "title_hits") == [(1, "rain", 2)]
 
 
+def test_a_result_can_be_appended_to_a_catalog_table(spark, land):
+    data_dir = land(article_records=[record(1)])
+    for _ in range(2):
+        main(["top_authors", data_dir, "--save-table", "weekly_authors"])
+    assert tuples(spark.table("weekly_authors"), "author_name") == [("Ka Lo",), ("Ka Lo",)]
+
+
 def test_help_and_readme_name_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     help_text = build_parser().format_help()

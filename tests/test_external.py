@@ -10,6 +10,7 @@ from urllib.response import addinfourl
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from newsloom.plans.external.database import external_database_load
 from newsloom.plans.external.fetching import api_fetch_with_retries, live_page_fetch
@@ -104,10 +105,18 @@ def test_silver_rows_are_appended_to_a_database(spark, land, database):
     assert tuples(spark.read.jdbc(database, "silver.articles"), "title") == [("",), ("",), ("Café 🚀",), ("Café 🚀",)]
 
 
-def test_one_row_that_the_database_refuses_keeps_all_out(spark, database):
-    jdbc.append_to_database(frame(spark, [(1,)], "id smallint"), database, "things")
+def test_a_database_table_can_be_replaced_or_protected(spark, database):
+    assert jdbc.load_into_database(spark.range(5), database, "things", "fail") == (5, 5)
+    with pytest.raises(AnalysisException, match="already exists"):
+        jdbc.load_into_database(spark.range(3), database, "things", "fail")
+    assert jdbc.load_into_database(spark.range(2), database, "things", "replace") == (2, 2)
+
+
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_one_row_that_the_database_refuses_leaves_the_table_as_it_was(spark, database, mode):
+    jdbc.load_into_database(frame(spark, [(1,)], "id smallint"), database, "things")
     with pytest.raises(Py4JJavaError, match="outside the range"):
-        jdbc.append_to_database(frame(spark, [(2,), (2**40,), (3,)], "id bigint"), database, "things")
+        jdbc.load_into_database(frame(spark, [(2,), (2**40,), (3,)], "id bigint"), database, "things", mode)
     assert tuples(spark.read.jdbc(database, "things")) == [(1,)]
     assert tuples(spark.read.jdbc(database, "sys.systables").where("tabletype = 'T'"), "tablename") == [("THINGS",)]
 
@@ -123,10 +132,10 @@ def test_rows_that_a_repeated_task_doubled_are_sent_anew(spark, database, monkey
 
     monkeypatch.setattr(jdbc, "_send", send_with_repeated_task)
     with pytest.raises(jdbc.StagingError):
-        jdbc.append_to_database(spark.range(5), database, "things", retry_delays=())
-    assert jdbc.append_to_database(spark.range(5), database, "things", retry_delays=[0]) == (5, 5)
+        jdbc.load_into_database(spark.range(5), database, "things", retry_delays=())
+    assert jdbc.load_into_database(spark.range(5), database, "things", retry_delays=[0]) == (5, 5)
 
 
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
-        jdbc.append_to_database(spark.range(1), database, "things; DROP TABLE things")
+        jdbc.load_into_database(spark.range(1), database, "things; DROP TABLE things")

@@ -6,7 +6,7 @@ import pytest
 
 from newsloom.jobs import all_jobs
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.silver import audited_silver_rows, checked_documents, silver_rows
+from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, silver_rows
 from newsloom.plans.loading.weekly import pending_weeks
 from newsloom.session import temporary_settings
 from newsloom.sources import tables
@@ -14,7 +14,7 @@ from newsloom.sources.tables import read_sites, read_table
 
 JOBS = all_jobs()
 
-# The most shuffles that a job may need once no table but the sites is small enough to be broadcast.
+# The most shuffles that a job may need on large tables.
 SHUFFLES = {
     "file_validation_report": 0,
     "fragment_duplicates": 0,
@@ -38,7 +38,9 @@ SHUFFLES = {
 
 
 @pytest.fixture(autouse=True)
-def large_tables(spark):
+def large_tables(spark, monkeypatch):
+    """Plans the sample tables as if they were too large to be broadcast, and large enough for all cores."""
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 1)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -80,6 +82,11 @@ def test_a_weekly_batch_is_selected_in_the_scan(spark, sample_dir, warehouse, pl
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(landed_at", plan_of(rows.where(batch.condition)))
 
 
+def test_few_pages_are_spread_over_all_cores(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 2**40)
+    assert "hashpartitioning(fetch_id" in plan_of(JOBS["page_metadata"](spark, sample_dir))
+
+
 def test_sites_are_only_broadcast_while_they_are_small(spark, sample_dir, plan_of, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_SITES_BYTES", 10)
     assert "Broadcast" not in plan_of(JOBS["transform_records"](spark, sample_dir))
