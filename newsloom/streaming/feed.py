@@ -1,9 +1,13 @@
-"""Stateful streams over the article feed: new stories, hourly quality, and deliveries of sessions."""
+"""Stateful streams over the article feed: new stories, hourly quality, and deliveries of sessions.
+
+Repeats are removed by aggregates. Unlike a stream's ``dropDuplicates``, these reduce a much repeated row in every task
+before the shuffle, and let the job choose which row is kept.
+"""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.bylines import author_name, is_known
@@ -11,6 +15,7 @@ from newsloom.functions.times import MICROS_PER_HOUR, hour_of, micros_between
 from newsloom.operators.documents import list_size
 from newsloom.operators.feed import session_records, story_sightings, timed_records
 from newsloom.schemas import SESSION_KEY, STORY_KEY
+from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob, with_event_time
 
@@ -18,6 +23,7 @@ ALERT_MINIMUM_RECORDS = 10
 QUIET_SECONDS = 600
 
 HOUR_KEY = ["site_id", "hour_start"]
+HOURLY_COUNTS = ("records", "late_records", "null_urls", "null_titles", "unknown_authors")
 
 
 def stream_new_stories(
@@ -44,17 +50,15 @@ def stream_new_stories(
 
 
 def _new_stories(records: DataFrame) -> DataFrame:
-    """Each story in the batch that first has it.
+    first = F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id")
+    return _new_groups(story_sightings(records), STORY_KEY, first.alias("first")).select(*STORY_KEY, "first.*")
 
-    ``dropDuplicates`` would keep any one record of that batch. An aggregate keeps the right one, and reduces a much
-    repeated story before the shuffle. A story is new while the first batch that had it is also the last.
-    """
-    sightings = story_sightings(records).withColumn("batch_time", F.current_timestamp())
-    stories = sightings.groupBy(STORY_KEY).agg(
-        F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id").alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return stories.where("is_new").select(*STORY_KEY, "first.*")
+
+def _new_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """In update mode, each group in just the batch that first has it: while its first batch is also its last."""
+    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(keys)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return groups.agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")
 
 
 def stream_hourly_quality(
@@ -77,32 +81,33 @@ def stream_hourly_quality(
         table="article_records",
         columns=["record_id", "site_id", "url", "title", "author", "scraped_at", "received_at"],
         order="received_at",
-        plan=_hourly_quality,
-        store=lambda hours, progress: table.upsert(table.stage(hours), HOUR_KEY, progress),
+        plan=_judged_records,
+        store=partial(_add_to_hours, table),
         output_mode="update",
     ).run(warehouse, data_dir, inbox_dir, batches)
     return table.read()
 
 
-def _hourly_quality(records: DataFrame) -> DataFrame:
-    faults = {
-        "null_urls": F.col("url").isNull(),
-        "null_titles": F.col("title").isNull(),
-        "unknown_authors": author_name("author").isNull(),
-    }
-    judged = timed_records(records).withColumns({"hour_start": hour_of("scraped_time"), **faults})
+def _judged_records(records: DataFrame) -> DataFrame:
+    """Each record once, with its hour and whether it adds to each of the ``HOURLY_COUNTS``.
+
+    Copies share their time of receipt, so a record is forgotten once the watermark has passed it.
+    """
     is_late = micros_between("hour_start", "received_at") > 2 * MICROS_PER_HOUR
-    hours = (
-        _without_copies(judged.select("record_id", "received_at", *HOUR_KEY, *faults))
-        .groupBy(HOUR_KEY)
-        .agg(
-            F.count_if(~is_late).alias("records"),
-            F.count_if(is_late).alias("late_records"),
-            *(F.count_if(~is_late & F.col(fault)).alias(fault) for fault in faults),
-        )
-    )
-    mostly_unknown = F.col("unknown_authors") * 2 > F.col("records")
-    return hours.withColumn("alert", (F.col("records") >= ALERT_MINIMUM_RECORDS) & mostly_unknown)
+    faults = (F.col("url").isNull(), F.col("title").isNull(), author_name("author").isNull())
+    verdicts = dict(zip(HOURLY_COUNTS, (~is_late, is_late, *(~is_late & fault for fault in faults))))
+    judged = timed_records(records).withColumn("hour_start", hour_of("scraped_time")).withColumns(verdicts)
+    return _new_groups(with_event_time(judged, "received_at"), ["record_id", "event_time", *HOUR_KEY, *HOURLY_COUNTS])
+
+
+def _add_to_hours(table: Table, judged: DataFrame, progress: Progress) -> None:
+    """Add records to the stored figures. The table has one row per site and hour, however large the feed is."""
+    counts = judged.select(*HOUR_KEY, *(F.col(name).cast("bigint") for name in HOURLY_COUNTS))
+    if table.exists():
+        counts = counts.unionByName(table.read().drop("alert"))
+    hours = counts.groupBy(HOUR_KEY).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
+    alert = (F.col("records") >= ALERT_MINIMUM_RECORDS) & (F.col("unknown_authors") * 2 > F.col("records"))
+    table.load(hours.withColumn("alert", alert), "replace", progress)
 
 
 def stream_session_assembly(
@@ -136,9 +141,10 @@ def stream_session_assembly(
 
 def _deliveries(records: DataFrame, quiet_seconds: int) -> DataFrame:
     is_heartbeat = F.col("record_id").isNull()
-    wanted = records.where(F.col("session_id").isNotNull() | is_heartbeat)
     return (
-        _without_copies(wanted.withColumn("known", is_known("author")).drop("author"))
+        with_event_time(records.where(F.col("session_id").isNotNull() | is_heartbeat), "received_at")
+        .groupBy("record_id", "event_time", *SESSION_KEY, "pos", "received_at")
+        .agg(F.bool_or(is_known("author")).alias("known"))
         .groupBy(*SESSION_KEY, F.session_window("event_time", f"{quiet_seconds} seconds"))
         .agg(
             F.min("received_at").alias("first_received"),
@@ -151,8 +157,3 @@ def _deliveries(records: DataFrame, quiet_seconds: int) -> DataFrame:
         )
         .drop("session_window")
     )
-
-
-def _without_copies(records: DataFrame) -> DataFrame:
-    """Drop repeated rows. Copies share their time of receipt, so an id is forgotten once the watermark passes it."""
-    return with_event_time(records, "received_at").dropDuplicates(["record_id", "event_time"])
