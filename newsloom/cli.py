@@ -3,21 +3,46 @@
 import argparse
 import inspect
 import logging
+import sys
 import typing
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
+
 from newsloom.jobs import Job, all_jobs
+from newsloom.operators.validation import ValidationError
 from newsloom.session import build_session
+from newsloom.sinks.table import TableExistsError, UnknownColumnsError
 
 _CONVERTERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
+# Options that mean the same in every job that has them. A job's docstring explains its other ones.
+_COMMON_OPTIONS = {
+    "output_dir": "warehouse or folder to write to; without it, a new folder under spark.checkpoint.dir",
+    "preferred_dir": "warehouse of first choice",
+    "fallback_dir": "warehouse for what does not go to the preferred one",
+    "schema": "schema of the target table",
+    "table": "name of the target table",
+    "run_time": "time of the run, as ISO text; without it, now",
+    "source": "path or glob of loose files to read instead of the landed table",
+    "site_id": "site that the loose files belong to",
+    "limit": "records to take from each file; without it, all",
+    "minimum": "articles that a session aims for",
+    "cap": "links per crawl whose own page is read",
+    "inbox_dir": "folder in which Parquet files arrive; without it, the landed table is replayed",
+    "batches": "parts in which the landed table is replayed",
+}
+
+# Failures that say what is wrong with the input or the target, and need no stack trace.
+_REFUSALS = (AnalysisException, TableExistsError, UnknownColumnsError, ValidationError)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description="News-article ingestion on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+    for name, job in sorted(all_jobs().items()):
+        description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
             name,
             help=description.splitlines()[0],
@@ -26,11 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the landed tables")
+        _add_job_options(command, job)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         saving = command.add_mutually_exclusive_group()
         saving.add_argument("--save", metavar="PATH", help="write the result there as Parquet instead of showing it")
         saving.add_argument("--save-table", metavar="NAME", help="append the result to that table of Spark's catalog")
-        _add_job_options(command, job)
     return parser
 
 
@@ -42,20 +67,22 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         option = f"--{parameter.name.replace('_', '-')}"
         if kind is bool:
             command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
-            continue
-        required = parameter.default is parameter.empty
-        command.add_argument(
-            option,
-            type=_CONVERTERS[kind],
-            nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
-            required=required,
-            default=argparse.SUPPRESS,
-            help=None if required or parameter.default is None else f"default: {_describe(parameter.default)}",
-        )
+        else:
+            command.add_argument(
+                option,
+                type=_CONVERTERS[kind],
+                nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                help=_describe(parameter),
+            )
 
 
-def _describe(default: object) -> str:
-    return " ".join(map(str, default)) if isinstance(default, tuple) else str(default)
+def _describe(parameter: inspect.Parameter) -> str:
+    meaning, default = _COMMON_OPTIONS.get(parameter.name, "see above"), parameter.default
+    if default in (None, parameter.empty):
+        return meaning
+    return f"{meaning} (default: {', '.join(map(str, default)) if isinstance(default, tuple) else default})"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,7 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, save, save_table = map(options.pop, ("job", "master", "save", "save_table"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except _REFUSALS as refusal:
+        sys.exit(f"newsloom: {refusal}")
     if save:
         result.write.parquet(save)
     elif save_table:

@@ -18,6 +18,8 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     leave it out and the scores are scaled once at the end. If a step moves no score by more than ``e * (1 - damping)``,
     every score is within the fraction ``e`` of its limit; the steps go on until that proves ``tolerance``.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     links = materialize(links, "links")
     nodes = materialize(_with_degrees(links).withColumn("id", F.monotonically_increasing_id()), "nodes")
     # Spark would add this null check to all steps but the last, which then could not share their shuffle of the edges.

@@ -48,7 +48,10 @@ def approx_distinct_stories(spark: SparkSession, data_dir: str, *, output_dir: s
 def approx_length_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
-    """Estimate quantiles of the title and description sizes per site, with a rank error of about ``1 / accuracy``."""
+    """Estimate quantiles of the title and description sizes per site, one row for each of the ``percents``.
+
+    An estimate's rank is off by at most about one part in ``accuracy``.
+    """
     sizes = read_table(spark, data_dir, "article_records").select(
         "site_id",
         char_count("title").alias("title_length"),

@@ -91,9 +91,10 @@ def api_fetch_with_retries(
 ) -> DataFrame:
     """Fetch the document of every API that a run names, and append it to ``session_files`` in ``output_dir``.
 
-    Runs with the same url and limit share a request, and none is sent if its answer was landed within the last
-    ``cache_seconds``. Returns for each run the attempts made, and the id of its file or the last error. Runs do not say
-    which site an API serves, so the files are landed as those of an unknown site.
+    A run that names no API means ``default_url``. Runs with the same url and limit share a request, and none is sent if
+    its answer was landed within the last ``cache_seconds``. A request may take ``timeout`` seconds, and is tried again
+    after each of the ``retry_delays``. Runs do not say which site an API serves, so the files are landed as those of an
+    unknown site. Returns for each run the attempts made, and the id of its file or the last error.
     """
     output_dir = output_dir or new_folder(spark, "landing")
     landing = SharedPath(spark, f"{output_dir}/session_files.parquet")

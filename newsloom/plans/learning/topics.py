@@ -26,10 +26,11 @@ _ANY_STORY = ""
 def cluster_story_topics(
     spark: SparkSession, data_dir: str, *, topics: int = 8, vocabulary_size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Group all stories into topics by the terms of their first title and description, and name each topic.
+    """Group all stories into ``topics`` by the terms of their first title and description, and name each topic.
 
     Stories are clustered by k-means with the cosine distance, on the ``vocabulary_size`` most widespread terms weighted
-    by inverse frequency. Rarer terms say who wrote a story more than what it is about.
+    by inverse frequency. Rarer terms say who wrote a story more than what it is about. Another ``seed`` starts from
+    other stories, and may find other topics.
     """
     records = story_sightings(read_table(spark, data_dir, "article_records"))
     texts = first_received(records, ["story_url"], "title", "description")

@@ -39,7 +39,7 @@ def checkpoint_round_trip(
     name: str = EXTRACTED,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Save the feed as a JSON checkpoint named after the run's time, and return it as restored from there."""
+    """Save the feed as a JSON checkpoint under ``name`` and the run's time, and return it as restored from there."""
     records = read_table(spark, data_dir, "article_records")
     path = write_checkpoint(records, output_dir or new_folder(spark, "checkpoints"), name, run_time or datetime.now())
     return read_documents(spark, path, records.schema)

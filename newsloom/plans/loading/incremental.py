@@ -33,7 +33,7 @@ def warehouse_load_incremental(
     cutoffs: Sequence[datetime] = CUTOFFS,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Run one load per cut-off time, each taking only the new files that landed before it, and return the load log.
+    """Run one load for each of the ``cutoffs``, taking the new files that landed before it; return the load log.
 
     A file whose site already delivered the very same text is logged as a duplicate and not loaded. A scheduler passes
     one cut-off per run; the default catches up on an archive in three steps.

@@ -160,8 +160,9 @@ def remove_rerun_duplicates(
 def site_freshness(spark: SparkSession, data_dir: str, *, stale_seconds: int = 86_400) -> DataFrame:
     """Tell for each configured site how long it has been silent, and its longest silence so far.
 
-    Silence is measured up to the newest record of the whole feed. Gaps are found among a site's seconds within each
-    day and then among its days, so no task sorts more than one day's seconds.
+    Silence is measured up to the newest record of the whole feed, and over ``stale_seconds`` of it make a site stale.
+    Gaps are found among a site's seconds within each day and then among its days, so no task sorts more than one day's
+    seconds.
     """
     receipts = read_table(spark, data_dir, "article_records").select("record_id", "site_id", "received_at").distinct()
     day = day_of("received_at")

@@ -42,8 +42,8 @@ def story_link_rank(
 ) -> DataFrame:
     """Score stories by PageRank over the links between article pages, to choose which deserve a fetch.
 
-    A link counts once over all crawls and sites, and self-links not at all. Each score is within the fraction
-    ``tolerance`` of the exact one.
+    A link counts once over all crawls and sites, and self-links not at all. A story passes on the share ``damping``
+    of its score, and each score is within the fraction ``tolerance`` of the exact one.
     """
     pages = story_sightings(loaded_pages(read_pages(spark, data_dir), ARTICLE_PAGE))
     targets = F.array_remove(linked_stories(), F.col("story_url"))

@@ -42,7 +42,7 @@ def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_authors(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
-    """Rank the bylines of each site and week by their distinct stories. Ties share a rank and all stay."""
+    """Rank the ``top`` bylines of each site and week by their distinct stories. Ties share a rank and all stay."""
     records = story_sightings(read_table(spark, data_dir, "article_records"))
     most_stories = Window.partitionBy("site_id", "week").orderBy(F.desc("stories"))
     return (

@@ -112,7 +112,7 @@ def syndicated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_search(spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
-    """Find the stories whose latest title or description has a keyword as a whole term, in any case."""
+    """Find the stories whose latest title or description has one of the ``keywords`` as a whole term, in any case."""
     records = story_sightings(read_table(spark, data_dir, "article_records"))
     stories = last_received(records, STORY_KEY, "record_id", "title", "description")
     stories = with_computed(stories, title_terms=terms("title"), description_terms=terms("description"))
@@ -133,7 +133,7 @@ def keyword_search(spark: SparkSession, data_dir: str, *, keywords: Sequence[str
 
 
 def trending_title_words(spark: SparkSession, data_dir: str, *, top: int = 20) -> DataFrame:
-    """Rank each week's title terms by how much the number of new stories using them grew against the week before.
+    """Rank each week's ``top`` title terms by how much their number of new stories grew against the week before.
 
     A story counts in the week in which it first arrived. A week that follows one without stories is not ranked.
     """

@@ -1,14 +1,14 @@
 """Rows that are written as Parquet but not yet part of any table."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.storage import write_parts
+from newsloom.storage import read_folders, write_parts
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,5 @@ def stage_parts(rows: DataFrame, parent: str, conditions: Sequence[Column]) -> l
     return [Load(rows.sparkSession, f"{path}/part={part}", counts[part], rows.schema) for part in parts]
 
 
-def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
-    """The rows in any number of Parquet folders, none included."""
-    paths = list(paths)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema.toNullable())
-
-
 def _new_path(parent: str) -> str:
     return f"{parent}/load-{uuid.uuid4().hex}"

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.sinks.staging import Load, read_folders, stage, stage_parts
-from newsloom.storage import SharedPath
+from newsloom.sinks.staging import Load, stage, stage_parts
+from newsloom.storage import SharedPath, read_folders
 
 log = logging.getLogger(__name__)
 

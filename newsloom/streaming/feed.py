@@ -38,6 +38,7 @@ def stream_new_stories(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(SILVER_SCHEMA, "new_stories")
     StreamJob(
+        warehouse,
         name="new_stories",
         table="article_records",
         columns=["record_id", "site_id", "url", "title", "received_at"],
@@ -45,7 +46,7 @@ def stream_new_stories(
         plan=_new_stories,
         store=lambda stories, progress: table.load(stories, progress=progress),
         output_mode="update",
-    ).run(warehouse, data_dir, inbox_dir, batches)
+    ).run(data_dir, inbox_dir, batches)
     return table.read()
 
 
@@ -77,6 +78,7 @@ def stream_hourly_quality(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(OPERATIONS_SCHEMA, "hourly_quality")
     StreamJob(
+        warehouse,
         name="hourly_quality",
         table="article_records",
         columns=["record_id", "site_id", "url", "title", "author", "scraped_at", "received_at"],
@@ -84,7 +86,7 @@ def stream_hourly_quality(
         plan=_judged_records,
         store=partial(_add_to_hours, table),
         output_mode="update",
-    ).run(warehouse, data_dir, inbox_dir, batches)
+    ).run(data_dir, inbox_dir, batches)
     return table.read()
 
 
@@ -127,6 +129,7 @@ def stream_session_assembly(
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table(SILVER_SCHEMA, "deliveries")
     StreamJob(
+        warehouse,
         name="deliveries",
         table="article_records",
         columns=["record_id", *SESSION_KEY, "pos", "author", "received_at"],
@@ -135,7 +138,7 @@ def stream_session_assembly(
         # Heartbeats are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
         store=lambda deliveries, progress: table.load(session_records(deliveries), progress=progress),
         waits=timedelta(seconds=quiet_seconds),
-    ).run(warehouse, data_dir, inbox_dir, batches)
+    ).run(data_dir, inbox_dir, batches)
     return table.read()
 
 

@@ -30,11 +30,12 @@ def stream_warehouse_load(
     warehouse = Warehouse(spark, output_dir)
     target, sites = warehouse.table(schema, table), read_sites(spark, data_dir)
     StreamJob(
+        warehouse,
         name=f"load_{schema}_{table}",
         table="session_files",
         columns=["file_id", "site_id", "landed_at", "payload"],
         order="landed_at",
         plan=lambda files: audited_silver_rows(checked_documents(files), sites, run_time),
         store=lambda rows, progress: store_audited_rows(rows, warehouse, target, progress),
-    ).run(warehouse, data_dir, inbox_dir, batches)
+    ).run(data_dir, inbox_dir, batches)
     return target.read().select("file_id", "pos", *ARTICLE.fields, *TITLE_MEASURES, "session_id")

@@ -63,13 +63,14 @@ def stream_link_page_match(
         waiting.load(events.where(~is_settled), "replace", progress)
 
     StreamJob(
+        warehouse,
         name="matched_links",
         table="crawl_pages",
         columns=["*"],
         order="fetched_at",
         plan=partial(_events, sites=read_sites(spark, data_dir)),
         store=settle,
-    ).run(warehouse, data_dir, inbox_dir, batches)
+    ).run(data_dir, inbox_dir, batches)
     return matched.read().unionByName(_match(waiting.read(), wait)).drop("fetched_at")
 
 

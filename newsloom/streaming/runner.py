@@ -1,21 +1,20 @@
 """Running a streaming job on a live inbox, or on the replay of a landed table."""
 
 import logging
-import math
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import epoch_micros, time_literal
+from newsloom.functions.times import epoch_micros
 from newsloom.session import shuffle_partitions, temporary_settings
 from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import Warehouse
 from newsloom.sources.tables import TABLE_SCHEMAS, read_table
-from newsloom.storage import SharedPath, write_parts
+from newsloom.storage import SharedPath, read_folders
+from newsloom.streaming.replay import deliver_parts, fill_queue
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +41,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Without a greater age, Spark would ignore files that were written over a week before the newest one.
+_INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def with_event_time(rows: DataFrame, time: str) -> DataFrame:
     """Add a local time as the watermarked ``event_time``. It is read as UTC, so no daylight saving distorts a gap."""
@@ -60,6 +62,7 @@ class StreamJob:
     but for its time, moves the watermark of a quiet inbox; the replay of such a job ends with one that ends all waits.
     """
 
+    warehouse: Warehouse
     name: str
     table: str
     columns: Sequence[str]
@@ -69,37 +72,34 @@ class StreamJob:
     output_mode: str = "append"
     waits: timedelta | None = None
 
-    def run(self, warehouse: Warehouse, data_dir: str, inbox_dir: str | None, batches: int) -> None:
+    def run(self, data_dir: str, inbox_dir: str | None, batches: int) -> None:
         """Catch up on ``inbox_dir`` or, without one, replay the table. Progress and state are kept in the warehouse."""
-        spark = warehouse.spark
-        home = SharedPath(spark, warehouse.folder("streams", self.name))
+        spark = self.warehouse.spark
         if not inbox_dir:
-            (home / "inbox").make_folder()
-        source = spark.readStream.schema(TABLE_SCHEMAS[self.table]).option("recursiveFileLookup", True)
-        # By default Spark ignores files that were written over a week before the newest one.
-        source = source.option("maxFileAge", "36500d")
-        output = self.plan(source.parquet(inbox_dir or (home / "inbox").path).select(*self.columns))
-
-        defaults = {name: spark.conf.get(name, value) for name, value in _STREAM_SETTINGS.items()}
-        with temporary_settings(spark, defaults):
+            self._folder("inbox").make_folder()
+        source = spark.readStream.schema(TABLE_SCHEMAS[self.table]).options(**_INBOX_OPTIONS)
+        arriving = source.parquet(inbox_dir or self._folder("inbox").path).select(*self.columns)
+
+        with temporary_settings(spark, {name: spark.conf.get(name, value) for name, value in _STREAM_SETTINGS.items()}):
             if inbox_dir:
-                self._catch_up(output, home)
+                self._catch_up(self.plan(arriving))
             else:
-                self._replay(read_table(spark, data_dir, self.table).select(*self.columns), batches, output, home)
-        if not (home / "checkpoint/commits").names():
-            nothing = spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(inbox_dir or (home / "inbox").path)
-            self.store(self.plan(nothing.limit(0).select(*self.columns)), Progress(self.name, -1))
+                self._replay(self.plan(arriving), read_table(spark, data_dir, self.table), batches)
 
-    def _catch_up(self, output: DataFrame, home: SharedPath, more_to_come: bool = False) -> None:
+        # Spark runs no batch on an empty inbox, but the job's tables should exist all the same.
+        if not self._folder("checkpoint/commits").names():
+            self.store(self.plan(read_folders(spark, [], arriving.schema)), Progress(self.name, -1))
+
+    def _catch_up(self, output: DataFrame, more_to_come: bool = False) -> None:
         """Start from the checkpoint, process everything that has landed since, and stop."""
         writer = (
             output.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (home / "checkpoint").path)
+            .option("checkpointLocation", self._folder("checkpoint").path)
             .trigger(availableNow=True)
             .foreachBatch(lambda rows, batch: self.store(rows, Progress(self.name, batch)))
         )
         # A batch without data only releases rows that wait for the watermark, which the next batch would do as well.
-        releases = str(self.waits is not None and not more_to_come).lower()
+        releases = "true" if self.waits and not more_to_come else "false"
         with temporary_settings(output.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": releases}):
             query = writer.start()
             query.awaitTermination()
@@ -108,34 +108,22 @@ class StreamJob:
         if dropped:
             log.warning("%s left out %d rows that landed too far out of order", self.name, dropped)
 
-    def _replay(self, rows: DataFrame, batches: int, output: DataFrame, home: SharedPath) -> None:
-        """Cut the rows into parts, and move these into the inbox one at a time. A later run continues an earlier."""
-        total, queue = rows.count(), home / "queue"
+    def _replay(self, output: DataFrame, rows: DataFrame, batches: int) -> None:
+        """Catch up on one part of the rows after the other. A later run continues where an earlier one ended."""
+        spark, total, queue = self.warehouse.spark, rows.count(), self._folder("queue")
         if not queue.exists():
-            draft = home / f"queue-{uuid.uuid4().hex}"
-            self._write_in_order(rows, max(batches, math.ceil(total / MAX_ROWS_PER_BATCH)), draft.path)
-            draft.move_to(queue)
+            parts = max(batches, total // MAX_ROWS_PER_BATCH + 1)
+            heartbeat_after = self.waits and self.waits + ALLOWED_DISORDER + timedelta(seconds=1)
+            fill_queue(queue, rows.select(*self.columns), self.order, parts, heartbeat_after)
 
         # Spark cannot coalesce the partitions of a stateful stream, and each costs a commit per batch.
-        partitions = min(shuffle_partitions(rows.sparkSession), total // ROWS_PER_STATE_PARTITION + 1)
+        partitions = min(shuffle_partitions(spark), total // ROWS_PER_STATE_PARTITION + 1)
         sizing = {"spark.sql.shuffle.partitions": str(partitions)}
         if total <= HEAP_STATE_ROWS:
             sizing[_STATE_STORE] = _HEAP_STORE
-        with temporary_settings(rows.sparkSession, sizing):
-            for number, part in enumerate(name for name in queue.names() if name.startswith("part=")):
-                if number:
-                    self._catch_up(output, home, more_to_come=True)
-                (queue / part).move_to(home / "inbox" / part)
-            self._catch_up(output, home)
-
-    def _write_in_order(self, rows: DataFrame, parts: int, path: str) -> None:
-        """Write up to that many ranges of the ``order`` column, of about equal size, into folders that sort alike."""
-        shares = [step / parts for step in range(1, parts + 1)]
-        (ends,) = rows.agg(F.percentile_approx(self.order, shares).cast("array<string>")).first()
-        order_type = rows.schema[self.order].dataType
-        passed = [(F.col(self.order) > F.lit(end).cast(order_type)).cast("int") for end in (ends or [])[:-1]]
-        if ends and self.waits is not None:
-            quiet_until = datetime.fromisoformat(ends[-1]) + self.waits + ALLOWED_DISORDER + timedelta(seconds=1)
-            heartbeat = rows.sparkSession.range(1, numPartitions=1).select(time_literal(quiet_until).alias(self.order))
-            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-        write_parts(rows, path, F.lpad(sum(passed, F.lit(0)).cast("string"), len(str(parts)), "0"))
+        with temporary_settings(spark, sizing):
+            for more_to_come in deliver_parts(queue, self._folder("inbox")):
+                self._catch_up(output, more_to_come)
+
+    def _folder(self, name: str) -> SharedPath:
+        return SharedPath(self.warehouse.spark, f"{self.warehouse.folder('streams', self.name)}/{name}")

@@ -40,6 +40,11 @@ def test_a_result_can_be_appended_to_a_catalog_table(spark, land):
     assert tuples(spark.table("weekly_authors"), "author_name") == [("Ka Lo",), ("Ka Lo",)]
 
 
+def test_a_refused_input_ends_with_a_message(spark, empty_dir):
+    with pytest.raises(SystemExit, match="newsloom: The input has no rows"):
+        main(["posts_load", empty_dir])
+
+
 def test_help_and_readme_name_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     help_text = build_parser().format_help()
