@@ -13,6 +13,7 @@ from newsloom.operators.running import with_group_min
 from newsloom.operators.validation import is_valid
 from newsloom.plans.loading.steps import checked_documents, silver_rows
 from newsloom.schemas import ARTICLE_TYPE
+from newsloom.session import finer_splits
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import ARTICLES_TABLE, OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites, read_table
@@ -41,8 +42,9 @@ def warehouse_load_incremental(
     warehouse = Warehouse(spark, output_dir)
     target, load_log = warehouse.table(schema, table), warehouse.table(OPERATIONS_SCHEMA, f"{schema}_{table}_load_log")
     files, sites = read_table(spark, data_dir, "session_files"), read_sites(spark, data_dir)
-    for cutoff in cutoffs:
-        load_new_files(files.where(F.col("landed_at") < time_literal(cutoff)), sites, target, load_log, run_time)
+    with finer_splits(spark, len(cutoffs)):
+        for cutoff in cutoffs:
+            load_new_files(files.where(F.col("landed_at") < time_literal(cutoff)), sites, target, load_log, run_time)
 
     audited = load_log.read().join(target.read().groupBy("file_id").count(), "file_id", "left")
     return audited.select("file_id", "load_no", "outcome", F.zeroifnull("count").alias("rows_in_table"), "duplicate_of")

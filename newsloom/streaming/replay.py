@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
+from newsloom.session import finer_splits
 from newsloom.storage import SharedPath, write_parts
 
 
@@ -27,7 +28,8 @@ def fill_queue(queue: SharedPath, rows: DataFrame, order: str, parts: int, heart
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
 
     draft = SharedPath(rows.sparkSession, f"{queue.path}-{uuid.uuid4().hex}")
-    write_parts(rows, draft.path, F.lpad(part.cast("string"), len(str(parts)), "0"))
+    with finer_splits(rows.sparkSession, parts):
+        write_parts(rows, draft.path, F.lpad(part.cast("string"), len(str(parts)), "0"))
     draft.move_to(queue)
 
 

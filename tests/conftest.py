@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from newsloom.operators.skew import HOT_ROWS_SETTING
 from newsloom.session import build_session, temporary_settings
 from newsloom.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.tables import write_tables
+from tests.tables import HOT_KEY_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +68,5 @@ def warehouse(spark: SparkSession, output_dir: str) -> Warehouse:
 
 @pytest.fixture
 def hot_keys(spark: SparkSession) -> Iterator[None]:
-    """Makes small groups count as hot, and keeps Spark from merging their pieces back into one."""
-    with temporary_settings(spark, {HOT_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, HOT_KEY_SETTINGS):
         yield

@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsloom.operators.skew import HOT_ROWS_SETTING
 from newsloom.sources.tables import TABLE_SCHEMAS
 from newsloom.statements import statement
 
 MONDAY = datetime(2025, 3, 17)
 
+# Makes small groups count as hot, and keeps Spark from merging their pieces back into one.
+HOT_KEY_SETTINGS = {HOT_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write every landed table into ``folder``. Tables that are not given are empty, and absent keys are null."""

@@ -1,10 +1,15 @@
 """Every job that has a SQL statement returns the rows that the statement does."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from newsloom.jobs import all_jobs
+from newsloom.session import temporary_settings
 from newsloom.statements import STATEMENT_FILES
-from tests.tables import assert_same_rows, stated
+from tests.tables import HOT_KEY_SETTINGS, assert_same_rows, stated
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if name in STATEMENT_FILES}
 
@@ -23,30 +28,43 @@ JOBS_THAT_SPLIT_HOT_KEYS = (
     "stream_link_page_match",
     "warehouse_load_incremental",
 )
+JOBS_THAT_REFUSE_EMPTY_INPUT = ("posts_load",)
+
 
+class Case(NamedTuple):
+    job: str
+    tables: str
+    hot_keys: bool = False
 
-def check(spark, name, data_dir):
-    expected = stated(data_dir, name)
-    assert_same_rows(STATED_JOBS[name](spark, data_dir).drop("processed_at"), expected)
-    return expected.num_rows
+    def __str__(self) -> str:
+        return f"{self.job}-{self.tables}" + ("-hot" if self.hot_keys else "")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+CASES = [
+    *(Case(job, "awkward", hot_keys=True) for job in JOBS_THAT_SPLIT_HOT_KEYS),
+    *(Case(job, tables) for tables in ("sample", "awkward") for job in STATED_JOBS),
+    *(Case(job, "empty") for job in STATED_JOBS if job not in JOBS_THAT_REFUSE_EMPTY_INPUT),
+]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Starts all selected cases side by side, since one job on such small tables keeps barely one core busy."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(case):
+        session, data_dir = spark.newSession(), folders[case.tables]
+        expected = stated(data_dir, case.job)
+        assert expected.num_rows > 0 or case.tables == "empty"
+        with temporary_settings(session, HOT_KEY_SETTINGS if case.hot_keys else {}):
+            assert_same_rows(STATED_JOBS[case.job](session, data_dir).drop("processed_at"), expected)
 
-@pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
-def test_with_hot_keys(spark, awkward_dir, hot_keys, name):
-    assert check(spark, name, awkward_dir) > 0
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
+    yield {case: pool.submit(compare, case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_JOBS if name != "posts_load"])
-def test_on_empty_tables(spark, empty_dir, name):
-    """The posts load is left out because it refuses an empty input."""
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("case", CASES, ids=str)
+def test_job_returns_the_stated_rows(comparisons, case):
+    comparisons[case].result()
