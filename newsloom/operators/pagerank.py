@@ -1,9 +1,10 @@
 """PageRank with a proven error bound."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.storage import materialize
+from newsloom.operators.skew import salted_left_join
+from newsloom.storage import materialize, materialize_measured
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
@@ -22,20 +23,21 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     links = materialize(links, "links")
     nodes = materialize(_with_degrees(links).withColumn("id", F.monotonically_increasing_id()), "nodes")
+    edges = materialize(_weighted_edges(links, nodes, damping), "weighted-edges")
     # Spark would add this null check to all steps but the last, which then could not share their shuffle of the edges.
-    edges = materialize(_weighted_edges(links, nodes, damping), "weighted-edges").where(F.col("target_id").isNotNull())
+    edges = edges.where(F.col("target_id").isNotNull())
+    join_edges = salted_left_join(edges, "id", spread_by="target_id", strategy="shuffle_hash")
     # Scaling by the mean can add the mean's error to a score's own.
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
+    change_and_mean = F.array(F.max(F.abs(F.col("score") - F.col("previous"))), F.avg("score"))
 
-    scores = nodes.select("id", F.lit(1 - damping).alias("score"))
+    scores = nodes.select("id", F.lit(1.0 - damping).alias("score"))
     while True:
         for _ in range(STEPS_PER_CHECK):
-            scores = _step(scores, edges, damping)
-        check = Observation()
-        change = F.max(F.abs(F.col("score") - F.col("previous")))
-        scores = materialize(scores.observe(check, change.alias("change"), F.avg("score").alias("mean")), "scores")
-        if (check.get["change"] or 0) <= allowed_change:
-            scaled = (F.col("score") / check.get["mean"]).alias("score")
+            scores = _step(join_edges(scores), damping)
+        scores, (change, mean) = materialize_measured(scores, "scores", change_and_mean)
+        if (change or 0) <= allowed_change:
+            scaled = (F.col("score") / mean).alias("score")
             return nodes.join(scores, "id").select("node", "in_links", "out_links", scaled)
 
 
@@ -62,10 +64,9 @@ def _weighted_edges(links: DataFrame, nodes: DataFrame, damping: float) -> DataF
     return links.join(sources, "source").join(targets, "target").select("id", "target_id", weight).unionByName(loops)
 
 
-def _step(scores: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _step(scored_edges: DataFrame, damping: float) -> DataFrame:
     return (
-        edges.join(scores.hint("shuffle_hash"), "id")
-        .groupBy("target_id")
+        scored_edges.groupBy("target_id")
         .agg(
             (1 - damping + F.sum(F.col("score") * F.col("weight"))).alias("score"),
             F.max(F.when(F.col("id") == F.col("target_id"), F.col("score"))).alias("previous"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.session import shuffle_partitions
+from newsloom.storage import materialize_measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -17,10 +18,10 @@ Step = Callable[[DataFrame], DataFrame]
 HOT_ROWS_SETTING = "spark.newsloom.hotKeyRows"
 HOT_ROWS = 20_000
 
-# Up to this many hot keys are written into the plan. More of them are joined.
-LISTED_KEYS = 1000
+# Up to this many hot keys, of two numbers each, are broadcast. More of them are joined by shuffle.
+BROADCAST_KEYS = 1_000_000
 
-# Salts are hashed to partitions, so it takes several for each to load them evenly.
+# Enough salts to load all partitions evenly; a key gains nothing from more.
 SALTS_PER_PARTITION = 4
 
 
@@ -28,35 +29,43 @@ def by_group_size(
     rows: DataFrame, keys: Sequence[str], *, ordinary: Step, hot: Step, row_size: Column | float = 1
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit a task and ``hot`` to the others. A row counts ``row_size`` times."""
-    flag = _hot_key_flagger(rows, keys, row_size)
-    if flag is None:
+    hot_keys = _find_hot_keys(rows, keys, row_size)
+    if hot_keys is None:
         return ordinary(rows)
-    hot_rows, ordinary_rows = (flag(rows).where(test).drop("_hot") for test in (F.col("_hot"), ~F.col("_hot")))
-    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+    sized, is_hot = _with_tasks(rows, keys, hot_keys), F.col("_tasks") > 1
+    return ordinary(sized.where(~is_hot).drop("_tasks")).unionByName(hot(sized.where(is_hot).drop("_tasks")))
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, key: str, *, row_id: str, row_size: int = 1) -> DataFrame:
-    """Left-join, spreading the rows of a hot key over all tasks by ``row_id``, each with a copy of the lookup's row.
+def salted_left_join(rows: DataFrame, key: str, *, spread_by: str, row_size: int = 1, strategy: str = "merge") -> Step:
+    """A step that left-joins a lookup to ``rows``, spreading each hot key over as many tasks as it needs.
 
-    Adaptive execution only splits partitions that are large going into a join. This is for small rows that grow to
-    ``row_size`` rows after it.
+    Adaptive execution does this by itself for a plain join of large partitions. It does not for small rows that grow
+    to ``row_size`` rows after the join, nor when the lookup comes straight from an aggregate by the same key. The
+    lookup is taken to grow with the data, so it is always joined by the shuffle that ``strategy`` names.
     """
-    flag = _hot_key_flagger(rows, [key], row_size)
-    if flag is None:
-        return rows.join(lookup, key, "left")
-    salts = F.when(F.col("_hot"), shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION).otherwise(1)
-    salted = flag(rows).select(*rows.columns, F.pmod(F.hash(row_id), salts).alias("_salt"))
-    copies = flag(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    hot_keys = _find_hot_keys(rows, [key], row_size)
 
+    def join(lookup: DataFrame) -> DataFrame:
+        if hot_keys is None:
+            return rows.join(lookup.hint(strategy), key, "left")
+        salts = F.least("_tasks", F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        salted = _with_tasks(rows, [key], hot_keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+        copies = _with_tasks(lookup, [key], hot_keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint(strategy), [key, "_salt"], "left").drop("_tasks", "_salt")
 
-def _hot_key_flagger(rows: DataFrame, keys: Sequence[str], row_size: Column | float) -> Step | None:
-    """A step that adds ``_hot``, true for the keys that are hot among ``rows``; None if there are no such keys."""
+    return join
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], row_size: Column | float) -> DataFrame | None:
+    """The hash of each hot key and the number of ``_tasks`` that its rows would fill; None if no key is hot."""
     limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    key = F.xxhash64(*keys)
-    sizes = rows.groupBy(key.alias("_key")).agg(F.sum(F.lit(row_size)).alias("size"))
-    hot_keys = sizes.where(F.col("size") > limit).select("_key", F.lit(True).alias("_hot"))
-    listed = [row["_key"] for row in hot_keys.take(LISTED_KEYS + 1)]
-    if len(listed) > LISTED_KEYS:
-        return lambda other: other.join(hot_keys, key == F.col("_key"), "left").drop("_key").fillna({"_hot": False})
-    return (lambda other: other.withColumn("_hot", key.isin(listed))) if listed else None
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.ceil(F.sum(F.lit(row_size)) / limit).alias("_tasks"))
+    hot_keys, count = materialize_measured(sizes.where(F.col("_tasks") > 1), "hot-keys", F.count("*"))
+    if not count:
+        return None
+    return F.broadcast(hot_keys) if count <= BROADCAST_KEYS else hot_keys
+
+
+def _with_tasks(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    joined = rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
+    return joined.select(*rows.columns, F.coalesce("_tasks", F.lit(1)).alias("_tasks"))

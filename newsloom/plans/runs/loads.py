@@ -17,12 +17,11 @@ from newsloom.sources.tables import read_sites, read_table
 def run_extracts(runs: DataFrame, files: DataFrame, record_type: str = ALL_KEYS) -> DataFrame:
     """Each run with the document that it was served, cut to its row limit. A run without a file has an unreadable one.
 
-    A file is parsed once, however many runs ask for it. Documents are many times larger than the compressed files by
-    which Spark would judge them, so they are never broadcast.
+    A file is parsed once, however many runs ask for it.
     """
     documents = parse_documents(files.select("file_id", "site_id", "payload"), record_type).drop("payload")
-    served = salted_left_join(runs, documents.hint("merge"), "file_id", row_id="run_id", row_size=DEFAULT_LIMIT)
-    return take_first(served, F.col("row_limit"))
+    join_runs = salted_left_join(runs, "file_id", spread_by="run_id", row_size=DEFAULT_LIMIT)
+    return take_first(join_runs(documents), F.col("row_limit"))
 
 
 def extract_with_limit(spark: SparkSession, data_dir: str) -> DataFrame:

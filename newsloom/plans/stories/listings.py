@@ -56,11 +56,10 @@ def front_page_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     def session_at(end: str) -> DataFrame:
         return sessions.withColumnsRenamed({"turn": end, "session_id": f"{end}_session_id", "started": f"{end}_start"})
 
-    final = sessions.groupBy("site_id").agg(F.max("turn").alias("last"), F.lit(True).alias("is_final"))
-    last_sessions = session_at("last").join(final, ["site_id", "last"], "left")
+    latest = sessions.groupBy("site_id").agg(F.max("turn").alias("latest_turn"))
     return (
         stays.join(session_at("first"), ["site_id", "first"])
-        .join(last_sessions, ["site_id", "last"])
+        .join(session_at("last").join(latest, "site_id"), ["site_id", "last"])
         .select(
             *STORY_KEY,
             "first_session_id",
@@ -69,6 +68,6 @@ def front_page_stays(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_start",
             (F.col("last") - F.col("first") + 1).alias("sessions"),
             "best_pos",
-            F.col("is_final").isNotNull().alias("still_listed"),
+            (F.col("last") == F.col("latest_turn")).alias("still_listed"),
         )
     )

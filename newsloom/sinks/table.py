@@ -11,6 +11,8 @@ import logging
 import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,8 +111,13 @@ class Table:
         """Publish a staged load in place of all stored rows with the same keys. A null key matches nothing."""
         fresh_keys = fresh.read().select(*keys).distinct()
         outdated = self.folders_to_rewrite(fresh_keys) if fresh.row_count else []
-        kept = [self.stage(self.read(outdated).join(fresh_keys, list(keys), "left_anti"))] if outdated else []
-        self.publish(fresh, *kept, replacing=outdated, progress=progress)
+        loads = [fresh]
+        if outdated:
+            # Rows with a null key stay out of the join, in which they would all meet in one task.
+            stored, has_key = self.read(outdated), reduce(and_, map(F.isnotnull, keys))
+            unmatched = stored.where(has_key).join(fresh_keys, list(keys), "left_anti")
+            loads.append(self.stage(stored.where(~has_key).unionByName(unmatched)))
+        self.publish(*loads, replacing=outdated, progress=progress)
 
     def stage(self, rows: DataFrame) -> Load:
         """Write rows with the table's columns next to the table, without making them part of it."""

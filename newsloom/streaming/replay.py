@@ -18,7 +18,7 @@ def fill_queue(queue: SharedPath, rows: DataFrame, order: str, parts: int, heart
     With ``heartbeat_after``, the last part also gets a heartbeat that long after the last row.
     """
     shares = [step / parts for step in range(1, parts + 1)]
-    (ends,) = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()
+    (ends,) = rows.agg(F.percentile_approx(order, shares, accuracy=max(100, 2 * parts)).cast("array<string>")).first()
     part = F.lit(0)
     for end in (ends or [])[:-1]:
         part += (F.col(order) > F.lit(end).cast(rows.schema[order].dataType)).cast("int")

@@ -35,9 +35,9 @@ def as_rows(spark, groups):
     return frame(spark, rows, "key int, place int, value bigint")
 
 
-@pytest.mark.parametrize("listed_keys", [1000, 1])
-def test_groups_go_one_way_or_the_other_by_size(spark, hot_keys, skewed_values, monkeypatch, listed_keys):
-    monkeypatch.setattr(skew, "LISTED_KEYS", listed_keys)
+@pytest.mark.parametrize("broadcast_keys", [1000, 1])
+def test_groups_go_one_way_or_the_other_by_size(spark, hot_keys, skewed_values, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     routed = skew.by_group_size(
         as_rows(spark, skewed_values),
         ["key"],
@@ -52,7 +52,7 @@ def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(spark, hot_keys):
     keys = [1] * 400 + [None] * 50 + [2, 3] + [4] * 50
     rows = frame(spark, enumerate(keys), "id int, key int")
     lookup = frame(spark, [(1, "hot"), (2, "rare"), (9, "unused")], "key int, name string")
-    joined = skew.salted_left_join(rows, lookup.hint("merge"), "key", row_id="id")
+    joined = skew.salted_left_join(rows, "key", spread_by="id")(lookup)
     assert tuples(joined, "id", "name") == list(enumerate(map({1: "hot", 2: "rare"}.get, keys)))
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < len(keys) / 2
 

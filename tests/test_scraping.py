@@ -6,9 +6,10 @@ import pytest
 
 from newsloom.plans.scraping.articles import scrape_articles, scrape_session_export, scrape_to_warehouse, story_links
 from newsloom.plans.scraping.graph import story_link_rank
+from newsloom.session import temporary_settings
 from newsloom.statements import statement
 from tests.awkward import site
-from tests.tables import MONDAY, query, tuples
+from tests.tables import HOT_KEY_SETTINGS, MONDAY, query, tuples
 
 
 def fetch(fetch_id, kind, path, html):
@@ -77,8 +78,10 @@ def test_the_whole_chain_rejects_a_crawl_without_links(spark, crawl_dir, warehou
     assert tuples(warehouse.table("operations", "run_metrics").read(), "value") == [(1,), (5,), (5,), (5,)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_link_rank_is_within_one_percent_of_the_exact_solution(spark, request, tables):
+@pytest.mark.parametrize(
+    "tables, settings", [("sample_dir", {}), ("awkward_dir", {}), ("awkward_dir", HOT_KEY_SETTINGS)]
+)
+def test_link_rank_is_within_one_percent_of_the_exact_solution(spark, request, tables, settings):
     data_dir = request.getfixturevalue(tables)
     links = query(
         data_dir,
@@ -101,7 +104,8 @@ def test_link_rank_is_within_one_percent_of_the_exact_solution(spark, request, t
     shares = np.where(out_links > 0, linked / np.maximum(out_links, 1), 1 / len(stories))
     exact = np.linalg.solve(np.eye(len(stories)) - 0.85 * shares, np.full(len(stories), 0.15))
 
-    ranked = tuples(story_link_rank(spark, data_dir))
+    with temporary_settings(spark, settings):
+        ranked = tuples(story_link_rank(spark, data_dir))
     assert [row[:3] for row in ranked] == list(zip(stories, linked.sum(axis=1), out_links))
     np.testing.assert_allclose([row[3] for row in ranked], exact, rtol=0.01)
 
