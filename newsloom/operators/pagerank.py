@@ -9,6 +9,9 @@ from newsloom.storage import materialize, materialize_measured
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
 
+# An edge is three numbers, so a task can take ten of them for each ordinary row.
+EDGE_SIZE = 0.1
+
 
 def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
     """Give each ``node`` its ``in_links``, ``out_links`` and ``score``. The scores average 1.
@@ -26,7 +29,7 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     edges = materialize(_weighted_edges(links, nodes, damping), "weighted-edges")
     # Spark would add this null check to all steps but the last, which then could not share their shuffle of the edges.
     edges = edges.where(F.col("target_id").isNotNull())
-    join_edges = salted_left_join(edges, "id", spread_by="target_id", strategy="shuffle_hash")
+    join_edges = salted_left_join(edges, "id", spread_by="target_id", row_size=EDGE_SIZE, strategy="shuffle_hash")
     # Scaling by the mean can add the mean's error to a score's own.
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
     change_and_mean = F.array(F.max(F.abs(F.col("score") - F.col("previous"))), F.avg("score"))

@@ -36,7 +36,9 @@ def by_group_size(
     return ordinary(sized.where(~is_hot).drop("_tasks")).unionByName(hot(sized.where(is_hot).drop("_tasks")))
 
 
-def salted_left_join(rows: DataFrame, key: str, *, spread_by: str, row_size: int = 1, strategy: str = "merge") -> Step:
+def salted_left_join(
+    rows: DataFrame, key: str, *, spread_by: str, row_size: float = 1, strategy: str = "merge"
+) -> Step:
     """A step that left-joins a lookup to ``rows``, spreading each hot key over as many tasks as it needs.
 
     Adaptive execution does this by itself for a plain join of large partitions. It does not for small rows that grow

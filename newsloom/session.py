@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes up most of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Row counts are observed during writes and arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     "spark.ui.enabled": "false",
 }
 

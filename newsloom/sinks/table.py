@@ -143,6 +143,8 @@ class Table:
                 return False
             positions[progress.writer] = progress.position
 
+        if not set(replacing) <= set(latest.rows_by_folder):
+            raise RuntimeError(f"Another writer has rewritten the table at {self.path}")
         staying = {folder: rows for folder, rows in latest.rows_by_folder.items() if folder not in replacing}
         added = {posixpath.relpath(load.path, self.path): load.row_count for load in loads if load.row_count}
         if staying:

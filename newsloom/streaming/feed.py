@@ -1,26 +1,23 @@
-"""Stateful streams over the article feed: new stories, hourly quality, and deliveries of sessions.
+"""Stateful streams over the article feed: new stories and hourly quality.
 
 Repeats are removed by aggregates. Unlike a stream's ``dropDuplicates``, these reduce a much repeated row in every task
 before the shuffle, and let the job choose which row is kept.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.bylines import author_name, is_known
+from newsloom.functions.bylines import author_name
 from newsloom.functions.times import MICROS_PER_HOUR, hour_of, micros_between
-from newsloom.operators.documents import list_size
-from newsloom.operators.feed import session_records, story_sightings, timed_records
-from newsloom.schemas import SESSION_KEY, STORY_KEY
+from newsloom.operators.feed import story_sightings, timed_records
+from newsloom.schemas import STORY_KEY
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob, with_event_time
 
 ALERT_MINIMUM_RECORDS = 10
-QUIET_SECONDS = 600
 
 HOUR_KEY = ["site_id", "hour_start"]
 HOURLY_COUNTS = ("records", "late_records", "null_urls", "null_titles", "unknown_authors")
@@ -110,53 +107,3 @@ def _add_to_hours(table: Table, judged: DataFrame, progress: Progress) -> None:
     hours = counts.groupBy(HOUR_KEY).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
     alert = (F.col("records") >= ALERT_MINIMUM_RECORDS) & (F.col("unknown_authors") * 2 > F.col("records"))
     table.load(hours.withColumn("alert", alert), "replace", progress)
-
-
-def stream_session_assembly(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    inbox_dir: str | None = None,
-    batches: int = REPLAY_BATCHES,
-    quiet_seconds: int = QUIET_SECONDS,
-) -> DataFrame:
-    """Append a session to ``silver.deliveries`` once it has been quiet for over ``quiet_seconds``; return the table.
-
-    Stragglers form further deliveries of the session. An open delivery keeps counters and its distinct positions, not
-    its records, so its state is bounded by the length of the session's list however often that is sent.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(SILVER_SCHEMA, "deliveries")
-    StreamJob(
-        warehouse,
-        name="deliveries",
-        table="article_records",
-        columns=["record_id", *SESSION_KEY, "pos", "author", "received_at"],
-        order="received_at",
-        plan=partial(_deliveries, quiet_seconds=quiet_seconds),
-        # Heartbeats are only dropped here: in the plan, Spark would move the filter ahead of the watermark.
-        store=lambda deliveries, progress: table.load(session_records(deliveries), progress=progress),
-        waits=timedelta(seconds=quiet_seconds),
-    ).run(data_dir, inbox_dir, batches)
-    return table.read()
-
-
-def _deliveries(records: DataFrame, quiet_seconds: int) -> DataFrame:
-    is_heartbeat = F.col("record_id").isNull()
-    return (
-        with_event_time(records.where(F.col("session_id").isNotNull() | is_heartbeat), "received_at")
-        .groupBy("record_id", "event_time", *SESSION_KEY, "pos", "received_at")
-        .agg(F.bool_or(is_known("author")).alias("known"))
-        .groupBy(*SESSION_KEY, F.session_window("event_time", f"{quiet_seconds} seconds"))
-        .agg(
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-            F.count("*").alias("records"),
-            list_size(F.collect_set("pos")).alias("articles_count"),
-            F.min("pos").alias("first_pos"),
-            F.max("pos").alias("last_pos"),
-            F.count_if("known").alias("known_authors"),
-        )
-        .drop("session_window")
-    )

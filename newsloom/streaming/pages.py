@@ -1,17 +1,16 @@
 """Pairing story links with their pages while a crawl is still running.
 
 A stream-stream join would compare every link to a story with every fetch of it. Instead, links and pages become
-*events* on one timeline per crawl and story, on which a link only looks at the next page. The events whose wait is not
-over are kept in a table from one batch to the next.
+*events* on one timeline per crawl and story, on which a link only looks at the next page.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import epoch_micros, time_literal
+from newsloom.functions.times import epoch_micros
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.pages import (
     ARTICLE_PAGE,
@@ -23,11 +22,10 @@ from newsloom.operators.pages import (
     with_story_pattern,
 )
 from newsloom.operators.running import max_before
-from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites
-from newsloom.storage import materialize_measured
-from newsloom.streaming.runner import ALLOWED_DISORDER, REPLAY_BATCHES, StreamJob
+from newsloom.streaming.holding import HoldingSink
+from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
 
 WAIT_SECONDS = 600
 
@@ -47,21 +45,15 @@ def stream_link_page_match(
     written once that time is over, without a page if none came. Returns the written links and, as they stand so far,
     those still waiting in ``operations.waiting_events``.
     """
-    warehouse = Warehouse(spark, output_dir)
-    matched = warehouse.table(SILVER_SCHEMA, "matched_links")
-    waiting = warehouse.table(OPERATIONS_SCHEMA, "waiting_events")
     wait = timedelta(seconds=wait_seconds)
 
-    def settle(events: DataFrame, progress: Progress) -> None:
-        if waiting.exists():
-            events = events.unionByName(waiting.read())
-        events, newest = materialize_measured(events, "link-events", F.max("fetched_at").cast("string"))
-        settled_before = datetime.fromisoformat(newest) - ALLOWED_DISORDER - wait if newest else datetime.min
-        is_settled = F.col("fetched_at") < time_literal(settled_before)
-        # In this order, a batch that is repeated after a failure in between still finds the same events waiting.
-        matched.load(_match(events, wait).where(is_settled), progress=progress)
-        waiting.load(events.where(~is_settled), "replace", progress)
+    def settle_links(events: DataFrame, complete_until: Column) -> tuple[DataFrame, DataFrame]:
+        is_settled = F.col("fetched_at") + wait < complete_until
+        return _match(events, wait).where(is_settled), events.where(~is_settled)
 
+    warehouse = Warehouse(spark, output_dir)
+    matched = warehouse.table(SILVER_SCHEMA, "matched_links")
+    waiting = warehouse.table(OPERATIONS_SCHEMA, "waiting_events")
     StreamJob(
         warehouse,
         name="matched_links",
@@ -69,7 +61,7 @@ def stream_link_page_match(
         columns=["*"],
         order="fetched_at",
         plan=partial(_events, sites=read_sites(spark, data_dir)),
-        store=settle,
+        store=HoldingSink(matched, waiting, "fetched_at", settle_links).store,
     ).run(data_dir, inbox_dir, batches)
     return matched.read().unionByName(_match(waiting.read(), wait)).drop("fetched_at")
 

@@ -1,31 +1,21 @@
 """Replaying a landed table into an inbox, in order and one part at a time, to backfill a stream."""
 
 import uuid
-from collections.abc import Iterator
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import time_literal
 from newsloom.session import finer_splits
 from newsloom.storage import SharedPath, write_parts
 
 
-def fill_queue(queue: SharedPath, rows: DataFrame, order: str, parts: int, heartbeat_after: timedelta | None) -> None:
-    """Cut rows into ranges of the column ``order`` of about equal size, and store each as a folder of the queue.
-
-    With ``heartbeat_after``, the last part also gets a heartbeat that long after the last row.
-    """
+def fill_queue(queue: SharedPath, rows: DataFrame, order: str, parts: int) -> None:
+    """Cut rows into ranges of the column ``order`` of about equal size, and store each as a folder of the queue."""
     shares = [step / parts for step in range(1, parts + 1)]
     (ends,) = rows.agg(F.percentile_approx(order, shares, accuracy=max(100, 2 * parts)).cast("array<string>")).first()
     part = F.lit(0)
     for end in (ends or [])[:-1]:
         part += (F.col(order) > F.lit(end).cast(rows.schema[order].dataType)).cast("int")
-    if ends and heartbeat_after:
-        time = time_literal(datetime.fromisoformat(ends[-1]) + heartbeat_after)
-        heartbeat = rows.sparkSession.range(1, numPartitions=1).select(time.alias(order))
-        rows = rows.unionByName(heartbeat, allowMissingColumns=True)
 
     draft = SharedPath(rows.sparkSession, f"{queue.path}-{uuid.uuid4().hex}")
     with finer_splits(rows.sparkSession, parts):
@@ -33,11 +23,9 @@ def fill_queue(queue: SharedPath, rows: DataFrame, order: str, parts: int, heart
     draft.move_to(queue)
 
 
-def deliver_parts(queue: SharedPath, inbox: SharedPath) -> Iterator[bool]:
-    """Move the queue's next part into the inbox at every step, and say whether more are to come."""
+def deliver_next_part(queue: SharedPath, inbox: SharedPath) -> bool:
+    """Move the queue's first part, if it has any, into the inbox. Returns whether more are waiting."""
     parts = [name for name in queue.names() if name.startswith("part=")]
-    for part in parts:
-        (queue / part).move_to(inbox / part)
-        if part != parts[-1]:
-            yield True
-    yield False
+    if parts:
+        (queue / parts[0]).move_to(inbox / parts[0])
+    return len(parts) > 1

@@ -14,7 +14,7 @@ from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import Warehouse
 from newsloom.sources.tables import TABLE_SCHEMAS, read_table
 from newsloom.storage import SharedPath, read_folders
-from newsloom.streaming.replay import deliver_parts, fill_queue
+from newsloom.streaming.replay import deliver_next_part, fill_queue
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ _STREAM_SETTINGS = {
     _STATE_STORE: _DISK_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Reduce the rows of a busy session in each task before they meet in one.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch without data would only expire state, which the next batch does as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # Without a greater age, Spark would ignore files that were written over a week before the newest one.
@@ -57,9 +57,6 @@ class StreamJob:
 
     ``store`` writes one batch of the ``plan``'s output. Spark repeats a batch after a failure, so ``store`` must hand
     the progress that it is given on to its tables.
-
-    A plan that ``waits`` holds rows back until the watermark is that far past them. A *heartbeat*, a row that is null
-    but for its time, moves the watermark of a quiet inbox; the replay of such a job ends with one that ends all waits.
     """
 
     warehouse: Warehouse
@@ -70,7 +67,6 @@ class StreamJob:
     plan: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame, Progress], object]
     output_mode: str = "append"
-    waits: timedelta | None = None
 
     def run(self, data_dir: str, inbox_dir: str | None, batches: int) -> None:
         """Catch up on ``inbox_dir`` or, without one, replay the table. Progress and state are kept in the warehouse."""
@@ -90,7 +86,7 @@ class StreamJob:
         if not self._folder("checkpoint/commits").names():
             self.store(self.plan(read_folders(spark, [], arriving.schema)), Progress(self.name, -1))
 
-    def _catch_up(self, output: DataFrame, more_to_come: bool = False) -> None:
+    def _catch_up(self, output: DataFrame) -> None:
         """Start from the checkpoint, process everything that has landed since, and stop."""
         writer = (
             output.writeStream.outputMode(self.output_mode)
@@ -98,11 +94,8 @@ class StreamJob:
             .trigger(availableNow=True)
             .foreachBatch(lambda rows, batch: self.store(rows, Progress(self.name, batch)))
         )
-        # A batch without data only releases rows that wait for the watermark, which the next batch would do as well.
-        releases = "true" if self.waits and not more_to_come else "false"
-        with temporary_settings(output.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": releases}):
-            query = writer.start()
-            query.awaitTermination()
+        query = writer.start()
+        query.awaitTermination()
         states = (state for progress in query.recentProgress for state in progress.stateOperators)
         dropped = sum(state.numRowsDroppedByWatermark for state in states)
         if dropped:
@@ -112,9 +105,7 @@ class StreamJob:
         """Catch up on one part of the rows after the other. A later run continues where an earlier one ended."""
         spark, total, queue = self.warehouse.spark, rows.count(), self._folder("queue")
         if not queue.exists():
-            parts = max(batches, total // MAX_ROWS_PER_BATCH + 1)
-            heartbeat_after = self.waits and self.waits + ALLOWED_DISORDER + timedelta(seconds=1)
-            fill_queue(queue, rows.select(*self.columns), self.order, parts, heartbeat_after)
+            fill_queue(queue, rows.select(*self.columns), self.order, max(batches, total // MAX_ROWS_PER_BATCH + 1))
 
         # Spark cannot coalesce the partitions of a stateful stream, and each costs a commit per batch.
         partitions = min(shuffle_partitions(spark), total // ROWS_PER_STATE_PARTITION + 1)
@@ -122,8 +113,9 @@ class StreamJob:
         if total <= HEAP_STATE_ROWS:
             sizing[_STATE_STORE] = _HEAP_STORE
         with temporary_settings(spark, sizing):
-            for more_to_come in deliver_parts(queue, self._folder("inbox")):
-                self._catch_up(output, more_to_come)
+            while deliver_next_part(queue, self._folder("inbox")):
+                self._catch_up(output)
+            self._catch_up(output)
 
     def _folder(self, name: str) -> SharedPath:
         return SharedPath(self.warehouse.spark, f"{self.warehouse.folder('streams', self.name)}/{name}")

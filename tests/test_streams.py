@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsloom.sinks.table import Table
-from newsloom.streaming.feed import stream_hourly_quality, stream_new_stories, stream_session_assembly
+from newsloom.streaming.deliveries import stream_session_assembly
+from newsloom.streaming.feed import stream_hourly_quality, stream_new_stories
 from newsloom.streaming.loads import stream_warehouse_load
 from newsloom.streaming.pages import stream_link_page_match
 from tests.awkward import site
@@ -64,14 +65,19 @@ def test_hourly_figures_grow_without_counting_copies(deliver):
     assert figures(nameless[-1], record(20, 2 * HOUR), record(21, 2 * HOUR + 0.000001)) == [(10, 1, True)]
 
 
-def test_an_open_session_survives_restarts_until_it_has_been_quiet(deliver):
-    def closed(*records):
-        return tuples(deliver(stream_session_assembly, "article_records", *records), "first_pos", "last_pos", "records")
+def test_an_open_session_survives_restarts_until_it_has_been_quiet(deliver, warehouse):
+    def closed_and_open(*records):
+        figures = ("first_pos", "last_pos", "records")
+        deliveries = tuples(deliver(stream_session_assembly, "article_records", *records), *figures)
+        closed = tuples(warehouse.table("silver", "deliveries").read(), *figures)
+        return closed, [delivery for delivery in deliveries if delivery not in closed]
 
-    assert closed(record(0, 0), record(1, 600)) == []
-    assert closed(record(1, 600), record(2, 1200), record(3, 1800.000001)) == []
-    assert closed({"received_at": MONDAY + timedelta(hours=2)}) == [(0, 2, 3), (3, 3, 1)]
-    assert closed(record(4, 3 * HOUR), record(9, 6 * HOUR, session_id="next")) == [(0, 2, 3), (3, 3, 1), (4, 4, 1)]
+    first, second = (0, 2, 3), (3, 3, 1)
+    assert closed_and_open(record(0, 0), record(1, 600)) == ([], [(0, 1, 2)])
+    assert closed_and_open(record(1, 600), record(2, 1200), record(3, 1800.000001)) == ([], [first, second])
+    assert closed_and_open(record(9, 6 * HOUR, session_id="next")) == ([first, second], [(9, 9, 1)])
+    hours_out_of_order = record(4, 3 * HOUR)
+    assert closed_and_open(hours_out_of_order) == ([first, second, (4, 4, 1)], [(9, 9, 1)])
 
 
 def test_a_link_waits_across_restarts_for_its_page(deliver, warehouse):

@@ -71,6 +71,15 @@ def test_a_table_can_be_replaced_by_a_rewrite_of_itself(table, things):
     assert before.count() == 2
 
 
+def test_a_rewrite_of_rows_that_were_replaced_meanwhile_is_refused(table, things):
+    table.load(things((1, "a")))
+    rewrite, outdated = table.stage(table.read()), table.folders()
+    table.load(things((2, "b")), "replace")
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.publish(rewrite, replacing=outdated)
+    assert tuples(table.read()) == [(2, "b")]
+
+
 def test_progress_outlives_the_table_object_and_ignores_repeats(warehouse, table, things):
     table.load(things((1, "a")), progress=Progress("nightly", 5))
     reopened = warehouse.table("silver", "things")
