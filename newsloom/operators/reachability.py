@@ -1,10 +1,13 @@
 """Fewest clicks from a start page, for many separate link graphs at once."""
 
-from itertools import count
+import heapq
+import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.running import PIECE, ordered_pieces
 from newsloom.operators.skew import by_group_size
 from newsloom.storage import materialize, materialize_measured
 
@@ -15,14 +18,14 @@ START = "#"
 def link_depths(pages: DataFrame) -> DataFrame:
     """Breadth-first search in each crawl, giving ``crawl_id``, ``story_url``, ``depth`` and ``has_page``.
 
-    ``pages`` has one row per ``crawl_id`` and ``story_url`` with the array of its ``links``. A crawl is searched within
-    one row, unless its pages and links together make it a hot key; then it is searched with one join per level.
+    ``pages`` has one row per ``crawl_id`` and ``story_url``, with its ``fetch_id`` and the array of its ``links``. A
+    crawl is searched within one row, unless its pages and links together make it a hot key.
     """
     return by_group_size(
         materialize(pages, "link-graph"),
         ["crawl_id"],
         ordinary=_search_within_rows,
-        hot=_search_by_joins,
+        hot=_search_in_pieces,
         row_size=F.size("links") + 1,
     )
 
@@ -53,16 +56,44 @@ def _search_within_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _search_by_joins(pages: DataFrame) -> DataFrame:
-    key = ["crawl_id", "story_url"]
-    pages = materialize(pages, "large-link-graph")
-    reached = pages.where(F.col("story_url") == START).select(*key, F.lit(0).cast("bigint").alias("depth"))
-    for depth in count(1):
-        frontier = reached.where(F.col("depth") == depth - 1).join(pages, key)
-        linked = frontier.select("crawl_id", F.explode("links").alias("story_url"), F.lit(depth).alias("depth"))
-        nearest = reached.unionByName(linked).groupBy(*key).agg(F.min("depth").alias("depth"))
-        reached, new = materialize_measured(nearest, "reached", F.count_if(F.col("depth") == depth))
-        if not new:
-            break
-    landed = pages.select(*key, F.lit(True).alias("has_page"))
-    return reached.where(F.col("depth") > 0).join(landed, key, "left").fillna({"has_page": False})
+def _search_in_pieces(pages: DataFrame) -> DataFrame:
+    """Let each piece of a crawl follow its own links as far as they go, hand on what leaves it, and repeat.
+
+    Pages that were fetched close together tend to link to each other, so a long path takes few passes. No graph takes
+    more passes than it has levels. A story is ``open`` while its links have not been followed from its present depth.
+    """
+
+    def follow_links(piece: pd.DataFrame) -> pd.DataFrame:
+        links = dict(zip(piece["story_url"], piece["links"]))
+        known = dict(zip(piece["story_url"], piece["depth"].fillna(math.inf)))
+        queue, found = sorted(piece.loc[piece["open"], ["depth", "story_url"]].itertuples(False, None)), {}
+        while queue:
+            depth, story = heapq.heappop(queue)
+            if story in found:
+                continue
+            found[story] = depth
+            for target in links.get(story, ()):
+                if depth + 1 < known.get(target, math.inf):
+                    known[target] = depth + 1
+                    heapq.heappush(queue, (depth + 1, target))
+        crawl_id = piece["crawl_id"].iloc[0]
+        return pd.DataFrame((crawl_id, story, int(depth), story not in links) for story, depth in found.items())
+
+    key, is_start = ["crawl_id", "story_url"], F.col("story_url") == START
+    pieces = ordered_pieces(pages, "crawl_id", "fetch_id")
+    stories = pieces.select(*key, PIECE, F.when(is_start, 0).cast("bigint").alias("depth"), is_start.alias("open"))
+    while True:
+        stories, active = materialize_measured(stories, "depths", F.collect_set(F.when(F.col("open"), F.col(PIECE))))
+        if not active:
+            return stories.where(F.col("depth") > 0).select(*key, "depth", F.col(PIECE).isNotNull().alias("has_page"))
+        active_pages = pieces.join(stories, [*key, PIECE]).where(F.col(PIECE).isin(active))
+        found = active_pages.groupBy("crawl_id", PIECE).applyInPandas(follow_links, stories.drop(PIECE).schema)
+        stories = (
+            stories.unionByName(found, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(
+                F.max(PIECE).alias(PIECE),
+                F.min("depth").alias("depth"),
+                (~F.min("depth").eqNullSafe(F.min(F.when(~F.col("open"), F.col("depth"))))).alias("open"),
+            )
+        )

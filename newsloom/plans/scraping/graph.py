@@ -31,10 +31,10 @@ def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded_pages(read_pages(spark, data_dir), HOME, ARTICLE_PAGE)
         .transform(with_computed, targets=link_targets())
         .groupBy("crawl_id", story.alias("story_url"))
-        .agg(F.max_by("targets", "fetch_id").alias("targets"))
+        .agg(F.max("fetch_id").alias("fetch_id"), F.max_by("targets", "fetch_id").alias("targets"))
     )
     pages = latest.join(crawls_of_known_sites(spark, data_dir), "crawl_id")
-    return link_depths(pages.select("crawl_id", "story_url", F.filter("targets", is_story).alias("links")))
+    return link_depths(pages.select("crawl_id", "story_url", "fetch_id", F.filter("targets", is_story).alias("links")))
 
 
 def story_link_rank(

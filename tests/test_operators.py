@@ -115,9 +115,29 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert tuples(roots) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
 
 
+def depths_of(spark, pages):
+    rows = [(fetch_id, *page) for fetch_id, page in enumerate(pages)]
+    columns = "fetch_id bigint, crawl_id bigint, story_url string, links array<string>"
+    return tuples(link_depths(frame(spark, rows, columns)))
+
+
 def test_link_depth_takes_the_shortest_way_through_cycles(spark, either_way):
     links = {START: ["a", "gone"], "a": ["a", "b"], "b": ["c", "a"], "c": ["d", "gone"], "island": ["a", "far"]}
-    pages = [*((1, story, targets) for story, targets in links.items()), (2, "a", ["b"]), (3, START, [])]
-    depths = link_depths(frame(spark, pages, "crawl_id bigint, story_url string, links array<string>"))
+    pages = [*((1, story, targets) for story, targets in links.items()), (2, "a", ["b"] * 9), (3, START, [])]
     expected = [("a", 1, True), ("b", 2, True), ("c", 3, True), ("d", 4, False), ("gone", 1, False)]
-    assert tuples(depths) == [(1, *row) for row in expected]
+    assert depths_of(spark, pages) == [(1, *row) for row in expected]
+
+
+def test_link_depth_of_a_large_deep_crawl_with_late_shortcuts(spark, hot_keys):
+    links = {START: ["0"]} | {str(number): [str(number + 1), str(max(number - 1, 0))] for number in range(3000)}
+    links["3"].append("2990")
+    links["2995"].append("200")
+    depths, queue = {START: 0}, [START]
+    for story in queue:
+        for target in links.get(story, []):
+            if target not in depths:
+                depths[target] = depths[story] + 1
+                queue.append(target)
+    expected = sorted((1, story, depth, story in links) for story, depth in depths.items() if depth)
+    assert max(depths.values()) > 1000
+    assert depths_of(spark, [(1, story, targets) for story, targets in links.items()]) == expected
