@@ -29,6 +29,16 @@ def session_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("session_id").isNotNull())
 
 
+def with_weight(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``weight`` whose sum per key is the number of distinct records.
+
+    Every row weighs 1, and a record with copies gets one more row, null but for its id and keys, that takes the surplus
+    away. Unlike ``distinct()``, this leaves the wide rows to be aggregated in the tasks that read them.
+    """
+    surplus = records.groupBy("record_id", *keys).agg((1 - F.count("*")).alias("weight")).where(F.col("weight") < 0)
+    return records.withColumn("weight", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
+
+
 def first_received(records: DataFrame, keys: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """Per key, the ``columns`` of the record with the lowest id. Each task reduces its rows before the shuffle."""
     return records.groupBy(*keys).agg(F.min_by(F.struct(*columns), "record_id").alias("row")).select(*keys, "row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal, week_of
-from newsloom.operators.feed import story_sightings, timed_records
+from newsloom.operators.feed import story_sightings, timed_records, with_weight
 from newsloom.operators.validation import is_valid
 from newsloom.plans.loading.steps import checked_documents, silver_rows
 from newsloom.schemas import SESSION_KEY, STORY_KEY
@@ -182,7 +182,8 @@ def merge_stories(batch: Load, table: Table, progress: Progress | None) -> None:
     if outdated:
         versions = batch.read().withColumn("seen", F.lit(True))
         versions = versions.unionByName(table.read(outdated).withColumn("seen", F.lit(False)))
-        stories = _combine_versions(versions, STORY_KEY, "seen")
+        # A story has at most two rows here, so sorting them for a partial aggregate would gain nothing.
+        stories = _combine_versions(versions.repartition(*STORY_KEY), STORY_KEY, "seen")
         loads = [load.without("seen") for load in table.stage_parts(stories, [F.col("seen"), ~F.col("seen")])]
     table.publish(*loads, replacing=outdated, progress=progress)
 
@@ -191,13 +192,12 @@ def _stories_per_week(records: DataFrame) -> DataFrame:
     """Reduce records to one row per story and week of receipt.
 
     Copies of a record share their time of receipt and so their week, which lets the weeks' ``times_seen`` be added up.
-    Only the ids are made distinct; the texts are reduced to one per story before they are shuffled.
     """
-    sightings = timed_records(story_sightings(records)).withColumn("week", week_of("received_at"))
     week_key, time = [*STORY_KEY, "week"], F.col("scraped_time")
-    texts = sightings.fillna("", STORY_TEXTS).withColumns({"first_scraped": time, "last_scraped": time})
-    ids = sightings.select(*week_key, "record_id").distinct().withColumn("times_seen", F.lit(1))
-    return _combine_versions(texts.unionByName(ids, allowMissingColumns=True), week_key, "received_at")
+    sightings = timed_records(story_sightings(records)).fillna("", STORY_TEXTS)
+    versions = sightings.withColumns({"week": week_of("received_at"), "first_scraped": time, "last_scraped": time})
+    counted = with_weight(versions, week_key).withColumnRenamed("weight", "times_seen")
+    return _combine_versions(counted, week_key, "received_at")
 
 
 def _combine_versions(versions: DataFrame, keys: list[str], carried: str) -> DataFrame:

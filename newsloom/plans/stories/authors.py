@@ -7,7 +7,7 @@ from newsloom.functions.binding import with_computed
 from newsloom.functions.bylines import author_name, byline, co_authors
 from newsloom.functions.times import parse_iso, week_of
 from newsloom.functions.urls import story_of
-from newsloom.operators.feed import story_sightings
+from newsloom.operators.feed import story_sightings, with_weight
 from newsloom.operators.running import max_before
 from newsloom.sources.tables import read_table
 
@@ -18,10 +18,10 @@ def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     A joint byline counts for each of its authors, as a shared record.
     """
     bylines = (
-        read_table(spark, data_dir, "article_records")
+        with_weight(read_table(spark, data_dir, "article_records"), ["site_id", "author"])
         .groupBy("site_id", "author", story_of("url").alias("story_url"))
         .agg(
-            F.count_distinct("record_id").alias("records"),
+            F.sum("weight").alias("records"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )

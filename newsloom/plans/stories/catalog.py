@@ -1,5 +1,7 @@
 """Which stories exist: across all inputs, and across the addresses that one story has had."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from newsloom.functions.text import fingerprint, is_blank
 from newsloom.functions.times import epoch_micros, parse_iso
 from newsloom.operators.components import component_roots
 from newsloom.operators.documents import parse_documents
-from newsloom.operators.feed import story_sightings
+from newsloom.operators.feed import story_sightings, with_weight
 from newsloom.operators.running import with_group_min
 from newsloom.schemas import STORY_KEY
 from newsloom.sources.tables import read_table
@@ -25,18 +27,20 @@ def combined_story_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     files = parse_documents(read_table(spark, data_dir, "session_files"), record_type)
     envelopes = read_table(spark, data_dir, "session_envelopes")
     articles = F.arrays_zip(*(F.col("articles")[name].alias(name) for name in fields))
-    records = read_table(spark, data_dir, "article_records").select("record_id", "site_id", *fields).distinct()
-    sightings = (
-        files.select("site_id", F.inline("records"), F.lit("in_files").alias("input"))
-        .unionByName(envelopes.select("site_id", F.inline(articles), F.lit("in_envelopes").alias("input")))
-        .unionByName(records.select("site_id", *fields, F.lit("in_records").alias("input")))
-    )
-    sightings = with_computed(story_sightings(sightings), scraped_time=parse_iso("scraped_at"))
+    records = story_sightings(read_table(spark, data_dir, "article_records"))
+    inputs = {
+        "in_files": story_sightings(files.select("site_id", F.inline("records"), F.lit(1).alias("weight"))),
+        "in_envelopes": story_sightings(envelopes.select("site_id", F.inline(articles), F.lit(1).alias("weight"))),
+        "in_records": with_weight(records, STORY_KEY),
+    }
+    columns = [*STORY_KEY, "title", "scraped_at", "weight"]
+    labelled = [rows.select(*columns, F.lit(name).alias("input")) for name, rows in inputs.items()]
+    sightings = with_computed(reduce(DataFrame.unionByName, labelled), scraped_time=parse_iso("scraped_at"))
 
     gives_title = F.col("scraped_time").isNotNull() & ~is_blank("title")
     latest_first = F.struct((-epoch_micros("scraped_time")).alias("age"), "title")
     return sightings.groupBy(STORY_KEY).agg(
-        *(F.count_if(F.col("input") == name).alias(name) for name in ("in_files", "in_envelopes", "in_records")),
+        *(F.sum(F.when(F.col("input") == name, F.col("weight")).otherwise(0)).alias(name) for name in inputs),
         F.min("scraped_time").alias("first_scraped"),
         F.max("scraped_time").alias("last_scraped"),
         F.min(F.when(gives_title, latest_first))["title"].alias("title"),

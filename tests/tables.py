@@ -1,4 +1,4 @@
-"""Writing landed tables for a test, and reading results in a form that can be compared."""
+"""Making up rows and landed tables for a test, and reading results in a form that can be compared."""
 
 import json
 import math
@@ -69,6 +69,19 @@ def record(record_id: int, seconds: float = 0, **fields: object) -> dict:
     return delivery | article(record_id) | fields
 
 
+def fetch(fetch_id: int, kind: str, path: str, html: str, seconds: float = 0) -> dict:
+    """A page of crawl 1 on site 1 that is fetched that many seconds into ``MONDAY``."""
+    return {
+        "fetch_id": fetch_id,
+        "crawl_id": 1,
+        "site_id": 1,
+        "page_kind": kind,
+        "url": f"https://www.site1.test{path}",
+        "fetched_at": MONDAY + timedelta(seconds=seconds),
+        "html": html,
+    }
+
+
 def session_file(file_id: int, articles: list[dict], day: float = 0, **header: object) -> dict:
     """An envelope of site 1 that lands that many days after ``MONDAY``."""
     return {

@@ -70,8 +70,10 @@ def test_times_are_formatted_and_cut_without_the_session_zone(spark):
 
 
 def test_names_in_bylines(spark):
-    names = {"By Ka Lo": "Ka Lo", "ByKa  Lo": "Ka Lo", " Ka Lo": "Ka Lo", "By By Lo": "By Lo", "By Unknown": None,
-             "Unknown": None, "By Unknown Poet": "Unknown Poet", "By ": None, "": None, None: None}
+    names = {
+        "By Ka Lo": "Ka Lo", "ByKa  Lo": "Ka Lo", " Ka Lo": "Ka Lo", "By By Lo": "By Lo", "By Unknown": None,
+        "Unknown": None, "By Unknown Poet": "Unknown Poet", "By ": None, "": None, None: None,
+    }
     assert evaluate(spark, bylines.author_name("value"), names) == list(names.values())
     assert evaluate(spark, bylines.co_authors("value"), ["By A , B,A,, Unknown"]) == [["A", "B"]]
 

@@ -79,6 +79,8 @@ def test_very_long_pages_are_read_to_their_end(spark):
 
 
 def test_entities_are_decoded_once(spark):
-    texts = ["&amp;lt;", "&#38;amp;", "&#x1F680;&#128640;", "&#0039 x", "&eacute;&apos;", "&#146;", "&#0;", "&#xD800;",
-             "&#99999999999999999999;", "R&D &nosuch; & &#; &#x;"]
+    texts = [
+        "&amp;lt;", "&#38;amp;", "&#x1F680;&#128640;", "&#0039 x", "&eacute;&apos;", "&#146;", "&#0;", "&#xD800;",
+        "&#99999999999999999999;", "R&D &nosuch; & &#; &#x;",
+    ]
     assert evaluate(spark, html.decode_entities(F.col("value")), texts) == list(map(unescape, texts))

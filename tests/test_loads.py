@@ -152,8 +152,8 @@ def test_alignment_keeps_the_columns_and_names_refused_keys(spark, mixed_dir, wa
 
 
 def test_an_extra_field_that_a_record_lacks_reads_as_null(spark, land, warehouse):
-    extra_fields_load(spark, land(session_files=[session_file(1, [article(lang="en"), article()])]),
-                      output_dir=warehouse.root)
+    data_dir = land(session_files=[session_file(1, [article(lang="en"), article()])])
+    extra_fields_load(spark, data_dir, output_dir=warehouse.root)
     stored = warehouse.table("silver", "extended_articles").read()
     assert tuples(stored, "pos", "extra_fields.lang") == [(0, "en"), (1, None)]
 

@@ -42,9 +42,9 @@ def fail_to_publish(monkeypatch):
 def test_a_restart_repeats_only_the_interrupted_week(spark, land, warehouse, stop_at, finished):
     data_dir = land(session_files=[session_file(week, [article(), article()], day=7 * week) for week in range(3)])
     table = warehouse.table("silver", "articles")
+    files, sites = read_table(spark, data_dir, "session_files"), read_sites(spark, data_dir)
     with pytest.raises(LoadStopped):
-        load_pending_weeks(read_table(spark, data_dir, "session_files"), read_sites(spark, data_dir), table,
-                           stop_at=stop_at)
+        load_pending_weeks(files, sites, table, stop_at=stop_at)
     kept = table.folders()
     assert table.total() == 2 * finished
 
@@ -56,8 +56,8 @@ def test_a_restart_repeats_only_the_interrupted_week(spark, land, warehouse, sto
 
 def test_scheduled_loads_take_new_and_backdated_files_once(spark, land, warehouse):
     def load(*files):
-        return tuples(warehouse_load_incremental(spark, land(session_files=files), output_dir=warehouse.root,
-                                                 cutoffs=[datetime.max]))
+        data_dir = land(session_files=files)
+        return tuples(warehouse_load_incremental(spark, data_dir, output_dir=warehouse.root, cutoffs=[datetime.max]))
 
     first = session_file(1, [article()], day=5)
     assert load(first) == load(first) == [(1, 1, "loaded", 1, None)]

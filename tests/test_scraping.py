@@ -9,13 +9,7 @@ from newsloom.plans.scraping.graph import story_link_rank
 from newsloom.session import temporary_settings
 from newsloom.statements import statement
 from tests.awkward import site
-from tests.tables import HOT_KEY_SETTINGS, MONDAY, query, tuples
-
-
-def fetch(fetch_id, kind, path, html):
-    url = f"https://www.site1.test{path}"
-    return {"fetch_id": fetch_id, "crawl_id": 1, "site_id": 1, "page_kind": kind, "url": url, "fetched_at": MONDAY,
-            "html": html}
+from tests.tables import HOT_KEY_SETTINGS, MONDAY, fetch, query, tuples
 
 
 def listing(*numbers):

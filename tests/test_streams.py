@@ -1,6 +1,5 @@
 """Streams on a live inbox: every call starts from the checkpoint of the one before."""
 
-from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -12,7 +11,7 @@ from newsloom.streaming.feed import stream_hourly_quality, stream_new_stories
 from newsloom.streaming.loads import stream_warehouse_load
 from newsloom.streaming.pages import stream_link_page_match
 from tests.awkward import site
-from tests.tables import MONDAY, article, assert_same_rows, record, session_file, stated, tuples, write_rows
+from tests.tables import article, assert_same_rows, fetch, record, session_file, stated, tuples, write_rows
 
 HOUR = 3600
 STREAMS = [
@@ -34,18 +33,6 @@ def deliver(spark, land, output_dir, tmp_path):
     return run
 
 
-def fetch(fetch_id, seconds, kind, path, html):
-    return {
-        "fetch_id": fetch_id,
-        "crawl_id": 1,
-        "site_id": 1,
-        "page_kind": kind,
-        "url": f"https://www.site1.test{path}",
-        "fetched_at": MONDAY + timedelta(seconds=seconds),
-        "html": html,
-    }
-
-
 def test_a_story_is_announced_once(deliver):
     def announced(*records):
         return tuples(deliver(stream_new_stories, "article_records", *records), "story_url", "record_id")
@@ -85,12 +72,12 @@ def test_a_link_waits_across_restarts_for_its_page(deliver, warehouse):
         return tuples(deliver(stream_link_page_match, "crawl_pages", *fetches), "page_fetch_id", "description")
 
     matched = warehouse.table("silver", "matched_links")
-    too_early = fetch(1, -1, "article", "/story/a", "")
-    assert links(too_early, fetch(2, 0, "home", "/", "<a href=/story/a><a href=/story/b>")) == [(None, "")] * 2
+    too_early = fetch(1, "article", "/story/a", "", seconds=-1)
+    assert links(too_early, fetch(2, "home", "/", "<a href=/story/a><a href=/story/b>")) == [(None, "")] * 2
     assert matched.total() == 0
-    in_time = fetch(3, 600, "article", "/story/a#top", "<meta name=description content=Found>")
-    assert links(in_time, fetch(4, 600.000001, "article", "/story/b", "")) == [(None, ""), (3, "Found")]
-    assert links(fetch(5, 2 * HOUR, "article", "/story/c", "")) == [(None, ""), (3, "Found")]
+    in_time = fetch(3, "article", "/story/a#top", "<meta name=description content=Found>", seconds=600)
+    assert links(in_time, fetch(4, "article", "/story/b", "", seconds=600.000001)) == [(None, ""), (3, "Found")]
+    assert links(fetch(5, "article", "/story/c", "", seconds=2 * HOUR)) == [(None, ""), (3, "Found")]
     assert (matched.total(), warehouse.table("operations", "waiting_events").total()) == (2, 1)
 
 

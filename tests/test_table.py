@@ -88,6 +88,13 @@ def test_progress_outlives_the_table_object_and_ignores_repeats(warehouse, table
     assert (table.total(), table.position("nightly"), table.position("weekly")) == (2, 5, None)
 
 
+def test_merging_loads_into_one_keeps_rows_and_progress(table, things):
+    for number in range(2):
+        table.load(things((number, "a")), progress=Progress("nightly", number))
+    table.load(table.read(), "replace")
+    assert (len(table.folders()), table.total(), table.position("nightly")) == (1, 2, 1)
+
+
 def test_an_upsert_into_a_large_table_rewrites_only_the_loads_with_its_keys(table, things, monkeypatch):
     monkeypatch.setattr(table_module, "SMALL_TABLE_ROWS", 0)
     stored = things((1, "a"), (None, "no key"), (2, "b"), (2, "b again"), (3, "c"))
