@@ -32,7 +32,7 @@ def scrape_pace(spark: SparkSession, data_dir: str, *, slow_seconds: int = 10) -
     steps = materialize(steps.select("site_id", "micros").dropna(), "scrape-steps")
     totals = steps.groupBy("site_id").agg(
         F.count("*").alias("steps"),
-        F.avg("micros").alias("mean"),
+        (F.sum(F.col("micros").cast("decimal(19)")).cast("double") / F.count("*")).alias("mean"),
         F.max("micros").alias("max"),
         F.count_if(F.col("micros") > slow_seconds * MICROS_PER_SECOND).alias("slow_steps"),
     )

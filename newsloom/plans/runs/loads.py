@@ -102,4 +102,4 @@ def _load_routed(runs: DataFrame, data_dir: str, warehouse: Warehouse, run_time:
 
     requested = runs.groupBy(TARGET).agg(F.count("*").alias("runs"))
     passed = written.groupBy(TARGET).agg(F.count_if(F.col("pos") == 0).alias("passed_runs"))
-    return requested.join(passed, TARGET, "left").join(warehouse.totals(), TARGET, "left").fillna(0)
+    return requested.join(passed, TARGET, "left").fillna(0).join(warehouse.totals(runs), TARGET)

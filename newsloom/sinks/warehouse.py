@@ -1,5 +1,6 @@
 """A folder of tables, addressed by schema and table name."""
 
+import hashlib
 import uuid
 from urllib.parse import quote, unquote
 
@@ -25,6 +26,9 @@ TARGET = ["schema_name", "table_name"]
 # Starts the names of folders that are not schemas. In a schema's own name this character is escaped.
 _RESERVED = "@"
 
+# File systems take names of up to 255 bytes.
+_LONGEST_FOLDER_NAME = 200
+
 
 class NoTargetError(ValueError):
     """Neither a preferred nor a fallback warehouse is configured."""
@@ -41,7 +45,7 @@ class Warehouse:
         return Table(self.spark, "/".join([self.root, *folders]))
 
     def tables(self) -> dict[tuple[str, str], Table]:
-        """Every table of the warehouse by its schema and name."""
+        """Every table of the warehouse by its schema and name. A very long name appears as its digest."""
         root = SharedPath(self.spark, self.root)
         candidates = {
             (unquote(schema), unquote(name)): Table(self.spark, f"{self.root}/{schema}/{name}")
@@ -51,10 +55,11 @@ class Warehouse:
         }
         return {names: table for names, table in candidates.items() if table.exists()}
 
-    def totals(self) -> DataFrame:
-        """The ``TARGET`` columns and the ``table_total`` of rows for every table."""
+    def totals(self, targets: DataFrame) -> DataFrame:
+        """The ``table_total`` of rows for each distinct value of the ``TARGET`` columns; 0 for a missing table."""
         columns = pa.schema({"schema_name": pa.string(), "table_name": pa.string(), "table_total": pa.int64()})
-        totals = [dict(zip(columns.names, (*names, table.total()))) for names, table in self.tables().items()]
+        named = targets.select(TARGET).distinct().collect()
+        totals = [names.asDict() | {"table_total": self.table(*names).total()} for names in named]
         return self.spark.createDataFrame(pa.Table.from_pylist(totals, columns))
 
     def create_views(self) -> None:
@@ -95,5 +100,6 @@ def choose_warehouse(spark: SparkSession, preferred: str | None, fallback: str |
 
 
 def _folder_name(name: str) -> str:
-    """Escape a name, which may come from data, so that it cannot leave the warehouse or act as a glob."""
-    return quote(name, safe="").replace(".", "%2E")
+    """Escape a name, which may come from data, so that it cannot leave the warehouse, act as a glob or be too long."""
+    escaped = quote(name, safe="").replace(".", "%2E")
+    return escaped if len(escaped) <= _LONGEST_FOLDER_NAME else hashlib.sha256(name.encode()).hexdigest()

@@ -213,7 +213,7 @@ def _runs(random: Random) -> list[dict]:
                 "api_url": random.choice((None, None, "", "http://api.site1.test")),
                 "row_limit": random.choice((None, 0, -3, 20, 20, 1, 2, 2**40)),
                 "target_schema": random.choice((None, "", "silver", "Silver", "../up")),
-                "target_table": random.choice((None, "", "posts", "a b/*")),
+                "target_table": random.choice((None, "", "posts", "a b/*", "長" * 40)),
                 "use_hybrid": random.random() < 0.3,
                 "save_intermediate": random.random() < 0.5,
                 "file_id": random.choice((None, 7, 9999, *random.sample(range(1, 131), 5))),
