@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -138,3 +139,9 @@ def test_the_preferred_warehouse_wins_and_one_is_needed(spark):
 def test_intermediate_results_go_to_the_configured_folder(spark, things):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in file for file in materialize(things((1, "a")), "copy").inputFiles())
+
+
+def test_a_cluster_gets_no_temporary_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
