@@ -41,11 +41,12 @@ def parse_documents(files: DataFrame, record_type: str = ALL_KEYS) -> DataFrame:
         return F.when(F.col("_parsed.complete") & (F.size(values) == 1), F.get(values, 0))
 
     envelope, bare_list = sole(ENVELOPE), sole(BARE_LIST)
+    records = F.array_compact(F.coalesce(envelope["articles"], bare_list))
     return parsed.select(
         *files.columns,
         F.when(envelope.isNotNull(), ENVELOPE).when(bare_list.isNotNull(), BARE_LIST).alias("shape"),
         *(envelope[name].alias(name) for name in SESSION_HEADER),
-        F.array_compact(F.coalesce(envelope["articles"], bare_list)).alias("records"),
+        (_without_repeated_keys(records) if record_type == ALL_KEYS else records).alias("records"),
     )
 
 
@@ -71,6 +72,22 @@ def _parse(payload: Column, record_type: str) -> Column:
     )
 
 
+def _without_repeated_keys(records: Column) -> Column:
+    """Give a key that a record has twice its last value, as parsing into a struct does. A parsed map keeps both."""
+
+    def distinct_keys(record: Column) -> Column:
+        return F.array_distinct(F.map_keys(record))
+
+    def rebuild(record: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            return F.element_at(F.filter(F.map_entries(record), lambda entry: entry["key"] == key), -1)["value"]
+
+        return F.map_from_arrays(distinct_keys(record), F.transform(distinct_keys(record), last_value))
+
+    has_repeats = F.exists(records, lambda record: F.size(distinct_keys(record)) < F.size(record))
+    return F.when(has_repeats, F.transform(records, rebuild)).otherwise(records)
+
+
 def is_readable() -> Column:
     return F.col("shape").isNotNull()
 

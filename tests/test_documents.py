@@ -35,6 +35,14 @@ def test_a_value_of_the_wrong_type_does_not_spoil_the_document(spark, record_typ
     assert tuples(documents) == [(0, "bare_list", 1), (1, "envelope", 1), (2, "envelope", 0)]
 
 
+def test_a_repeated_key_has_its_last_value(spark):
+    payloads = ['[{"url": "first", "title": "gone", "url": "last", "title": null}, {"url": "only"}]']
+    assert tuples(parse(spark, payloads).select(F.to_json("records"))) == [
+        ('[{"url":"last","title":null},{"url":"only"}]',)
+    ]
+    assert tuples(parse(spark, payloads, ARTICLE_TYPE), "records.url") == [(["last", "only"],)]
+
+
 @pytest.mark.parametrize("limit, taken", [(None, 25), (3, 3), (0, 20), (-1, 20), (2**40, 25)])
 def test_row_limit(spark, limit, taken):
     documents = parse(spark, [session_file(1, [article(number) for number in range(25)])["payload"]])
