@@ -27,5 +27,5 @@ SELECT
     first(title ORDER BY scraped_time DESC, title)
         FILTER (scraped_time IS NOT NULL AND regexp_matches(title, '[^\t-\r\x1c-\x1f\x85\pZ]')) AS title
 FROM timed
-WHERE story_url <> ''
+WHERE length(story_url) > 0
 GROUP BY ALL

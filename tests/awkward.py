@@ -14,6 +14,19 @@ from tests.tables import MONDAY
 KNOWN_SITES = (1, 2, 3, 4)
 DELIVERING_SITES = (1, 1, 1, 2, 3, 99)
 
+OPTIONAL_COLUMNS = {
+    "sites": (),
+    "crawls": ("finished_at",),
+    "crawl_pages": ("html",),
+    "session_files": ("payload",),
+    "session_envelopes": ("session_id", "session_timestamp", "articles_count", "articles"),
+    "article_records": ("session_id", *ARTICLE.fields),
+    "checkpoint_files": ("payload",),
+    "flow_runs": ("api_url", "row_limit", "target_schema", "target_table", "file_id"),
+    "posts": ("user_id", "title", "body"),
+    "story_labels": ("section_name",),
+}
+
 TITLES = (
     None, "", " ", "\xa0\u3000", "\u200b", "Rain Again", "RAIN  again", " rain\u2003Again\n", "Sun Returns",
     "AI's climate: AI, airlines & security", "Café 東京 ١٢ x_y", "🚀 lift-off", "～ wave", 'Say "no"\\\t\x1c\x85now',
@@ -91,6 +104,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def barren_tables() -> dict[str, list[dict]]:
+    """Tables that have rows, but nothing in any column that may be null, so that jobs run dry halfway."""
+    return {
+        name: [{column: row[column] for column in row if column not in OPTIONAL_COLUMNS[name]} for row in rows]
+        for name, rows in awkward_tables(seed=2).items()
+    }
+
+
 def site(site_id: int) -> dict:
     return {
         "site_id": site_id,

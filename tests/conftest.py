@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from newsloom.session import build_session, temporary_settings
 from newsloom.sinks.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, barren_tables
 from tests.tables import HOT_KEY_SETTINGS, write_tables
 
 
@@ -45,6 +45,11 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def barren_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("barren"), **barren_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

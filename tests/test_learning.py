@@ -121,5 +121,5 @@ def test_one_story_is_enough_for_a_topic(spark, land):
 
 
 @pytest.mark.parametrize("job", [classify_story_sections, suggest_unknown_authors, cluster_story_topics])
-def test_no_stories_give_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_no_stories_give_no_rows(spark, empty_dir, barren_dir, job):
+    assert job(spark, empty_dir).collect() == job(spark, barren_dir).collect() == []

@@ -104,5 +104,5 @@ def test_link_rank_is_within_one_percent_of_the_exact_solution(spark, request, t
     np.testing.assert_allclose([row[3] for row in ranked], exact, rtol=0.01)
 
 
-def test_link_rank_of_no_pages(spark, empty_dir):
-    assert story_link_rank(spark, empty_dir).collect() == []
+def test_link_rank_of_no_pages(spark, empty_dir, barren_dir):
+    assert story_link_rank(spark, empty_dir).collect() == story_link_rank(spark, barren_dir).collect() == []

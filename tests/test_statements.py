@@ -42,20 +42,20 @@ class Case(NamedTuple):
 
 CASES = [
     *(Case(job, "awkward", hot_keys=True) for job in JOBS_THAT_SPLIT_HOT_KEYS),
-    *(Case(job, tables) for tables in ("sample", "awkward") for job in STATED_JOBS),
+    *(Case(job, tables) for tables in ("sample", "awkward", "barren") for job in STATED_JOBS),
     *(Case(job, "empty") for job in STATED_JOBS if job not in JOBS_THAT_REFUSE_EMPTY_INPUT),
 ]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, sample_dir, awkward_dir, barren_dir, empty_dir):
     """Starts all selected cases side by side, since one job on such small tables keeps barely one core busy."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "barren": barren_dir, "empty": empty_dir}
 
     def compare(case):
         session, data_dir = spark.newSession(), folders[case.tables]
         expected = stated(data_dir, case.job)
-        assert expected.num_rows > 0 or case.tables == "empty"
+        assert expected.num_rows > 0 or case.tables in ("barren", "empty")
         with temporary_settings(session, HOT_KEY_SETTINGS if case.hot_keys else {}):
             assert_same_rows(STATED_JOBS[case.job](session, data_dir).drop("processed_at"), expected)
 
