@@ -3,12 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 # Words are separated by these six characters only; other Unicode spaces belong to a word.
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -40,3 +34,8 @@ def whole_row() -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the document's id, as text, leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def lottery(*columns: str) -> Column:
+    """A number from 0 to 1 that depends only on those columns, for samples that are the same in every run."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**53)) / 2**53

@@ -1,13 +1,20 @@
-"""The corpus operators applied to whole landed tables with their production settings, one report row per input row."""
+"""The corpus operators applied to whole landed tables with their production settings, as compact reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.corpus import read_corpus_table
+from newsloom.llm.corpus import in_fold, read_corpus_table
 from newsloom.llm.exact_duplicates import exact_duplicate_groups
+from newsloom.llm.language import identify_languages, train_language_model
 from newsloom.llm.mixing import plan_mix
+from newsloom.llm.near_duplicates import near_duplicate_groups
+from newsloom.llm.packing import pack_pieces, tokenise_into_pieces
 from newsloom.llm.quality import BASE_POLICY, ablations, apply_policy, build_ledger
+from newsloom.llm.secret_scan import BASE_RULES, scan_secrets
 from newsloom.llm.substrings import remove_repeated_substrings
+from newsloom.llm.toxicity import score_toxicity, train_toxicity_model
+from newsloom.llm.warc import read_archives, resolve_revisits, write_archives
+from newsloom.storage import new_folder
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +23,36 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 5-word shingles are 85% alike or more, directly or through others."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter of the documents is held out of training, to measure accuracy."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say where each piece of each document lies in the training sequences."""
+    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Pack documents with a checksum in place of each piece's ids, which then need not be stored or shuffled."""
+    return pack_pieces(tokenise_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity. A third of the documents is held out of training, to measure accuracy."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(1, 3)
+    scores = score_toxicity(docs, train_toxicity_model(docs.where(~held_out), labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's measurements, the rules that it fails, and the verdict of the standard policy."""
     verdicts = apply_policy(build_ledger(read_corpus_table(spark, data_dir, "documents")))
@@ -36,6 +73,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus_table(spark, data_dir, "documents")).drop("positions")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages with each large payload stored once, and list the records as they are read back."""
+    archives = output_dir or new_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), archives)
+    records = resolve_revisits(read_archives(spark, archives))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document has secrets, with counts and a digest of those that the base rules find."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each document the one that stays of all that equal it but for white space."""
     return exact_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))

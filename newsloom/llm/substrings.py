@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.corpus import ids_and_texts
-from newsloom.llm.words import Words, covered_by, is_run_start, offsets_of, owners_of, scramble, window_hashes
+from newsloom.llm.words import Words, as_lists, covered_by, is_run_start, offsets_of, owners_of, scramble, window_hashes
 from newsloom.storage import materialize, materialize_measured
 
 WINDOW_WORDS = 20
@@ -40,6 +40,7 @@ BLOCKS_PER_BUCKET = 3
 # Short fingerprints have this many bits more than it takes to number the bytes of the corpus.
 SPARE_BITS = 5
 
+_QUESTIONS = "bucket long, block long, keys binary"
 _ANSWERS = "block long, keys binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -63,7 +64,7 @@ def remove_repeated_substrings(
         repeated, level = _repeated_keys(blocks, level, repeated), level.extended(min(2 * level.length, window))
     level = level.with_full_keys()
 
-    firsts = _per_block(blocks, repeated, level.first_occurrences, f"bucket long, {_ANSWERS}, checks binary, ids binary")
+    firsts = _per_block(blocks, repeated, level.first_occurrences, f"{_QUESTIONS}, checks binary, ids binary")
     preceded = firsts.groupBy("bucket").applyInArrow(_answer_preceded, _ANSWERS)
     result = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>"
     return _per_block(blocks, preceded, level.remove_later_windows, result)
@@ -108,7 +109,7 @@ def _per_block(blocks: DataFrame, answers: DataFrame | None, step, schema: str)
 
 
 def _repeated_keys(blocks: DataFrame, level: "_Level", repeated_halves: DataFrame | None) -> DataFrame:
-    asked = _per_block(blocks, repeated_halves, level.candidate_keys, f"bucket long, {_ANSWERS}")
+    asked = _per_block(blocks, repeated_halves, level.candidate_keys, _QUESTIONS)
     return asked.groupBy("bucket").applyInArrow(_answer_repeated, _ANSWERS)
 
 
@@ -238,12 +239,11 @@ def _spans(words: Words, marked: np.ndarray) -> pa.Array:
     firsts = np.flatnonzero(is_run_start(positions - np.arange(len(positions))) | is_run_start(owners))
     starts = positions[firsts] - words.offsets[owners[firsts]]
     spans = pa.StructArray.from_arrays([starts, starts + np.diff(firsts, append=len(positions))], ["start", "end"])
-    per_text = np.bincount(owners[firsts], minlength=len(words.counts))
-    return pa.ListArray.from_arrays(offsets_of(per_text).astype(np.int32), spans)
+    return as_lists(spans, offsets_of(np.bincount(owners[firsts], minlength=len(words.counts))))
 
 
 def _pack(runs: Iterator[np.ndarray]) -> pa.Array:
-    """Compress runs of 64-bit numbers. Bytes of the same significance are put together, so small numbers cost little."""
+    """Compress runs of 64-bit numbers. Bytes of equal significance go together, so small numbers cost little."""
     compressor = zstandard.ZstdCompressor(level=1)
     return pa.array([compressor.compress(run.view(np.uint8).reshape(-1, 8).T.tobytes()) for run in runs], pa.binary())
 

@@ -37,6 +37,15 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts between the offsets, without copying the bytes."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of those lengths starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -129,4 +138,4 @@ class Words:
     def joined(self, keep: np.ndarray) -> pa.Array:
         """The marked words of each text, joined by one space."""
         words = self.vocabulary.take(self.codes[keep]).cast(pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(keep)[self.offsets].astype(np.int32), words), " ")
+        return pc.binary_join(as_lists(words, offsets_of(keep)[self.offsets]), " ")
