@@ -104,7 +104,7 @@ def _word_edges(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     following[offsets[offsets > 0] - 1] = _UNKNOWN
     before_visible = (following == _LETTER) | (following >= _OTHER_ASCII)
     lone_break = (kinds == _BREAK) & before_visible
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut = np.zeros(len(kinds) + 1, bool)
     is_cut[:-1] = lone_break | (kinds == _SPACE) & before_visible
     is_cut[1:] |= lone_break | (kinds == _LETTER) & (following >= _SPACE) & (following <= _OTHER_ASCII)
     is_cut[offsets] = True
