@@ -1,79 +1,76 @@
-"""A naive Bayes text classifier whose model is a table, so that it can have any number of labels and terms.
+"""Two naive Bayes classifiers over arrays of distinct ``terms``. In both, every term of every text counts.
 
-MLlib's classifiers hold a dense matrix of labels by terms, which rules out a label per author. This model only keeps
-the terms that are typical of a label. Everyday words then point to no label and no term points to more than five, so
-scoring takes time in proportion to the text, however many labels there are.
+For a few labels, MLlib's model of hashed terms predicts without a shuffle. It is a dense matrix of labels by terms,
+though, which rules out a label per author. For that, the model is a table of the pairs of term and label that occur.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.storage import materialize, materialize_measured
 
-# A term is typical of a label if two of its texts have it, if those are a fifth of the group's texts that do, and if
-# a G-test at the 5% level finds it more common there than elsewhere.
-MINIMUM_TEXTS = 2
-MINIMUM_SHARE = 0.2
-MINIMUM_G = 3.84
+HASHED_TERMS = 2**18
+TERM_SMOOTHING = 2.0
 
 # A label's rate for a term is pulled towards the rate elsewhere, as if it had this many more average texts.
 SMOOTHING_TEXTS = 5
 
-# Every text is given this term, which no real one equals. Its count is the number of texts.
-_ANY_TEXT = ""
+# The odds, before any evidence, against a term having anything to do with a label.
+ODDS_AGAINST = 30
 
 
-def train(examples: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Learn from ``label`` and the array ``terms``. Each of the ``groups`` has its own set of labels.
+def predict_among_few(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    """Learn the ``label`` of the examples, and replace the ``terms`` of the texts as ``predict_among_many`` does.
 
-    The model has a ``weight`` (a log likelihood ratio) per group, term and label, beside the label's ``texts``.
+    This is complement naive Bayes, which copes best with labels of uneven size.
     """
-    is_total = F.col("term") == _ANY_TEXT
-    counts = _with_terms(examples).groupBy(*groups, "label", "term").agg(F.count("*").alias("hits"))
-    counts, all_texts = materialize_measured(counts, "term-counts", F.sum(F.when(is_total, F.col("hits"))))
-
-    in_group = counts.groupBy(*groups, "term").agg(F.sum("hits").alias("group_hits"))
-    overall = counts.groupBy("term").agg(F.sum("hits").alias("term_hits"))
-    labels = counts.where(is_total).select(*groups, "label", F.col("hits").alias("texts"))
-    hits, texts, term_hits = F.col("hits"), F.col("texts"), F.col("term_hits")
-    expected = texts / all_texts * term_hits
-    rate_elsewhere = (term_hits - hits + 1) / (all_texts - texts + 2)
-    rate = (hits + SMOOTHING_TEXTS * rate_elsewhere) / (texts + SMOOTHING_TEXTS)
-    evidence = (
-        counts.where(~is_total & (hits >= MINIMUM_TEXTS))
-        .join(in_group, [*groups, "term"])
-        .where(hits >= MINIMUM_SHARE * F.col("group_hits"))
-        .join(overall, "term")
-        .join(labels, [*groups, "label"])
-        .where((hits > expected) & (2 * (hits * F.log(hits / expected) - hits + expected) >= MINIMUM_G))
-        # Decimals add up to the same sum in any order, so equal texts get equal predictions.
-        .select(*groups, "term", "label", "texts", F.log(rate / rate_elsewhere).cast("decimal(8, 4)").alias("weight"))
-    )
-    # Among labels without evidence only the commonest can win, so it alone is a candidate for every text.
-    commonest = labels.groupBy(*groups).agg(
-        F.lit(_ANY_TEXT).alias("term"),
-        F.min_by("label", F.struct(-texts, "label")).alias("label"),
-        F.max("texts").alias("texts"),
-        F.lit(0).alias("weight"),
-        F.sum("texts").alias("group_texts"),
+    numbering = StringIndexer(inputCol="label", outputCol="number").fit(examples)
+    labels = F.lit(numbering.labels).cast("array<string>")
+    number, confidence = F.lit(0), F.when(F.size(labels) == 1, 1.0)
+    scored = texts
+    if len(numbering.labels) > 1:
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
+        learner = NaiveBayes(labelCol="number", smoothing=TERM_SMOOTHING, modelType="complement")
+        scored = learner.fit(hashing.transform(numbering.transform(examples))).transform(hashing.transform(texts))
+        number, confidence = F.col("prediction").cast("int"), F.array_max(vector_to_array("probability"))
+    return scored.select(
+        *texts.drop("terms").columns,
+        F.get(labels, number).alias("prediction"),
+        F.round(confidence, 6).alias("confidence"),
+        F.get(labels, 0).alias("baseline"),
     )
-    return materialize(evidence.unionByName(commonest, allowMissingColumns=True), "classifier")
 
 
-def predict(texts: DataFrame, model: DataFrame, groups: Sequence[str]) -> DataFrame:
+def predict_among_many(examples: DataFrame, texts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Replace ``terms`` by the likeliest ``prediction``, its ``confidence``, and the commonest label as ``baseline``.
 
-    The other columns must identify a text. All three are null if the model has no label for the text's group.
+    Each of the ``groups`` has its own labels, and all three are null in a group without examples. The other columns
+    must identify a text. The model has one row per group and term, so Spark can split the join of a frequent term, and
+    its labels are added up within each task before anything more is shuffled.
     """
-    identity = [name for name in texts.columns if name != "terms"]
+    labels = examples.groupBy(*groups, "label").agg(F.count("*").alias("texts"))
+    labels, all_texts = materialize_measured(labels, "labels", F.zeroifnull(F.sum("texts")))
+    model = materialize(_term_weights(examples, labels, all_texts, groups), "classifier")
+    commonest = labels.groupBy(*groups).agg(
+        F.min_by("label", F.struct(-F.col("texts"), "label")).alias("label"),
+        F.max("texts").alias("texts"),
+        F.sum("texts").alias("group_texts"),
+    )
+
+    identity = texts.drop("terms").columns
+    evidence = _by_term(texts).join(model, [*groups, "term"]).select(*identity, F.inline("weights"))
+    # Among labels without evidence only the commonest can win, so it alone is a candidate for every text.
+    priors = texts.select(identity).join(materialize(commonest, "priors"), list(groups), "left")
     candidates = (
-        _with_terms(texts)
-        .join(model, [*groups, "term"], "left")
-        .where(F.col("label").isNotNull() | (F.col("term") == _ANY_TEXT))
+        evidence.unionByName(priors, allowMissingColumns=True)
         .groupBy(*identity, "label", "texts")
-        .agg((F.log("texts") + F.sum("weight")).alias("score"), F.max("group_texts").alias("group_texts"))
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.max("group_texts").alias("group_texts"))
+        .withColumn("score", F.log("texts") + F.col("weight"))
         .withColumn("best", F.max("score").over(Window.partitionBy(identity)))
     )
     without_evidence = (F.max("group_texts") - F.sum("texts")) * F.exp(-F.max("score"))
@@ -84,5 +81,25 @@ def predict(texts: DataFrame, model: DataFrame, groups: Sequence[str]) -> DataFr
     )
 
 
-def _with_terms(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("term", F.explode(F.array_union("terms", F.array(F.lit(_ANY_TEXT))))).drop("terms")
+def _term_weights(examples: DataFrame, labels: DataFrame, all_texts: int, groups: Sequence[str]) -> DataFrame:
+    """Per group and term, the ``weights`` of all labels that it occurs with.
+
+    A weight is a log likelihood ratio, times the probability that the term's rate under the label is no accident.
+    """
+    counts = materialize(_by_term(examples).groupBy(*groups, "label", "term").agg(F.count("*").alias("hits")), "terms")
+    hits, texts = F.col("hits"), F.col("texts")
+    rate_elsewhere = (F.col("term_hits") - hits + 1) / (all_texts - texts + 2)
+    rate, expected = (hits + SMOOTHING_TEXTS * rate_elsewhere) / (texts + SMOOTHING_TEXTS), texts * rate_elsewhere
+    surprise = hits * F.log(hits / expected) - hits + expected
+    weight = F.log(rate / rate_elsewhere) / (1 + ODDS_AGAINST * F.exp(-surprise))
+    return (
+        counts.join(counts.groupBy("term").agg(F.sum("hits").alias("term_hits")), "term")
+        .join(labels, [*groups, "label"])
+        .groupBy(*groups, "term")
+        # Decimals add up to the same sum in any order, so equal texts get equal predictions.
+        .agg(F.collect_list(F.struct("label", "texts", weight.cast("decimal(8, 4)").alias("weight"))).alias("weights"))
+    )
+
+
+def _by_term(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("term", F.explode("terms")).drop("terms")

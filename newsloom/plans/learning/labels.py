@@ -1,8 +1,9 @@
 """Predicting a story's author or section from its text. Models learn from earlier stories and are judged on later."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from newsloom.functions.binding import with_computed
 from newsloom.functions.bylines import author_name
 from newsloom.functions.text import terms
 from newsloom.functions.times import time_literal
-from newsloom.operators.classifier import predict, train
+from newsloom.operators.classifier import predict_among_few, predict_among_many
 from newsloom.operators.feed import first_received, story_sightings
 from newsloom.schemas import STORY_KEY
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, Warehouse
@@ -38,7 +39,8 @@ def suggest_unknown_authors(
         F.min_by(F.struct("title", "description", "received_at"), "record_id").alias("first"),
     )
     stories = stories.select(*STORY_KEY, "known", "first.*")
-    suggestions = _predict_held_out(stories, ["site_id"], cutoff, Warehouse(spark, output_dir), "story_authors")
+    per_site = partial(predict_among_many, groups=["site_id"])
+    suggestions = _predict_held_out(stories, per_site, cutoff, Warehouse(spark, output_dir), "story_authors")
     return suggestions.withColumnsRenamed({"known": "known_author", "prediction": "suggested_author"})
 
 
@@ -59,21 +61,25 @@ def classify_story_sections(
     records = story_sightings(read_table(spark, data_dir, "article_records"))
     stories = first_received(records, ["story_url"], "title", "description", "received_at")
     stories = stories.join(labels, "story_url", "left")
-    sections = _predict_held_out(stories, [], cutoff, Warehouse(spark, output_dir), "story_sections")
+    sections = _predict_held_out(stories, predict_among_few, cutoff, Warehouse(spark, output_dir), "story_sections")
     return sections.withColumnsRenamed({"known": "labelled_section", "prediction": "predicted_section"})
 
 
 def _predict_held_out(
-    stories: DataFrame, groups: Sequence[str], cutoff: datetime, warehouse: Warehouse, name: str
+    stories: DataFrame,
+    predict: Callable[[DataFrame, DataFrame], DataFrame],
+    cutoff: datetime,
+    warehouse: Warehouse,
+    name: str,
 ) -> DataFrame:
     """Train on the stories with a ``known`` label from before ``cutoff``; store and score predictions for the rest."""
     texts = stories.withColumn("terms", F.array_distinct(terms("title", "description"))).drop("title", "description")
     texts = materialize(texts, "story-terms")
     is_training = F.col("known").isNotNull() & (F.col("received_at") < time_literal(cutoff))
-    model = train(texts.where(is_training).withColumnRenamed("known", "label"), groups)
+    examples = texts.where(is_training).withColumnRenamed("known", "label")
 
     predictions = warehouse.table(PREDICTIONS_SCHEMA, name)
-    predictions.load(predict(texts.where(~is_training).drop("received_at"), model, groups), "replace")
+    predictions.load(predict(examples, texts.where(~is_training).drop("received_at")), "replace")
     _report_accuracy(predictions.read(), warehouse, name)
     return predictions.read().drop("baseline")
 

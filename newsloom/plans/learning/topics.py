@@ -1,9 +1,10 @@
 """Topics found in the text of stories, without labels."""
 
-import math
+import logging
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,22 +16,25 @@ from newsloom.operators.feed import first_received, story_sightings
 from newsloom.sources.tables import read_table
 from newsloom.storage import materialize
 
+log = logging.getLogger(__name__)
+
 TERMS_PER_TOPIC = 10
-ITERATIONS = 10
+HASHED_TERMS = 2**16
+
+# A term has half its weight when this share of the stories has it.
+HALF_WEIGHT_SHARE = 0.004
 
-# Every story is given this term, which no real one equals. Its count is the number of stories, and its slight weight
-# gives a story without any known term the non-zero vector that the cosine needs.
-_ANY_STORY = ""
+# k-means has converged when no centre moves by more than the square of this, as a cosine distance.
+TOLERANCE = 0.01
+MAX_ITERATIONS = 1000
 
 
-def cluster_story_topics(
-    spark: SparkSession, data_dir: str, *, topics: int = 8, vocabulary_size: int = 1000, seed: int = 0
-) -> DataFrame:
+def cluster_story_topics(spark: SparkSession, data_dir: str, *, topics: int = 8, seed: int = 0) -> DataFrame:
     """Group all stories into ``topics`` by the terms of their first title and description, and name each topic.
 
-    Stories are clustered by k-means with the cosine distance, on the ``vocabulary_size`` most widespread terms weighted
-    by inverse frequency. Rarer terms say who wrote a story more than what it is about. Another ``seed`` starts from
-    other stories, and may find other topics.
+    Stories are clustered by k-means with the cosine distance until it converges. Every term counts, weighted by its
+    inverse frequency; the rarest are damped, since they say who wrote a story more than what it is about. Another
+    ``seed`` starts from other stories, and may find other topics.
     """
     records = story_sightings(read_table(spark, data_dir, "article_records"))
     texts = first_received(records, ["story_url"], "title", "description")
@@ -38,24 +42,26 @@ def cluster_story_topics(
         "story_url", list_size("all_terms").alias("term_count"), F.array_distinct("all_terms").alias("terms")
     )
     stories = materialize(stories.where(F.col("term_count") > 0), "story-terms")
-    clustered = _with_topic(stories, topics, vocabulary_size, seed)
+    clustered = _with_topic(stories, topics, seed)
     # The names are one short row per topic, whatever the size of the data.
     named = clustered.join(F.broadcast(_topic_terms(clustered)), "topic", "left")
     return named.select("story_url", "term_count", "topic", "topic_terms")
 
 
-def _with_topic(stories: DataFrame, topics: int, vocabulary_size: int, seed: int) -> DataFrame:
-    marked = stories.withColumn("marked_terms", F.array_append("terms", _ANY_STORY))
-    spread = marked.select(F.explode("marked_terms").alias("term")).groupBy("term").count()
-    stories_by_term = dict(spread.orderBy(F.desc("count"), "term").take(vocabulary_size + 1))
-    if not stories_by_term:
+def _with_topic(stories: DataFrame, topics: int, seed: int) -> DataFrame:
+    n_stories = stories.count()
+    if not n_stories:
         return stories.withColumn("topic", F.lit(0).cast("bigint"))
 
-    rarity = [math.log((stories_by_term[_ANY_STORY] + 1) / count) for count in stories_by_term.values()]
-    presence = CountVectorizerModel.from_vocabulary(list(stories_by_term), "marked_terms", "presence")
-    weighting = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="presence", outputCol="features")
-    vectors = weighting.transform(presence.transform(marked))
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed).fit(vectors)
+    hashed = HashingTF(inputCol="terms", outputCol="presence", numFeatures=HASHED_TERMS, binary=True).transform(stories)
+    rarity = IDF(inputCol="presence", outputCol="rarity").fit(hashed).idf.toArray()
+    # The first addend gives a story that has only terms of all stories the non-zero vector that the cosine needs.
+    weights = (1 / n_stories + rarity) / (1 + (HALF_WEIGHT_SHARE * np.exp(rarity)) ** 2)
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="presence", outputCol="features")
+    vectors = weighting.transform(hashed)
+    model = KMeans(k=topics, distanceMeasure="cosine", tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=seed).fit(vectors)
+    if model.summary.numIter == MAX_ITERATIONS:
+        log.warning("The topics were still changing after %d iterations", MAX_ITERATIONS)
     return model.transform(vectors).select(*stories.columns, F.col("prediction").cast("bigint").alias("topic"))
 
 

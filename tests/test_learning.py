@@ -83,6 +83,18 @@ def test_suggestions_come_only_from_the_site_and_from_earlier_stories(spark, lan
     assert [confidence is None for *_, confidence in tuples(suggestions)] == [False, False, True]
 
 
+@pytest.mark.parametrize("job", [classify_story_sections, suggest_unknown_authors])
+def test_a_term_seen_once_and_a_term_of_six_labels_both_count(spark, land, job):
+    texts = [(f"L{n % 6}", f"shared own{n % 6}") for n in range(24)] + [("Rare", f"odd{n}") for n in range(4)]
+    texts += [(f"Usual{n % 12}", f"usual{n % 12}") for n in range(60)] + [("Smallest", "tiny")]
+    training = [story(n, text, author=label) for n, (label, text) in enumerate(texts)]
+    labels = [{"label_id": n, "url": f"u{n}", "section_name": label} for n, (label, _) in enumerate(texts)]
+    asked = [story(n, text, AFTER_TRAINING) for n, text in enumerate(["odd0", "shared", "unseen"], start=100)]
+    data_dir = land(article_records=training + asked, story_labels=labels)
+    rare, shared, unseen = (prediction for *_, prediction, _ in tuples(job(spark, data_dir)))
+    assert rare == "Rare" != unseen and shared.startswith("L")
+
+
 def test_without_labels_no_section_is_predicted(spark, land):
     assert tuples(classify_story_sections(spark, land(article_records=[story(1, "x")]))) == [("u1", None, None, None)]
 
@@ -115,6 +127,13 @@ def test_topics_follow_the_sections_that_editors_gave(spark, sample_dir):
     assert agreeing >= 0.45 * sum(counts.total() for counts in sections.values())
 
 
+def test_the_rarest_terms_still_tell_topics_apart(spark, land):
+    everyday = " ".join(f"word{number}" for number in range(1500))
+    data_dir = land(article_records=[story(number, f"{everyday} rare{number % 2}") for number in range(6)])
+    topics = [topic for _, _, topic, _ in tuples(cluster_story_topics(spark, data_dir, topics=2))]
+    assert topics in ([0, 1] * 3, [1, 0] * 3)
+
+
 def test_one_story_is_enough_for_a_topic(spark, land):
     data_dir = land(article_records=[story(1, "Only only"), story(2, "?!")])
     assert tuples(cluster_story_topics(spark, data_dir)) == [("u1", 2, 0, ["only"])]
