@@ -4,4 +4,11 @@
 readers and writers. ``plans`` and ``streaming`` compose them into the jobs that ``python -m newsloom`` runs.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the Python code that they run, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from newsloom.operators.documents import effective_limit
 from newsloom.operators.pages import ARTICLE_PAGE, CATEGORY, HOME
 from newsloom.operators.scraper import FETCH_CAP, MINIMUM_ARTICLES, discover_links
 from newsloom.plans.runs.cache import CACHE_SECONDS
-from newsloom.sources.browser import render_page
+from newsloom.sources.browser import open_browser
 from newsloom.sources.files import UNKNOWN_SITE
-from newsloom.sources.http import Download, download_text, fetch_urls
+from newsloom.sources.http import Download, download_json, download_text, fetch_urls
 from newsloom.sources.tables import read_table
 from newsloom.storage import SharedPath, new_folder
 
@@ -42,8 +43,8 @@ def live_page_fetch(
     """Crawl every site once, append to ``crawls`` and ``crawl_pages`` in ``output_dir``, and return the new pages.
 
     Only what the scraper will use is fetched: the category page if the home page has fewer than ``minimum`` links, and
-    the pages of the first ``cap`` links. A failed load is landed without html. With ``render``, home and category
-    pages are scrolled in a browser; article pages are always taken as served, since only their meta tags are read.
+    the pages of the first ``cap`` links. A failed load is landed without html. With ``render``, all pages are
+    loaded and scrolled in a browser.
     """
     output_dir = output_dir or new_folder(spark, "landing")
     crawls = read_table(spark, data_dir, "sites").withColumn("started_at", time_literal(datetime.now()))
@@ -51,10 +52,8 @@ def live_page_fetch(
 
     def fetch(kind: str, requests: DataFrame, url: str) -> DataFrame:
         wanted = requests.select("crawl_id", "site_id", without_fragment(url).alias("url")).distinct()
-        if kind == ARTICLE_PAGE:
-            responses = fetch_urls(wanted, ARTICLE_TIMEOUT, download=download)
-        else:
-            responses = fetch_urls(wanted, INDEX_TIMEOUT, download=render_page if render else download)
+        timeout = ARTICLE_TIMEOUT if kind == ARTICLE_PAGE else INDEX_TIMEOUT
+        responses = fetch_urls(wanted, timeout, download=download, browser=open_browser if render else None)
         return responses.select(
             F.xxhash64("crawl_id", F.lit(kind), "url").alias("fetch_id"),
             "crawl_id",
@@ -93,8 +92,9 @@ def api_fetch_with_retries(
 
     A run that names no API means ``default_url``. Runs with the same url and limit share a request, and none is sent if
     its answer was landed within the last ``cache_seconds``. A request may take ``timeout`` seconds, and is tried again
-    after each of the ``retry_delays``. Runs do not say which site an API serves, so the files are landed as those of an
-    unknown site. Returns for each run the attempts made, and the id of its file or the last error.
+    after each of the ``retry_delays`` if it fails or its answer is no complete JSON. Runs do not say which site an API
+    serves, so the files are landed as those of an unknown site. Returns for each run the attempts made, and the id of
+    its file or the last error.
     """
     output_dir = output_dir or new_folder(spark, "landing")
     landing = SharedPath(spark, f"{output_dir}/session_files.parquet")
@@ -109,7 +109,8 @@ def api_fetch_with_retries(
     api = F.when(F.col("api_url") != "", F.col("api_url")).otherwise(default_url)
     url = F.concat(api, F.lit(ARTICLES_ENDPOINT), effective_limit("row_limit"))
     runs = read_table(spark, data_dir, "flow_runs").select("run_id", url.alias("url"))
-    responses = fetch_urls(runs.select("url").distinct().join(cached, "url", "anti"), timeout, retry_delays, download)
+    requests = runs.select("url").distinct().join(cached, "url", "anti")
+    responses = fetch_urls(requests, timeout, retry_delays, partial(download_json, download))
     responses = responses.withColumn("file_id", F.when(F.col("error").isNull(), F.xxhash64("url", "fetched_at")))
     responses.where(F.col("file_id").isNotNull()).select(
         "file_id",

@@ -1,23 +1,30 @@
 """Pages as a browser shows them, for sites that add their links with scripts while the reader scrolls."""
 
-from newsloom.sources.http import require_http
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from newsloom.sources.http import Download, require_http
 
 # How often a page is scrolled to its end, and the seconds it gets each time to load more.
 SCROLLS = 3
 SCROLL_PAUSE = 1.5
 
 
-def render_page(url: str, timeout: float) -> str:
-    """The scrolled page's HTML. The executors need the ``browser`` extra of this package and its Chromium."""
-    require_http(url)
+@contextmanager
+def open_browser() -> Iterator[Download]:
+    """One Chromium, as a function that gives a scrolled page's HTML. It needs the ``browser`` extra of this package."""
     from playwright.sync_api import sync_playwright
 
+    def render_page(url: str, timeout: float) -> str:
+        require_http(url)
+        with closing(browser.new_page()) as page:
+            response = page.goto(url, timeout=timeout * 1000)
+            if not response.ok:
+                raise OSError(f"HTTP status {response.status}")
+            for _ in range(SCROLLS):
+                page.keyboard.press("End")
+                page.wait_for_timeout(SCROLL_PAUSE * 1000)
+            return page.content()
+
     with sync_playwright() as playwright, playwright.chromium.launch() as browser:
-        page = browser.new_page()
-        response = page.goto(url, timeout=timeout * 1000)
-        if not response.ok:
-            raise OSError(f"HTTP status {response.status}")
-        for _ in range(SCROLLS):
-            page.keyboard.press("End")
-            page.wait_for_timeout(SCROLL_PAUSE * 1000)
-        return page.content()
+        yield render_page

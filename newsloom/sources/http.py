@@ -1,9 +1,12 @@
 """Fetching a column of urls from the executors."""
 
+import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
+from functools import partial
 from urllib.request import urlopen
 
 import pandas as pd
@@ -37,31 +40,48 @@ def download_text(url: str, timeout: float) -> str:
         return response.read().decode(response.headers.get_content_charset("utf-8"), errors="replace")
 
 
+def download_json(download: Download, url: str, timeout: float) -> str:
+    """Like ``download``, but an answer that is cut off or is no JSON at all raises too."""
+    text = download(url, timeout)
+    json.loads(text)
+    return text
+
+
+def fetch_with_retries(
+    download: Download, url: str, timeout: float, delays: Sequence[float], sleep: Callable[[float], None] = time.sleep
+) -> tuple[str | None, str | None, int, datetime]:
+    """The text or the last error, the number of attempts, and the time. Only a missing package is raised."""
+    for attempt, delay in enumerate((*delays, None), start=1):
+        try:
+            return download(url, timeout), None, attempt, datetime.now()
+        except ImportError:
+            raise
+        except Exception as failure:
+            if delay is None:
+                return None, f"{type(failure).__name__}: {failure}", attempt, datetime.now()
+            sleep(delay)
+
+
 def fetch_urls(
-    requests: DataFrame, timeout: float, retry_delays: Sequence[float] = (), download: Download = download_text
+    requests: DataFrame,
+    timeout: float,
+    retry_delays: Sequence[float] = (),
+    download: Download = download_text,
+    browser: Callable[[], AbstractContextManager[Download]] | None = None,
 ) -> DataFrame:
     """Fetch each row's ``url`` and add its ``text`` or ``error``, the number of ``attempts``, and ``fetched_at``.
 
-    A failure is retried after each of ``retry_delays`` seconds, then recorded; only a missing package fails the job.
-    The responses are stored before they are returned, so that using the result again sends no further requests.
+    A failure is retried after each of ``retry_delays`` seconds, then recorded. With a ``browser``, each task opens one
+    and takes its urls in turn. The responses are stored before they are returned, so that using the result again sends
+    no further requests.
     """
 
-    def fetch(url: str) -> tuple:
-        for attempt, delay in enumerate((0, *retry_delays), start=1):
-            time.sleep(delay)
-            try:
-                return download(url, timeout), None, attempt, datetime.now()
-            except ImportError:
-                raise
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-        return None, error, attempt, datetime.now()
-
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _RESPONSE_FIELDS.items()))
     def fetch_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        with browser() if browser else nullcontext(download) as get, ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            fetch = partial(fetch_with_retries, get, timeout=timeout, delays=retry_delays)
             for urls in batches:
-                yield pd.DataFrame(pool.map(fetch, urls), columns=list(_RESPONSE_FIELDS))
+                yield pd.DataFrame((map if browser else pool.map)(fetch, urls), columns=list(_RESPONSE_FIELDS))
 
     # A request is a few bytes but takes seconds, so Spark's size-based partitioning would leave most cores idle.
     spark = requests.sparkSession

@@ -4,6 +4,7 @@ import io
 import sys
 import uuid
 from email.message import Message
+from functools import partial
 from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.response import addinfourl
@@ -13,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from newsloom.plans.external.database import external_database_load
-from newsloom.plans.external.fetching import api_fetch_with_retries, live_page_fetch
+from newsloom.plans.external.fetching import API_RETRY_DELAYS, api_fetch_with_retries, live_page_fetch
 from newsloom.plans.loading.silver import warehouse_load
 from newsloom.plans.scraping.articles import scrape_articles
 from newsloom.sinks import jdbc
@@ -53,9 +54,9 @@ def test_api_requests_are_shared_retried_and_cached(spark, land, output_dir, tmp
     def download(url, timeout):
         with calls.open("a") as file:
             file.write(f"{url} {timeout}\n")
-        if "down" in url or ("flaky" in url and calls.read_text().count(url) < 3):
+        if "down" in url:
             raise ConnectionError("refused")
-        return payload
+        return payload[:-9] if "flaky" in url and calls.read_text().count(url) < 3 else payload
 
     requests = [(None, None), (None, 0), ("http://flaky.test", 5), ("http://down.test", 5)]
     data_dir = land(flow_runs=[dict(run_id=n, api_url=url, row_limit=limit) for n, (url, limit) in enumerate(requests)])
@@ -76,6 +77,12 @@ def test_api_requests_are_shared_retried_and_cached(spark, land, output_dir, tmp
     assert warehouse_load(spark, output_dir).count() == 4
 
 
+def test_a_failing_request_is_retried_after_2_5_and_10_seconds():
+    pauses, cut_off = [], partial(http.download_json, lambda url, timeout: '{"articles": [')
+    text, error, attempts, _ = http.fetch_with_retries(cut_off, "http://api", 30, API_RETRY_DELAYS, pauses.append)
+    assert (text, attempts, pauses) == (None, 4, [2, 5, 10]) and error.startswith("JSONDecodeError")
+
+
 def test_a_response_is_decoded_by_its_declared_charset(monkeypatch):
     headers = Message()
     headers["Content-Type"] = "text/html; charset=latin-1"
@@ -83,18 +90,26 @@ def test_a_response_is_decoded_by_its_declared_charset(monkeypatch):
     assert http.download_text("https://www.site1.test/", 1) == "Café"
 
 
-@pytest.mark.parametrize("download", [http.download_text, browser.render_page])
-def test_links_cannot_reach_local_files(download):
-    with pytest.raises(ValueError, match="Not an HTTP url"):
-        download("file:///site1.test/story/", 1)
-
-
-def test_a_rendered_page_is_scrolled_before_it_is_read(monkeypatch):
+@pytest.fixture
+def chromium(monkeypatch):
     api = MagicMock()
     monkeypatch.setitem(sys.modules, "playwright.sync_api", api)
-    page = api.sync_playwright().__enter__().chromium.launch().__enter__().new_page()
+    return api.sync_playwright().__enter__().chromium
+
+
+def test_links_cannot_reach_local_files(chromium):
+    with browser.open_browser() as render:
+        for download in (http.download_text, render):
+            with pytest.raises(ValueError, match="Not an HTTP url"):
+                download("file:///site1.test/story/", 1)
+
+
+def test_one_browser_scrolls_each_page_before_it_is_read(chromium):
+    page = chromium.launch.return_value.__enter__().new_page()
     page.content.side_effect = lambda: f"scrolled {page.keyboard.press.call_count} times"
-    assert browser.render_page("https://www.site1.test/", 15) == "scrolled 3 times"
+    with browser.open_browser() as render:
+        assert [render("https://www.site1.test/", 15) for _ in range(2)] == ["scrolled 3 times", "scrolled 6 times"]
+    assert (chromium.launch.call_count, page.close.call_count) == (1, 2)
 
 
 def test_silver_rows_are_appended_to_a_database(spark, land, database):
@@ -136,6 +151,17 @@ def test_rows_that_a_repeated_task_doubled_are_sent_anew(spark, database, monkey
     assert jdbc.load_into_database(spark.range(5), database, "things", retry_delays=[0]) == (5, 5)
 
 
+def test_a_database_that_cannot_be_reached_is_tried_again_after_5_and_10_seconds(spark, database):
+    def create_on_second_pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            spark.range(1).write.jdbc(database, "other")
+
+    pauses, not_yet_there = [], database.removesuffix(";create=true")
+    assert jdbc.load_into_database(spark.range(5), not_yet_there, "things", sleep=create_on_second_pause) == (5, 5)
+    assert pauses == [5, 10]
+
+
 def test_a_table_name_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="plain table name"):
         jdbc.load_into_database(spark.range(1), database, "things; DROP TABLE things")
