@@ -114,7 +114,7 @@ def take_first(documents: DataFrame, limit: Column | int | None) -> DataFrame:
 def missing_keys(records: ColumnOrName, keys: Sequence[str]) -> Column:
     """Those of ``keys`` that no record has, in the given order. A key with a null value is present."""
     return F.filter(
-        F.lit(list(keys)),
+        F.lit(list(keys)).cast("array<string>"),
         lambda key: ~F.exists(records, lambda record: F.map_contains_key(record, key)).eqNullSafe(True),
     )
 
@@ -138,14 +138,23 @@ def explode_records(documents: DataFrame, *carried: ColumnOrName, records: str =
 
 def unwrap_articles(documents: DataFrame, *carried: ColumnOrName, records: str = "records") -> DataFrame:
     """One row per list element: the ``carried`` columns, ``pos`` from 0, and the article fields."""
-    return explode_records(documents, *carried, records=records).select("*", *article_fields("record")).drop("record")
+    return _as_articles(explode_records(documents, *carried, records=records))
 
 
-def unwrap_with_notes(documents: DataFrame, accepted: Column, note: Column, *carried: ColumnOrName) -> DataFrame:
-    """The articles of the ``accepted`` documents, and for every document one more row in which ``NOTE`` is not null.
+def records_with_notes(documents: DataFrame, accepted: Column, note: Column, *carried: ColumnOrName) -> DataFrame:
+    """The records of the ``accepted`` documents, and for every document one more row in which ``NOTE`` is not null.
 
     This lets a load write its rows and its report in one pass, instead of parsing the files for each.
     """
     records = F.array_prepend(F.when(accepted, F.col("records")).otherwise(F.array()), None)
-    rows = unwrap_articles(documents.withColumns({NOTE: note, "records": records}), *carried, NOTE)
+    rows = explode_records(documents.withColumns({NOTE: note, "records": records}), *carried, NOTE)
     return rows.withColumns({"pos": F.col("pos") - 1, NOTE: F.when(F.col("pos") == 0, F.col(NOTE))})
+
+
+def unwrap_with_notes(documents: DataFrame, accepted: Column, note: Column, *carried: ColumnOrName) -> DataFrame:
+    """Like ``records_with_notes``, with the article fields in place of each record."""
+    return _as_articles(records_with_notes(documents, accepted, note, *carried))
+
+
+def _as_articles(records: DataFrame) -> DataFrame:
+    return records.select("*", *article_fields("record")).drop("record")

@@ -25,7 +25,7 @@ class ValidationError(ValueError):
 
 def validate(rows: DataFrame, shape: RecordShape = POST) -> dict[str, int]:
     """Refuse a table that is empty or lacks columns. Nulls in critical columns are logged and returned, not refused."""
-    missing = [name for name in dict.fromkeys(shape.fields + shape.critical) if name not in rows.columns]
+    missing = [name for name in shape.expected if name not in rows.columns]
     if missing:
         raise ValidationError(f"The input lacks the columns {', '.join(missing)}")
     total, *filled = rows.agg(F.count("*"), *(F.count(name) for name in shape.critical)).first()
@@ -54,7 +54,8 @@ def check_documents(documents: DataFrame, shape: RecordShape = ARTICLE) -> DataF
         .when(F.size("missing_columns") > 0, MISSING_COLUMNS)
         .otherwise(VALID)
     )
-    return with_computed(documents, missing_columns=missing_keys("records", shape.fields)).withColumn("status", status)
+    compared = with_computed(documents, missing_columns=missing_keys("records", shape.expected))
+    return compared.withColumn("status", status)
 
 
 def first_missing_required(shape: RecordShape = ARTICLE) -> Column:

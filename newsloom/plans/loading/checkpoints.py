@@ -6,23 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators.cleaning import TITLE_MEASURES, transform_articles
-from newsloom.operators.documents import (
-    BARE_LIST,
-    article_fields,
-    is_readable,
-    list_size,
-    parse_documents,
-    unwrap_with_notes,
-)
+from newsloom.operators.cleaning import TITLE_MEASURES
+from newsloom.operators.documents import BARE_LIST, article_fields, is_readable, list_size, parse_documents
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.steps import checked_documents, stage_without_notes
-from newsloom.schemas import ARTICLE, ARTICLE_TYPE
+from newsloom.plans.loading.recovery import CheckpointedLoads
+from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, stage_without_notes
+from newsloom.schemas import ARTICLE, ARTICLE_TYPE, SESSION_HEADER
 from newsloom.sinks.documents import EXTRACTED, read_documents, write_checkpoint
-from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
-from newsloom.sources.files import UNKNOWN_SITE, read_checkpoint_files
+from newsloom.sinks.intake import Intake
+from newsloom.sinks.texts import write_text_checkpoints
+from newsloom.sinks.warehouse import ARTICLES_TABLE, OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
+from newsloom.sources.files import UNKNOWN_SITE, read_checkpoint_files, read_saved_rows
 from newsloom.sources.tables import read_sites, read_table
-from newsloom.storage import new_folder
+from newsloom.storage import as_glob, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +41,31 @@ def checkpoint_round_trip(
     return read_documents(spark, path, records.schema)
 
 
+def save_text_checkpoints(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Save each note that a load left as a plain-text checkpoint of its own, and return it as restored from there."""
+    is_note = F.col("payload").isNotNull() & ~F.col("file_name").endswith(".json")
+    notes = read_table(spark, data_dir, "checkpoint_files").where(is_note)
+    texts = notes.select("checkpoint_id", "file_name", "payload").toDF("id", "name", "text")
+    folder = output_dir or new_folder(spark, "checkpoints")
+    path, saved = write_text_checkpoints(texts, folder, run_time or datetime.now())
+
+    restored = read_checkpoint_files(spark, data_dir, as_glob(path)).select("file_name", "payload")
+    restored = saved.withColumnRenamed("id", "checkpoint_id").join(restored.toDF("saved_as", "data"), "saved_as")
+    return notes.join(restored, "checkpoint_id").select("checkpoint_id", "folder", "file_name", "data", "size_bytes")
+
+
 def read_checkpoints(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Read mixed checkpoint files: a ``.json`` file as its records, any other as its whole text in ``data``.
 
-    Empty and unreadable files give one row each that says so in ``kind``. ``source`` reads a folder of loose files
-    instead of the landed table.
+    Empty and unreadable files give one row each that says so in ``kind``. ``source`` reads a folder instead of the
+    landed table: its loose files, and the checkpoints that jobs saved there.
     """
-    is_json = F.col("file_name").endswith(".json")
-    files = read_checkpoint_files(spark, data_dir, source).select(
+    files, is_json = read_checkpoint_files(spark, data_dir, source), F.col("file_name").endswith(".json")
+    if source:
+        files = files.unionByName(read_saved_rows(spark, source))
+    files = files.select(
         "checkpoint_id",
         F.when(is_json, F.col("payload")).alias("payload"),
         F.when(~is_json, F.col("payload")).alias("data"),
@@ -77,33 +90,44 @@ def resume_from_checkpoints(
     source: str | None = None,
     site_id: int = UNKNOWN_SITE,
     schema: str = SILVER_SCHEMA,
-    table: str = "resumed_articles",
+    table: str = ARTICLES_TABLE,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Finish each stopped load from the newest readable extraction checkpoint in its folder; return the new rows.
 
     A checkpoint that was cut off is passed over. One that fails validation ends the attempt, since older ones are
-    outdated. Folders that could not be resumed go to ``operations.unresumed_folders`` with the reason.
+    outdated. Folders that could not be resumed go to ``operations.unresumed_folders`` with the reason, and those that
+    were are never loaded again. ``source`` reads a folder instead of the landed table; the loads that
+    ``warehouse_load`` checkpointed there are finished too, each from the latest stage that it saved.
     """
-    files = read_checkpoint_files(spark, data_dir, source, site_id)
-    files = files.withColumn("payload", F.when(F.col("file_name").rlike(_EXTRACTION_FILE_NAME), F.col("payload")))
-    checkpoint = F.struct("checkpoint_id", "site_id", "status", "records")
-    recency = F.when(F.col("shape") == BARE_LIST, F.struct("file_name", "checkpoint_id"))
-    newest = (
-        checked_documents(files)
-        .groupBy("folder")
-        .agg(F.max_by(checkpoint, recency).alias("checkpoint"))
-        .select("folder", "checkpoint.*")
-        .fillna({"status": NO_CHECKPOINT})
-    )
-    note = F.struct("folder", "checkpoint_id", "status")
-    rows = unwrap_with_notes(newest, is_valid(), note, "folder", "checkpoint_id", "site_id")
-
-    warehouse = Warehouse(spark, output_dir)
+    warehouse, sites = Warehouse(spark, output_dir), read_sites(spark, data_dir)
     target, unresumed = warehouse.table(schema, table), warehouse.table(OPERATIONS_SCHEMA, "unresumed_folders")
-    articles, notes = stage_without_notes(transform_articles(rows, read_sites(spark, data_dir), run_time), target)
+    intake = Intake(target, "resumed_folders", "folder")
+    newest = _newest_extracts(intake.new(read_checkpoint_files(spark, data_dir, source, site_id)))
+    articles, notes = stage_without_notes(audited_silver_rows(newest, sites, run_time, "folder"), target)
+
+    notes = notes.select("folder", F.col("file_id").alias("checkpoint_id"), "status")
     failures = unresumed.load(notes.where(~is_valid())).row_count
     if failures:
         log.warning("Could not resume %d folders; the reasons are in %s", failures, unresumed.path)
-    target.publish(articles)
-    return articles.read().select("folder", "pos", "checkpoint_id", *ARTICLE.fields, *TITLE_MEASURES)
+    intake.publish(articles.without("folder"), intake.receipts.stage(notes.where(is_valid())))
+
+    resumed = articles.read()
+    recovered = CheckpointedLoads(warehouse, target, sites).recover(source, run_time) if source else {}
+    for path, load in recovered.items():
+        resumed = resumed.unionByName(load.read().withColumn("folder", F.lit(path)), allowMissingColumns=True)
+    return resumed.select("folder", "pos", F.col("file_id").alias("checkpoint_id"), *ARTICLE.fields, *TITLE_MEASURES)
+
+
+def _newest_extracts(files: DataFrame) -> DataFrame:
+    """Per ``folder``, its newest readable extraction checkpoint as a checked document whose file is the checkpoint."""
+    files = files.withColumn("payload", F.when(F.col("file_name").rlike(_EXTRACTION_FILE_NAME), F.col("payload")))
+    document = F.struct("file_id", "site_id", *SESSION_HEADER, "status", "missing_columns", "records")
+    recency = F.when(F.col("shape") == BARE_LIST, F.struct("file_name", "file_id"))
+    return (
+        checked_documents(files.withColumnRenamed("checkpoint_id", "file_id"))
+        .groupBy("folder")
+        .agg(F.max_by(document, recency).alias("newest"))
+        .select("folder", "newest.*")
+        .fillna({"status": NO_CHECKPOINT})
+    )

@@ -6,17 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.cleaning import TITLE_MEASURES, clean, enrich, transform_articles
-from newsloom.operators.documents import explode_records, unwrap_articles
+from newsloom.operators.documents import unwrap_articles
 from newsloom.operators.validation import is_cleanable, validate
-from newsloom.plans.loading.steps import (
-    SILVER_COLUMNS,
-    audited_silver_rows,
-    checked_documents,
-    publish_audited,
-    stage_without_notes,
-)
+from newsloom.plans.loading.recovery import CheckpointedLoads
+from newsloom.plans.loading.steps import SILVER_COLUMNS, audited_silver_rows, checked_documents, store_audited_rows
 from newsloom.schemas import ARTICLE, POST, SESSION_HEADER
-from newsloom.sinks.documents import EXTRACTED, TRANSFORMED, write_checkpoint
 from newsloom.sinks.warehouse import (
     ARTICLES_TABLE,
     DEFAULT_SCHEMA,
@@ -48,20 +42,19 @@ def warehouse_load(
 
     A file is loaded whole or rejected whole; the reasons go to ``operations.rejected_files``. ``source`` reads loose
     JSON files of one site instead of the landed table. ``limit`` takes only the first records of each file, and
-    ``checkpoint_dir`` saves the extracted and the transformed records. A ``preferred_dir`` is loaded instead of
-    ``output_dir``. Returns the rows that this run added; a second run adds them again.
+    ``checkpoint_dir`` saves the extracted and the transformed records, from which ``resume_from_checkpoints`` can
+    finish the load. A ``preferred_dir`` is loaded instead of ``output_dir``. Returns the rows that this run added; a
+    second run adds them again.
     """
     run_time = run_time or datetime.now()
     _, warehouse = choose_warehouse(spark, preferred_dir, output_dir or new_folder(spark, "warehouse"))
     documents = checked_documents(read_session_files(spark, data_dir, source, site_id), limit)
+    target, sites = warehouse.table(schema, table), read_sites(spark, data_dir)
     if checkpoint_dir:
-        write_checkpoint(explode_records(documents, "file_id"), checkpoint_dir, EXTRACTED, run_time)
-
-    target = warehouse.table(schema, table)
-    articles, notes = stage_without_notes(audited_silver_rows(documents, read_sites(spark, data_dir), run_time), target)
-    if checkpoint_dir:
-        write_checkpoint(articles.read(), checkpoint_dir, TRANSFORMED, run_time)
-    return publish_audited(articles, notes, warehouse, target).read().drop("site_id")
+        articles = CheckpointedLoads(warehouse, target, sites).load(documents, checkpoint_dir, run_time)
+    else:
+        articles = store_audited_rows(audited_silver_rows(documents, sites, run_time), warehouse, target)
+    return articles.read().drop("site_id")
 
 
 def warehouse_load_simple(

@@ -6,7 +6,7 @@ A load makes its rows and a *note* on every document in the same pass, as one Da
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
@@ -31,6 +31,10 @@ log = logging.getLogger(__name__)
 SILVER_COLUMNS = ("file_id", "site_id", "pos", *ARTICLE.fields, "processed_at", *TITLE_MEASURES, *SESSION_HEADER)
 
 
+class LoadStopped(RuntimeError):
+    """A load was stopped on request, for a recovery drill."""
+
+
 def checked_documents(files: DataFrame, limit: int | None = None) -> DataFrame:
     """The files parsed, cut to their first ``limit`` records, and labelled with their validation ``status``."""
     return check_documents(take_first(parse_documents(files), limit))
@@ -42,9 +46,9 @@ def silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | Non
     return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried)
 
 
-def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
-    """The silver rows of the valid ones among checked documents, mixed with a note on how far each document got."""
-    note = F.struct(
+def file_note(*carried: str) -> Column:
+    """How far a checked document gets in the load, and how many of its records lack a critical field."""
+    return F.struct(
         *carried,
         "file_id",
         "site_id",
@@ -54,7 +58,12 @@ def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: dateti
         F.when(is_cleanable(), list_size("records")).otherwise(0).alias("records_transformed"),
         F.when(is_valid(), F.struct(*(null_records(name).alias(name) for name in ARTICLE.critical))).alias("nulls"),
     )
-    articles = unwrap_with_notes(documents, is_valid(), note, "file_id", "site_id", *SESSION_HEADER, *carried)
+
+
+def audited_silver_rows(documents: DataFrame, sites: DataFrame, run_time: datetime | None, *carried: str) -> DataFrame:
+    """The silver rows of the valid ones among checked documents, mixed with the ``file_note`` of every document."""
+    header = ["file_id", "site_id", *SESSION_HEADER, *carried]
+    articles = unwrap_with_notes(documents, is_valid(), file_note(*carried), *header)
     return transform_articles(articles, sites, run_time).select(*SILVER_COLUMNS, *carried, NOTE)
 
 
@@ -71,29 +80,34 @@ def with_rows_written(notes: DataFrame, articles: Load, key: str, name: str) ->
 
 
 def store_audited_rows(rows: DataFrame, warehouse: Warehouse, target: Table, progress: Progress | None = None) -> Load:
-    """Stage ``audited_silver_rows`` and publish them right away."""
-    return publish_audited(*stage_without_notes(rows, target), warehouse, target, progress)
-
-
-def publish_audited(
-    articles: Load, notes: DataFrame, warehouse: Warehouse, target: Table, progress: Progress | None = None
-) -> Load:
-    """Append staged articles to a table, and record the rejected files and the metrics beside it.
+    """Append ``audited_silver_rows`` to a table, and record the rejected files and the metrics beside it.
 
     With ``progress``, repeating the call adds nothing to any of the three tables.
     """
+    articles, notes = stage_without_notes(rows, target)
+    counts = report_files(notes, articles, warehouse, progress)
+    target.publish(articles, progress=progress)
+    emit_metrics(warehouse, counts, progress)
+    return articles
+
+
+def rejected_files_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(OPERATIONS_SCHEMA, "rejected_files")
+
+
+def report_files(
+    notes: DataFrame, articles: Load, warehouse: Warehouse, progress: Progress | None = None
+) -> LoadCounts:
+    """Record the rejected files, warn about nulls in critical fields, and return the load's counts."""
     counted = ["records_fetched", "records_transformed", *(f"nulls.{name}" for name in ARTICLE.critical)]
     totals = Observation()
     notes = notes.observe(totals, *(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
 
-    rejected_files = warehouse.table(OPERATIONS_SCHEMA, "rejected_files")
+    rejected_files = rejected_files_table(warehouse)
     reasons = notes.where(~is_valid()).select("file_id", "site_id", "status", "missing_columns")
     rejected = rejected_files.load(reasons.withColumn("rejected_at", time_literal(datetime.now())), progress=progress)
     if rejected.row_count:
         log.warning("Rejected %d files; the reasons are in %s", rejected.row_count, rejected_files.path)
     fetched, transformed, *nulls = (totals.get[name] for name in counted)
     warn_about_nulls(dict(zip(ARTICLE.critical, nulls)))
-
-    target.publish(articles, progress=progress)
-    emit_metrics(warehouse, LoadCounts(fetched, transformed, articles.row_count), progress)
-    return articles
+    return LoadCounts(fetched, transformed, articles.row_count)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import time_literal
 from newsloom.operators.running import sum_before
 from newsloom.session import finer_splits
-from newsloom.sinks.staging import Load, stage
 from newsloom.sinks.table import LOAD_MODES, TableExistsError
 from newsloom.sinks.warehouse import SILVER_SCHEMA, Warehouse, choose_warehouse
 from newsloom.sources.tables import read_table
@@ -42,16 +41,15 @@ def load_modes(
 ) -> DataFrame:
     """Show what each load mode does to an existing table.
 
-    One table per mode starts with the records received before ``cutover``, which are stored once for all three. The
-    later ones are then loaded into it: ``append`` adds them, ``replace`` leaves only them, and ``fail`` refuses and
-    writes nothing.
+    One table per mode starts with the records received before ``cutover``. The later ones are then loaded into it:
+    ``append`` adds them, ``replace`` leaves only them, and ``fail`` refuses and writes nothing.
     """
     warehouse = Warehouse(spark, output_dir)
     earlier, later = _split_at(read_table(spark, data_dir, "article_records"), cutover)
 
-    def try_mode(mode: str, common_start: Load) -> DataFrame:
+    def try_mode(mode: str) -> DataFrame:
         table = warehouse.table(schema, f"{RECORDS_TABLE}_{mode}")
-        table.publish(common_start)
+        table.load(earlier, "replace")
         try:
             outcome, inserted = "loaded", table.load(later, mode).row_count
         except TableExistsError as refusal:
@@ -66,8 +64,7 @@ def load_modes(
         )
 
     with finer_splits(spark, 2):
-        start = stage(earlier, warehouse.folder("shared", RECORDS_TABLE))
-        return reduce(DataFrame.unionByName, (try_mode(mode, start) for mode in LOAD_MODES))
+        return reduce(DataFrame.unionByName, map(try_mode, LOAD_MODES))
 
 
 def hybrid_target_load(

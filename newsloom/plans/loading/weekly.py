@@ -1,10 +1,12 @@
-"""Loads that work through a growing input week by week, and must take every file or record exactly once."""
+"""Loads that work through a growing input week by week, and must take every file or record exactly once.
+
+They remember the ids that they have taken, not a time, so whatever lands later is loaded, however old it claims to be.
+The two merging loads append only what a batch changes, and leave it to the table's fold to resolve.
+"""
 
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import time_literal, week_of
 from newsloom.operators.feed import story_sightings, timed_records, with_weight
 from newsloom.operators.validation import is_valid
-from newsloom.plans.loading.steps import checked_documents, silver_rows
+from newsloom.plans.loading.steps import LoadStopped, checked_documents, silver_rows
 from newsloom.schemas import SESSION_KEY, STORY_KEY
 from newsloom.session import finer_splits
+from newsloom.sinks.intake import Intake
 from newsloom.sinks.staging import Load
-from newsloom.sinks.table import Progress, Table
+from newsloom.sinks.table import Table
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites, read_table
 
@@ -26,48 +29,56 @@ log = logging.getLogger(__name__)
 STORY_TEXTS = ("title", "author", "description")
 STORY_COLUMNS = (*STORY_KEY, *STORY_TEXTS, "record_id", "first_scraped", "last_scraped", "times_seen")
 
-
-class LoadStopped(RuntimeError):
-    """A load was stopped on request, between writing a batch and publishing it."""
+# The folds that give one current row per story, and the rows of each session's latest file.
+CURRENT_STORIES = """
+    SELECT
+        site_id, story_url, latest.title, latest.author, latest.description, latest.record_id, first_scraped,
+        latest.last_scraped, times_seen
+    FROM (
+        SELECT
+            site_id, story_url, max(struct(last_scraped, record_id, title, author, description)) AS latest,
+            min(first_scraped) AS first_scraped, sum(times_seen) AS times_seen
+        FROM {stored}
+        GROUP BY site_id, story_url)"""
+CURRENT_SESSIONS = """
+    SELECT * FROM {stored} AS article
+    LEFT SEMI JOIN (
+        SELECT session_id, max(struct(landed_at, file_id)).file_id AS file_id FROM {stored} GROUP BY site_id, session_id
+    ) AS latest
+    ON article.file_id = latest.file_id AND article.session_id = latest.session_id
+    UNION ALL
+    SELECT * FROM {stored} WHERE session_id IS NULL"""
 
 
 class Batch(NamedTuple):
-    """The ``condition`` that selects a batch's rows, which Spark pushes down to the scan, and the progress it makes."""
+    """The ``condition`` that selects a week's rows, which Spark pushes down to the scan, and its staged receipts."""
 
     condition: Column
-    progress: Progress | None
+    receipts: Load
 
 
-def pending_weeks(rows: DataFrame, arrival: str, table: Table) -> list[Batch]:
-    """The rows that arrived after those that ``table`` has taken, as one batch per week of the ``arrival`` column.
+def pending_weeks(rows: DataFrame, arrival: str, intake: Intake) -> tuple[DataFrame, list[Batch]]:
+    """The rows that the intake has not taken, and one batch for each week of their ``arrival`` column.
 
-    The table remembers the last arrival time, not the week, so a week that was still filling is continued later. A
-    missing table gets at least an empty batch, which creates it.
+    The weeks are found from ids and times alone, so the other columns are only read from the oldest new row on. With
+    nothing new, a missing table gets one empty batch, which creates it.
     """
-    taken = table.position(arrival)
-    if taken:
-        rows = rows.where(F.col(arrival) > time_literal(datetime.fromisoformat(taken)))
-    weeks = rows.groupBy(week_of(arrival)).agg(F.min(arrival), F.max(arrival)).collect()
-    batches = [
-        Batch(
-            F.col(arrival).between(time_literal(first), time_literal(last)),
-            Progress(arrival, last.isoformat(timespec="microseconds")),
-        )
-        for _, first, last in sorted(weeks)
-    ]
-    return batches if batches or table.exists() else [Batch(F.lit(False), None)]
+    rows = intake.new(rows)
+    weeks = sorted(rows.groupBy(week_of(arrival)).agg(F.min(arrival), F.max(arrival)).collect())
+    if not weeks and intake.table.exists():
+        return rows, []
+    conditions = [F.col(arrival).between(*map(time_literal, span)) for _, *span in weeks] or [F.lit(False)]
+    rows = rows.where(F.col(arrival) >= time_literal(weeks[0][1])) if weeks else rows
+    return rows, list(map(Batch, conditions, intake.receipts.stage_parts(rows.select(intake.key, arrival), conditions)))
 
 
 def stage_pending_weeks(
-    rows: DataFrame, arrival: str, table: Table, prepare: Callable[[DataFrame], DataFrame]
-) -> list[tuple[Load, Progress | None]]:
-    """Stage the ``pending_weeks`` as one load each, in a single pass. ``prepare`` must keep the column ``arrival``."""
-    batches = pending_weeks(rows, arrival, table)
-    if not batches:
-        return []
-    conditions = [batch.condition for batch in batches]
-    loads = table.stage_parts(prepare(rows.where(reduce(or_, conditions))), conditions)
-    return [(load.without(arrival), batch.progress) for load, batch in zip(loads, batches)]
+    rows: DataFrame, arrival: str, intake: Intake, prepare: Callable[[DataFrame], DataFrame]
+) -> list[tuple[Load, Load]]:
+    """The rows and the receipts of each pending week, staged in one pass. ``prepare`` must keep ``arrival``."""
+    rows, batches = pending_weeks(rows, arrival, intake)
+    loads = intake.table.stage_parts(prepare(rows), [batch.condition for batch in batches]) if batches else []
+    return [(load, batch.receipts) for load, batch in zip(loads, batches)]
 
 
 def load_pending_weeks(
@@ -78,14 +89,16 @@ def load_pending_weeks(
     ``stop_at`` is for recovery drills: the load stops that far through its batches (0.5 is the middle one), with that
     batch's rows written but not published.
     """
+    intake = Intake(table, "weekly_files", "file_id")
+    files, batches = pending_weeks(files, "landed_at", intake)
     rows = silver_rows(checked_documents(files).where(is_valid()), sites, run_time, "landed_at")
-    batches = pending_weeks(files, "landed_at", table)
     for number, batch in enumerate(batches):
         with finer_splits(table.spark, len(batches)):
             load = table.stage(rows.where(batch.condition).drop("landed_at"))
         if stop_at is not None and number == int(stop_at * len(batches)):
             raise LoadStopped(f"Stopped in batch {number + 1} of {len(batches)}")
-        table.publish(load, progress=batch.progress)
+        intake.publish(load, batch.receipts)
+    table.compact()
 
 
 def warehouse_load_restart(
@@ -131,25 +144,18 @@ def session_reload_replace(
 ) -> DataFrame:
     """Load session files week by week, letting a later valid file replace all rows of its session; return the table.
 
-    Files without a session id are only appended. Only the loads that hold a replaced session are rewritten, and old
-    and new rows are swapped in one step, so a failure leaves the old ones.
+    Later means landed later, whichever run finds the file. Files without a session id are only appended. A batch is
+    published in one step, so a failure leaves the old rows.
     """
 
-    def latest_file_per_session(files: DataFrame) -> DataFrame:
-        own_group = F.when(F.col("session_id").isNull(), F.col("file_id"))
-        document = F.struct("file_id", "landed_at", "timestamp", "articles_count", "records")
-        sessions = (
-            checked_documents(files)
-            .where(is_valid())
-            .groupBy(*SESSION_KEY, own_group, week_of("landed_at"))
-            .agg(F.max_by(document, F.struct("landed_at", "file_id")).alias("latest"))
-        )
-        return silver_rows(sessions.select(*SESSION_KEY, "latest.*"), sites, run_time, "landed_at")
+    def valid_rows(files: DataFrame) -> DataFrame:
+        return silver_rows(checked_documents(files).where(is_valid()), sites, run_time, "landed_at")
 
     target, sites = Warehouse(spark, output_dir).table(schema, table), read_sites(spark, data_dir)
-    landed = read_table(spark, data_dir, "session_files")
-    for load, progress in stage_pending_weeks(landed, "landed_at", target, latest_file_per_session):
-        target.upsert(load, SESSION_KEY, progress)
+    intake, landed = Intake(target, "session_files", "file_id"), read_table(spark, data_dir, "session_files")
+    for load, receipts in stage_pending_weeks(landed, "landed_at", intake, valid_rows):
+        intake.publish(load, receipts, fold=CURRENT_SESSIONS)
+    target.compact()
     return target.read().select("file_id", "pos", *SESSION_KEY, "url", "title", "description")
 
 
@@ -161,51 +167,35 @@ def story_upsert(
     schema: str = SILVER_SCHEMA,
     table: str = "stories",
 ) -> DataFrame:
-    """Merge the records received since the last run into a table with one current row per story, and return it.
+    """Merge the records that no earlier run took into a table with one current row per story, and return it.
 
     The record that was scraped last gives the story's text, so one that arrives late cannot overwrite a newer one.
     """
     target = Warehouse(spark, output_dir).table(schema, table)
-    records = read_table(spark, data_dir, "article_records")
-    for load, progress in stage_pending_weeks(records, "received_at", target, _stories_per_week):
-        merge_stories(load, target, progress)
+    intake, records = Intake(target, "story_records", "record_id"), read_table(spark, data_dir, "article_records")
+    for load, receipts in stage_pending_weeks(records, "received_at", intake, _stories_per_week):
+        intake.publish(load.without("received_at"), receipts, fold=CURRENT_STORIES)
+    target.compact()
     return target.read()
 
 
-def merge_stories(batch: Load, table: Table, progress: Progress | None) -> None:
-    """Merge a batch's stories into the table. A batch that the table has already taken changes nothing.
-
-    Stories that the batch saw are stored apart from the rest, because the next batch is likely to see them again.
-    """
-    outdated = table.folders_to_rewrite(batch.read().select(STORY_KEY))
-    loads = [batch]
-    if outdated:
-        versions = batch.read().withColumn("seen", F.lit(True))
-        versions = versions.unionByName(table.read(outdated).withColumn("seen", F.lit(False)))
-        # A story has at most two rows here, so sorting them for a partial aggregate would gain nothing.
-        stories = _combine_versions(versions.repartition(*STORY_KEY), STORY_KEY, "seen")
-        loads = [load.without("seen") for load in table.stage_parts(stories, [F.col("seen"), ~F.col("seen")])]
-    table.publish(*loads, replacing=outdated, progress=progress)
-
-
 def _stories_per_week(records: DataFrame) -> DataFrame:
-    """Reduce records to one row per story and week of receipt.
+    """Reduce records to one row of ``STORY_COLUMNS`` per story and week of receipt.
 
     Copies of a record share their time of receipt and so their week, which lets the weeks' ``times_seen`` be added up.
     """
-    week_key, time = [*STORY_KEY, "week"], F.col("scraped_time")
+    week_key = [*STORY_KEY, "week"]
     sightings = timed_records(story_sightings(records)).fillna("", STORY_TEXTS)
-    versions = sightings.withColumns({"week": week_of("received_at"), "first_scraped": time, "last_scraped": time})
-    counted = with_weight(versions, week_key).withColumnRenamed("weight", "times_seen")
-    return _combine_versions(counted, week_key, "received_at")
-
-
-def _combine_versions(versions: DataFrame, keys: list[str], carried: str) -> DataFrame:
-    """One row of ``STORY_COLUMNS`` per key, and the greatest value of the column ``carried``."""
-    combined = versions.groupBy(keys).agg(
-        F.max(F.struct("last_scraped", "record_id", *STORY_TEXTS)).alias("current"),
-        F.min("first_scraped").alias("first_scraped"),
-        F.sum("times_seen").alias("times_seen"),
-        F.max(carried).alias(carried),
+    latest = F.struct(F.col("scraped_time").alias("last_scraped"), "record_id", *STORY_TEXTS)
+    return (
+        with_weight(sightings.withColumn("week", week_of("received_at")), week_key)
+        .groupBy(week_key)
+        .agg(
+            F.max(latest).alias("latest"),
+            F.min("scraped_time").alias("first_scraped"),
+            F.sum("weight").alias("times_seen"),
+            F.max("received_at").alias("received_at"),
+        )
+        .select("*", "latest.*")
+        .select(*STORY_COLUMNS, "received_at")
     )
-    return combined.select("*", "current.*").select(*STORY_COLUMNS, carried)

@@ -1,5 +1,6 @@
 """What requested runs save between their stages."""
 
+import time
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from newsloom.storage import new_folder
 
 _CHECKPOINT_SCHEMA = f"""
     run_id bigint, site_id bigint, requested_at timestamp_ntz, checkpoint_name string, records array<{ALL_KEYS}>,
-    stage string, week date"""
+    saved bigint, stage string, week date"""
 
 
 def flow_run_checkpoints(
@@ -26,10 +27,10 @@ def flow_run_checkpoints(
     """Checkpoint the runs that ask for it, and measure every checkpoint as it is read back.
 
     A run saves what it extracted. If that passes validation it is transformed, from the checkpoint, and saved again.
-    Each checkpoint is one JSON document among many in a folder per stage and week, which avoids a tiny file per run.
-    ``read_run_checkpoint`` finds it again.
+    Each checkpoint is one JSON document among many in a folder per call, stage and week, which avoids a tiny file per
+    run. ``read_run_checkpoint`` finds it again.
     """
-    folder = f"{output_dir or new_folder(spark, 'checkpoints')}/run_checkpoints"
+    folder = f"{output_dir or new_folder(spark, 'checkpoints')}/run_checkpoints/saved={time.time_ns()}"
 
     def save(stage: str, runs: DataFrame) -> DataFrame:
         path = f"{folder}/stage={stage}"
@@ -63,12 +64,13 @@ def flow_run_checkpoints(
 
 
 def read_run_checkpoint(spark: SparkSession, output_dir: str, run_id: int, checkpoint_name: str) -> DataFrame:
-    """The records of one checkpoint that ``flow_run_checkpoints`` saved. Only the week in its name is read."""
+    """The records of a checkpoint as ``flow_run_checkpoints`` last saved it. Only the week in its name is read."""
     stage, day_text, _ = checkpoint_name.rsplit("_", 2)
     day = date.fromisoformat(day_text)
     checkpoints = read_documents(spark, f"{output_dir}/run_checkpoints", _CHECKPOINT_SCHEMA)
     return (
         checkpoints.where((F.col("stage") == stage) & (F.col("week") == day - timedelta(days=day.weekday())))
         .where((F.col("run_id") == run_id) & (F.col("checkpoint_name") == checkpoint_name))
+        .agg(F.max_by("records", "saved").alias("records"))
         .select(F.posexplode("records").alias("pos", "record"))
     )

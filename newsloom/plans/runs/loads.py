@@ -1,6 +1,8 @@
 """Requested runs of the load. All requests are carried out together by joins, not one after the other."""
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,12 @@ from newsloom.operators.documents import ALL_KEYS, DEFAULT_LIMIT, effective_limi
 from newsloom.operators.skew import salted_left_join
 from newsloom.operators.validation import check_documents, is_valid
 from newsloom.plans.loading.steps import audited_silver_rows, silver_rows, stage_without_notes, with_rows_written
+from newsloom.sinks.intake import Intake
 from newsloom.sinks.metrics import metric_rows, metrics_table
+from newsloom.sinks.routing import stage_routed, table_totals
 from newsloom.sinks.warehouse import DEFAULT_SCHEMA, DEFAULT_TABLE, SILVER_SCHEMA, TARGET, Warehouse
 from newsloom.sources.tables import read_sites, read_table
+from newsloom.storage import materialize
 
 
 def run_extracts(runs: DataFrame, files: DataFrame, record_type: str = ALL_KEYS) -> DataFrame:
@@ -64,8 +69,11 @@ def flow_run_metrics(
 def routed_table_counts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Append each passing run to the table that it names, and report runs, passed runs and rows per table."""
-    return _load_routed(read_table(spark, data_dir, "flow_runs"), data_dir, Warehouse(spark, output_dir), run_time)
+    """Append each passing run to the table that it names, and report runs, passed runs and rows per table.
+
+    All tables get their rows in one step, or none does. A run is carried out once, however often the job runs.
+    """
+    return _load_routed(spark, data_dir, {"only": Warehouse(spark, output_dir)}, F.lit("only"), run_time).drop("target")
 
 
 def hybrid_run_load(
@@ -80,26 +88,43 @@ def hybrid_run_load(
 
     Each passing run goes to the table that it names. Reports runs, passed runs and rows per warehouse and table.
     """
-    runs = read_table(spark, data_dir, "flow_runs")
-
-    def load(target: str, root: str | None, chosen: Column) -> DataFrame:
-        counts = _load_routed(runs.where(chosen), data_dir, Warehouse(spark, root), run_time)
-        return counts.select(F.lit(target).alias("target"), "*")
+    warehouses = {"preferred": Warehouse(spark, preferred_dir), "fallback": Warehouse(spark, fallback_dir)}
+    target = F.when(F.col("use_hybrid"), "preferred").otherwise("fallback")
+    return _load_routed(spark, data_dir, warehouses, target, run_time)
 
-    is_hybrid = F.col("use_hybrid")
-    return load("preferred", preferred_dir, is_hybrid).unionByName(load("fallback", fallback_dir, ~is_hybrid))
 
+def _load_routed(
+    spark: SparkSession, data_dir: str, warehouses: Mapping[str, Warehouse], target: Column, run_time: datetime | None
+) -> DataFrame:
+    """Carry out the new runs, each into the warehouse that ``target`` names. All is staged before any is published."""
 
-def _load_routed(runs: DataFrame, data_dir: str, warehouse: Warehouse, run_time: datetime | None) -> DataFrame:
     def named_or(column: str, default: str) -> Column:
         return F.when(F.col(column) != "", F.col(column)).otherwise(default)
 
-    spark = warehouse.spark
-    runs = runs.withColumn("schema_name", named_or("target_schema", DEFAULT_SCHEMA))
-    runs = runs.withColumn("table_name", named_or("target_table", DEFAULT_TABLE))
-    passing = check_documents(run_extracts(runs, read_table(spark, data_dir, "session_files"))).where(is_valid())
-    written = warehouse.append_routed(silver_rows(passing, read_sites(spark, data_dir), run_time, "run_id", *TARGET))
+    names = named_or("target_schema", DEFAULT_SCHEMA), named_or("target_table", DEFAULT_TABLE)
+    runs = read_table(spark, data_dir, "flow_runs").withColumns({"target": target, **dict(zip(TARGET, names))})
+    intakes = {name: Intake(warehouse.routed, "runs", "run_id") for name, warehouse in warehouses.items()}
+    for intake in intakes.values():
+        runs = intake.new(runs)
 
-    requested = runs.groupBy(TARGET).agg(F.count("*").alias("runs"))
-    passed = written.groupBy(TARGET).agg(F.count_if(F.col("pos") == 0).alias("passed_runs"))
-    return requested.join(passed, TARGET, "left").fillna(0).join(warehouse.totals(runs), TARGET)
+    passing = check_documents(run_extracts(runs, read_table(spark, data_dir, "session_files"))).where(is_valid())
+    rows = silver_rows(passing, read_sites(spark, data_dir), run_time, "run_id", "target", *TARGET)
+    rows = materialize(rows, "routed-rows")
+    passed = rows.where(F.col("pos") == 0).select("run_id", F.lit(True).alias("passed"))
+    receipts = runs.select("run_id", "target", *TARGET).join(passed, "run_id", "left")
+
+    staged = {}
+    for name, warehouse in warehouses.items():
+        is_here = F.col("target") == name
+        load = stage_routed(warehouse, rows.where(is_here).drop("run_id", "target"))
+        staged[name] = load, intakes[name].receipts.stage(receipts.where(is_here))
+    for name, loads in staged.items():
+        intakes[name].publish(*loads)
+    return reduce(DataFrame.unionByName, (_routing_report(intakes[name], warehouses[name]) for name in warehouses))
+
+
+def _routing_report(runs: Intake, warehouse: Warehouse) -> DataFrame:
+    per_table = runs.taken().groupBy("target", *TARGET)
+    counts = per_table.agg(F.count("*").alias("runs"), F.count("passed").alias("passed_runs"))
+    totals = counts.join(table_totals(warehouse), TARGET, "left")
+    return totals.select(*counts.columns, F.zeroifnull("table_total").alias("table_total"))

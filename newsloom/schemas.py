@@ -12,11 +12,16 @@ class RecordShape:
     Nulls in ``critical`` fields are warned about. ``defaults`` replace nulls during cleaning.
     """
 
-    fields: tuple[str, ...]
+    fields: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     critical: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    @property
+    def expected(self) -> list[str]:
+        """All fields that a batch must have, for whatever reason."""
+        return list(dict.fromkeys([*self.fields, *self.required, *self.critical]))
+
 
 # An article's source has no fixed default: it falls back to the name of the article's site.
 ARTICLE = RecordShape(

@@ -1,12 +1,16 @@
 """JSON documents and named JSON checkpoints: one document per line, in UTF-8 with nothing escaped needlessly."""
 
 import logging
+import posixpath
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from newsloom.storage import ListedFile
+
 log = logging.getLogger(__name__)
 
 # The names under which a load saves its two intermediate stages.
@@ -16,6 +20,8 @@ TRANSFORMED = "transformed_data"
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_IN_SAVED_ROWS = re.compile(r"_\d{8}_\d{6}/(part-[^/]*\.json|_[A-Z_]+|_temporary/.*)\Z")
+
 
 def write_documents(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one JSON document per row, keeping keys whose value is null. An existing path is an error."""
@@ -34,3 +40,15 @@ def write_checkpoint(rows: DataFrame, folder: str, name: str, run_time: datetime
     write_documents(rows, path)
     log.info("Wrote checkpoint %s", path)
     return path
+
+
+def is_in_saved_rows(path: str) -> bool:
+    """Whether the file is one of those that ``write_checkpoint`` makes, and so no checkpoint by itself."""
+    return bool(_IN_SAVED_ROWS.search(path))
+
+
+def saved_parts(files: Sequence[ListedFile]) -> list[str]:
+    """The paths of those files that hold the rows of a completely written checkpoint."""
+    paths = [posixpath.split(file.path) for file in files if is_in_saved_rows(file.path)]
+    complete = {folder for folder, name in paths if name == "_SUCCESS"}
+    return [f"{folder}/{name}" for folder, name in paths if folder in complete and name.startswith("part-")]

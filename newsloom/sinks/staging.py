@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from newsloom.storage import read_folders, write_parts
 
+# Starts the name of every folder that this process stages, which tells them from those of other runs.
+OWN_LOADS = f"load-{uuid.uuid4().hex[:16]}-"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -45,5 +48,13 @@ def stage_parts(rows: DataFrame, parent: str, conditions: Sequence[Column]) -> l
     return [Load(rows.sparkSession, f"{path}/part={part}", counts[part], rows.schema) for part in parts]
 
 
+def stage_by_value(rows: DataFrame, parent: str, part: Column) -> Load:
+    """Stage one load with a subfolder ``part=<value>`` per value. A large part fills several files, a small one one."""
+    path, written = _new_path(parent), Observation()
+    balanced = rows.withColumn("part", part).hint("rebalance", "part")
+    write_parts(balanced.observe(written, F.count("*").alias("rows")), path, F.col("part"))
+    return Load(rows.sparkSession, path, written.get["rows"], rows.schema)
+
+
 def _new_path(parent: str) -> str:
-    return f"{parent}/load-{uuid.uuid4().hex}"
+    return f"{parent}/{OWN_LOADS}{uuid.uuid4().hex[:16]}"

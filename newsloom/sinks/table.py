@@ -2,8 +2,10 @@
 
 Spark's own append can leave half a load behind, and its overwrite deletes the old rows first. Here Spark writes each
 load to a folder of its own, which becomes part of the table when a small numbered file in ``_versions`` lists it. A job
-that dies halfway thus changes nothing, and a rewrite can read the table that it replaces. Nothing is ever deleted.
-A table takes one writer at a time.
+that dies halfway thus changes nothing, and a rewrite can read the table that it replaces.
+
+A table that is merged into only ever gets the changes appended. Its *fold*, a SQL statement over ``{stored}``, resolves
+them on reading and when loads are compacted. A table takes one writer at a time.
 """
 
 import json
@@ -11,23 +13,20 @@ import logging
 import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsloom.sinks.staging import Load, stage, stage_parts
+from newsloom.sinks.staging import OWN_LOADS, Load, stage, stage_parts
 from newsloom.storage import SharedPath, read_folders
 
 log = logging.getLogger(__name__)
 
 LOAD_MODES = ("append", "replace", "fail")
 
-# Rewriting this many rows takes hardly longer than finding out which of them need it.
-SMALL_TABLE_ROWS = 1_000_000
+# Compaction leaves a table alone until it consists of more loads than this.
+MAX_LOADS = 16
 
 
 class TableExistsError(RuntimeError):
@@ -42,33 +41,39 @@ class Progress(NamedTuple):
     """How far a recurring ``writer`` has come. It is stored with the rows, so that a repeated load is ignored."""
 
     writer: str
-    position: int | str
+    position: int
 
 
 @dataclass(frozen=True)
 class _Version:
+    """The content of a version file. A folder's row count is None only in memory, while nobody has needed it."""
+
     number: int = 0
     schema: dict | None = None
-    rows_by_folder: dict[str, int] = field(default_factory=dict)
-    positions: dict[str, int | str] = field(default_factory=dict)
+    rows_by_folder: dict[str, int | None] = field(default_factory=dict)
+    positions: dict[str, int] = field(default_factory=dict)
+    fold: str | None = None
+    names: Sequence[str] = ()
 
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str] = ()):
+        """The table at ``path``. In a warehouse, ``names`` are its schema and its own name."""
         self.spark = spark
         self.path = path
         self._versions = SharedPath(spark, f"{path}/_versions")
         numbers = [int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json")]
         self._known = self._read_version(max(numbers)) if numbers else _Version()
+        self.names = tuple(names or self._known.names)
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self._latest().schema is not None
 
     def total(self) -> int:
-        """The number of rows, without reading them."""
-        return sum(self._latest().rows_by_folder.values())
+        """The number of rows, which a table without a fold knows without reading them."""
+        return self.read().count() if self._latest().fold else sum(self._row_counts().values())
 
-    def position(self, writer: str) -> int | str | None:
+    def position(self, writer: str) -> int | None:
         """The position of the last load that ``writer`` completed."""
         return self._latest().positions.get(writer)
 
@@ -78,22 +83,13 @@ class Table:
         return StructType.fromJson(self._known.schema).toNullable()
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, relative to its path."""
+        """The folders that make up the table now, oldest first, relative to its path."""
         return list(self._latest().rows_by_folder)
 
-    def folders_to_rewrite(self, keys: DataFrame) -> list[str]:
-        """The folders that may hold rows with one of the given keys. Finding them reads only the key columns."""
-        if self.total() <= SMALL_TABLE_ROWS:
-            return self.folders()
-        folder_end = F.regexp_extract("_metadata.file_path", r".*/(load-.*)/", 1).alias("_folder")
-        hits = self.read().select(*keys.columns, folder_end).join(keys.distinct(), keys.columns, "left_semi")
-        ends = tuple(end for (end,) in hits.select("_folder").distinct().collect())
-        return [folder for folder in self.folders() if folder.endswith(ends)]
-
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its folders, as it is now. Later loads do not change the returned rows."""
-        paths = (f"{self.path}/{folder}" for folder in (self.folders() if folders is None else folders))
-        return read_folders(self.spark, paths, self.schema())
+        stored = self._stored(self.folders() if folders is None else folders)
+        return self.spark.sql(self._known.fold, stored=stored) if self._known.fold else stored
 
     def load(self, rows: DataFrame, mode: str = "append", progress: Progress | None = None) -> Load:
         """Load rows in one of ``LOAD_MODES`` and return what was inserted. Every mode creates a missing table.
@@ -107,18 +103,6 @@ class Table:
         is_new = self.publish(load, replacing=self.folders() if mode == "replace" else (), progress=progress)
         return load if is_new else replace(load, row_count=0)
 
-    def upsert(self, fresh: Load, keys: Sequence[str], progress: Progress | None = None) -> None:
-        """Publish a staged load in place of all stored rows with the same keys. A null key matches nothing."""
-        fresh_keys = fresh.read().select(*keys).distinct()
-        outdated = self.folders_to_rewrite(fresh_keys) if fresh.row_count else []
-        loads = [fresh]
-        if outdated:
-            # Rows with a null key stay out of the join, in which they would all meet in one task.
-            stored, has_key = self.read(outdated), reduce(and_, map(F.isnotnull, keys))
-            unmatched = stored.where(has_key).join(fresh_keys, list(keys), "left_anti")
-            loads.append(self.stage(stored.where(~has_key).unionByName(unmatched)))
-        self.publish(*loads, replacing=outdated, progress=progress)
-
     def stage(self, rows: DataFrame) -> Load:
         """Write rows with the table's columns next to the table, without making them part of it."""
         if self.exists():
@@ -130,10 +114,13 @@ class Table:
         """Write rows next to the table as they are, as one load per condition."""
         return stage_parts(rows, self.path, conditions)
 
-    def publish(self, *loads: Load, replacing: Collection[str] = (), progress: Progress | None = None) -> bool:
+    def publish(
+        self, *loads: Load, replacing: Collection[str] = (), progress: Progress | None = None, fold: str | None = None
+    ) -> bool:
         """Make staged loads visible in one step, in place of the ``replacing`` folders.
 
-        Returns False, and changes nothing, if the table has already come as far as ``progress``.
+        Loads that give the table a ``fold`` may add the columns that it needs. Returns False, and changes nothing, if
+        the table has already come as far as ``progress``.
         """
         latest = self._latest()
         positions = dict(latest.positions)
@@ -145,18 +132,66 @@ class Table:
 
         if not set(replacing) <= set(latest.rows_by_folder):
             raise RuntimeError(f"Another writer has rewritten the table at {self.path}")
-        staying = {folder: rows for folder, rows in latest.rows_by_folder.items() if folder not in replacing}
+        staying = {folder: rows for folder, rows in self._row_counts().items() if folder not in replacing}
         added = {posixpath.relpath(load.path, self.path): load.row_count for load in loads if load.row_count}
-        if staying:
-            self._refuse_unknown(_typed_columns(loads[0].schema), _typed_columns(self.schema()))
-        schema = latest.schema if staying else loads[0].schema.jsonValue()
 
-        version = _Version(latest.number + 1, schema, staying | added, positions)
+        schema, columns = loads[0].schema, typed_columns(loads[0].schema)
+        has_all_columns = self.exists() and set(typed_columns(self.schema())) <= set(columns)
+        if staying and not (fold and has_all_columns):
+            self._refuse_unknown(columns, typed_columns(self.schema()))
+            schema = self.schema()
+        fold = fold or (latest.fold if staying or has_all_columns else None)
+
+        version = _Version(latest.number + 1, schema.jsonValue(), staying | added, positions, fold, self.names)
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._known = version
-        log.info("%s: %d rows written, %d in total", self.path, sum(added.values()), self.total())
+        log.info("%s: %d rows written, %d stored", self.path, sum(added.values()), sum(self._row_counts().values()))
         return True
 
+    def adopt(self, path: str, schema: StructType, progress: Progress) -> None:
+        """Count a folder that was published elsewhere as part of the table. The next version will list it."""
+        latest = self._latest()
+        self._known = replace(
+            latest,
+            schema=latest.schema or schema.jsonValue(),
+            rows_by_folder=latest.rows_by_folder | {posixpath.relpath(path, self.path): None},
+            positions=latest.positions | dict([progress]),
+        )
+
+    def compact(self) -> None:
+        """Merge the loads if there are over ``MAX_LOADS``, but for the old ones that outweigh all after them.
+
+        A large load is thus rewritten only when as many rows again have come, and a row only a few times in all.
+        """
+        folders, counts = self.folders(), list(self._row_counts().values())
+        if len(folders) > MAX_LOADS:
+            outgrown = (place for place in range(MAX_LOADS) if counts[place] <= sum(counts[place + 1 :]))
+            merged = folders[next(outgrown, MAX_LOADS - 1) :]
+            self.publish(self.stage(self.read(merged)), replacing=merged)
+
+    def discard_replaced(self) -> list[str]:
+        """Delete the replaced loads that this run wrote, for rows that must not linger; return all other leftovers.
+
+        Folders from earlier runs are only named, since somebody may still be reading them.
+        """
+        root, in_use = SharedPath(self.spark, self.path), {folder.split("/")[0] for folder in self.folders()}
+        replaced = [name for name in root.names() if name.startswith("load-") and name not in in_use]
+        for name in replaced:
+            if name.startswith(OWN_LOADS):
+                (root / name).delete()
+        leftovers = [f"{self.path}/{name}" for name in replaced if not name.startswith(OWN_LOADS)]
+        if leftovers:
+            log.warning("These folders hold replaced rows and are for you to remove: %s", ", ".join(leftovers))
+        return leftovers
+
+    def _stored(self, folders: Collection[str]) -> DataFrame:
+        return read_folders(self.spark, (f"{self.path}/{folder}" for folder in folders), self.schema())
+
+    def _row_counts(self) -> dict[str, int]:
+        counts = self._latest().rows_by_folder
+        counts.update({folder: self._stored([folder]).count() for folder, rows in counts.items() if rows is None})
+        return counts
+
     def _refuse_unknown(self, columns: Sequence[str], known: Sequence[str]) -> None:
         unknown = sorted(set(columns) - set(known))
         if unknown:
@@ -179,5 +214,5 @@ def require_load_mode(mode: str) -> None:
         raise ValueError(f"Unknown load mode {mode!r}; choose from {LOAD_MODES}")
 
 
-def _typed_columns(schema: StructType) -> list[str]:
+def typed_columns(schema: StructType) -> list[str]:
     return [column.simpleString() for column in schema]

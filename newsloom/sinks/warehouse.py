@@ -2,15 +2,13 @@
 
 import hashlib
 import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from newsloom.sinks.staging import Load
-from newsloom.sinks.table import Table
-from newsloom.storage import SharedPath, new_folder, write_parts
+from newsloom.sinks.table import Progress, Table
+from newsloom.storage import SharedPath, new_folder
 
 # Where articles are loaded, and where rows go when a request names no schema or table.
 SILVER_SCHEMA = "silver"
@@ -21,7 +19,13 @@ DEFAULT_TABLE = "posts"
 # The schema for what loads record about themselves: metrics, logs and rejected input.
 OPERATIONS_SCHEMA = "operations"
 
+# The schema for stored copies of landed tables, which retention and takedowns rewrite.
+ARCHIVE_SCHEMA = "archive"
+
+# Rows that are routed to many tables at once name theirs in the target columns, and carry the number of their load.
 TARGET = ["schema_name", "table_name"]
+LOAD_NUMBER = "routed_load"
+ROUTED = "routed"
 
 # Starts the names of folders that are not schemas. In a schema's own name this character is escaped.
 _RESERVED = "@"
@@ -39,28 +43,30 @@ class Warehouse:
         """Open the warehouse at ``root``; without one, start an empty warehouse in the shared folder."""
         self.spark = spark
         self.root = root or new_folder(spark, "warehouse")
+        self.routed = Table(spark, f"{self.root}/{_RESERVED}{ROUTED}")
 
     def table(self, schema: str | None, name: str | None) -> Table:
-        folders = _folder_name(schema or DEFAULT_SCHEMA), _folder_name(name or DEFAULT_TABLE)
-        return Table(self.spark, "/".join([self.root, *folders]))
+        """A table, with its share of all routed loads so far."""
+        names = schema or DEFAULT_SCHEMA, name or DEFAULT_TABLE
+        table = Table(self.spark, "/".join([self.root, *map(_folder_name, names)]), names)
+        route = "t" + "".join(hashlib.sha256(name.encode()).hexdigest() for name in names)
+        listed = table.position(ROUTED) or 0
+        for number, folder in enumerate(self.routed.folders()[listed:], start=listed + 1):
+            share = SharedPath(self.spark, f"{self.routed.path}/{folder}/part={route}")
+            if share.exists():
+                columns = [column for column in self.routed.schema() if column.name not in (*TARGET, LOAD_NUMBER)]
+                table.adopt(share.path, StructType(columns), Progress(ROUTED, number))
+        return table
 
     def tables(self) -> dict[tuple[str, str], Table]:
-        """Every table of the warehouse by its schema and name. A very long name appears as its digest."""
+        """Every table of the warehouse by its schema and name."""
         root = SharedPath(self.spark, self.root)
-        candidates = {
-            (unquote(schema), unquote(name)): Table(self.spark, f"{self.root}/{schema}/{name}")
-            for schema in root.names()
-            if not schema.startswith(_RESERVED)
-            for name in (root / schema).names()
-        }
-        return {names: table for names, table in candidates.items() if table.exists()}
-
-    def totals(self, targets: DataFrame) -> DataFrame:
-        """The ``table_total`` of rows for each distinct value of the ``TARGET`` columns; 0 for a missing table."""
-        columns = pa.schema({"schema_name": pa.string(), "table_name": pa.string(), "table_total": pa.int64()})
-        named = targets.select(TARGET).distinct().collect()
-        totals = [names.asDict() | {"table_total": self.table(*names).total()} for names in named]
-        return self.spark.createDataFrame(pa.Table.from_pylist(totals, columns))
+        schemas = (schema for schema in root.names() if not schema.startswith(_RESERVED))
+        folders = (f"{self.root}/{schema}/{name}" for schema in schemas for name in (root / schema).names())
+        names = {Table(self.spark, folder).names for folder in folders} - {()}
+        if self.routed.exists():
+            names.update(map(tuple, self.routed.read().select(TARGET).distinct().toLocalIterator()))
+        return {name: self.table(*name) for name in sorted(names)}
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` as the temporary view ``<schema>_<name>``."""
@@ -71,21 +77,6 @@ class Warehouse:
         """A path inside the warehouse for files that belong to no one table; without a name, an unused one."""
         return f"{self.root}/{_RESERVED}{purpose}/{_folder_name(name or f'load-{uuid.uuid4().hex}')}"
 
-    def append_routed(self, rows: DataFrame) -> DataFrame:
-        """Append each row to the table named by its ``TARGET`` columns, and return the rows as they were written.
-
-        All tables are written in one pass. Only one line per table is then collected, to publish that table's load.
-        """
-        path = self.folder("routed")
-        route = F.concat(F.lit("t"), F.sha2(F.to_json(F.struct(*TARGET)), 256))
-        write_parts(rows, path, route)
-
-        written = self.spark.read.schema(rows.withColumn("part", route).schema).parquet(path)
-        for schema, name, part, count in written.groupBy(*TARGET, "part").count().collect():
-            load = Load(self.spark, f"{path}/part={part}", count, rows.schema)
-            self.table(schema, name).publish(load.without(*TARGET))
-        return written.drop("part")
-
 
 def choose_warehouse(spark: SparkSession, preferred: str | None, fallback: str | None) -> tuple[str, Warehouse]:
     """The preferred warehouse if it is configured, else the fallback, together with which of the two it is.

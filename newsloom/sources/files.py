@@ -1,46 +1,101 @@
 """Loose files, read into the same shape as the landed tables so that every job can work on either."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.sinks.documents import is_in_saved_rows, saved_parts
 from newsloom.sources.tables import read_table
+from newsloom.storage import ListedFile, SharedPath, as_glob, new_folder
 
 # The site of files whose origin nobody stated. Their articles get no default source.
 UNKNOWN_SITE = -1
 
 
-def _whole_files(spark: SparkSession, path: str, site_id: int) -> DataFrame:
-    """One row per non-empty file under a path or glob. A file that lands again gets a new id."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
-        F.lit(site_id).cast("bigint").alias("site_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("payload"),
-    )
-
-
 def read_session_files(
     spark: SparkSession, data_dir: str, source: str | None = None, site_id: int = UNKNOWN_SITE
 ) -> DataFrame:
     """The landed ``session_files`` table or, given a ``source`` path, the JSON files there as those of one site."""
     if source is None:
         return read_table(spark, data_dir, "session_files")
-    return _whole_files(spark, source, site_id).drop("file_name")
+    return read_loose_files(spark, source, site_id)
+
+
+def read_loose_files(spark: SparkSession, source: str, site_id: int = UNKNOWN_SITE) -> DataFrame:
+    """One row for every file under a path or glob, however short or named. A file that lands again gets a new id."""
+    return _whole_files(spark, list_files(spark, source)).select(
+        F.xxhash64("file_path", "modified").alias("file_id"),
+        F.lit(site_id).cast("bigint").alias("site_id"),
+        "file_path",
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("landed_at"),
+        "payload",
+    )
 
 
 def read_checkpoint_files(
     spark: SparkSession, data_dir: str, source: str | None = None, site_id: int = UNKNOWN_SITE
 ) -> DataFrame:
-    """The landed ``checkpoint_files`` table or, given a ``source`` path, the files there as those of one site."""
+    """The landed ``checkpoint_files`` table or, given a ``source`` path, the one-file checkpoints there."""
     if source is None:
         return read_table(spark, data_dir, "checkpoint_files")
-    return _whole_files(spark, source, site_id).select(
-        F.col("file_id").alias("checkpoint_id"),
-        "site_id",
+    files = _whole_files(spark, [file for file in list_files(spark, source) if not is_in_saved_rows(file.path)])
+    return _as_checkpoints(files, F.xxhash64("file_path", "modified"), site_id)
+
+
+def read_saved_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The finished checkpoints under a path that consist of part files, in the shape of ``checkpoint_files``.
+
+    Each line counts as a file: as it is if it is an envelope, and otherwise as a list of that one record.
+    """
+    lines = _read_text(spark, saved_parts(list_files(spark, source)), whole=False)
+    is_envelope = F.array_contains(F.json_object_keys("payload"), "articles")
+    document = F.when(is_envelope, F.col("payload")).otherwise(F.concat(F.lit("["), "payload", F.lit("]")))
+    line_id = F.xxhash64("file_path", F.monotonically_increasing_id())
+    return _as_checkpoints(lines.withColumn("payload", document), line_id, UNKNOWN_SITE)
+
+
+def list_files(spark: SparkSession, source: str) -> list[ListedFile]:
+    """All files under a path or glob. As for Spark's own readers, one that matches nothing is an error."""
+    matches = SharedPath(spark, source).matches()
+    if not matches:
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {source}")
+    return [file for match in matches for file in match.files()]
+
+
+def _whole_files(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """The ``file_path``, time ``modified`` and ``payload`` of each file.
+
+    Spark gives no row for an empty file, and does not open one whose name starts with ``_`` or a dot. So the rows come
+    from the listing, and the few hidden files are read through a copy.
+    """
+    readable = [_visible_copy(spark, file.path) if file.is_hidden else file.path for file in files]
+    columns = pa.schema({"file_path": pa.string(), "modified": pa.int64(), "read_from": pa.string()})
+    listing = pa.table([[file.path for file in files], [file.modified for file in files], readable], columns)
+    texts = _read_text(spark, readable, whole=True).withColumnRenamed("file_path", "read_from")
+    return spark.createDataFrame(listing).join(texts, "read_from", "left").fillna({"payload": ""}).drop("read_from")
+
+
+def _visible_copy(spark: SparkSession, path: str) -> str:
+    copy = SharedPath(spark, new_folder(spark, "hidden-file"))
+    SharedPath(spark, path).copy_to(copy)
+    copy.delete_on_exit()
+    return copy.files()[0].path
+
+
+def _read_text(spark: SparkSession, paths: Sequence[str], whole: bool) -> DataFrame:
+    texts = spark.read.text(list(map(as_glob, paths)), wholetext=whole)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return texts.select(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), "value").toDF("file_path", "payload")
+
+
+def _as_checkpoints(files: DataFrame, checkpoint_id: Column, site_id: int) -> DataFrame:
+    return files.select(
+        checkpoint_id.alias("checkpoint_id"),
+        F.lit(site_id).cast("bigint").alias("site_id"),
         F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder"),
-        "file_name",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
         "payload",
     )

@@ -8,9 +8,6 @@ from newsloom.storage import SharedPath
 
 BROADCAST_SITES_BYTES = 8 * 1024 * 1024
 
-# Spark gives a scan task at least this much of a file.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 TABLE_SCHEMAS = {
     "sites": """
         site_id bigint, source_name string, session_prefix string, home_url string, category_url string,
@@ -56,13 +53,8 @@ def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages, for parsing. A table too small to give most cores a split is spread over all of them.
-
-    HTML compresses so well that even the smallest split takes seconds to parse.
-    """
-    pages, cores = read_table(spark, data_dir, "crawl_pages"), spark.sparkContext.defaultParallelism
-    splits = SharedPath(spark, f"{data_dir}/crawl_pages.parquet").size() / SMALLEST_SPLIT_BYTES
-    return pages.repartition(cores, "fetch_id") if splits < cores / 2 else pages
+    """The landed pages. They are parsed where they are read, since their html is too large to shuffle."""
+    return read_table(spark, data_dir, "crawl_pages")
 
 
 def crawls_of_known_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Shared storage: small control files, work folders, and intermediate results that survive a lost executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,18 @@ from newsloom.session import temporary_settings
 OPEN_FILES_PER_TASK = 8
 
 
+class ListedFile(NamedTuple):
+    """A file's full path, with its scheme, and when it was ``modified`` in milliseconds."""
+
+    path: str
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass the file over because of its name."""
+        return self.path.rpartition("/")[2].startswith(("_", ".")) or self.path.endswith("._COPYING_")
+
+
 class SharedPath:
     """A path on any file system that Spark can reach (HDFS, an object store, a local disk)."""
 
@@ -25,6 +39,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme, as it reads on any machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -38,6 +56,22 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def matches(self) -> list["SharedPath"]:
+        """The files and folders that the path stands for as a glob."""
+        found = self._file_system.globStatus(self._hadoop_path) or []
+        return [SharedPath(self._spark, status.getPath().toString()) for status in found]
+
+    def has_matches(self) -> bool:
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
+    def files(self) -> list[ListedFile]:
+        """The file itself, or all files at any depth of the folder."""
+        listing, files = self._file_system.listFiles(self._hadoop_path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append(ListedFile(status.getPath().toString(), status.getModificationTime()))
+        return files
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -46,6 +80,20 @@ class SharedPath:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise FileExistsError(target.path)
 
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy the file, also to another file system. An existing target is an error."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        settings = self._spark._jsc.hadoopConfiguration()
+        copy(self._file_system, self._hadoop_path, target._file_system, target._hadoop_path, False, False, settings)
+
+    def delete(self) -> None:
+        """Remove the file or folder. Only for what this run wrote itself, under a name that it made up."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def delete_on_exit(self) -> None:
+        """Like ``delete``, once the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -84,6 +132,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = SharedPath(spark, new_folder(spark, label))
+    folder.make_folder()
+    folder.delete_on_exit()
+    return folder.path
+
+
+def as_glob(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy.
 
@@ -93,7 +154,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     copy = SharedPath(spark, new_folder(spark, label))
     rows.write.parquet(copy.path)
-    copy._file_system.deleteOnExit(copy._hadoop_path)
+    copy.delete_on_exit()
     return spark.read.schema(rows.schema).parquet(copy.path)
 
 
@@ -105,9 +166,9 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
 
 
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
-    """The rows in any number of Parquet folders, none included."""
-    paths = list(paths)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema.toNullable())
+    """The rows in any number of Parquet folders, none included, and in their subfolders."""
+    paths, reader = list(paths), spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*paths) if paths else spark.range(0).select().to(schema.toNullable())
 
 
 def write_parts(rows: DataFrame, path: str, part: Column) -> None:

@@ -32,12 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +75,9 @@ def warehouse(spark: SparkSession, output_dir: str) -> Warehouse:
 def hot_keys(spark: SparkSession) -> Iterator[None]:
     with temporary_settings(spark, HOT_KEY_SETTINGS):
         yield
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -93,11 +93,17 @@ def session_file(file_id: int, articles: list[dict], day: float = 0, **header: o
     }
 
 
+def run(run_id: int, file_id: int | None, seconds: float = 0, **arguments: object) -> dict:
+    """A run that is requested that many seconds into ``MONDAY``, while its source serves that file."""
+    request = {"run_id": run_id, "file_id": file_id, "requested_at": MONDAY + timedelta(seconds=seconds)}
+    return request | {"use_hybrid": False, "save_intermediate": False} | arguments
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the landed tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -9,6 +9,7 @@ from newsloom.operators.validation import is_valid
 from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, silver_rows
 from newsloom.plans.loading.weekly import pending_weeks
 from newsloom.session import temporary_settings
+from newsloom.sinks.intake import Intake
 from newsloom.sources import tables
 from newsloom.sources.tables import read_sites, read_table
 
@@ -38,9 +39,8 @@ SHUFFLES = {
 
 
 @pytest.fixture(autouse=True)
-def large_tables(spark, monkeypatch):
-    """Plans the sample tables as if they were too large to be broadcast, and large enough for all cores."""
-    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 1)
+def large_tables(spark):
+    """Plans the sample tables as if they were too large to be broadcast."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -76,15 +76,10 @@ def test_only_needed_fields_of_nested_articles_are_read(spark, sample_dir, plan_
 
 
 def test_a_weekly_batch_is_selected_in_the_scan(spark, sample_dir, warehouse, plan_of):
-    files = read_table(spark, sample_dir, "session_files")
+    intake = Intake(warehouse.table("silver", "articles"), "files", "file_id")
+    files, batches = pending_weeks(read_table(spark, sample_dir, "session_files"), "landed_at", intake)
     rows = silver_rows(checked_documents(files).where(is_valid()), read_sites(spark, sample_dir), None, "landed_at")
-    batch = pending_weeks(files, "landed_at", warehouse.table("silver", "articles"))[1]
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(landed_at", plan_of(rows.where(batch.condition)))
-
-
-def test_few_pages_are_spread_over_all_cores(spark, sample_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 2**40)
-    assert "hashpartitioning(fetch_id" in plan_of(JOBS["page_metadata"](spark, sample_dir))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(landed_at", plan_of(rows.where(batches[1].condition)))
 
 
 def test_sites_are_only_broadcast_while_they_are_small(spark, sample_dir, plan_of, monkeypatch):

@@ -1,20 +1,20 @@
 """Loads that are stopped, repeated, or run again on a grown input."""
 
 from datetime import datetime
+from random import Random
 
 import pytest
 
 from newsloom.plans.loading.incremental import warehouse_load_incremental
+from newsloom.plans.loading.silver import warehouse_load
+from newsloom.plans.loading.steps import LoadStopped
 from newsloom.plans.loading.weekly import (
-    LoadStopped,
     load_pending_weeks,
-    merge_stories,
     session_reload_replace,
     story_upsert,
     warehouse_load_restart,
 )
-from newsloom.sinks import table as table_module
-from newsloom.sinks.table import Progress, Table
+from newsloom.sinks.table import Table
 from newsloom.sources.tables import read_sites, read_table
 from tests.tables import article, assert_same_rows, query, record, session_file, stated, tuples
 
@@ -92,23 +92,46 @@ def test_a_failed_replacement_leaves_the_old_session(spark, land, warehouse, fai
 
 
 @pytest.mark.parametrize(
-    "job, table, arrival",
-    [(story_upsert, "article_records", "received_at"), (session_reload_replace, "session_files", "landed_at")],
+    "job, table",
+    [
+        (story_upsert, "article_records"),
+        (session_reload_replace, "session_files"),
+        (warehouse_load_restart, "session_files"),
+    ],
 )
-def test_merges_do_not_depend_on_where_runs_cut_the_input(
-    spark, awkward_dir, land, output_dir, monkeypatch, job, table, arrival
-):
-    monkeypatch.setattr(table_module, "SMALL_TABLE_ROWS", 0)
-    so_far = query(awkward_dir, f"FROM {table} WHERE {arrival} < '2025-03-24 01:00'").to_pylist()
-    job(spark, land(**{table: so_far}), output_dir=output_dir)
+def test_runs_over_random_parts_of_the_input_equal_a_single_run(spark, awkward_dir, land, output_dir, job, table):
+    rows = query(awkward_dir, f"FROM {table}").to_pylist()
+    for seed in range(2):
+        job(spark, land(**{table: Random(seed).sample(rows, len(rows) // 3)}), output_dir=output_dir)
     for _ in range(2):
         assert_same_rows(job(spark, awkward_dir, output_dir=output_dir), stated(awkward_dir, job.__name__))
 
 
-def test_a_late_record_or_a_repeated_batch_does_not_change_a_story(spark, land, warehouse):
+def test_a_backdated_file_does_not_replace_a_newer_one_but_an_equally_old_one_does(spark, land, output_dir):
+    def surviving(file_id, day):
+        data_dir = land(session_files=[session_file(file_id, [article()], day=day, session_id="a")])
+        return tuples(session_reload_replace(spark, data_dir, output_dir=output_dir), "file_id")
+
+    warehouse_load(spark, land(session_files=[session_file(9, [article()], session_id="a")]), output_dir=output_dir)
+    assert [surviving(1, day=3), surviving(3, day=2), surviving(2, day=3)] == [[(1,)], [(1,)], [(2,)]]
+
+
+def test_a_late_record_or_a_repeated_batch_does_not_change_a_story(spark, land, output_dir):
     newer = record(1, url="u", title="Newer", scraped_at="2025-03-17T10:00:00")
     late = record(2, WEEK, url="u#top", title="Older", scraped_at="2025-03-16T10:00:00")
-    story_upsert(spark, land(article_records=[newer, late, late]), output_dir=warehouse.root)
+    for records in ([newer, late, late], [late]):
+        stories = story_upsert(spark, land(article_records=records), output_dir=output_dir)
+        assert tuples(stories, "story_url", "title", "times_seen") == [("u", "Newer", 2)]
+
+
+def test_a_batch_with_a_pinned_and_an_old_story_writes_two_rows(spark, land, warehouse):
+    weeks = [record(number, number % 3 * WEEK, url="pinned" if number < 3 else f"u{number}") for number in range(60)]
+    story_upsert(spark, land(article_records=weeks), output_dir=warehouse.root)
+    before = warehouse.table("silver", "stories").folders()
+    batch = [record(98, 3 * WEEK, url="pinned"), record(99, 3 * WEEK, url="u3")]
+    stories = story_upsert(spark, land(article_records=weeks + batch), output_dir=warehouse.root)
+
     table = warehouse.table("silver", "stories")
-    merge_stories(table.stage(table.read()), table, Progress("received_at", table.position("received_at")))
-    assert tuples(table.read(), "story_url", "title", "times_seen") == [("u", "Newer", 2)]
+    *untouched, added = table.folders()
+    assert untouched == before and spark.read.parquet(f"{table.path}/{added}").count() == 2
+    assert tuples(stories.where("times_seen > 1"), "story_url", "times_seen") == [("pinned", 4), ("u3", 2)]

@@ -96,25 +96,17 @@ def test_merging_loads_into_one_keeps_rows_and_progress(table, things):
     assert (len(table.folders()), table.total(), table.position("nightly")) == (1, 2, 1)
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_the_loads_with_its_keys(table, things, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_TABLE_ROWS", 0)
-    stored = things((1, "a"), (None, "no key"), (2, "b"), (2, "b again"), (3, "c"))
-    is_early = F.col("name").isin("a", "no key")
-    table.publish(*table.stage_parts(stored, [is_early, ~is_early]))
-    untouched, outdated = table.folders()
-    table.upsert(table.stage(things((2, "new"), (None, "none either"))), ["id"])
-    assert tuples(table.read()) == [(None, "no key"), (None, "none either"), (1, "a"), (2, "new"), (3, "c")]
-    assert untouched in table.folders() and outdated not in table.folders()
-    assert table.total() == 5
-
-
-def test_names_from_data_stay_inside_the_warehouse(spark, warehouse, tmp_path):
-    targets = [("..", "..", 1), ("a/b", "*", 2), ("@routed", "x", 3), ("A/b", "*", 4), ("a/b", "*", 5)]
-    warehouse.append_routed(frame(spark, targets, "schema_name string, table_name string, id int"))
-    assert [path.name for path in tmp_path.iterdir()] == ["output"]
-    assert {names: tuples(table.read()) for names, table in warehouse.tables().items()} == {
-        ("..", ".."): [(1,)], ("a/b", "*"): [(2,), (5,)], ("@routed", "x"): [(3,)], ("A/b", "*"): [(4,)],
-    }
+def test_compaction_folds_the_small_new_loads_and_leaves_a_large_old_one(table, things, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
+    batches = [[(number, "a") for number in range(9)], [(1, "b")], [(1, "c"), (2, "b")], [(1, "d"), (3, "b")]]
+    for rows in batches:
+        table.compact()
+        table.publish(table.stage(things(*rows)), fold="SELECT id, max(name) AS name FROM {stored} GROUP BY id")
+    folders, current = table.folders(), tuples(table.read())
+    table.compact()
+    assert len(folders) == 4 and table.folders()[:-1] == folders[:1]
+    assert tuples(table.read(table.folders()[1:])) == [(1, "d"), (2, "b"), (3, "b")]
+    assert (tuples(table.read()), table.total()) == (current, 9)
 
 
 def test_a_warehouse_can_be_named_by_a_uri(spark, tmp_path, things):
