@@ -3,70 +3,54 @@
 import heapq
 import math
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.running import PIECE, ordered_pieces
-from newsloom.operators.skew import by_group_size
-from newsloom.storage import materialize, materialize_measured
+from newsloom.sinks.staging import stage
+from newsloom.storage import materialize, materialize_measured, read_folders, scratch_folder
 
 # Stands in for the story of a crawl's start page. No real story contains this character.
 START = "#"
 
-
-def link_depths(pages: DataFrame) -> DataFrame:
-    """Breadth-first search in each crawl, giving ``crawl_id``, ``story_url``, ``depth`` and ``has_page``.
-
-    ``pages`` has one row per ``crawl_id`` and ``story_url``, with its ``fetch_id`` and the array of its ``links``. A
-    crawl is searched within one row, unless its pages and links together make it a hot key.
-    """
-    return by_group_size(
-        materialize(pages, "link-graph"),
-        ["crawl_id"],
-        ordinary=_search_within_rows,
-        hot=_search_in_pieces,
-        row_size=F.size("links") + 1,
-    )
-
-
-def _search_within_rows(pages: DataFrame) -> DataFrame:
-    entries = F.collect_list(F.struct("story_url", "links"))
-    graphs = pages.groupBy("crawl_id").agg(F.map_from_entries(entries).alias("links_of"))
-
-    def add_level(levels: Column, _: Column) -> Column:
-        frontier = F.element_at(levels, -1)
-        linked = F.flatten(F.array_compact(F.transform(frontier, lambda story: F.col("links_of")[story])))
-        unseen = F.array_except(linked, F.flatten(levels))
-        return F.when(F.size(frontier) > 0, F.concat(levels, F.array(unseen))).otherwise(levels)
-
-    # Every level but the last holds a page, so one step per page reaches everything.
-    levels = F.aggregate(F.map_keys("links_of"), F.array(F.array(F.lit(START))), add_level)
-    return (
-        graphs.withColumn("landed", F.map_keys("links_of"))
-        .select("crawl_id", "landed", F.posexplode(levels).alias("depth", "level"))
-        .where(F.col("depth") > 0)
-        .withColumn("story_url", F.explode("level"))
-        .select(
-            "crawl_id",
-            "story_url",
-            F.col("depth").cast("bigint"),
-            F.array_contains("landed", F.col("story_url")).alias("has_page"),
-        )
-    )
+_KEY = ["crawl_id", "story_url"]
 
 
-def _search_in_pieces(pages: DataFrame) -> DataFrame:
-    """Let each piece of a crawl follow its own links as far as they go, hand on what leaves it, and repeat.
+def link_depths(pages: DataFrame) -> DataFrame:
+    """The shortest ways in each crawl, as ``crawl_id``, ``story_url``, ``depth`` and ``has_page``.
 
-    Pages that were fetched close together tend to link to each other, so a long path takes few passes. No graph takes
-    more passes than it has levels. A story is ``open`` while its links have not been followed from its present depth.
+    ``pages`` has one row per ``crawl_id`` and ``story_url``, with its ``fetch_id`` and the array of its ``links``. They
+    are cut into pieces that fit a task, in the order of fetching. Each piece follows its own links as far as they go
+    and hands on those that leave it. Most crawls lie in one piece and are done after one pass; only the others go on.
+    A story is ``open`` while its links have not been followed from its present depth.
     """
-
-    def follow_links(piece: pd.DataFrame) -> pd.DataFrame:
-        links = dict(zip(piece["story_url"], piece["links"]))
-        known = dict(zip(piece["story_url"], piece["depth"].fillna(math.inf)))
-        queue, found = sorted(piece.loc[piece["open"], ["depth", "story_url"]].itertuples(False, None)), {}
+    spark, is_start = pages.sparkSession, F.col("story_url") == START
+    pieces = ordered_pieces(materialize(pages, "link-graph"), "crawl_id", "fetch_id").drop("fetch_id")
+    searched = pieces.withColumns({"depth": F.when(is_start, 0).cast("bigint"), "open": is_start})
+    stories, settled, scratch = searched.drop("links"), [], scratch_folder(spark, "settled-crawls")
+    is_waiting = F.col("open") & F.col(PIECE).isNotNull()
+    while True:
+        stories, waiting = materialize_measured(_follow_links(searched, stories), "depths", F.count_if(is_waiting))
+        if not waiting:
+            break
+        active = stories.where(is_waiting).select("crawl_id", PIECE).distinct()
+        settled.append(stage(stories.join(active, "crawl_id", "left_anti"), scratch).path)
+        stories = stories.join(active, "crawl_id", "left_semi")
+        searched = pieces.join(stories.join(active, ["crawl_id", PIECE]), [*_KEY, PIECE])
+
+    reached = stories.unionByName(read_folders(spark, settled, stories.schema)).where(F.col("depth") > 0)
+    return reached.select(*_KEY, "depth", F.col(PIECE).isNotNull().alias("has_page"))
+
+
+def _follow_links(searched: DataFrame, stories: DataFrame) -> DataFrame:
+    """The stories with the depths that they get from the open pages of the ``searched`` pieces."""
+
+    def search(piece: pa.Table) -> pa.Table:
+        urls, depths = piece["story_url"].to_pylist(), piece["depth"].to_pylist()
+        links = dict(zip(urls, piece["links"].to_pylist()))
+        known = {url: depth for url, depth in zip(urls, depths) if depth is not None}
+        queue, found = sorted((known[url], url) for url in piece["story_url"].filter(piece["open"]).to_pylist()), {}
         while queue:
             depth, story = heapq.heappop(queue)
             if story in found:
@@ -76,24 +60,18 @@ def _search_in_pieces(pages: DataFrame) -> DataFrame:
                 if depth + 1 < known.get(target, math.inf):
                     known[target] = depth + 1
                     heapq.heappush(queue, (depth + 1, target))
-        crawl_id = piece["crawl_id"].iloc[0]
-        return pd.DataFrame((crawl_id, story, int(depth), story not in links) for story, depth in found.items())
+        crawl_ids, leaves_piece = [piece["crawl_id"][0].as_py()] * len(found), [story not in links for story in found]
+        return pa.table([crawl_ids, list(found), list(found.values()), leaves_piece], piece.select(schema.names).schema)
 
-    key, is_start = ["crawl_id", "story_url"], F.col("story_url") == START
-    pieces = ordered_pieces(pages, "crawl_id", "fetch_id")
-    stories = pieces.select(*key, PIECE, F.when(is_start, 0).cast("bigint").alias("depth"), is_start.alias("open"))
-    while True:
-        stories, active = materialize_measured(stories, "depths", F.collect_set(F.when(F.col("open"), F.col(PIECE))))
-        if not active:
-            return stories.where(F.col("depth") > 0).select(*key, "depth", F.col(PIECE).isNotNull().alias("has_page"))
-        active_pages = pieces.join(stories, [*key, PIECE]).where(F.col(PIECE).isin(active))
-        found = active_pages.groupBy("crawl_id", PIECE).applyInPandas(follow_links, stories.drop(PIECE).schema)
-        stories = (
-            stories.unionByName(found, allowMissingColumns=True)
-            .groupBy(key)
-            .agg(
-                F.max(PIECE).alias(PIECE),
-                F.min("depth").alias("depth"),
-                (~F.min("depth").eqNullSafe(F.min(F.when(~F.col("open"), F.col("depth"))))).alias("open"),
-            )
+    schema = stories.select(*_KEY, "depth", "open").schema
+    found = searched.groupBy("crawl_id", PIECE).applyInArrow(search, schema)
+    followed_from = F.min(F.when(~F.col("open"), F.col("depth")))
+    return (
+        stories.unionByName(found, allowMissingColumns=True)
+        .groupBy(_KEY)
+        .agg(
+            F.max(PIECE).alias(PIECE),
+            F.min("depth").alias("depth"),
+            (~F.min("depth").eqNullSafe(followed_from)).alias("open"),
         )
+    )

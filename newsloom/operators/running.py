@@ -46,11 +46,19 @@ def max_before(
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of each group.
 
-    With a struct that starts with the ordering columns, this is the latest non-null value: an as-of lookup. Identical
-    rows cannot be cut into pieces, so in a hot group they are returned only once.
+    With a struct that starts with the ordering columns, this is the latest non-null value: an as-of lookup.
     """
     scan = _Scan(name, value, keys, order, F.max, F.greatest)
-    return by_group_size(rows, keys, ordinary=scan.whole, hot=lambda hot_rows: scan.in_pieces(hot_rows.distinct()))
+
+    def once_per_distinct_row(hot_rows: DataFrame) -> DataFrame:
+        """Identical rows cannot be cut into pieces, so they are scanned as one. Each further copy follows that one."""
+        scanned = scan.in_pieces(hot_rows.groupBy(hot_rows.columns).agg(F.count("*").alias("_copies")))
+        firsts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(NUMBERS_PER_PIECE))
+        copies = F.sequence("_first", F.least(F.col("_first") + NUMBERS_PER_PIECE, "_copies") - 1)
+        repeated = scanned.withColumn("_first", F.explode(firsts)).withColumn("_copy", F.explode(copies))
+        return repeated.select(*hot_rows.columns, F.greatest(name, F.when(F.col("_copy") > 0, value)).alias(name))
+
+    return by_group_size(rows, keys, ordinary=scan.whole, hot=once_per_distinct_row)
 
 
 class _Scan(NamedTuple):

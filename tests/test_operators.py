@@ -80,6 +80,13 @@ def test_running_sum_maximum_and_group_minimum(spark, either_way, skewed_values)
     ]
 
 
+def test_the_running_maximum_keeps_every_copy_of_a_row(spark, either_way):
+    rows = frame(spark, [(0, 0, 5)] * 5000 + [(0, 1, 3)] * 2 + [(0, 2, 9)] * 2, "key int, place int, value bigint")
+    scanned = max_before(rows, "max", F.col("value"), keys=["key"], order=["place"])
+    expected = [(0, None, 1), (0, 5, 4999), (1, 5, 2), (2, 5, 1), (2, 9, 1)]
+    assert tuples(scanned.groupBy("place", "max").count()) == expected
+
+
 @pytest.mark.parametrize("numbers_per_piece", [1, 4, 4096])
 def test_consecutive_runs_cross_the_borders_of_pieces(spark, numbers_per_piece):
     numbers = sorted(Random(5).sample(range(120), 95))
