@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -31,6 +31,7 @@ _COMMON_OPTIONS = {
     "minimum": "articles that a session aims for",
     "cap": "links per crawl whose own page is read",
     "inbox_dir": "folder in which Parquet files arrive; without it, the landed table is replayed",
+    "disorder_seconds": "how far behind the newest row another may still land; results wait that much longer",
     "batches": "parts in which the landed table is replayed",
 }
 
@@ -62,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
-        if parameter.kind is not parameter.KEYWORD_ONLY or not isinstance(kind, type):
+        is_plain = isinstance(kind, type) and typing.get_origin(parameter.annotation) is not Mapping
+        if parameter.kind is not parameter.KEYWORD_ONLY or not is_plain:
             continue
         option = f"--{parameter.name.replace('_', '-')}"
         if kind is bool:

@@ -24,28 +24,32 @@ def stream_session_assembly(
     inbox_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
     quiet_seconds: int = QUIET_SECONDS,
+    disorder_seconds: int = 0,
 ) -> DataFrame:
     """Append a session to ``silver.deliveries`` once it has been quiet for over ``quiet_seconds``.
 
-    Stragglers form further deliveries of the session, however late they are. Returns the closed deliveries and, as they
-    stand so far, the open ones, whose records wait in ``operations.open_deliveries``.
+    Stragglers form further deliveries of the session, however late they are. The end of a replay closes all of them.
+    Returns the closed deliveries and, as they stand so far, the open ones, whose records wait in
+    ``operations.open_deliveries``.
     """
 
     def close_quiet_deliveries(records: DataFrame, complete_until: Column) -> tuple[DataFrame, DataFrame]:
-        assigned = _with_delivery(records, quiet_seconds)
+        assigned = _with_delivery(session_records(records), quiet_seconds)
         is_closed = F.col("last_received") + timedelta(seconds=quiet_seconds) < complete_until
         return _summarise(assigned.where(is_closed)), assigned.where(~is_closed).select(records.columns)
 
     warehouse = Warehouse(spark, output_dir)
     closed, held = warehouse.table(SILVER_SCHEMA, "deliveries"), warehouse.table(OPERATIONS_SCHEMA, "open_deliveries")
+    sink = HoldingSink(closed, held, "received_at", close_quiet_deliveries, timedelta(seconds=disorder_seconds))
     StreamJob(
         warehouse,
         name="deliveries",
         table="article_records",
         columns=["record_id", *SESSION_KEY, "pos", "author", "received_at"],
         order="received_at",
-        plan=lambda records: session_records(records).withColumn("known", is_known("author")).drop("author"),
-        store=HoldingSink(closed, held, "received_at", close_quiet_deliveries).store,
+        plan=lambda records: records.withColumn("known", is_known("author")).drop("author"),
+        store=sink.store,
+        flush=sink.flush,
     ).run(data_dir, inbox_dir, batches)
     return closed.read().unionByName(_summarise(_with_delivery(held.read(), quiet_seconds)))
 

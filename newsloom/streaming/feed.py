@@ -1,27 +1,36 @@
-"""Stateful streams over the article feed: new stories and hourly quality.
+"""Streams over the article feed that must recognise what they have seen: new stories and hourly quality.
 
-Repeats are removed by aggregates. Unlike a stream's ``dropDuplicates``, these reduce a much repeated row in every task
-before the shuffle, and let the job choose which row is kept.
+Neither has a watermark, so a record counts however far out of order it lands.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.bylines import author_name
 from newsloom.functions.times import MICROS_PER_HOUR, hour_of, micros_between
 from newsloom.operators.feed import story_sightings, timed_records
 from newsloom.schemas import STORY_KEY
+from newsloom.sinks.intake import Intake
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
-from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob, with_event_time
+from newsloom.storage import materialize, materialize_measured
+from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
 
 ALERT_MINIMUM_RECORDS = 10
 
 HOUR_KEY = ["site_id", "hour_start"]
 HOURLY_COUNTS = ("records", "late_records", "null_urls", "null_titles", "unknown_authors")
 
+# The fold that adds up what the batches have counted for each hour.
+HOURLY_FIGURES = f"""
+    SELECT
+        site_id, hour_start, {", ".join(f"sum({name}) AS {name}" for name in HOURLY_COUNTS)},
+        sum(records) >= {ALERT_MINIMUM_RECORDS} AND 2 * sum(unknown_authors) > sum(records) AS alert
+    FROM {{stored}}
+    GROUP BY site_id, hour_start"""
+
 
 def stream_new_stories(
     spark: SparkSession,
@@ -40,23 +49,29 @@ def stream_new_stories(
         table="article_records",
         columns=["record_id", "site_id", "url", "title", "received_at"],
         order="record_id",
-        plan=_new_stories,
-        store=lambda stories, progress: table.load(stories, progress=progress),
+        plan=_sightings_and_totals,
+        store=partial(_announce, table),
         output_mode="update",
     ).run(data_dir, inbox_dir, batches)
     return table.read()
 
 
-def _new_stories(records: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id")
-    return _new_groups(story_sightings(records), STORY_KEY, first.alias("first")).select(*STORY_KEY, "first.*")
+def _sightings_and_totals(records: DataFrame) -> DataFrame:
+    """A batch's sightings, and for each of their stories a row with its sightings so far, which are Spark's state.
+
+    Unlike a stream's ``dropDuplicates``, an aggregate reduces a much repeated story in every task before the shuffle.
+    """
+    sightings = story_sightings(records)
+    totals = sightings.groupBy(STORY_KEY).agg(F.count("*").alias("so_far"))
+    return sightings.unionByName(totals, allowMissingColumns=True)
 
 
-def _new_groups(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """In update mode, each group in just the batch that first has it: while its first batch is also its last."""
-    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(keys)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return groups.agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")
+def _announce(table: Table, batch: DataFrame, progress: Progress) -> None:
+    """A story is new if all its sightings so far are in this batch."""
+    first = F.min_by(F.struct("record_id", "url", "title", "received_at"), "record_id").alias("first")
+    stories = batch.groupBy(STORY_KEY).agg(first, (F.count("record_id") == F.max("so_far")).alias("is_new"))
+    table.load(stories.where("is_new").select(*STORY_KEY, "first.*"), progress=progress)
+    table.compact()
 
 
 def stream_hourly_quality(
@@ -81,29 +96,30 @@ def stream_hourly_quality(
         columns=["record_id", "site_id", "url", "title", "author", "scraped_at", "received_at"],
         order="received_at",
         plan=_judged_records,
-        store=partial(_add_to_hours, table),
-        output_mode="update",
+        store=lambda judged, _: _add_to_hours(Intake(table, "hourly_records", "record_id"), judged),
     ).run(data_dir, inbox_dir, batches)
     return table.read()
 
 
 def _judged_records(records: DataFrame) -> DataFrame:
-    """Each record once, with its hour and whether it adds to each of the ``HOURLY_COUNTS``.
-
-    Copies share their time of receipt, so a record is forgotten once the watermark has passed it.
-    """
+    """Each record with its hour and whether it adds to each of the ``HOURLY_COUNTS``."""
     is_late = micros_between("hour_start", "received_at") > 2 * MICROS_PER_HOUR
     faults = (F.col("url").isNull(), F.col("title").isNull(), author_name("author").isNull())
     verdicts = dict(zip(HOURLY_COUNTS, (~is_late, is_late, *(~is_late & fault for fault in faults))))
     judged = timed_records(records).withColumn("hour_start", hour_of("scraped_time")).withColumns(verdicts)
-    return _new_groups(with_event_time(judged, "received_at"), ["record_id", "event_time", *HOUR_KEY, *HOURLY_COUNTS])
+    return judged.select("record_id", "received_at", *HOUR_KEY, *HOURLY_COUNTS)
 
 
-def _add_to_hours(table: Table, judged: DataFrame, progress: Progress) -> None:
-    """Add records to the stored figures. The table has one row per site and hour, however large the feed is."""
-    counts = judged.select(*HOUR_KEY, *(F.col(name).cast("bigint") for name in HOURLY_COUNTS))
-    if table.exists():
-        counts = counts.unionByName(table.read().drop("alert"))
-    hours = counts.groupBy(HOUR_KEY).agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
-    alert = (F.col("records") >= ALERT_MINIMUM_RECORDS) & (F.col("unknown_authors") * 2 > F.col("records"))
-    table.load(hours.withColumn("alert", alert), "replace", progress)
+def _add_to_hours(intake: Intake, judged: DataFrame) -> None:
+    """Append the counts of the records that no batch has had before, which also makes a repeated batch harmless.
+
+    Copies share their time of receipt, so only the receipts from the batch's own span of time are read.
+    """
+    span = F.array(F.min("received_at"), F.max("received_at")).cast("array<string>")
+    judged, ends = materialize_measured(judged.distinct(), "judged-records", span)
+    is_in_span = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+    records = materialize(intake.new(judged, among=is_in_span), "new-records")
+    counts = records.groupBy(HOUR_KEY).agg(*(F.count_if(name).alias(name) for name in HOURLY_COUNTS))
+    load = intake.table.stage(counts.withColumn("alert", F.lit(None).cast("boolean")))
+    intake.publish(load, intake.receipts.stage(records.select("record_id", "received_at")), fold=HOURLY_FIGURES)
+    intake.table.compact()

@@ -5,32 +5,44 @@ the watermark. Where neither will do, the held rows go into a table, and each ba
 """
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.times import time_literal
 from newsloom.sinks.table import Progress, Table
 from newsloom.storage import materialize_measured
-from newsloom.streaming.runner import ALLOWED_DISORDER
 
 
 class HoldingSink(NamedTuple):
     """Writes results to ``output`` once they are final, and keeps the rows of all others in ``held``.
 
-    ``split`` is given all rows at hand and the value of their column ``time`` before which no more are expected. It
-    returns the final results, and the rows to hold.
+    ``split`` is given all rows at hand and the value of their column ``time`` before which no more are expected, which
+    is ``disorder`` before the newest. It returns the final results, and the rows to hold.
     """
 
     output: Table
     held: Table
     time: str
     split: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+    disorder: timedelta
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
         rows = batch.unionByName(self.held.read()) if self.held.exists() else batch
         rows, newest = materialize_measured(rows, "held-and-new", F.max(self.time).cast("string"))
-        results, unfinished = self.split(rows, F.lit(newest).cast("timestamp_ntz") - ALLOWED_DISORDER)
+        self._settle(rows, F.lit(newest).cast("timestamp_ntz") - self.disorder, progress)
+
+    def flush(self, writer: str) -> None:
+        """Write the results of all rows that the batches of ``writer`` have left held, as no more will come."""
+        if self.held.total():
+            progress = Progress(f"{writer}_flushed", self.held.position(writer))
+            self._settle(self.held.read(), time_literal(datetime.max), progress)
+
+    def _settle(self, rows: DataFrame, complete_until: Column, progress: Progress) -> None:
+        results, unfinished = self.split(rows, complete_until)
         # In this order, a batch that is repeated after a failure in between still finds the same rows held.
         self.output.load(results, progress=progress)
         self.held.load(unfinished, "replace", progress)
+        self.output.compact()

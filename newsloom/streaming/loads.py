@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.cleaning import TITLE_MEASURES
-from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, store_audited_rows
+from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, rejected_files_table, store_audited_rows
 from newsloom.schemas import ARTICLE
+from newsloom.sinks.metrics import metrics_table
+from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import ARTICLES_TABLE, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
@@ -27,6 +29,12 @@ def stream_warehouse_load(
 
     Each batch is a full load of its own, with its rejected files and its metrics.
     """
+
+    def store(rows: DataFrame, progress: Progress) -> None:
+        store_audited_rows(rows, warehouse, target, progress)
+        for written in (target, rejected_files_table(warehouse), metrics_table(warehouse)):
+            written.compact()
+
     warehouse = Warehouse(spark, output_dir)
     target, sites = warehouse.table(schema, table), read_sites(spark, data_dir)
     StreamJob(
@@ -36,6 +44,6 @@ def stream_warehouse_load(
         columns=["file_id", "site_id", "landed_at", "payload"],
         order="landed_at",
         plan=lambda files: audited_silver_rows(checked_documents(files), sites, run_time),
-        store=lambda rows, progress: store_audited_rows(rows, warehouse, target, progress),
+        store=store,
     ).run(data_dir, inbox_dir, batches)
     return target.read().select("file_id", "pos", *ARTICLE.fields, *TITLE_MEASURES, "session_id")

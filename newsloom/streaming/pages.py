@@ -24,11 +24,14 @@ from newsloom.operators.pages import (
 from newsloom.operators.running import max_before
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites
+from newsloom.storage import materialize
 from newsloom.streaming.holding import HoldingSink
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
 
 WAIT_SECONDS = 600
 
+_FETCH = ["fetch_id", "crawl_id", "fetched_at"]
+
 
 def stream_link_page_match(
     spark: SparkSession,
@@ -38,22 +41,27 @@ def stream_link_page_match(
     inbox_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
     wait_seconds: int = WAIT_SECONDS,
+    disorder_seconds: int = 0,
 ) -> DataFrame:
     """Append each story link of an index page to ``silver.matched_links``, with the description of its page.
 
     A link's page is the first one that the same crawl loads within ``wait_seconds`` after the index page. The link is
-    written once that time is over, without a page if none came. Returns the written links and, as they stand so far,
-    those still waiting in ``operations.waiting_events``.
+    written as soon as the stream has passed that page, or without a page once the time is over or a replay ends.
+    Returns the written links and, as they stand so far, those still waiting in ``operations.waiting_events``.
     """
     wait = timedelta(seconds=wait_seconds)
 
     def settle_links(events: DataFrame, complete_until: Column) -> tuple[DataFrame, DataFrame]:
-        is_settled = F.col("fetched_at") + wait < complete_until
-        return _match(events, wait).where(is_settled), events.where(~is_settled)
+        links, is_expired = materialize(_match(events, wait), "links"), F.col("fetched_at") + wait < complete_until
+        is_settled = is_expired | (F.col("page_fetched_at") < complete_until).eqNullSafe(True)
+        waiting_links = links.where(~is_settled).select(*_FETCH, "story_url")
+        recent_pages = events.where(F.col("description").isNotNull() & ~is_expired)
+        return _written(links.where(is_settled)), recent_pages.unionByName(waiting_links, allowMissingColumns=True)
 
     warehouse = Warehouse(spark, output_dir)
     matched = warehouse.table(SILVER_SCHEMA, "matched_links")
     waiting = warehouse.table(OPERATIONS_SCHEMA, "waiting_events")
+    sink = HoldingSink(matched, waiting, "fetched_at", settle_links, timedelta(seconds=disorder_seconds))
     StreamJob(
         warehouse,
         name="matched_links",
@@ -61,19 +69,24 @@ def stream_link_page_match(
         columns=["*"],
         order="fetched_at",
         plan=partial(_events, sites=read_sites(spark, data_dir)),
-        store=HoldingSink(matched, waiting, "fetched_at", settle_links).store,
+        store=sink.store,
+        flush=sink.flush,
     ).run(data_dir, inbox_dir, batches)
-    return matched.read().unionByName(_match(waiting.read(), wait)).drop("fetched_at")
+    links = matched.read().unionByName(_written(_match(waiting.read(), wait))) if waiting.total() else matched.read()
+    return links.drop("fetched_at")
 
 
 def _events(fetches: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per story link of an index page, and one with a ``description`` per loaded article page."""
-    fetch = ["fetch_id", "crawl_id", "fetched_at"]
+    """One row per story link of an index page, and one with a ``description`` per loaded article page.
+
+    Every fetch also gives a row with nothing but its time, so that failed fetches too let the waiting time run out.
+    """
     index_pages = with_story_pattern(loaded_pages(fetches, HOME, CATEGORY), sites)
-    links = index_pages.select(*fetch, F.explode(linked_stories()).alias("story_url"))
+    links = index_pages.select(*_FETCH, F.explode(linked_stories()).alias("story_url"))
     article_pages = with_metadata(loaded_pages(fetches, ARTICLE_PAGE))
-    pages = article_pages.select(*fetch, without_fragment("url").alias("story_url"), "description")
-    return links.unionByName(pages, allowMissingColumns=True)
+    pages = article_pages.select(*_FETCH, without_fragment("url").alias("story_url"), "description")
+    events = pages.unionByName(links, allowMissingColumns=True)
+    return events.unionByName(fetches.select("fetched_at"), allowMissingColumns=True)
 
 
 def _match(events: DataFrame, wait: timedelta) -> DataFrame:
@@ -81,17 +94,22 @@ def _match(events: DataFrame, wait: timedelta) -> DataFrame:
     is_link = F.col("description").isNull()
     time_left, ids_left = -epoch_micros("fetched_at"), F.bitwise_not("fetch_id")
     timeline = max_before(
-        events,
+        events.where(F.col("story_url").isNotNull()),
         "next_page",
         F.when(~is_link, F.struct(time_left, ids_left, "fetched_at", "fetch_id", "description")),
         keys=["crawl_id", "story_url"],
         order=[time_left, is_link, ids_left],
     )
     page = F.when(F.col("next_page.fetched_at") <= F.col("fetched_at") + wait, F.col("next_page"))
-    return timeline.where(is_link).select(
+    of_page = (page[name].alias(f"page_{name}") for name in ("fetch_id", "fetched_at", "description"))
+    return timeline.where(is_link).select(*_FETCH, "story_url", *of_page)
+
+
+def _written(links: DataFrame) -> DataFrame:
+    return links.select(
         F.col("fetch_id").alias("index_fetch_id"),
         "story_url",
-        page["fetch_id"].alias("page_fetch_id"),
-        F.coalesce(page["description"], F.lit("")).alias("description"),
+        "page_fetch_id",
+        F.coalesce("page_description", F.lit("")).alias("description"),
         "fetched_at",
     )

@@ -1,35 +1,25 @@
 """Running a streaming job on a live inbox, or on the replay of a landed table."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from newsloom.functions.times import epoch_micros
-from newsloom.session import shuffle_partitions, temporary_settings
+from newsloom.session import temporary_settings
 from newsloom.sinks.table import Progress
 from newsloom.sinks.warehouse import Warehouse
 from newsloom.sources.tables import TABLE_SCHEMAS, read_table
 from newsloom.storage import SharedPath, read_folders
 from newsloom.streaming.replay import deliver_next_part, fill_queue
 
-log = logging.getLogger(__name__)
-
-# How far behind the newest row of an inbox another row may still arrive.
-ALLOWED_DISORDER = timedelta(hours=1)
-
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_BATCH = 1_000_000_000
 
-# A replay is given no more state partitions than it can fill, and keeps its state on the heap if that is sure to fit.
-ROWS_PER_STATE_PARTITION = 25_000
-HEAP_STATE_ROWS = 5_000_000
+# The session setting for how much of a live inbox's backlog one batch takes, and its default.
+BATCH_BYTES_SETTING = "spark.newsloom.streamBatchBytes"
+BATCH_BYTES = 64 * 1024**3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Used unless the session sets them.
@@ -45,18 +35,12 @@ _STREAM_SETTINGS = {
 _INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
-def with_event_time(rows: DataFrame, time: str) -> DataFrame:
-    """Add a local time as the watermarked ``event_time``. It is read as UTC, so no daylight saving distorts a gap."""
-    timed = rows.withColumn("event_time", F.timestamp_micros(epoch_micros(time)))
-    return timed.withWatermark("event_time", f"{ALLOWED_DISORDER.total_seconds()} seconds")
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream over some ``columns`` of a landed ``table``, whose rows arrive in the order of the column ``order``.
 
     ``store`` writes one batch of the ``plan``'s output. Spark repeats a batch after a failure, so ``store`` must hand
-    the progress that it is given on to its tables.
+    the progress that it is given on to its tables. ``flush`` is called with the job's name when a replay has ended.
     """
 
     warehouse: Warehouse
@@ -66,14 +50,17 @@ class StreamJob:
     order: str
     plan: Callable[[DataFrame], DataFrame]
     store: Callable[[DataFrame, Progress], object]
+    flush: Callable[[str], object] | None = None
     output_mode: str = "append"
 
     def run(self, data_dir: str, inbox_dir: str | None, batches: int) -> None:
         """Catch up on ``inbox_dir`` or, without one, replay the table. Progress and state are kept in the warehouse."""
         spark = self.warehouse.spark
-        if not inbox_dir:
-            self._folder("inbox").make_folder()
         source = spark.readStream.schema(TABLE_SCHEMAS[self.table]).options(**_INBOX_OPTIONS)
+        if inbox_dir:
+            source = source.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+        else:
+            self._folder("inbox").make_folder()
         arriving = source.parquet(inbox_dir or self._folder("inbox").path).select(*self.columns)
 
         with temporary_settings(spark, {name: spark.conf.get(name, value) for name, value in _STREAM_SETTINGS.items()}):
@@ -94,28 +81,19 @@ class StreamJob:
             .trigger(availableNow=True)
             .foreachBatch(lambda rows, batch: self.store(rows, Progress(self.name, batch)))
         )
-        query = writer.start()
-        query.awaitTermination()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        dropped = sum(state.numRowsDroppedByWatermark for state in states)
-        if dropped:
-            log.warning("%s left out %d rows that landed too far out of order", self.name, dropped)
+        writer.start().awaitTermination()
 
     def _replay(self, output: DataFrame, rows: DataFrame, batches: int) -> None:
         """Catch up on one part of the rows after the other. A later run continues where an earlier one ended."""
-        spark, total, queue = self.warehouse.spark, rows.count(), self._folder("queue")
+        queue = self._folder("queue")
         if not queue.exists():
-            fill_queue(queue, rows.select(*self.columns), self.order, max(batches, total // MAX_ROWS_PER_BATCH + 1))
-
-        # Spark cannot coalesce the partitions of a stateful stream, and each costs a commit per batch.
-        partitions = min(shuffle_partitions(spark), total // ROWS_PER_STATE_PARTITION + 1)
-        sizing = {"spark.sql.shuffle.partitions": str(partitions)}
-        if total <= HEAP_STATE_ROWS:
-            sizing[_STATE_STORE] = _HEAP_STORE
-        with temporary_settings(spark, sizing):
-            while deliver_next_part(queue, self._folder("inbox")):
-                self._catch_up(output)
+            parts = max(batches, rows.count() // MAX_ROWS_PER_BATCH + 1)
+            fill_queue(queue, rows.select(*self.columns), self.order, parts)
+        while deliver_next_part(queue, self._folder("inbox")):
             self._catch_up(output)
+        self._catch_up(output)
+        if self.flush:
+            self.flush(self.name)
 
     def _folder(self, name: str) -> SharedPath:
         return SharedPath(self.warehouse.spark, f"{self.warehouse.folder('streams', self.name)}/{name}")

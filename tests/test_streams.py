@@ -1,15 +1,18 @@
 """Streams on a live inbox: every call starts from the checkpoint of the one before."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from newsloom.session import shuffle_partitions, temporary_settings
 from newsloom.sinks.table import Table
 from newsloom.streaming.deliveries import stream_session_assembly
 from newsloom.streaming.feed import stream_hourly_quality, stream_new_stories
 from newsloom.streaming.loads import stream_warehouse_load
 from newsloom.streaming.pages import stream_link_page_match
+from newsloom.streaming.runner import BATCH_BYTES_SETTING
 from tests.awkward import site
 from tests.tables import article, assert_same_rows, fetch, record, session_file, stated, tuples, write_rows
 
@@ -25,10 +28,10 @@ def deliver(spark, land, output_dir, tmp_path):
     inbox, data_dir, numbers = tmp_path / "inbox", land(sites=[site(1)]), count()
     inbox.mkdir()
 
-    def run(job, table, *rows):
+    def run(job, table, *rows, **options):
         if rows:
             write_rows(inbox / f"{next(numbers)}.parquet", table, rows)
-        return job(spark, data_dir, output_dir=output_dir, inbox_dir=str(inbox))
+        return job(spark, data_dir, output_dir=output_dir, inbox_dir=str(inbox), **options)
 
     return run
 
@@ -50,6 +53,22 @@ def test_hourly_figures_grow_without_counting_copies(deliver):
     nameless = [record(number, 60, author="By ") for number in range(9)]
     assert figures(*nameless) == [(9, 0, False)]
     assert figures(nameless[-1], record(20, 2 * HOUR), record(21, 2 * HOUR + 0.000001)) == [(10, 1, True)]
+    two_hours_out_of_order = record(22, 0)
+    assert figures(two_hours_out_of_order, nameless[0]) == [(11, 1, True)]
+
+
+def test_a_live_run_after_a_small_backfill_has_its_state_on_disk_in_all_partitions(spark, land, deliver, warehouse):
+    stream_new_stories(spark, land(article_records=[record(1)]), output_dir=warehouse.root)
+    assert deliver(stream_new_stories, "article_records", record(1), record(2)).count() == 2
+    state = Path(warehouse.folder("streams", "new_stories"), "checkpoint/state/0")
+    assert len({file.parent for file in state.glob("*/*.changelog")}) == shuffle_partitions(spark)
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, deliver, warehouse, tmp_path):
+    write_rows(tmp_path / "inbox/backlog.parquet", "session_files", [session_file(1, [article()])])
+    with temporary_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert deliver(stream_warehouse_load, "session_files", session_file(2, [article()])).count() == 2
+    assert len(warehouse.table("silver", "articles").folders()) == 2
 
 
 def test_an_open_session_survives_restarts_until_it_has_been_quiet(deliver, warehouse):
@@ -61,7 +80,9 @@ def test_an_open_session_survives_restarts_until_it_has_been_quiet(deliver, ware
 
     first, second = (0, 2, 3), (3, 3, 1)
     assert closed_and_open(record(0, 0), record(1, 600)) == ([], [(0, 1, 2)])
-    assert closed_and_open(record(1, 600), record(2, 1200), record(3, 1800.000001)) == ([], [first, second])
+    assert closed_and_open(record(1, 600), record(2, 1200), record(3, 1800.000001)) == ([first], [second])
+    assert closed_and_open(record(7, 2400.000001, session_id=None)) == ([first], [second])
+    assert closed_and_open(record(8, 2401, session_id=None)) == ([first, second], [])
     assert closed_and_open(record(9, 6 * HOUR, session_id="next")) == ([first, second], [(9, 9, 1)])
     hours_out_of_order = record(4, 3 * HOUR)
     assert closed_and_open(hours_out_of_order) == ([first, second, (4, 4, 1)], [(9, 9, 1)])
@@ -76,11 +97,38 @@ def test_a_link_waits_across_restarts_for_its_page(deliver, warehouse):
     assert links(too_early, fetch(2, "home", "/", "<a href=/story/a><a href=/story/b>")) == [(None, "")] * 2
     assert matched.total() == 0
     in_time = fetch(3, "article", "/story/a#top", "<meta name=description content=Found>", seconds=600)
-    assert links(in_time, fetch(4, "article", "/story/b", "", seconds=600.000001)) == [(None, ""), (3, "Found")]
+    assert links(in_time) == [(None, ""), (3, "Found")]
+    assert matched.total() == 0
+    assert links(fetch(4, "article", "/story/b", "", seconds=600.000001)) == [(None, ""), (3, "Found")]
+    assert matched.total() == 2
     assert links(fetch(5, "article", "/story/c", "", seconds=2 * HOUR)) == [(None, ""), (3, "Found")]
     assert (matched.total(), warehouse.table("operations", "waiting_events").total()) == (2, 1)
 
 
+def test_a_match_is_written_once_certain_and_failed_fetches_let_time_pass(deliver, warehouse):
+    def written(*fetches):
+        deliver(stream_link_page_match, "crawl_pages", *fetches)
+        return tuples(warehouse.table("silver", "matched_links").read(), "page_fetch_id")
+
+    home, page = fetch(1, "home", "/", "<a href=/story/a><a href=/story/b>"), fetch(2, "article", "/story/a", "", 5)
+    assert written(home, page, fetch(3, "article", "/story/b", None, seconds=6)) == [(2,)]
+    assert written(fetch(4, "article", "/story/b", None, seconds=601)) == [(None,), (2,)]
+
+
+def test_allowed_disorder_keeps_a_session_open_for_longer(deliver):
+    deliver(stream_session_assembly, "article_records", record(0), record(2, 1200), disorder_seconds=600)
+    deliveries = deliver(stream_session_assembly, "article_records", record(1, 600), disorder_seconds=600)
+    assert tuples(deliveries, "records") == [(3,)]
+
+
+@pytest.mark.parametrize(
+    "job, table", [(stream_session_assembly, "deliveries"), (stream_link_page_match, "matched_links")]
+)
+def test_a_finished_replay_has_written_everything(spark, awkward_dir, warehouse, job, table):
+    job(spark, awkward_dir, output_dir=warehouse.root, batches=2)
+    assert_same_rows(warehouse.table("silver", table).read().drop("fetched_at"), stated(awkward_dir, job.__name__))
+
+
 def test_each_batch_of_files_has_its_rejections_and_metrics(deliver, warehouse):
     deliver(stream_warehouse_load, "session_files", session_file(1, [article(), article()]), session_file(2, []))
     loaded = deliver(stream_warehouse_load, "session_files", session_file(3, [article()], day=-400))
@@ -96,7 +144,7 @@ def test_a_crash_between_storing_a_batch_and_committing_it(spark, awkward_dir, o
 
     def publish_then_crash(table, *loads, progress=None, **options):
         is_new = publish(table, *loads, progress=progress, **options)
-        if progress.position == 1:
+        if progress and progress.position == 1:
             raise OSError("power cut")
         return is_new
 
