@@ -1,9 +1,9 @@
 """A generative model of how unreliable voters fire, given a document's unknown class.
 
-Each voter depends on the class and on at most one other voter. Those dependencies form the tree of the strongest
-correlations that remain once the class is known (Chow and Liu, 1968), so voters that repeat each other are not counted
-twice. Tree and probabilities are estimated together by expectation-maximisation, from how often each pattern of votes
-occurs. Hand labels are not needed; where a document has one, it stands for the posterior.
+Each voter depends on the class and on at most one other voter. Those dependencies follow the strongest correlations
+that remain once the class is known, so voters that repeat each other are not counted twice. Correlations and accuracies
+are estimated together by expectation-maximisation, from how often each pattern of votes occurs. Hand labels are not
+needed; where a document has one, it stands for the posterior.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,20 @@ import numpy as np
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-6
 
+# Without hand labels, voters that are less correlated count as independent. If all were tied to each other, nothing
+# would be left for the class to explain.
+LEAST_CORRELATION = 0.3
+
 # Every probability is estimated as if this many more documents had voted at the rate of all classes together.
 SMOOTHING = 1.0
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``fire_rates[voter, class, whether its parent fired]``; the first voter has no parent, which is marked -1."""
+    """The model is ``fire_rates[voter, class, whether its parent fired]``, with -1 as the parent of an independent one.
+
+    ``precisions`` are how often class 1 holds when a voter fires, and ``correlations`` are those within the classes.
+    """
 
     prevalence: float
     parents: np.ndarray
@@ -31,8 +38,9 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, guesses: np.ndarray, labels: np.ndarray) -> "LabelModel":
         """Fit on rows of 0/1 votes with their counts, a first guess of the posterior, and a label or NaN."""
         posterior = np.where(np.isnan(labels), guesses, labels)
+        least_correlation = LEAST_CORRELATION if np.isnan(labels).all() else 0
         for _ in range(MAX_ITERATIONS):
-            model = cls._estimate(votes, counts, posterior)
+            model = cls._estimate(votes, counts, posterior, least_correlation)
             before, posterior = posterior, np.where(np.isnan(labels), model.posterior(votes), labels)
             if np.abs(posterior - before).max(initial=0) < TOLERANCE:
                 break
@@ -46,7 +54,9 @@ class LabelModel:
         return sigmoid(evidence[:, 1] - evidence[:, 0] + np.log(self.prevalence / (1 - self.prevalence)))
 
     @classmethod
-    def _estimate(cls, votes: np.ndarray, counts: np.ndarray, posterior: np.ndarray) -> "LabelModel":
+    def _estimate(
+        cls, votes: np.ndarray, counts: np.ndarray, posterior: np.ndarray, least_correlation: float
+    ) -> "LabelModel":
         voters, per_class = np.arange(votes.shape[1]), np.stack([1 - posterior, posterior]) * counts
         outcomes = np.eye(2)[votes].reshape(len(votes), 2 * len(voters))
         together = ((per_class[:, None] * outcomes.T) @ outcomes).reshape(2, len(voters), 2, len(voters), 2)
@@ -54,12 +64,13 @@ class LabelModel:
 
         joint = together + 1e-9
         independent = joint.sum(3, keepdims=True) * joint.sum(4, keepdims=True) / joint.sum((3, 4), keepdims=True)
-        parents = _strongest_tree((joint * np.log(joint / independent)).sum((2, 3, 4)))
         covariances = (joint - independent)[..., 1, 1].sum(2)
-        spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-6))
+        spreads = np.sqrt(np.diag(covariances) + SMOOTHING)
+        correlations = covariances / np.outer(spreads, spreads)
+        parents = _strongest_forest(np.abs(correlations), least_correlation)
 
         seen = together[voters, parents]
-        seen[0] = seen[0].sum(axis=1, keepdims=True)
+        seen[parents < 0] = seen[parents < 0].sum(axis=2, keepdims=True)
         pooled = (seen[..., 1].sum(1, keepdims=True) + 0.5) / (seen.sum(3).sum(1, keepdims=True) + 1)
         fired = per_class @ votes
         return cls(
@@ -67,7 +78,7 @@ class LabelModel:
             parents=parents,
             fire_rates=(seen[..., 1] + SMOOTHING * pooled) / (seen.sum(3) + SMOOTHING),
             precisions=(fired[1] + 0.5) / (fired.sum(0) + 1),
-            correlations=covariances / np.outer(spreads, spreads),
+            correlations=correlations,
         )
 
 
@@ -75,11 +86,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that grows from node 0."""
+def _strongest_forest(strengths: np.ndarray, least: float) -> np.ndarray:
+    """Each voter's parent in the maximum spanning tree, or -1 where that link is too weak."""
     parents, is_inside = np.full(len(strengths), -1), np.arange(len(strengths)) == 0
     while not is_inside.all():
         leaving = np.where(is_inside[:, None] & ~is_inside, strengths, -np.inf)
         parent, child = np.unravel_index(leaving.argmax(), leaving.shape)
-        parents[child], is_inside[child] = parent, True
+        parents[child], is_inside[child] = parent if leaving.max() >= least else -1, True
     return parents

@@ -31,6 +31,9 @@ STEM_LENGTHS = range(3, 9)
 # Longer words are keys, hashes and the like; they only count through their stems.
 LONGEST_TERM = 40
 
+# A term is telling from this log-likelihood ratio on, which chance gives about one term in 100,000.
+LEAST_SURPRISE = 10
+
 _WIDE_PUNCTUATION = "«»‹›“”„‘’‚…¡¿–—"
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(punctuation.encode(), b" " * len(punctuation)).lower(), np.uint8)
 
@@ -145,8 +148,16 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
         sample.mapInArrow(tally, "term string, uses long, positive double")
         .groupBy("term")
         .agg(F.sum("uses").alias("uses"), F.round(F.sum("positive"), 3).alias("positive"))
-        .where((positive >= 3) & (positive > uses / 2))
-        .orderBy((surprise(positive, rate) + surprise(uses - positive, 1 - rate)).desc(), "term")
+        .withColumn("surprise", surprise(positive, rate) + surprise(uses - positive, 1 - rate))
+        .where((positive > uses / 2) & (positive > uses * rate) & (F.col("surprise") >= LEAST_SURPRISE))
+        .orderBy(F.desc("surprise"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in telling.collect()]
+    return _most_specific({row.term: row.uses for row in telling.collect()})
+
+
+def _most_specific(uses: dict[str, int]) -> list[str]:
+    """Leave out a stem if a longer term accounts for all its uses: "trash" alone says nothing about "tra*"."""
+    stems = ((f"{term[:length]}*", term) for term in uses for length in range(len(term.rstrip("*"))))
+    redundant = {stem for stem, term in stems if uses.get(stem) == uses[term]}
+    return [term for term in uses if term not in redundant]

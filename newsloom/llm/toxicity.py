@@ -6,13 +6,13 @@ classifier over terms is fitted on the posteriors, and it alone scores the corpu
 learned lexicon, for abuse that no given one knows, and anchor the label model.
 
 A null text is the empty one, and gets the score of a text without any telling term. Null labels and the labels of null
-or unknown ids are ignored; a document that is labelled both ways counts as toxic. Every row is scored on its own, so
-repeated rows and null ids each get their result. With nothing to train on, only the given lexicons raise a score. An
-empty table gives an empty result.
+or unknown ids are ignored; a document that is labelled both ways counts as toxic. Every row is scored on its own and in
+its whole length, so repeated rows and null ids each get their result. With nothing to train on, only the given lexicons
+raise a score. Other columns are ignored, whatever their names. An empty table gives an empty result.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from newsloom.llm.corpus import ids_and_texts, lottery
 from newsloom.llm.label_model import LabelModel, sigmoid
 from newsloom.llm.optimizer import Adam
-from newsloom.llm.terms import Examples, Mentions, TermMatrix, collect_examples
+from newsloom.llm.terms import Examples, Mentions, collect_examples
 from newsloom.llm.voters import LEXICONS, PATTERNS, Voters, learn_lexicon
 from newsloom.llm.words import sliced_batches
 from newsloom.storage import materialize
@@ -31,12 +31,17 @@ THRESHOLD = 0.7
 MAX_TRAINING_DOCS = 12_000
 MAX_TERMS = 2_000
 
-# Before any evidence, a lexicon term has this weight. The penalties pull each weight back there, or else to zero.
+# Before any evidence, a lexicon's terms have this weight. The penalties pull it, and the intercept, back to where they
+# began, and each term's own addition to zero.
 LEXICON_WEIGHT = 2.0
-SQUARE_PENALTY = 0.2
+SHARED_PENALTY = 0.03
+TERM_PENALTY = 0.3
 NEW_TERM_PENALTY = 1.5
 STEPS = 500
 
+# Each step hides this share of the mentions, or the classifier would learn no terms beyond those of the voters.
+DROPOUT = 0.2
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -47,27 +52,36 @@ class LinearClassifier:
     base_weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Examples, lexicon: Sequence[str]) -> "LinearClassifier":
-        """Fit on soft labels. No weight is negative, so that harmless words cannot outweigh abuse."""
-        is_known = np.isin(examples.terms, lexicon)
-        expected = is_known * LEXICON_WEIGHT, np.array([-2 * LEXICON_WEIGHT, 0])
-        model = cls(examples.terms, *(weights.copy() for weights in expected))
-        optimizer, base = Adam([model.term_weights, model.base_weights]), _base_features(examples.n_words)
+    def fit(cls, examples: Examples, lexicons: Collection[Sequence[str]]) -> "LinearClassifier":
+        """Fit on soft labels. No weight is negative, so that harmless words cannot outweigh abuse.
+
+        A term's weight is its own plus that of its lexicon, which lets a few examples speak for all words of a kind.
+        """
+        members = np.array([np.isin(examples.terms, list(lexicon)) for lexicon in lexicons], float)
+        is_new, members = ~members.any(axis=0), members / np.maximum(members.sum(axis=0), 1)
+        base, first_base = _base_features(examples.n_words), np.array([-2 * LEXICON_WEIGHT, 0])
+        own, shared, base_weights = np.zeros(len(is_new)), np.full(len(lexicons), LEXICON_WEIGHT), first_base.copy()
+        optimizer, random = Adam([own, shared, base_weights]), np.random.default_rng(0)
         for step in range(STEPS):
-            errors = model._probabilities(examples.matrix, base) - examples.labels
-            for_terms = examples.matrix.per_term(errors) + SQUARE_PENALTY * (model.term_weights - expected[0])
-            for_base = errors @ base + SQUARE_PENALTY * (model.base_weights - expected[1])
-            optimizer.step([for_terms + NEW_TERM_PENALTY * ~is_known, for_base], 0.1 * (1 - step / STEPS))
-            np.maximum(model.term_weights, 0, out=model.term_weights)
-        used = np.flatnonzero(model.term_weights)
-        return cls([model.terms[term] for term in used], model.term_weights[used], model.base_weights)
+            is_shown = random.random(len(examples.matrix.values)) >= DROPOUT
+            shown = replace(examples.matrix, values=examples.matrix.values * is_shown)
+            errors = sigmoid(shown.per_text(own + shared @ members) + base @ base_weights) - examples.labels
+            for_terms = shown.per_term(errors)
+            gradients = [
+                for_terms + TERM_PENALTY * own + NEW_TERM_PENALTY * is_new,
+                members @ for_terms + SHARED_PENALTY * (shared - LEXICON_WEIGHT),
+                errors @ base + SHARED_PENALTY * (base_weights - first_base),
+            ]
+            optimizer.step(gradients, 0.1 * (1 - step / STEPS))
+            np.maximum(own, -shared @ members, out=own)
+        weights = own + shared @ members
+        used = np.flatnonzero(weights > 0)
+        return cls([examples.terms[term] for term in used], weights[used], base_weights)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         mentions = Mentions(texts)
-        return self._probabilities(mentions.matrix(self.terms), _base_features(mentions.n_words))
-
-    def _probabilities(self, matrix: TermMatrix, base: np.ndarray) -> np.ndarray:
-        return sigmoid(matrix.per_text(self.term_weights) + base @ self.base_weights)
+        evidence = mentions.matrix(self.terms).per_text(self.term_weights)
+        return sigmoid(evidence + _base_features(mentions.n_words) @ self.base_weights)
 
 
 @dataclass(frozen=True)
@@ -106,7 +120,7 @@ def train_toxicity_model(
 
     soft_labels = votes.select("doc_id", F.coalesce("label", posterior("votes")).alias("label"))
     examples = collect_examples(_sample(texts, soft_labels, max_training_docs), max_terms, voters.terms)
-    return ToxicityModel(voters, label_model, LinearClassifier.fit(examples, voters.terms))
+    return ToxicityModel(voters, label_model, LinearClassifier.fit(examples, [*lexicons.values(), learned]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

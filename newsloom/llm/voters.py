@@ -31,7 +31,7 @@ STRENGTHS = (1, 2, 3)
 DENSE_ONE_IN = 100
 
 # A term joins a learned lexicon if it explains this many more toxic mentions than it adds clean ones.
-LEAST_GAIN = 5
+LEAST_GAIN = 2.5
 
 
 class Voters:
@@ -52,8 +52,8 @@ class Voters:
         return np.column_stack(votes).astype(np.uint8)
 
     def first_guess(self, votes: np.ndarray) -> np.ndarray:
-        """A rough posterior to start from: every lexicon vote halves the chance that the text is clean."""
-        return 1 - 0.5 ** votes[:, : len(self.names) - len(self._patterns)].sum(axis=1)
+        """A rough posterior to start from: every lexicon vote leaves a tenth of the chance that the text is clean."""
+        return 1 - 0.1 ** votes[:, : len(self.names) - len(self._patterns)].sum(axis=1)
 
 
 def learn_lexicon(examples: Examples) -> list[str]:
