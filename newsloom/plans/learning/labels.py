@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.binding import with_computed
@@ -93,8 +93,6 @@ def _report_accuracy(predictions: DataFrame, warehouse: Warehouse, name: str) ->
         share_correct("prediction").alias("accuracy"),
         share_correct("baseline").alias("baseline_accuracy"),
     )
-    report = Observation()
-    scores = scores.observe(report, *(F.max(column).alias(column) for column in scores.columns))
     labelled = scores.select(F.lit(name).alias("model"), time_literal(datetime.now()).alias("scored_at"), "*")
-    warehouse.table(OPERATIONS_SCHEMA, "model_accuracy").load(labelled)
-    log.info("%s: %s", name, report.get)
+    report = warehouse.table(OPERATIONS_SCHEMA, "model_accuracy").load(labelled)
+    log.info("%s", report.read().first())

@@ -6,7 +6,7 @@ A load makes its rows and a *note* on every document in the same pass, as one Da
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
@@ -25,6 +25,7 @@ from newsloom.sinks.metrics import LoadCounts, emit_metrics
 from newsloom.sinks.staging import Load
 from newsloom.sinks.table import Progress, Table
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, Warehouse
+from newsloom.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -100,14 +101,13 @@ def report_files(
 ) -> LoadCounts:
     """Record the rejected files, warn about nulls in critical fields, and return the load's counts."""
     counted = ["records_fetched", "records_transformed", *(f"nulls.{name}" for name in ARTICLE.critical)]
-    totals = Observation()
-    notes = notes.observe(totals, *(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
+    totals = Tally(notes, *(F.zeroifnull(F.sum(name)) for name in counted))
 
     rejected_files = rejected_files_table(warehouse)
-    reasons = notes.where(~is_valid()).select("file_id", "site_id", "status", "missing_columns")
+    reasons = totals.rows.where(~is_valid()).select("file_id", "site_id", "status", "missing_columns")
     rejected = rejected_files.load(reasons.withColumn("rejected_at", time_literal(datetime.now())), progress=progress)
     if rejected.row_count:
         log.warning("Rejected %d files; the reasons are in %s", rejected.row_count, rejected_files.path)
-    fetched, transformed, *nulls = (totals.get[name] for name in counted)
+    fetched, transformed, *nulls = totals.values()
     warn_about_nulls(dict(zip(ARTICLE.critical, nulls)))
     return LoadCounts(fetched, transformed, articles.row_count)

@@ -54,14 +54,15 @@ def flow_run_metrics(
     """Carry out all requested runs into one table, append their metrics to ``operations.run_metrics`` and return them.
 
     A run is validated on the records it took. One that fails inserts nothing and does not affect the others. The
-    inserted rows are counted in what was written.
+    inserted rows are counted in what was written. They carry their ``run_id``, unless the table is a plain silver one.
     """
     warehouse = Warehouse(spark, output_dir)
     target = warehouse.table(schema, table)
     extracts = run_extracts(read_table(spark, data_dir, "flow_runs"), read_table(spark, data_dir, "session_files"))
     rows = audited_silver_rows(check_documents(extracts), read_sites(spark, data_dir), run_time, "run_id")
     articles, notes = stage_without_notes(rows, target)
-    target.publish(articles)
+    keeps_run_id = not target.exists() or "run_id" in target.schema().names
+    target.publish(articles if keeps_run_id else articles.without("run_id"))
     counts = with_rows_written(notes, articles, "run_id", "records_inserted")
     return metrics_table(warehouse).load(metric_rows(counts)).read()
 

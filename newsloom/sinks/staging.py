@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.storage import read_folders, write_parts
+from newsloom.tally import Tally
 
 # Starts the name of every folder that this process stages, which tells them from those of other runs.
 OWN_LOADS = f"load-{uuid.uuid4().hex[:16]}-"
@@ -33,27 +34,24 @@ class Load:
 
 def stage(rows: DataFrame, parent: str) -> Load:
     """Write rows to a new folder in ``parent``, counting them on the way."""
-    path, written = _new_path(parent), Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return Load(rows.sparkSession, path, written.get["rows"], rows.schema)
+    path, written = _new_path(parent), Tally(rows, F.count("*"))
+    written.rows.write.parquet(path)
+    return Load(rows.sparkSession, path, *written.values(), rows.schema)
 
 
 def stage_parts(rows: DataFrame, parent: str, conditions: Sequence[Column]) -> list[Load]:
     """Stage one load per condition, computing ``rows`` only once. Each row must meet exactly one of the conditions."""
-    path, written = _new_path(parent), Observation()
-    parts = {str(number): condition for number, condition in enumerate(conditions)}
-    counted = rows.observe(written, *(F.count_if(condition).alias(part) for part, condition in parts.items()))
-    write_parts(counted, path, F.coalesce(*(F.when(condition, part) for part, condition in parts.items())))
-    counts = written.get
-    return [Load(rows.sparkSession, f"{path}/part={part}", counts[part], rows.schema) for part in parts]
+    path, written = _new_path(parent), Tally(rows, *map(F.count_if, conditions))
+    write_parts(written.rows, path, F.coalesce(*(F.when(met, str(part)) for part, met in enumerate(conditions))))
+    counts = enumerate(written.values())
+    return [Load(rows.sparkSession, f"{path}/part={part}", count, rows.schema) for part, count in counts]
 
 
 def stage_by_value(rows: DataFrame, parent: str, part: Column) -> Load:
     """Stage one load with a subfolder ``part=<value>`` per value. A large part fills several files, a small one one."""
-    path, written = _new_path(parent), Observation()
-    balanced = rows.withColumn("part", part).hint("rebalance", "part")
-    write_parts(balanced.observe(written, F.count("*").alias("rows")), path, F.col("part"))
-    return Load(rows.sparkSession, path, written.get["rows"], rows.schema)
+    path, written = _new_path(parent), Tally(rows.withColumn("part", part).hint("rebalance", "part"), F.count("*"))
+    write_parts(written.rows, path, F.col("part"))
+    return Load(rows.sparkSession, path, *written.values(), rows.schema)
 
 
 def _new_path(parent: str) -> str:

@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newsloom.session import temporary_settings
+from newsloom.tally import Tally
 
 # A task keeps this many files open before it sorts its remaining rows by the folder that they go to.
 OPEN_FILES_PER_TASK = 8
@@ -160,9 +161,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
     """Like ``materialize``, with the value of an aggregate over all rows, taken in the same pass."""
-    observation = Observation()
-    copy = materialize(rows.observe(observation, measure.alias("measure")), label)
-    return copy, observation.get["measure"]
+    tally = Tally(rows, measure)
+    return materialize(tally.rows, label), *tally.values()
 
 
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:

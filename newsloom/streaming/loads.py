@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.cleaning import TITLE_MEASURES
-from newsloom.plans.loading.steps import audited_silver_rows, checked_documents, rejected_files_table, store_audited_rows
+from newsloom.plans.loading.steps import (
+    audited_silver_rows,
+    checked_documents,
+    rejected_files_table,
+    store_audited_rows,
+)
 from newsloom.schemas import ARTICLE
 from newsloom.sinks.metrics import metrics_table
 from newsloom.sinks.table import Progress

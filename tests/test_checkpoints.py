@@ -85,7 +85,7 @@ def test_every_loose_file_gives_a_row(spark, empty_dir, tmp_path):
 
 
 def test_texts_are_saved_byte_for_byte_and_never_overwritten(spark, land, output_dir):
-    texts = ["", "﻿ \"a\"\r\nb\r🚀\n", "[1]", "[1]"]
+    texts = ["", "\ufeff \"a\"\r\nb\r🚀\n", "[1]", "[1]"]
     data_dir = land(checkpoint_files=[checkpoint(number, "../_note", text) for number, text in enumerate(texts)])
     for _ in range(2):
         saved = save_text_checkpoints(spark, data_dir, output_dir=f"{output_dir}/new folder", run_time=MONDAY)

@@ -3,7 +3,7 @@
 import pytest
 
 from newsloom.plans.loading.silver import warehouse_load
-from newsloom.plans.runs.loads import hybrid_run_load, routed_table_counts
+from newsloom.plans.runs.loads import flow_run_metrics, hybrid_run_load, routed_table_counts
 from newsloom.sinks.routing import stage_routed
 from newsloom.sinks.table import UnknownColumnsError
 from newsloom.sinks.warehouse import Warehouse
@@ -27,6 +27,13 @@ def test_runs_and_plain_loads_share_a_table_and_each_run_counts_once(spark, land
     assert route(1, 2) == (2, 2, 6)
 
 
+def test_measured_runs_fit_the_full_loads_table(spark, land, warehouse):
+    data_dir = land(session_files=FILES, flow_runs=[run(1, 1)])
+    warehouse_load(spark, data_dir, output_dir=warehouse.root)
+    flow_run_metrics(spark, data_dir, output_dir=warehouse.root, table="articles")
+    assert warehouse.table("silver", "articles").read().count() == 4
+
+
 def test_replacing_a_table_also_replaces_what_was_routed_to_it(spark, warehouse):
     rows = frame(spark, [("silver", "things", 1)], "schema_name string, table_name string, id bigint")
     warehouse.routed.publish(stage_routed(warehouse, rows))

@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from newsloom import tally
 from newsloom.sinks import table as table_module
 from newsloom.sinks.table import LOAD_MODES, Progress, TableExistsError, UnknownColumnsError
 from newsloom.sinks.warehouse import NoTargetError, Warehouse, choose_warehouse
@@ -133,6 +134,11 @@ def test_intermediate_results_go_to_the_configured_folder(spark, things):
     assert all(shared_folder(spark) in file for file in materialize(things((1, "a")), "copy").inputFiles())
 
 
+def test_counts_that_spark_never_reports_are_taken_again(things, monkeypatch):
+    monkeypatch.setattr(tally, "PATIENCE_SECONDS", 0)
+    assert tally.Tally(things((1, "a"), (2, "b")), F.count("*"), F.max("name")).values() == (2, "b")
+
+
 def test_a_cluster_gets_no_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

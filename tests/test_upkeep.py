@@ -21,12 +21,13 @@ def stored_text(warehouse):
 
 
 def test_expired_html_leaves_the_storage_and_a_second_pass_changes_nothing(spark, land, warehouse):
-    data_dir = land(crawl_pages=PAGES)
-    others = [(2, "latest", 2, 0, None), (3, "failed", None, 0, None)]
-    assert tuples(raw_page_retention(spark, data_dir, output_dir=warehouse.root)) == [(1, "expired", None, 8, 2), *others]
-    folders = warehouse.table("archive", "crawl_pages").folders()
-    assert tuples(raw_page_retention(spark, data_dir, output_dir=warehouse.root)) == [(1, "expired", None, 0, 2), *others]
-    assert warehouse.table("archive", "crawl_pages").folders() == folders
+    data_dir, others = land(crawl_pages=PAGES), [(2, "latest", 2, 0, None), (3, "failed", None, 0, None)]
+    versions = set()
+    for freed in (8, 0):
+        report = raw_page_retention(spark, data_dir, output_dir=warehouse.root)
+        assert tuples(report) == [(1, "expired", None, freed, 2), *others]
+        versions.update(warehouse.table("archive", "crawl_pages").folders())
+    assert len(versions) == 1
     assert "outdated" not in stored_text(warehouse)
 
 
@@ -85,8 +86,8 @@ def test_a_rewritten_list_keeps_its_other_elements():
 @pytest.mark.parametrize("in_envelope", [True, False])
 def test_every_cut_rescues_exactly_the_records_that_are_whole(in_envelope):
     records = [{"title": 'a } ] " \\', "url": None}, {"n": [-1.5e30, True, {"articles": []}]}, {"title": "🚀\n"}]
-    document = {"other": [{}], "session_id": "s:{", "articles": records, "articles_count": 3} if in_envelope else records
-    text = json.dumps(document)
+    envelope = {"other": [{}], "session_id": "s:{", "articles": records, "articles_count": 3}
+    text = json.dumps(envelope if in_envelope else records)
     for cut in range(len(text)):
         rescued = json.loads(whole_part(text[:cut]) or ("{}" if in_envelope else "[]"))
         whole = [record for record in records if json.dumps(record) in text[:cut]]
@@ -106,8 +107,8 @@ def test_rescued_records_are_stored_apart_and_every_unreadable_file_is_reported(
         {"checkpoint_id": number, "file_name": name, "payload": '[{"url": "u"}, {'}
         for number, name in enumerate(["a.json", "a.JSON"])
     ]
-    rescued = salvage_cut_files(spark, land(session_files=files, checkpoint_files=checkpoints), output_dir=warehouse.root)
-    assert tuples(rescued) == [
+    data_dir = land(session_files=files, checkpoint_files=checkpoints)
+    assert tuples(salvage_cut_files(spark, data_dir, output_dir=warehouse.root)) == [
         ("checkpoint", 0, 0, None, "u", *[None] * 5), ("session_file", 2, 0, "s", *article(1).values()),
     ]
     assert tuples(warehouse.table("operations", "salvage_report").read()) == [
