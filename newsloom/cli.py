@@ -39,10 +39,10 @@ _COMMON_OPTIONS = {
 _REFUSALS = (AnalysisException, TableExistsError, UnknownColumnsError, ValidationError)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description="News-article ingestion on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(
             name,
@@ -87,8 +87,8 @@ def _describe(parameter: inspect.Parameter) -> str:
     return f"{meaning} (default: {', '.join(map(str, default)) if isinstance(default, tuple) else default})"
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, save_table = map(options.pop, ("job", "master", "save", "save_table"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,13 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
