@@ -6,16 +6,19 @@ sources in proportion to their targets at every point, and the mix is that order
 
 A null source is a source of its own, sorted last. A document without words, a null text included, has size 0 and is
 never drawn; neither is a source without weight. Every row is a document, also if it repeats another row or has no id.
-The order depends only on the rows and the seed, so reruns agree. An empty table gives an empty result.
+A document is drawn whole, however long, if its middle lies within the budget. Turns that tie go by source, so the
+order depends only on the rows and the seed, and reruns agree. Other columns may have any name, and are passed on
+unchanged or ignored. An empty table gives an empty result.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsloom.llm.corpus import text_or_empty, whole_row, word_count
+from newsloom.operators.running import PIECE, one_task_per_piece, ordered_pieces
 from newsloom.storage import materialize, materialize_measured
 
 
@@ -62,12 +65,14 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), position_column: s
 
     Sorting by the optional ``position_column`` gives the fair order; it replaces a column of the same name.
     """
-    twins = Window.partitionBy("shuffle_key")
-    drawn = _draws(docs, recipe).where(F.col("taken") > 0)
-    drawn = drawn.select("shuffle_key", "positions", F.row_number().over(twins.orderBy("positions")).alias("draw"))
-    rows = docs.select(whole_row(), recipe.shuffle_key())
-    rows = rows.withColumn("twin", F.row_number().over(twins.orderBy("shuffle_key")))
-    mix = rows.join(drawn.withColumnRenamed("draw", "twin"), ["shuffle_key", "twin"])
+
+    def twin(order: str) -> Column:
+        """Numbers the rows that are alike, to pair each with the draws of one of them."""
+        return F.row_number().over(Window.partitionBy("shuffle_key").orderBy(order))
+
+    drawn = _draws(docs, recipe).where(F.col("taken") > 0).withColumn("twin", twin("positions"))
+    rows = docs.select(whole_row(), recipe.shuffle_key()).withColumn("twin", twin("shuffle_key"))
+    mix = rows.join(drawn, ["shuffle_key", "twin"])
     mix = mix.select("row", F.explode("positions").alias("position"))
     if position_column:
         mix = mix.withColumn("row", F.col("row").withField(f"`{position_column}`", F.col("position")))
@@ -133,20 +138,20 @@ def _source_targets(sized: DataFrame, recipe: Recipe, budget: float) -> DataFram
 def _totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of that amount over all rows that come earlier in a total order.
 
-    The rows are range-sorted, so a large source is spread over many tasks. Only one row per range meets in one task
-    and is broadcast.
+    The rows are range-sorted into pieces, so a large source is spread over many tasks. Only one row per piece meets in
+    one task and is broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
-    earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ordered_pieces(rows, *order)
+    earlier_pieces = Window.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(PIECE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    def total(amount: Column | str, window: Window) -> Column:
-        return F.coalesce(F.sum(amount).over(window), F.lit(0))
+    def total(amount: Column | str, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(amount).over(window))
 
     starts = (
-        ranged.groupBy("range")
+        pieces.groupBy(PIECE)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("range", F.struct(*(total(name, earlier_ranges).alias(name) for name in amounts)).alias("start"))
+        .select(PIECE, F.struct(*(total(name, earlier_pieces).alias(name) for name in amounts)).alias("start"))
     )
     totals = {name: F.col("start")[name] + total(amount, earlier_rows) for name, amount in amounts.items()}
-    return ranged.join(F.broadcast(starts), "range").withColumns(totals).drop("range", "start")
+    return one_task_per_piece(pieces.join(F.broadcast(starts), PIECE)).withColumns(totals).drop(PIECE, "start")
