@@ -3,15 +3,15 @@
 A window of words can only occur twice if both its halves do. So all windows are counted at a short length only; those
 that are repeated are extended to twice that length and counted again, and so on while candidates survive.
 
-The texts are dealt into blocks of a few megabytes. At each level a block sends the distinct fingerprints of its
+The texts are dealt into blocks of bounded size. At each level a block sends the distinct fingerprints of its
 candidates to the buckets that own their ranges, and gets back those that are repeated. Fingerprints travel as sorted,
 compressed runs, and a passage costs a bucket two entries per block at most, however many documents share it. Levels
 that only select candidates use short fingerprints, since a collision there merely keeps a candidate too many. The
 level that decides compares 96 bits.
 
-A null text has no words. Every row is a document: rows without an id come after all others, and rows with the same id
-follow each other in a fixed order, so the second of two repeated rows is a copy of the first. An empty table gives an
-empty result.
+A null text has no words, and a long one is judged to its end. Every row is a document: rows without an id come after
+all others, and rows with the same id follow each other in a fixed order, so the second of two repeated rows is a copy
+of the first. Other columns are ignored, whatever their names. An empty table gives an empty result.
 """
 
 import math
@@ -32,7 +32,11 @@ from newsloom.storage import materialize, materialize_measured
 
 WINDOW_WORDS = 20
 FIRST_LEVEL_WORDS = 5
-BLOCK_BYTES = 4 * 1024 * 1024
+
+# Blocks grow with the corpus, within these limits, so that a block has about so many keys for every bucket.
+LEAST_BLOCK_BYTES = 4 * 1024 * 1024
+MOST_BLOCK_BYTES = 96 * 1024 * 1024
+KEYS_PER_RUN = 50
 
 # A bucket owns about as many windows as this many blocks have.
 BLOCKS_PER_BUCKET = 3
@@ -46,7 +50,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, window: int = WINDOW_WORDS, first_level: int = FIRST_LEVEL_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = WINDOW_WORDS, first_level: int = FIRST_LEVEL_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
@@ -54,7 +58,7 @@ def remove_repeated_substrings(
     input, not on what is left. Doubling stops at ``window``, as a longer repeat covers no word that its windows do not.
 
     Returns per document ``doc_id``, ``n_words``, ``n_removed``, the ``text`` of the kept words joined by one space, and
-    the ``removed`` spans of word positions, each end exclusive.
+    the ``removed`` spans of word positions, each end exclusive. A task needs about 25 times ``block_bytes`` of memory.
     """
     if min(window, first_level) < 1:
         raise ValueError("A window has at least one word")
@@ -71,7 +75,7 @@ def remove_repeated_substrings(
 
 
 def repeat_levels(
-    docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS, block_bytes: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
     """Double until no candidates survive, to see how long the repeats of a corpus are before choosing a window.
 
@@ -90,11 +94,12 @@ def repeat_levels(
         blocks, level = covered.drop("n"), level.extended(2 * level.length)
 
 
-def _deal(docs: DataFrame, length: int, block_bytes: int) -> tuple[DataFrame, "_Level"]:
+def _deal(docs: DataFrame, length: int, block_bytes: int | None) -> tuple[DataFrame, "_Level"]:
     """The documents with their ``block``, and the first level. Both are sized by the bytes of the corpus."""
     texts = ids_and_texts(docs)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0] or 1
-    n_blocks = math.ceil(corpus_bytes / block_bytes)
+    fitting_bytes = min(max(math.isqrt(2 * KEYS_PER_RUN * corpus_bytes), LEAST_BLOCK_BYTES), MOST_BLOCK_BYTES)
+    n_blocks = math.ceil(corpus_bytes / (block_bytes or fitting_bytes))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
     key_bits = min(corpus_bytes.bit_length() + SPARE_BITS, 64)
     return blocks, _Level(length, key_bits, bucket_bits=(n_blocks // BLOCKS_PER_BUCKET + 1).bit_length())
