@@ -1,12 +1,5 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing, packing and archives.
 
 Nothing else in the library depends on this package. Its operators take a DataFrame of documents, of which they read
-only the columns that they name, so other columns may have any name. ``queries`` applies them to landed tables.
+only the columns that they name. ``queries`` applies them to landed tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need numpy and Arrow but no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,9 +4,10 @@ Misra-Gries summaries name the digests that may be frequent. Those are counted e
 that really are frequent are broadcast, so that their copies are settled where they are read. Only the other digests
 are shuffled, and none of them has more than one in ``counters + 1`` of all rows.
 
-Texts are equal if they are identical without their white space, and a null text is the empty one. Of equal texts the
-one with the most code points stays, then the one with the smallest ``doc_id``, a null id last. Of rows that tie in
-both, such as repeated rows, exactly one stays. An empty table gives an empty result.
+Texts of any length are equal if they are identical without their white space, and a null text is the empty one. Of
+equal texts the one with the most code points stays, then the one with the smallest ``doc_id``, a null id last. Of rows
+that tie in both, such as repeated rows, exactly one stays. Other columns may have any name, and are passed on unchanged
+or ignored. An empty table gives an empty result.
 """
 
 from functools import reduce

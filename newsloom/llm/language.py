@@ -5,7 +5,8 @@ first byte to its last, and its probabilities are the mean over those windows, w
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if there was nothing to learn from.
 Rows with a null ``lang`` or without a letter teach nothing. Every row is judged on its own, so repeated rows and null
-ids each get their result. Of languages that tie, the first by name wins. An empty table gives an empty result.
+ids each get their result. Of languages that tie, the first by name wins. Other columns are ignored, whatever their
+names. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator

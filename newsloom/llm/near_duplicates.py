@@ -5,9 +5,10 @@ number of neighbours per node (``lsh_forest``), each proposal is confirmed on th
 may still hide is settled exactly (``crowds``). A link is therefore only missed if its two sets share no region of any
 tree. The groups are the connected components of the links.
 
-A null text, like one without words, has an empty set and is linked with nothing. Every row gets a result, repeated
-rows included. Rows are linked by their texts alone, never because they share an id. A null id sorts last, so it names
-a group only if no member has another. An empty table gives an empty result.
+A null text, like one without words, has an empty set and is linked with nothing; a long one has all its shingles. Every
+row gets a result, repeated rows included. Rows are linked by their texts alone, never because they share an id. A null
+id sorts last, so it names a group only if no member has another. Other columns may have any name, and are passed on
+unchanged or ignored. An empty table gives an empty result.
 """
 
 from collections.abc import Iterator

@@ -4,11 +4,12 @@ Texts are tokenised where they are read. Their pieces are dealt at random into g
 has the corpus's mix of lengths, and every group is packed by bin completion in a task of its own.
 
 A null text is the empty one, which is just the end token. Every row is packed, also if it repeats another row or has
-no id. A very long text becomes many pieces. An empty table gives no pieces and no sequences.
+no id. A very long text becomes many pieces, and pieces of equal length are placed in the order of their rows. Other
+columns of the documents are ignored, whatever their names. An empty table gives no pieces and no sequences.
 """
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,9 +118,9 @@ def _pack_group(rows: pa.Table, capacity: int, effort_per_piece: int) -> pa.Tabl
     lengths = rows["piece"].combine_chunks().field("length").to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens")
-    of_length = defaultdict(list)
+    of_length = defaultdict(deque)
     for row, length in enumerate(lengths):
-        of_length[length].append(row)
+        of_length[length].appendleft(row)
 
     sequences, offsets = [0] * len(lengths), [0] * len(lengths)
     first_sequence = rows["group"][0].as_py() << 32

@@ -3,8 +3,9 @@
 Texts are measured once, and every rule is evaluated once into its own bit. Policies and ablations are then bit
 operations on the stored ledger, so trying another policy never reads a text again.
 
-A null or empty text has no words: all its measurements are 0 and it fails as too short. Every row is judged on its
-own, so repeated rows and null ids each get their entry. An empty table gives an empty ledger.
+A null or empty text has no words: all its measurements are 0 and it fails as too short. A long one is measured whole.
+Every row is judged on its own, so repeated rows and null ids each get their entry, and a text exactly at a limit
+passes. Other columns may have any name, and are passed on unchanged or ignored. An empty table gives an empty ledger.
 """
 
 from collections.abc import Callable, Sequence

@@ -6,8 +6,8 @@ within each segment, and the expression itself runs on the candidates only. A ru
 every text. Nothing is shuffled, so a trigram that nearly all documents have makes no task larger.
 
 A null text is the empty one and has no spans. Every row is scanned on its own and in its whole length, so repeated
-rows and null ids each get their result. Spans with the same start are in the order of their rules. An empty table
-gives an empty result.
+rows and null ids each get their result. Spans with the same start are in the order of their rules. Other columns
+are ignored, whatever their names. An empty table gives an empty result.
 """
 
 import re

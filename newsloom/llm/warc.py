@@ -6,7 +6,8 @@ twice.
 
 A null html is the empty payload, and a null url gives a record without a target. Every row becomes a record. Of equal
 payloads the one with the largest ``page_id``, then the largest url, is the response, and null counts as the smallest.
-A repeated row is the same capture and gives the same record again. An empty table gives archives without records.
+A repeated row is the same capture and gives the same record again. No payload is truncated. Other columns are ignored,
+whatever their names. An empty table gives archives without records.
 """
 
 import base64
@@ -73,6 +74,7 @@ def write_archives(
     # Spark's text writer copies bytes unchanged and ends each row with the separator: the member's own last byte.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, lineSep="\0")
+    # It cannot be told another extension, so the files get one more rename, as they did when Spark committed them.
     folder = SharedPath(pages.sparkSession, path)
     for name in folder.names():
         if name.endswith(".txt"):

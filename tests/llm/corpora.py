@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple]:
         (4, prose(2, 80), "de", "b"),
         (5, prose(3, 60), None, "b"),
         (5, prose(4, 60), "en", "c"),
-        (-6, "größer als 😀   " + prose(5, 55), "de", "é"),
+        (-6, "größer\xa0als 😀 \u2003 " + prose(5, 55), "de", "é"),
         (7, prose(6, 120_000), "en", "c"),
         (8, "x" * 300_000, "en", "c"),
         (2**63 - 1, "one", "en", ""),

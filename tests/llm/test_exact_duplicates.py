@@ -34,7 +34,7 @@ def test_groups_do_not_depend_on_which_digests_are_frequent(spark, counters):
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
-    docs = documents(spark, [(1, "ab"), (None, "a  b"), (9, "a\t\nb"), (5, " ab "), (2, "a b"), (3, "AB")])
+    docs = documents(spark, [(1, "ab"), (None, "a  b"), (9, "a\t\nb"), (5, " ab "), (2, "a\xa0b"), (3, "AB")])
     kept_for = {row.doc_id: row.keep_id for row in exact_duplicate_groups(docs).collect()}
     assert kept_for == {1: 5, None: 5, 9: 5, 5: 5, 2: 2, 3: 3}
 

@@ -17,7 +17,7 @@ from newsloom.llm.queries import packing_layout, sequence_packing
 from newsloom.llm.tokens import TokenEncoder, read_tokenizer
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
-TRICKY_PARTS = [*"ab  Z\n\n\t\r.,'1é—ж😀\x00\x1c\x85\xa0 　́", "'s", "'re", " the", "<|endoftext|>"]
+TRICKY_PARTS = [*"ab  Z\n\n\t\r.,'1é—ж😀\x00\x1c\x85\xa0\u2003\u3000\u0301", "'s", "'re", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,7 @@ SPOILT = {
     "shouting": prose(6, 60).upper(),
     "short_words": " ".join(chr(0x4E00 + place) for place in range(60)),
     "long_words": prose(7, 60).replace("word", "averyverylongword"),
-    "garbled": prose(8, 60).replace("word1", "w�rd"),
+    "garbled": prose(8, 60).replace("word1", "w\ufffdrd"),
     "repeated_lines": prose(9, 60) + "\nmenu" * 2,
     "too_long": prose(10, 100_001),
 }
@@ -49,7 +49,7 @@ def spoilt_documents(spark):
 
 def test_measurements_match_a_plain_count(spark):
     draw = random.Random(0)
-    parts = ["a", "b", "é😀", "<#>", " ", " ", "\n", "\r\n", "\t", " ", "\x1c"]
+    parts = ["a", "b", "é😀", "<#>", " ", " ", "\n", "\r\n", "\t", "\xa0", "\x1c"]
     rows = [(100 + number, "".join(draw.choices(parts, k=draw.randrange(60)))) for number in range(300)] + odd_rows()
     ledger = build_ledger(with_clashing_columns(documents(spark, rows)))
     assert bag(ledger.select("doc_id", *BASE_MEASUREMENTS)) == bag((row[0], *measure(row[1])) for row in rows)
