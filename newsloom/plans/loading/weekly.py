@@ -43,9 +43,9 @@ CURRENT_STORIES = """
 CURRENT_SESSIONS = """
     SELECT * FROM {stored} AS article
     LEFT SEMI JOIN (
-        SELECT session_id, max(struct(landed_at, file_id)).file_id AS file_id FROM {stored} GROUP BY site_id, session_id
+        SELECT session_id, max(struct(landed_at, file_id)) AS file FROM {stored} GROUP BY site_id, session_id
     ) AS latest
-    ON article.file_id = latest.file_id AND article.session_id = latest.session_id
+    ON article.session_id = latest.session_id AND file_id = latest.file.file_id AND landed_at <=> latest.file.landed_at
     UNION ALL
     SELECT * FROM {stored} WHERE session_id IS NULL"""
 

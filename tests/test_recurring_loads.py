@@ -112,7 +112,7 @@ def test_a_backdated_file_does_not_replace_a_newer_one_but_an_equally_old_one_do
         data_dir = land(session_files=[session_file(file_id, [article()], day=day, session_id="a")])
         return tuples(session_reload_replace(spark, data_dir, output_dir=output_dir), "file_id")
 
-    warehouse_load(spark, land(session_files=[session_file(9, [article()], session_id="a")]), output_dir=output_dir)
+    warehouse_load(spark, land(session_files=[session_file(1, [article()], session_id="a")]), output_dir=output_dir)
     assert [surviving(1, day=3), surviving(3, day=2), surviving(2, day=3)] == [[(1,)], [(1,)], [(2,)]]
 
 
