@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     grows, and no component has to fit into a task.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")), "edges")
+    edge_passes, parent_passes = Passes("edges"), Passes("parents")
+    edges = edge_passes.store(edges.where(F.col("high") != F.col("low")))
     while True:
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
+        parents = parent_passes.store(edges.groupBy("high").agg(F.min("low").alias("parent")))
         ends = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
         leads_to_parent = F.col("low") == F.col("parent")
         one_end = F.when(leads_to_parent, F.col("high")).otherwise(F.col("parent"))
@@ -32,7 +33,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.max("moved").alias("moved"))
         )
-        edges, moved = materialize_measured(lifted, "edges", F.count_if("moved"))
+        edges, moved = edge_passes.store_measured(lifted, F.count_if("moved"))
         edges = edges.drop("moved")
         if not moved:
             return edges.toDF("node", "root")

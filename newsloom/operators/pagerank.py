@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import salted_left_join
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Passes, materialize
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 8
@@ -34,11 +34,11 @@ def page_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     allowed_change = (1 - damping) * tolerance / (2 + tolerance)
     change_and_mean = F.array(F.max(F.abs(F.col("score") - F.col("previous"))), F.avg("score"))
 
-    scores = nodes.select("id", F.lit(1.0 - damping).alias("score"))
+    scores, passes = nodes.select("id", F.lit(1.0 - damping).alias("score")), Passes("scores")
     while True:
         for _ in range(STEPS_PER_CHECK):
             scores = _step(join_edges(scores), damping)
-        scores, (change, mean) = materialize_measured(scores, "scores", change_and_mean)
+        scores, (change, mean) = passes.store_measured(scores, change_and_mean)
         if (change or 0) <= allowed_change:
             scaled = (F.col("score") / mean).alias("score")
             return nodes.join(scores, "id").select("node", "in_links", "out_links", scaled)

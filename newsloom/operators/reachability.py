@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators.running import PIECE, ordered_pieces
 from newsloom.sinks.staging import stage
-from newsloom.storage import materialize, materialize_measured, read_folders, scratch_folder
+from newsloom.storage import Passes, materialize, read_folders, scratch_folder
 
 # Stands in for the story of a crawl's start page. No real story contains this character.
 START = "#"
@@ -29,9 +29,9 @@ def link_depths(pages: DataFrame) -> DataFrame:
     pieces = ordered_pieces(materialize(pages, "link-graph"), "crawl_id", "fetch_id").drop("fetch_id")
     searched = pieces.withColumns({"depth": F.when(is_start, 0).cast("bigint"), "open": is_start})
     stories, settled, scratch = searched.drop("links"), [], scratch_folder(spark, "settled-crawls")
-    is_waiting = F.col("open") & F.col(PIECE).isNotNull()
+    passes, is_waiting = Passes("depths"), F.col("open") & F.col(PIECE).isNotNull()
     while True:
-        stories, waiting = materialize_measured(_follow_links(searched, stories), "depths", F.count_if(is_waiting))
+        stories, waiting = passes.store_measured(_follow_links(searched, stories), F.count_if(is_waiting))
         if not waiting:
             break
         active = stories.where(is_waiting).select("crawl_id", PIECE).distinct()

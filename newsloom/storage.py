@@ -152,11 +152,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the copy is columnar and Spark knows its true size when it plans
     later joins. The copy is removed when the application ends.
     """
-    spark = rows.sparkSession
-    copy = SharedPath(spark, new_folder(spark, label))
-    rows.write.parquet(copy.path)
-    copy.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(copy.path)
+    return _copy_to(rows, SharedPath(rows.sparkSession, new_folder(rows.sparkSession, label)))
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, object]:
@@ -165,6 +161,31 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return materialize(tally.rows, label), *tally.values()
 
 
+class Passes:
+    """Materializes the passes of an iteration. Each must depend only on the one before, which is then removed."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: SharedPath | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, SharedPath(rows.sparkSession, new_folder(rows.sparkSession, self._label))
+        copy = _copy_to(rows, self._latest)
+        if earlier:
+            earlier.delete()
+        return copy
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+        tally = Tally(rows, measure)
+        return self.store(tally.rows), *tally.values()
+
+
+def _copy_to(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(folder.path)
+    folder.delete_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
     """The rows in any number of Parquet folders, none included, and in their subfolders."""
     paths, reader = list(paths), spark.read.schema(schema).option("recursiveFileLookup", True)

@@ -10,7 +10,7 @@ from newsloom import tally
 from newsloom.sinks import table as table_module
 from newsloom.sinks.table import LOAD_MODES, Progress, TableExistsError, UnknownColumnsError
 from newsloom.sinks.warehouse import NoTargetError, Warehouse, choose_warehouse
-from newsloom.storage import materialize, shared_folder
+from newsloom.storage import Passes, materialize, shared_folder
 from tests.tables import frame, tuples
 
 
@@ -134,6 +134,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark, things):
     assert all(shared_folder(spark) in file for file in materialize(things((1, "a")), "copy").inputFiles())
 
 
+def test_an_iteration_keeps_only_its_latest_pass(things):
+    passes = Passes("doubling")
+    first = passes.store(things((1, "a")))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert all(map(Path.exists, files))
+    assert passes.store(first.union(first)).count() == 2 and not any(map(Path.exists, files))
+
+
 def test_counts_that_spark_never_reports_are_taken_again(things, monkeypatch):
     monkeypatch.setattr(tally, "PATIENCE_SECONDS", 0)
     assert tally.Tally(things((1, "a"), (2, "b")), F.count("*"), F.max("name")).values() == (2, "b")
