@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.operators.skew import join_summary
 from newsloom.storage import materialize, materialize_measured
 
 HASHED_TERMS = 2**18
@@ -65,7 +66,7 @@ def predict_among_many(examples: DataFrame, texts: DataFrame, groups: Sequence[s
     identity = texts.drop("terms").columns
     evidence = _by_term(texts).join(model, [*groups, "term"]).select(*identity, F.inline("weights"))
     # Among labels without evidence only the commonest can win, so it alone is a candidate for every text.
-    priors = texts.select(identity).join(materialize(commonest, "priors"), list(groups), "left")
+    priors = join_summary(texts.select(identity), commonest, list(groups), "left")
     candidates = (
         evidence.unionByName(priors, allowMissingColumns=True)
         .groupBy(*identity, "label", "texts")
@@ -93,7 +94,7 @@ def _term_weights(examples: DataFrame, labels: DataFrame, all_texts: int, groups
     surprise = hits * F.log(hits / expected) - hits + expected
     weight = F.log(rate / rate_elsewhere) / (1 + ODDS_AGAINST * F.exp(-surprise))
     return (
-        counts.join(counts.groupBy("term").agg(F.sum("hits").alias("term_hits")), "term")
+        join_summary(counts, counts.groupBy("term").agg(F.sum("hits").alias("term_hits")), "term")
         .join(labels, [*groups, "label"])
         .groupBy(*groups, "term")
         # Decimals add up to the same sum in any order, so equal texts get equal predictions.

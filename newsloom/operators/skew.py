@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.session import shuffle_partitions
-from newsloom.storage import materialize_measured
+from newsloom.storage import materialize, materialize_measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +36,11 @@ def by_group_size(
     return ordinary(sized.where(~is_hot).drop("_tasks")).unionByName(hot(sized.where(is_hot).drop("_tasks")))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys. It is stored first, as only then does Spark split a hot key."""
+    return rows.join(materialize(summary, "summary"), keys, how)
+
+
 def salted_left_join(
     rows: DataFrame, key: str, *, spread_by: str, row_size: float = 1, strategy: str = "merge"
 ) -> Step:

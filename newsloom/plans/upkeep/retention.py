@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
 from newsloom.functions.urls import without_fragment
+from newsloom.operators.skew import join_summary
 from newsloom.sinks.table import Table
 from newsloom.sinks.warehouse import ARCHIVE_SCHEMA, Warehouse
 from newsloom.sources.tables import read_pages
@@ -65,8 +66,5 @@ def _verdicts(pages: DataFrame, cutoff: datetime) -> DataFrame:
         .otherwise("expired")
     )
     successor = F.when(outcome == "expired", F.coalesce("superseded_by", "latest_id"))
-    return (
-        fetches.join(latest, page_key, "left")
-        .join(recent.distinct(), "crawl_id", "left")
-        .select("fetch_id", "bytes", outcome.alias("outcome"), successor.alias("superseded_by"))
-    )
+    judged = join_summary(join_summary(fetches, latest, page_key, "left"), recent.distinct(), "crawl_id", "left")
+    return judged.select("fetch_id", "bytes", outcome.alias("outcome"), successor.alias("superseded_by"))
