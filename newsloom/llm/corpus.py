@@ -1,6 +1,6 @@
 """The tables of a corpus, and the column expressions that all operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Words are separated by these six characters only; other Unicode spaces belong to a word.
@@ -31,6 +31,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Any one row for each key. Each task drops its own repeats first, and a join on the key shares the shuffle."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the document's id, as text, leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newsloom.llm.corpus import text_or_empty, whole_row, word_count
+from newsloom.llm.corpus import one_row_per, text_or_empty, whole_row, word_count
 from newsloom.operators.running import PIECE, one_task_per_piece, ordered_pieces
 from newsloom.storage import materialize, materialize_measured
 
@@ -57,7 +57,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     ``taken`` is the words that the mix takes of the document, and ``positions`` the words in the mix before each draw.
     """
-    return _draws(docs, recipe).drop("shuffle_key")
+    return _draws(docs, recipe, F.col("doc_id"))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), position_column: str | None = None) -> DataFrame:
@@ -65,24 +65,21 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), position_column: s
 
     Sorting by the optional ``position_column`` gives the fair order; it replaces a column of the same name.
     """
-
-    def twin(order: str) -> Column:
-        """Numbers the rows that are alike, to pair each with the draws of one of them."""
-        return F.row_number().over(Window.partitionBy("shuffle_key").orderBy(order))
-
-    drawn = _draws(docs, recipe).where(F.col("taken") > 0).withColumn("twin", twin("positions"))
-    rows = docs.select(whole_row(), recipe.shuffle_key()).withColumn("twin", twin("shuffle_key"))
-    mix = rows.join(drawn, ["shuffle_key", "twin"])
+    other_columns = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).cast("string")
+    row_key = F.xxhash64(recipe.shuffle_key(), other_columns).alias("row_key")
+    drawn = _draws(docs, recipe, row_key).where(F.col("taken") > 0)
+    mix = one_row_per(docs.select(whole_row(), row_key), "row_key").join(drawn, "row_key")
     mix = mix.select("row", F.explode("positions").alias("position"))
     if position_column:
         mix = mix.withColumn("row", F.col("row").withField(f"`{position_column}`", F.col("position")))
     return mix.select("row.*")
 
 
-def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _draws(docs: DataFrame, recipe: Recipe, identity: Column) -> DataFrame:
+    """The result of ``plan_mix`` with the given first column."""
     sized = docs.select(
+        identity,
         F.monotonically_increasing_id().alias("row_id"),
-        "doc_id",
         F.col("source").cast("string").alias("source"),
         word_count(text_or_empty()).alias("size"),
         recipe.shuffle_key(),
@@ -93,7 +90,7 @@ def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     queued = _totals_before(sized, [F.asc_nulls_last("source"), "shuffle_key", "row_id"], queue_start=F.col("size"))
     served = F.col("epoch") * F.col("source_size") + F.col("queue_start") - F.col("source_start") + F.col("size")
-    document = ["row_id", "shuffle_key", "doc_id", "size", "source_size", "target", "source"]
+    document = [sized.columns[0], "row_id", "shuffle_key", "size", "source_size", "target", "source"]
     turns = (
         queued.join(sources, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
@@ -107,7 +104,7 @@ def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
         turns.groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.when(is_drawn, F.col("position")))).alias("positions"))
         .withColumn("taken", F.col("size") * F.size("positions"))
-        .select("doc_id", "size", "source_size", "target", "taken", "source", "positions", "shuffle_key")
+        .select(document[0], "size", "source_size", "target", "taken", "source", "positions")
     )
 
 
