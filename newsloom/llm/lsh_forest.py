@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.shingles import Shingles, Similarity
 from newsloom.llm.words import GOLDEN_GAMMA, scramble
+from newsloom.operators.running import PIECE, one_task_per_piece, ordered_pieces
+from newsloom.operators.skew import join_summary
 
 PATH_LEVELS = 7
 
-# A larger region is dealt into several sorted orders, so that no task sorts more rows than about this.
-ORDER_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -56,7 +55,7 @@ class Forest:
         regions = entries.groupBy("region").agg(
             F.count("*").alias("region_size"), F.max_by("node", "copies").alias("anchor")
         )
-        return entries.drop("copies").join(regions.where(F.col("region_size") > 1), "region")
+        return join_summary(entries.drop("copies"), regions.where(F.col("region_size") > 1), "region")
 
     def is_crowded(self) -> Column:
         return F.col("region_size") > self.leaf_size
@@ -84,10 +83,12 @@ class Forest:
         """Each entry with the next one in the sorted order and with the others that follow it in its leaf.
 
         A prefix is too short if ``leaf_size + 1`` consecutive entries share it, so an entry's leaf lies one level
-        below the longest prefix of any such run that contains the entry.
+        below the longest prefix of any such run that contains the entry. The order is cut into even pieces for the
+        tasks, between regions or within a crowded one.
         """
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("region_size") / ORDER_ROWS))
-        order = Window.partitionBy("region", "part").orderBy("path", "tie_break")
+        place = F.struct("path", F.xxhash64("region", "node"))
+        pieces = ordered_pieces(entries, "region", F.when(self.is_crowded(), place))
+        order = Window.partitionBy(PIECE, "region").orderBy("place")
 
         def prefix(step: int) -> Column:
             return _common_prefix(F.col("path"), F.lead("path", step).over(order))
@@ -99,7 +100,7 @@ class Forest:
         ahead = F.array(*map(following, range(1, max(self.leaf_size, 2))))
         leaf_depth = F.coalesce(F.max("run_prefix").over(order.rowsBetween(-self.leaf_size, 0)) + 1, F.lit(0))
         return (
-            entries.withColumns({"part": part, "tie_break": F.xxhash64("region", "node")})
+            one_task_per_piece(pieces.withColumn("place", place))
             .withColumns({"run_prefix": prefix(self.leaf_size), "ahead": ahead})
             .withColumn("leaf_depth", leaf_depth)
             .select("node", "n_shingles", "region_size", "leaf_depth", F.posexplode("ahead").alias("gap", "next"))

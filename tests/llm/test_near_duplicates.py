@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm import crowds, lsh_forest
+from newsloom.llm import crowds
 from newsloom.llm.lsh_forest import Forest
 from newsloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from newsloom.llm.shingles import Shingles, Similarity
@@ -45,9 +45,8 @@ def crowded_rows():
     return list(zip(draw.sample(range(10_000), len(texts)), texts))
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch):
+def test_groups_match_a_comparison_of_all_pairs(spark, hot_keys, monkeypatch):
     monkeypatch.setattr(crowds, "TILE_SHINGLES", 10_000)
-    monkeypatch.setattr(lsh_forest, "ORDER_ROWS", 30)
     rows = crowded_rows()
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag(groups_from_all_pairs(rows))
 
