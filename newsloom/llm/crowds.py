@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.shingles import Shingles, Similarity
 from newsloom.llm.words import is_run_start, owners_of, sliced_batches
+from newsloom.operators.skew import join_summary
 from newsloom.storage import materialize
 
 # A tile holds about this many shingles. A set counts as at least so many, which bounds the sets of a tile too.
@@ -62,7 +63,7 @@ def _linkable(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     hopeful = crowds.join(own_shingles, "node", "left").where(similarity.links(shared, size, shared))
     hopeful = materialize(hopeful, "crowds")
     smallest = hopeful.groupBy("region").agg(F.min(size).alias("smallest"))
-    return hopeful.join(smallest, "region").where(similarity.links(shared, size, F.col("smallest")))
+    return join_summary(hopeful, smallest, "region").where(similarity.links(shared, size, F.col("smallest")))
 
 
 def _shingle_owners(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def _by_leader(remaining: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("leader"))
         .where(F.col("components") > 1)
     )
-    return remaining.join(leaders, "region").select("leader", "node", "component", "n_shingles").distinct()
+    return join_summary(remaining, leaders, "region").select("leader", "node", "component", "n_shingles").distinct()
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def _tiled(members: DataFrame) -> DataFrame:
 
     counts = members.groupBy("leader").agg(tiles(is_outside).alias("outer"), tiles(~is_outside).alias("inner"))
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    return members.join(counts, "leader").withColumns(
+    return join_summary(members, counts, "leader").withColumns(
         {
             "tile": F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner)),
             "meets": F.sequence(F.lit(0), outer - 1 + F.when(is_outside, inner).otherwise(0)),

@@ -17,15 +17,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.corpus import ids_and_texts, text_or_empty, whole_row
+from newsloom.llm.corpus import ids_and_texts, one_row_per, text_or_empty, whole_row
 from newsloom.llm.crowds import hidden_links
 from newsloom.llm.lsh_forest import Forest
 from newsloom.llm.shingles import Shingles, Similarity
 from newsloom.llm.words import as_lists, sliced_batches
 from newsloom.operators.components import component_roots
+from newsloom.operators.skew import join_summary
 from newsloom.storage import materialize, materialize_measured
 
 _SIGNATURES = "doc_id long, row_key long, n_shingles long, digest binary, regions array<long>, paths array<long>"
@@ -45,9 +46,18 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
     """Exactly one row of each group, the one with the least id, with all its columns."""
-    heads = _with_group_heads(docs, similarity, forest).where(F.col("row_key") == F.col("head.row_key"))
-    kept = docs.select(whole_row(), _row_key()).join(heads, "row_key", "left_semi")
-    return _once_per_row_key(kept).select("row.*")
+    surplus = (
+        _with_group_heads(docs, similarity, forest)
+        .groupBy("row_key", (F.col("row_key") == F.col("head.row_key")).alias("is_head"))
+        .count()
+        .where(~F.col("is_head") | (F.col("count") > 1))
+    )
+    surplus, repeated_heads = materialize_measured(surplus, "surplus", F.count_if("is_head"))
+    rows = docs.select(whole_row(), _row_key())
+    kept = rows.join(surplus, "row_key", "left_anti")
+    if repeated_heads:
+        kept = kept.unionByName(one_row_per(rows.join(surplus.where("is_head"), "row_key", "left_semi"), "row_key"))
+    return kept.select("row.*")
 
 
 def _with_group_heads(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -68,8 +78,8 @@ def _with_group_heads(docs: DataFrame, similarity: Similarity, forest: Forest) -
     roots = _component_roots(sets, firsts.select("node", "first.row_key"), keyed, similarity, forest)
 
     firsts = firsts.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
-    heads = firsts.join(firsts.groupBy("root").agg(F.min("first").alias("head")), "root").select("digest", "head")
-    grouped = signatures.join(heads, "digest", "left")
+    heads = join_summary(firsts, firsts.groupBy("root").agg(F.min("first").alias("head")), "root")
+    grouped = signatures.join(heads.select("digest", "head"), "digest", "left")
     return grouped.select("doc_id", "row_key", "n_shingles", F.coalesce("head", itself).alias("head"))
 
 
@@ -78,8 +88,8 @@ def _component_roots(
 ) -> DataFrame:
     """The ``root`` of every linked ``node`` that is not a root itself."""
     entries = materialize(forest.shared_regions(sets), "forest")
-    wanted = row_keys.join(entries.select("node").distinct(), "node")
-    texts = materialize(_once_per_row_key(keyed.join(wanted, "row_key")).select("node", "text"), "texts")
+    wanted = materialize(row_keys.join(entries.select("node").distinct(), "node"), "wanted")
+    texts = materialize(one_row_per(keyed.join(wanted, "row_key"), "row_key").select("node", "text"), "texts")
 
     links = (
         materialize(forest.candidates(entries, similarity), "candidates")
@@ -121,8 +131,3 @@ def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
 def _row_key() -> Column:
     """Finds a row again in any reading of the table, even if its id is null or not unique."""
     return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()).alias("row_key")
-
-
-def _once_per_row_key(rows: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
