@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences: filter, deduplicate twice, mix and pack.
+"""From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Cheap stages come first, so that the costly ones see less. Each stage gets all that the one before it kept, through a
 Parquet copy in the shared folder, and all but the last return the columns of their input. Null texts, repeated rows
@@ -11,8 +11,8 @@ from newsloom.llm.corpus import read_corpus_table
 from newsloom.llm.exact_duplicates import drop_exact_duplicates
 from newsloom.llm.mixing import mix_documents
 from newsloom.llm.near_duplicates import drop_near_duplicates
+from newsloom.llm.packing import pack_pieces, tokenise_into_pieces
 from newsloom.llm.quality import drop_low_quality
-from newsloom.llm.queries import packing_layout
 from newsloom.llm.shingles import Similarity
 from newsloom.storage import materialize
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its place in a sequence. A document that was drawn twice has its pieces twice."""
-    return packing_layout(docs)
+    """One row per piece, with its token ids and its place in a sequence. A document drawn twice is packed twice."""
+    return pack_pieces(tokenise_into_pieces(docs))
 
 
 STAGES = [
