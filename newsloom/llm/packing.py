@@ -1,7 +1,7 @@
 """Packing documents into training sequences without cutting any that fits into one.
 
-Texts are tokenised where they are read. Their pieces are dealt at random into groups of bounded size, each of which
-has the corpus's mix of lengths, and every group is packed by bin completion in a task of its own.
+Texts are tokenised where they are read. The lengths of their pieces are dealt at random into groups of bounded size,
+each of which thus has the corpus's own mix, and every group is packed by bin completion.
 
 A null text is the empty one, which is just the end token. Every row is packed, also if it repeats another row or has
 no id. A very long text becomes many pieces, and pieces of equal length are placed in the order of their rows. Other
@@ -34,6 +34,8 @@ EFFORT_PER_PIECE = 30
 
 TOKENISED_BYTES = 6 * 1024 * 1024
 
+_PLACES = "number long, sequence_id long, offset long"
+
 
 def tokenise_into_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS, end_token: int = END_TOKEN
@@ -70,13 +72,12 @@ def pack_pieces(
     )
     numbered, n_pieces = materialize_measured(numbered, "pieces", F.count("*"))
     n_groups = max(math.ceil(n_pieces / group_pieces), 1)
-    schema = numbered.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    packed = (
-        numbered.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(n_groups)))
+    places = (
+        numbered.select("number", "piece.length", F.pmod(F.xxhash64("number"), F.lit(n_groups)).alias("group"))
         .groupBy("group")
-        .applyInArrow(lambda rows: _pack_group(rows, capacity, effort_per_piece), schema)
+        .applyInArrow(lambda rows: _pack_group(rows, capacity, effort_per_piece), _PLACES)
     )
-    return packed.select("piece.*", "sequence_id", "offset")
+    return numbered.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def _cut(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_token: int
 
 def _pack_group(rows: pa.Table, capacity: int, effort_per_piece: int) -> pa.Table:
     rows = rows.sort_by("number")
-    lengths = rows["piece"].combine_chunks().field("length").to_pylist()
+    lengths = rows["length"].to_pylist()
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens")
     of_length = defaultdict(deque)
@@ -130,4 +131,4 @@ def _pack_group(rows: pa.Table, capacity: int, effort_per_piece: int) -> pa.Tabl
             row = of_length[length].pop()
             sequences[row], offsets[row] = sequence, offset
             offset += length
-    return pa.table({"piece": rows["piece"], "sequence_id": sequences, "offset": offsets})
+    return pa.table({"number": rows["number"], "sequence_id": sequences, "offset": offsets})

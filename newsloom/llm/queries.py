@@ -36,13 +36,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in the training sequences."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
-
-
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Pack documents with a checksum in place of each piece's ids, which then need not be stored or shuffled."""
-    return pack_pieces(tokenise_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Say where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = tokenise_into_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from newsloom.llm.bin_completion import best_fit, pack
 from newsloom.llm.packing import assemble_sequences, pack_pieces, tokenise_into_pieces
-from newsloom.llm.queries import packing_layout, sequence_packing
+from newsloom.llm.queries import sequence_packing
 from newsloom.llm.tokens import TokenEncoder, read_tokenizer
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -67,14 +67,15 @@ def test_the_search_beats_best_fit_and_never_loses_an_item():
     assert len(best_fit(sizes, 100)) == len(packings[0]) == 110 > len(packings[1]) > len(packings[3]) == 90
 
 
-def test_odd_rows_and_clashing_columns(spark, tokenizer):
+def test_odd_rows_and_clashing_columns(spark, tokenizer, tmp_path):
     expected = []
     for doc_id, text, *_ in odd_rows():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         starts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]
         pieces = enumerate(zip(starts, np.split(ids, starts[1:])))
         expected += [(doc_id, number, start, len(piece), zlib.crc32(piece)) for number, (start, piece) in pieces]
-    layout = packing_layout(with_clashing_columns(documents(spark, odd_rows())))
+    with_clashing_columns(documents(spark, odd_rows())).write.parquet(f"{tmp_path}/documents.parquet")
+    layout = sequence_packing(spark, str(tmp_path))
     assert bag(layout.select("doc_id", "piece", "start", "length", "ids_crc32")) == bag(expected)
     assert_gapless(layout.collect(), 2048)
 
