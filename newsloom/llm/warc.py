@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from newsloom.llm.corpus import text_or_empty
 from newsloom.llm.warc_records import decode_records, encode_record, header_uri
 from newsloom.llm.words import SLICE_BYTES, text_slices
+from newsloom.operators.skew import join_summary
 from newsloom.storage import SharedPath, materialize
 
 # Below this size, a revisit record would save next to nothing.
@@ -100,23 +101,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     headers = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
     headers = materialize(headers, "headers")
     responses, revisits = (headers.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    original = F.max(F.struct("page_id", "payload_bytes"))
-    by_id = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(original.alias("named"))
-    by_digest = responses.groupBy("payload_digest").agg(original.alias("alike"))
+
+    def with_original(rows: DataFrame, key: str, response_key: str, name: str) -> DataFrame:
+        wanted = responses.withColumn(key, F.col(response_key)).join(revisits.select(key).distinct(), key, "left_semi")
+        originals = wanted.groupBy(key).agg(F.max(F.struct("page_id", "payload_bytes")).alias(name))
+        return join_summary(rows, originals, key, "left")
+
+    resolved = with_original(revisits, "refers_to_record", "record_id", "named")
+    resolved = with_original(resolved, "payload_digest", "payload_digest", "alike")
     found = F.coalesce("named", "alike")
-    resolved = (
-        revisits.join(by_id, "refers_to_record", "left")
-        .join(by_digest, "payload_digest", "left")
-        .withColumns({"payload_bytes": found["payload_bytes"], "refers_to": found["page_id"]})
-    )
+    resolved = resolved.withColumns({"payload_bytes": found["payload_bytes"], "refers_to": found["page_id"]})
     return responses.unionByName(resolved.drop("named", "alike"), allowMissingColumns=True)
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:
     """The records with the payload of its original in every revisit, or null if no response has that digest."""
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    payloads = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
-    return responses.unionByName(revisits.drop("payload").join(payloads, "payload_digest", "left"))
+    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+    payloads = wanted.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
+    return responses.unionByName(join_summary(revisits.drop("payload"), payloads, "payload_digest", "left"))
 
 
 def _revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -126,8 +129,9 @@ def _revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """
     headers = captures.where(F.length("payload") >= min_revisit_bytes).select("digest", "page").distinct()
     headers = materialize(headers, "headers")
-    originals = headers.groupBy("digest").agg(F.max("page").alias("original"))
-    return materialize(headers.join(originals, "digest").where(F.col("page") != F.col("original")), "revisits")
+    originals = headers.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("pages"))
+    revisited = join_summary(headers, originals.where(F.col("pages") > 1).drop("pages"), "digest")
+    return materialize(revisited.where(F.col("page") != F.col("original")), "revisits")
 
 
 def _encode(run: uuid.UUID, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
