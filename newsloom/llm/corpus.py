@@ -13,8 +13,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+def text_or_empty() -> Column:
+    """The text, empty for null. Bytes that are no UTF-8, which Spark lets into a string, read as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

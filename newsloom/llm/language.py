@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.byte_network import ByteNetwork
-from newsloom.llm.corpus import ids_and_texts, lottery
+from newsloom.llm.corpus import ids_and_texts, lottery, text_or_empty
 from newsloom.llm.words import offsets_of, owners_of, places_in, sliced_batches, utf8_bytes
 
 UNDETERMINED = "und"
@@ -58,7 +58,8 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit the network on the columns ``text`` and ``lang``. The same rows always give the same model."""
-    excerpts = _sample_excerpts(labelled.select("text", F.col("lang").cast("string")).dropna(subset="lang"), training)
+    labelled = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
+    excerpts = _sample_excerpts(labelled.where(F.col("lang").isNotNull()), training)
     if not excerpts:
         return LanguageModel((), None)
     languages, classes = np.unique([lang for lang, _ in excerpts], return_inverse=True)

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsloom.llm.corpus import text_or_empty
 from newsloom.llm.warc_records import decode_records, encode_record, header_uri
 from newsloom.llm.words import SLICE_BYTES, text_slices
 from newsloom.operators.skew import join_summary
@@ -67,7 +66,7 @@ def write_archives(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"))
-    captures = pages.select(page.alias("page"), text_or_empty("html").cast("binary").alias("payload"))
+    captures = pages.select(page.alias("page"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     captures = captures.withColumn("digest", F.sha1("payload"))
     records = captures.join(_revisits(captures, min_revisit_bytes), ["digest", "page"], "left")
     members = records.mapInArrow(partial(_encode, uuid.uuid4(), date, compression_level), "member binary")

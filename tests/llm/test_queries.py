@@ -19,6 +19,14 @@ def test_job_returns_the_stated_rows(spark, sample_dir, name):
     assert_same_rows(STATED_JOBS[name](spark, sample_dir), stated(sample_dir, name))
 
 
+@pytest.mark.parametrize("job", [queries.language_id, queries.secret_spans, queries.sequence_packing])
+def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path, job):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6162FF2063C3' AS string) AS text, 'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row.doc_id for row in job(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, output_dir, monkeypatch):
     documents(spark, [(1, "too short")]).write.parquet(f"{tmp_path}/documents.parquet")
     monkeypatch.setattr(sys, "argv", ["newsloom.llm", "quality_rules", str(tmp_path), "--save", output_dir])
