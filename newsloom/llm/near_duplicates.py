@@ -88,7 +88,8 @@ def _component_roots(
 ) -> DataFrame:
     """The ``root`` of every linked ``node`` that is not a root itself."""
     entries = materialize(forest.shared_regions(sets), "forest")
-    wanted = materialize(row_keys.join(entries.select("node").distinct(), "node"), "wanted")
+    # The wanted keys grow with the corpus, so they are never broadcast.
+    wanted = row_keys.join(entries.select("node").distinct(), "node").hint("merge")
     texts = materialize(one_row_per(keyed.join(wanted, "row_key"), "row_key").select("node", "text"), "texts")
 
     links = (
