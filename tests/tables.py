@@ -18,6 +18,8 @@ from newsloom.sources.tables import TABLE_SCHEMAS
 from newsloom.statements import statement
 
 MONDAY = datetime(2025, 3, 17)
+DAY = 86_400
+STORY = "https://www.site1.test/story"
 
 # Makes small groups count as hot, and keeps Spark from merging their pieces back into one.
 HOT_KEY_SETTINGS = {HOT_ROWS_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -50,6 +52,16 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: st
     return rows.select("place", expression.alias("result")).toArrow().sort_by("place")["result"].to_pylist()
 
 
+def at(seconds: float) -> datetime:
+    """The time that many seconds into ``MONDAY``."""
+    return MONDAY + timedelta(seconds=seconds)
+
+
+def links(stories: Iterable) -> str:
+    """An anchor with a headline for each of the stories."""
+    return "".join(f"<a href=/story/{story}>Headline {story}</a>" for story in stories)
+
+
 def article(number: int = 0, **fields: str | None) -> dict:
     """A complete article of site 1."""
     return {
@@ -69,7 +81,7 @@ def record(record_id: int, seconds: float = 0, **fields: object) -> dict:
     return delivery | article(record_id) | fields
 
 
-def fetch(fetch_id: int, kind: str, path: str, html: str, seconds: float = 0) -> dict:
+def fetch(fetch_id: int, kind: str, path: str, html: str | None, seconds: float = 0) -> dict:
     """A page of crawl 1 on site 1 that is fetched that many seconds into ``MONDAY``."""
     return {
         "fetch_id": fetch_id,
@@ -93,6 +105,11 @@ def session_file(file_id: int, articles: list[dict], day: float = 0, **header: o
     }
 
 
+def envelope(envelope_id: int, articles: list[dict | None] | None, **header: object) -> dict:
+    """An archived session of site 1."""
+    return {"envelope_id": envelope_id, "site_id": 1, "session_id": "s", "articles": articles} | header
+
+
 def run(run_id: int, file_id: int | None, seconds: float = 0, **arguments: object) -> dict:
     """A run that is requested that many seconds into ``MONDAY``, while its source serves that file."""
     request = {"run_id": run_id, "file_id": file_id, "requested_at": MONDAY + timedelta(seconds=seconds)}
