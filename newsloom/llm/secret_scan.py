@@ -55,10 +55,16 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
+# A PEM or PGP private key runs to its closing line. One that is cut off runs as far as its lines of base 64, which a
+# string literal may separate by escaped line breaks.
+_KEY_OPENING = r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,})*"
+
 # The published formats of widely used keys and tokens.
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    SecretRule("private_key", f"{_KEY_OPENING}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)\bbearer [\w.~+/-]{20,}=*"),
     SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
