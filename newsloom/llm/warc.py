@@ -14,6 +14,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsloom.llm.warc_records import decode_records, encode_record, header_uri
+from newsloom.llm.warc_records import decode_records, encode_record, header_uri, payload_of
 from newsloom.llm.words import SLICE_BYTES, text_slices
 from newsloom.operators.skew import join_summary
 from newsloom.storage import SharedPath, materialize
@@ -33,6 +34,9 @@ MIN_REVISIT_BYTES = 1000
 # An archive is read by one task, which holds it compressed. At ordinary page sizes this is some tens of megabytes.
 RECORDS_PER_ARCHIVE = 4000
 
+# Renaming a file only waits for the file system, so this many archives are renamed at a time.
+PARALLEL_RENAMES = 32
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID_HEADER = "Page-ID"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -45,6 +49,7 @@ _RECORD = pa.schema(
         "url": pa.string(),
         "captured_at": pa.string(),
         "payload_digest": pa.string(),
+        "declared_digest": pa.string(),
         "refers_to_record": pa.string(),
         "payload": pa.binary(),
     }
@@ -74,18 +79,15 @@ def write_archives(
     # Spark's text writer copies bytes unchanged and ends each row with the separator: the member's own last byte.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, lineSep="\0")
-    # It cannot be told another extension, so the files get one more rename, as they did when Spark committed them.
-    folder = SharedPath(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(SharedPath(pages.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of all archives in a folder or glob, as they are stored.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``, ``payload_digest`` (SHA-1 in
-    hex), ``refers_to_record`` and ``payload``, which a revisit does not have. A damaged archive is an error.
+    hex), ``declared_digest`` (``algorithm:value``, by whichever the crawler used), ``refers_to_record`` and
+    ``payload``, which a revisit does not have. A damaged archive is an error.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     return files.select("content").mapInArrow(_decode, from_arrow_schema(_RECORD))
@@ -95,7 +97,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """The records' headers, with the ``payload_bytes`` of the full payload and, as ``refers_to``, the original's page.
 
     A revisit is joined to the response that it names, or, if that is not among the records, to the last response with
-    its payload digest. If there is none either, both columns are null.
+    its declared digest, and takes that one's ``payload_digest``. If there is none either, both columns are null.
     """
     headers = records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload")
     headers = materialize(headers, "headers")
@@ -103,19 +105,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     def with_original(rows: DataFrame, key: str, response_key: str, name: str) -> DataFrame:
         wanted = responses.withColumn(key, F.col(response_key)).join(revisits.select(key).distinct(), key, "left_semi")
-        originals = wanted.groupBy(key).agg(F.max(F.struct("page_id", "payload_bytes")).alias(name))
+        originals = wanted.groupBy(key).agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest")).alias(name))
         return join_summary(rows, originals, key, "left")
 
     resolved = with_original(revisits, "refers_to_record", "record_id", "named")
-    resolved = with_original(resolved, "payload_digest", "payload_digest", "alike")
+    resolved = with_original(resolved, "declared_digest", "declared_digest", "alike")
     found = F.coalesce("named", "alike")
-    resolved = resolved.withColumns({"payload_bytes": found["payload_bytes"], "refers_to": found["page_id"]})
+    resolved = resolved.withColumns(
+        {
+            "payload_bytes": found["payload_bytes"],
+            "payload_digest": F.coalesce(found["payload_digest"], "payload_digest"),
+            "refers_to": found["page_id"],
+        }
+    )
     return responses.unionByName(resolved.drop("named", "alike"), allowMissingColumns=True)
 
 
 def restore_payloads(records: DataFrame) -> DataFrame:
-    """The records with the payload of its original in every revisit, or null if no response has that digest."""
-    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    """The records with the payload of its original in every revisit, or null if ``resolve_revisits`` finds none."""
+    responses = records.where(F.col("record_type") == "response")
+    revisits = resolve_revisits(records).where(F.col("record_type") == "revisit").drop("payload_bytes", "refers_to")
     wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
     payloads = wanted.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
     return responses.unionByName(join_summary(revisits.drop("payload"), payloads, "payload_digest", "left"))
@@ -133,6 +142,16 @@ def _revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return materialize(revisited.where(F.col("page") != F.col("original")), "revisits")
 
 
+def _name_as_archives(folder: SharedPath) -> None:
+    """Spark's text writer cannot be told another extension, so its files get one more rename after its own."""
+
+    def rename(name: str) -> None:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(rename, (name for name in folder.names() if name.endswith(".txt"))))
+
+
 def _encode(run: uuid.UUID, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["payload"]):
@@ -185,7 +204,10 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
-    payload = block.partition(b"\r\n\r\n")[2] if headers["warc-type"] == "response" else None
+    payload = payload_of(block) if headers["warc-type"] == "response" else None
+    algorithm, declared = _declared_digest(headers)
+    declared_sha1 = declared if algorithm == "sha1" else None
+    sha1 = declared_sha1 if payload is None else hashlib.sha1(payload).hexdigest()
     page_id = headers.get(_PAGE_ID_HEADER.lower())
     return {
         "record_id": headers.get("warc-record-id"),
@@ -193,15 +215,15 @@ def _row(headers: dict[str, str], block: bytes) -> dict:
         "page_id": page_id and int(page_id),
         "url": headers.get("warc-target-uri"),
         "captured_at": headers.get("warc-date"),
-        "payload_digest": _declared_digest(headers) if payload is None else hashlib.sha1(payload).hexdigest(),
+        "payload_digest": sha1,
+        "declared_digest": f"{algorithm}:{declared}" if declared else sha1 and f"sha1:{sha1}",
         "refers_to_record": headers.get("warc-refers-to"),
         "payload": payload,
     }
 
 
-def _declared_digest(headers: dict[str, str]) -> str | None:
-    """The SHA-1 that the headers declare, which crawlers write in base 32 or in hex."""
+def _declared_digest(headers: dict[str, str]) -> tuple[str, str]:
+    """The algorithm and the value that the headers declare. A SHA-1 is given in hex, also if it was in base 32."""
     algorithm, _, digest = headers.get("warc-payload-digest", "").lower().partition(":")
-    if algorithm != "sha1":
-        return None
-    return base64.b32decode(digest, casefold=True).hex() if len(digest) == 32 else digest
+    is_base32_sha1 = algorithm == "sha1" and len(digest) == 32
+    return algorithm, base64.b32decode(digest, casefold=True).hex() if is_base32_sha1 else digest

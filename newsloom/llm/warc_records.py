@@ -5,13 +5,20 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 from urllib.parse import quote
 
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _LINE_END = b"\r\n"
+_HEADER_SPACE = " \t\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 
+# The framing of an HTTP/1.1 message (RFC 9112), in which a bare line feed may end a line.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:.*\bchunked\b")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[ \t]*(?:;.*)?\r?\n")
+
 
 class WarcError(ValueError):
     """An archive is cut off or is not in the WARC format."""
@@ -38,14 +45,57 @@ def decode_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    while version := stream.readline():
-        if not version.startswith(b"WARC/1."):
-            raise WarcError(f"A record begins with {version[:40]!r}")
-        headers = {}
-        while (line := stream.readline()) not in (_LINE_END, b""):
-            name, _, value = line.decode(errors="replace").partition(":")
-            headers[name.lower()] = value.strip(" \t\r\n")
-        block = stream.read(int(headers.get("content-length", 0)))
-        if stream.read(4) != 2 * _LINE_END:
-            raise WarcError(f"Record {headers.get('warc-record-id')} does not end where its length says")
-        yield headers, block
+    try:
+        while version := stream.readline():
+            if not version.startswith(b"WARC/1."):
+                raise WarcError(f"A record begins with {version[:40]!r}")
+            headers = _read_headers(stream)
+            yield headers, _read_block(stream, headers)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise WarcError(f"The archive cannot be decompressed: {error}") from error
+
+
+def payload_of(block: bytes) -> bytes:
+    """The body of an HTTP response, with its chunks joined. Any other block, such as a DNS answer, is all payload."""
+    if not block.startswith(b"HTTP/"):
+        return block
+    gap = _BLANK_LINE.search(block)
+    if gap is None:
+        return b""
+    body = block[gap.end() :]
+    return _joined_chunks(body) if _CHUNKED.search(block, 0, gap.start()) else body
+
+
+def _read_headers(stream: BinaryIO) -> dict[str, str]:
+    """A line that begins with white space continues the one before it."""
+    headers, name = {}, None
+    while (line := stream.readline()) not in (_LINE_END, b""):
+        text = line.decode(errors="replace")
+        if name and text.startswith((" ", "\t")):
+            value = f"{headers[name.lower()]} {text.lstrip(_HEADER_SPACE)}"
+        else:
+            name, _, value = text.partition(":")
+        headers[name.lower()] = value.strip(_HEADER_SPACE)
+    return headers
+
+
+def _read_block(stream: BinaryIO, headers: Mapping[str, str]) -> bytes:
+    length = headers.get("content-length", "")
+    if not length.isdecimal():
+        raise WarcError(f"Record {headers.get('warc-record-id')} has no valid length")
+    block = stream.read(int(length))
+    if stream.read(4) != 2 * _LINE_END:
+        raise WarcError(f"Record {headers.get('warc-record-id')} does not end where its length says")
+    return block
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that is no whole series of chunks stays as it is: some crawlers join them but keep the header."""
+    chunks, place = [], 0
+    while size_line := _CHUNK_SIZE.match(body, place):
+        size = int(size_line[1], 16)
+        if not size:
+            return b"".join(chunks)
+        place = size_line.end() + size
+        chunks.append(body[size_line.end() : place])
+    return body

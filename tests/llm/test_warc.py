@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from newsloom.llm.warc import read_archives, resolve_revisits, restore_payloads, write_archives
-from newsloom.llm.warc_records import WarcError, decode_records, encode_record
+from newsloom.llm.warc_records import WarcError, decode_records, encode_record, payload_of
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -15,6 +15,7 @@ PAGE_SCHEMA = "page_id long, url string, html string"
 # Made-up pages; some imitate the archive's own framing.
 AT_THE_LIMIT, BELOW_THE_LIMIT = "é" * 500, "x" * 999
 FRAMING = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\0" * 40
+CHUNKED_HEAD = b"HTTP/1.1 200\r\nTransfer-Encoding: chunked\r\n\r\n"
 PAGES = [
     *((page_id, f"https://a.example/{page_id}", AT_THE_LIMIT) for page_id in (3, 9, 3, None, -1)),
     *((page_id, None, BELOW_THE_LIMIT) for page_id in (10, 11)),
@@ -83,12 +84,58 @@ def test_revisits_from_other_crawlers_are_resolved_by_digest(spark, tmp_path):
     assert bag(records) == bag([(1, 4, 4), (2, None, None), (4, None, 4)])
 
 
+def test_revisits_without_a_sha1_get_the_payload_and_digest_of_their_original(spark, tmp_path):
+    sha256 = {"WARC-Payload-Digest": f"sha256:{hashlib.sha256(b'body').hexdigest()}"}
+    response = {"WARC-Type": "response", "Page-ID": 1, "WARC-Record-ID": "<urn:first>"}
+    records = [
+        (response | sha256, CHUNKED_HEAD + b"2\r\nbo\r\n2\r\ndy\r\n0\r\n\r\n"),
+        ({"WARC-Type": "revisit", "Page-ID": 2} | sha256, b""),
+        ({"WARC-Type": "revisit", "Page-ID": 3, "WARC-Refers-To": "<urn:first>"}, b"HTTP/1.1 304\r\n\r\n"),
+        ({"WARC-Type": "revisit", "Page-ID": 4, "WARC-Refers-To": "<urn:lost>"}, b""),
+    ]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(encode_record(*record, 1) for record in records))
+    restored = restore_payloads(read_archives(spark, str(tmp_path))).select("page_id", "payload", "payload_digest")
+    whole = [(page_id, b"body", hashlib.sha1(b"body").hexdigest()) for page_id in (1, 2, 3)]
+    assert bag(restored) == bag([*whole, (4, None, None)])
+
+
+@pytest.mark.parametrize(
+    "block, payload",
+    [
+        (b"HTTP/1.1 200\r\n\r\n\r\n\r\nbody", b"\r\n\r\nbody"),
+        (b"HTTP/1.0 200\nServer: old\n\nbody", b"body"),
+        (b"HTTP/1.1 204", b""),
+        (b"a.example. 60 IN A 192.0.2.1", b"a.example. 60 IN A 192.0.2.1"),
+        (CHUNKED_HEAD + b"A;note=x\r\n0\r\n\r\n56789\r\n1\r\n!\r\n0\r\nTrailer: y\r\n\r\n", b"0\r\n\r\n56789!"),
+        (CHUNKED_HEAD + b"face\nalready joined", b"face\nalready joined"),
+        (b"HTTP/1.1 200\r\n\r\n0\r\nTransfer-Encoding: chunked", b"0\r\nTransfer-Encoding: chunked"),
+    ],
+)
+def test_the_payload_is_the_body_without_its_framing(block, payload):
+    assert payload_of(block) == payload
+
+
+def test_a_header_may_go_on_in_the_next_line():
+    [(headers, _)] = decode_records(b"WARC/1.0\r\nWARC-Refers-To:\r\n\t<urn:a>\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    assert headers == {"warc-refers-to": "<urn:a>", "content-length": "0"}
+
+
 def test_a_huge_record_still_ends_in_a_zero_byte():
     record = encode_record({"WARC-Type": "resource"}, bytes(1 << 24), 1)
     assert record[-1] == 0 and [len(block) for _, block in decode_records(record * 2)] == [1 << 24] * 2
 
 
-@pytest.mark.parametrize("archive", [b"<html>", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut off"])
+# These archives are damaged on purpose.
+@pytest.mark.parametrize(
+    "archive",
+    [
+        b"<html>",
+        b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut off",
+        b"WARC/1.1\r\nContent-Length: many\r\n\r\n\r\n\r\n",
+        encode_record({}, b"block", 1)[:-12],
+        encode_record({}, b"block", 1) + b"no gzip member",
+    ],
+)
 def test_damaged_archives_are_refused(archive):
     with pytest.raises(WarcError):
         list(decode_records(archive))
