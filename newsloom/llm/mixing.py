@@ -65,7 +65,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), position_column: s
 
     Sorting by the optional ``position_column`` gives the fair order; it replaces a column of the same name.
     """
-    other_columns = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).cast("string")
+    other_columns = F.struct("*").dropFields("text").cast("string")
     row_key = F.xxhash64(recipe.shuffle_key(), other_columns).alias("row_key")
     drawn = _draws(docs, recipe, row_key).where(F.col("taken") > 0)
     mix = one_row_per(docs.select(whole_row(), row_key), "row_key").join(drawn, "row_key")

@@ -12,11 +12,12 @@ from newsloom.llm.corpus import WORD_PATTERN
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
-# Names that the operators use for their own intermediate and result columns.
+# Names that the operators use for their own intermediate and result columns, and two that need quoting.
 CLASHING_NAMES = (
     "row block bucket keys digest rank claim winner place kept keep_id size weight target taken range start position "
     "twin row_id shuffle_key measured failure_bits n_words n_shingles component_id root node score predicted held_out "
-    "lang_pred piece length offset ids group sequence_id spans segment rules toxic payload record_type refers_to a.b"
+    "lang_pred piece length offset ids group sequence_id spans segment rules toxic payload record_type refers_to "
+    "a.b c`d"
 ).split()
 
 
