@@ -20,6 +20,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # An encoder remembers the ids of about this many words, some 40 MB.
 REMEMBERED_WORDS = 1_000_000
 
+# With every batch, the earlier uses of a word count for this much less.
+FADING = 0.97
+
 # New words are handed to the tokenizer joined into texts of this many.
 WORDS_PER_CALL = 64
 
@@ -51,6 +54,7 @@ class TokenEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of ids of each text. One that spells out a special token is not cut."""
@@ -77,10 +81,19 @@ class TokenEncoder:
         places[new] = len(self._known_words) + np.arange(len(new))
 
         new_ids = self._encode_joined(words.take(spaced)), self._encode_whole(words.take(others))
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-        if len(self._known_words) < REMEMBERED_WORDS and self._known_ids.nbytes < 40 * REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
-        return ids.take(places)
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        self._uses = np.concatenate([self._uses * FADING + (found >= 0), np.ones(len(new))])
+        ids = self._known_ids.take(places)
+        while len(self._known_words) > REMEMBERED_WORDS or self._known_ids.nbytes > 40 * REMEMBERED_WORDS:
+            self._forget_least_used()
+        return ids
+
+    def _forget_least_used(self) -> None:
+        """Drop a quarter of the words, so that there is room for those of the next language or source."""
+        kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 4 + 1 :])
+        self._known_words, self._known_ids = self._known_words.take(kept), self._known_ids.take(kept)
+        self._uses = self._uses[kept]
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """Encode words that begin with their space many at a time, and part the ids again by the bytes they cover."""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from newsloom.llm import tokens
 from newsloom.llm.bin_completion import best_fit, pack
 from newsloom.llm.packing import assemble_sequences, pack_pieces, tokenise_into_pieces
 from newsloom.llm.queries import sequence_packing
@@ -51,6 +52,23 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
         assert encoder.encode(pa.array(["before", *texts])[1:]).to_pylist() == expected
 
 
+def test_a_full_encoder_makes_room_for_the_words_of_the_next_source(tokenizer, monkeypatch):
+    def recording(texts):
+        encoded.extend(texts.to_pylist())
+        return encode_whole(texts)
+
+    encoder, draw, encoded = TokenEncoder(read_tokenizer()), random.Random(0), []
+    encode_whole = encoder._encode_whole
+    monkeypatch.setattr(encoder, "_encode_whole", recording)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 200)
+    first, second = ("".join(" " + "".join(draw.choices("abcdefgh", k=7)) for _ in range(n)) for n in (1000, 100))
+    for text in (first, second, second):
+        encoded.clear()
+        assert encoder.encode(pa.array([text]))[0].as_py() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded == []
+    assert len(encoder._known_words) <= 200
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 40) | st.integers(8, 20), max_size=10))
 def test_a_finished_search_finds_the_fewest_bins(sizes):
