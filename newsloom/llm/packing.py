@@ -21,7 +21,7 @@ from newsloom.llm.bin_completion import pack
 from newsloom.llm.corpus import ids_and_texts
 from newsloom.llm.tokens import TokenEncoder, read_tokenizer
 from newsloom.llm.words import offsets_of, owners_of, places_in, sliced_batches
-from newsloom.storage import materialize_measured
+from newsloom.storage import materialize
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -32,6 +32,9 @@ GROUP_PIECES = 12_000
 # The search for a group's packing takes at most this many steps per piece. It limits the gain over best fit only.
 EFFORT_PER_PIECE = 30
 
+# A group is few bytes but up to half a second of search, so tasks are sized by groups and not by their bytes.
+GROUPS_PER_TASK = 4
+
 TOKENISED_BYTES = 6 * 1024 * 1024
 
 _PLACES = "number long, sequence_id long, offset long"
@@ -70,10 +73,11 @@ def pack_pieces(
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
     )
-    numbered, n_pieces = materialize_measured(numbered, "pieces", F.count("*"))
-    n_groups = max(math.ceil(n_pieces / group_pieces), 1)
+    numbered = materialize(numbered, "pieces")
+    n_groups = max(math.ceil(numbered.count() / group_pieces), 1)
     places = (
         numbered.select("number", "piece.length", F.pmod(F.xxhash64("number"), F.lit(n_groups)).alias("group"))
+        .repartition(math.ceil(n_groups / GROUPS_PER_TASK), "group")
         .groupBy("group")
         .applyInArrow(lambda rows: _pack_group(rows, capacity, effort_per_piece), _PLACES)
     )

@@ -8,14 +8,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from newsloom.llm import tokens
+from newsloom.llm import packing, tokens
 from newsloom.llm.bin_completion import best_fit, pack
 from newsloom.llm.packing import assemble_sequences, pack_pieces, tokenise_into_pieces
 from newsloom.llm.queries import sequence_packing
 from newsloom.llm.tokens import TokenEncoder, read_tokenizer
+from newsloom.tally import Tally
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 TRICKY_PARTS = [*"ab  Z\n\n\t\r.,'1é—ж😀\x00\x1c\x85\xa0\u2003\u3000\u0301", "'s", "'re", " the", "<|endoftext|>"]
@@ -118,6 +120,28 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, samp
     assert len({piece.sequence_id for piece in layout}) <= sum(piece.length for piece in layout) // 2048 + 2
 
 
+def test_many_groups_are_packed_by_many_tasks_however_few_their_bytes(spark, monkeypatch):
+    def naming_the_task(rows, *_):
+        tasks = [TaskContext.get().partitionId()] * len(rows)
+        return pa.table({"number": rows["number"], "sequence_id": tasks, "offset": tasks})
+
+    monkeypatch.setattr(packing, "_pack_group", naming_the_task)
+    packed = pack_pieces(spark.range(1, 401).toDF("length"), group_pieces=10)
+    assert packed.select("sequence_id").distinct().count() >= 8
+
+
+def test_pieces_are_made_once_even_if_spark_loses_the_counts_of_a_write(spark, monkeypatch):
+    def counting(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    made = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Tally, "values", lambda tally: tuple(tally._source.agg(*tally._measures).first()))
+    assert pack_pieces(spark.range(1, 51).toDF("length").mapInArrow(counting, "length long")).count() == 50
+    assert made.value == 50
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert assemble_sequences(pack_pieces(tokenise_into_pieces(documents(spark, [])))).count() == 0
 
