@@ -4,13 +4,18 @@ For a few labels, MLlib's model of hashed terms predicts without a shuffle. It i
 though, which rules out a label per author. For that, the model is a table of the pairs of term and label that occur.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsloom.operators.skew import join_summary
 from newsloom.storage import materialize, materialize_measured
@@ -24,6 +29,17 @@ SMOOTHING_TEXTS = 5
 # The odds, before any evidence, against a term having anything to do with a label.
 ODDS_AGAINST = 30
 
+# Weights are whole numbers of these parts. They add up alike in any order, so equal texts get equal predictions.
+WEIGHT_PARTS = 10_000
+
+# A task holds a block of texts and a block of labels with about this many terms each.
+BLOCK_TERMS = 1_000_000
+
+# A term that this share of a block's labels has is added up faster as a full row of weights.
+FREQUENT_SHARE = 1 / 8
+
+_SCORES = "score double, log_total double"
+
 
 def predict_among_few(examples: DataFrame, texts: DataFrame) -> DataFrame:
     """Learn the ``label`` of the examples, and replace the ``terms`` of the texts as ``predict_among_many`` does.
@@ -47,59 +63,118 @@ def predict_among_few(examples: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def predict_among_many(examples: DataFrame, texts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def predict_among_many(
+    examples: DataFrame, texts: DataFrame, groups: Sequence[str], block_terms: int = BLOCK_TERMS
+) -> DataFrame:
     """Replace ``terms`` by the likeliest ``prediction``, its ``confidence``, and the commonest label as ``baseline``.
 
     Each of the ``groups`` has its own labels, and all three are null in a group without examples. The other columns
-    must identify a text. The model has one row per group and term, so Spark can split the join of a frequent term, and
-    its labels are added up within each task before anything more is shuffled.
+    must identify a text. Everyday terms link a text to nearly all labels of its group, so these pairs are never made
+    into rows. Texts and labels are dealt into blocks, and each pair of blocks gives one row per text.
     """
     labels = examples.groupBy(*groups, "label").agg(F.count("*").alias("texts"))
     labels, all_texts = materialize_measured(labels, "labels", F.zeroifnull(F.sum("texts")))
-    model = materialize(_term_weights(examples, labels, all_texts, groups), "classifier")
-    commonest = labels.groupBy(*groups).agg(
-        F.min_by("label", F.struct(-F.col("texts"), "label")).alias("label"),
-        F.max("texts").alias("texts"),
-        F.sum("texts").alias("group_texts"),
+    counts = materialize(_by_term(examples).groupBy(*groups, "label", "term").agg(F.count("*").alias("hits")), "terms")
+    commonest = labels.groupBy(*groups).agg(F.min_by("label", F.struct(-F.col("texts"), "label")).alias("baseline"))
+    label_blocks = counts.groupBy(*groups).agg(F.ceil(F.count("*") / block_terms).alias("label_blocks"))
+    text_terms = F.sum(F.greatest(F.size("terms"), F.lit(1)))
+    text_blocks = texts.groupBy(*groups).agg(F.ceil(text_terms / block_terms).alias("text_blocks"))
+    blocks = text_blocks.join(commonest, list(groups), "left").join(label_blocks, list(groups), "left")
+    blocks = materialize(blocks, "blocks")
+
+    identity, tile = texts.drop("terms").columns, [*groups, "text_block", "label_block"]
+    asked = texts.join(blocks, list(groups), "left").select(
+        *identity, "baseline", "terms", _own_block("text_block", identity), _every_block("label_block")
     )
-
-    identity = texts.drop("terms").columns
-    evidence = _by_term(texts).join(model, [*groups, "term"]).select(*identity, F.inline("weights"))
-    # Among labels without evidence only the commonest can win, so it alone is a candidate for every text.
-    priors = join_summary(texts.select(identity), commonest, list(groups), "left")
-    candidates = (
-        evidence.unionByName(priors, allowMissingColumns=True)
-        .groupBy(*identity, "label", "texts")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.max("group_texts").alias("group_texts"))
-        .withColumn("score", F.log("texts") + F.col("weight"))
-        .withColumn("best", F.max("score").over(Window.partitionBy(identity)))
+    model = _term_weights(counts, labels, all_texts, groups).join(blocks, list(groups))
+    model = model.select(
+        *groups, "label", "prior", "terms", "weights", _every_block("text_block"), _own_block("label_block", ["label"])
     )
-    without_evidence = (F.max("group_texts") - F.sum("texts")) * F.exp(-F.max("score"))
-    return candidates.groupBy(identity).agg(
+    schema = StructType([*asked.drop("terms").schema, labels.schema["label"], *StructType.fromDDL(_SCORES)])
+    verdicts = asked.groupBy(tile).cogroup(model.groupBy(tile)).applyInArrow(_score_blocks, schema.toNullable())
+
+    best = verdicts.groupBy(*identity, "baseline").agg(
         F.min_by("label", F.struct(-F.col("score"), "label")).alias("prediction"),
-        F.round(1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + without_evidence), 6).alias("confidence"),
-        F.max_by("label", "group_texts").alias("baseline"),
+        F.max("score").alias("score"),
+        F.sort_array(F.collect_list("log_total")).alias("log_totals"),
     )
-
-
-def _term_weights(examples: DataFrame, labels: DataFrame, all_texts: int, groups: Sequence[str]) -> DataFrame:
-    """Per group and term, the ``weights`` of all labels that it occurs with.
+    odds = F.aggregate("log_totals", F.lit(0.0), lambda total, log_total: total + F.exp(log_total - F.col("score")))
+    confidence = F.when(F.col("prediction").isNotNull(), F.round(1 / odds, 6))
+    return best.select(*identity, "prediction", confidence.alias("confidence"), "baseline")
+
+
+def _own_block(name: str, key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.coalesce(f"{name}s", F.lit(1))).alias(name)
+
+
+def _every_block(name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(f"{name}s", F.lit(1)) - 1)).alias(name)
+
+
+def _score_blocks(texts: pa.Table, labels: pa.Table) -> pa.Table:
+    """Each text's best ``label`` among these, its ``score``, and the ``log_total`` of the likelihoods of them all."""
+    winners = pa.nulls(len(texts), labels["label"].type)
+    scores, log_totals = np.full((2, len(texts)), -np.inf)
+    if len(texts) and len(labels):
+        labels, places = labels.sort_by("label"), np.zeros(len(texts), np.int64)
+        priors, is_commonest = labels["prior"].to_numpy(), pc.is_in(labels["label"], texts["baseline"][:1]).to_numpy()
+        for text, (weights, has_evidence) in enumerate(_evidence(texts["terms"], labels)):
+            all_scores = priors + weights / WEIGHT_PARTS
+            # Of the labels without evidence, only the commonest is a candidate.
+            candidates = np.where(has_evidence | is_commonest, all_scores, -np.inf)
+            places[text], highest = candidates.argmax(), all_scores.max()
+            scores[text] = candidates[places[text]]
+            log_totals[text] = highest + np.log(np.exp(all_scores - highest).sum())
+        winners = labels["label"].take(places)
+    verdicts = texts.drop_columns("terms").append_column("label", winners)
+    return verdicts.append_column("score", pa.array(scores)).append_column("log_total", pa.array(log_totals))
+
+
+def _evidence(texts: pa.ChunkedArray, labels: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one text after the other, each label's sum of weights, and whether it has any of the text's terms."""
+    terms = pc.list_flatten(labels["terms"]).combine_chunks().dictionary_encode()
+    order = np.argsort(terms.indices.to_numpy(), kind="stable")
+    codes, owners, weights = (
+        values.to_numpy()[order]
+        for values in (terms.indices, pc.list_parent_indices(labels["terms"]), pc.list_flatten(labels["weights"]))
+    )
+    sizes = np.bincount(codes)
+    ends, is_frequent = np.cumsum(sizes), sizes >= FREQUENT_SHARE * len(labels)
+    row_of, in_rows = np.cumsum(is_frequent) - 1, is_frequent[codes]
+    full_weights, is_present = (np.zeros((is_frequent.sum(), len(labels)), kind) for kind in (np.int32, bool))
+    cells = row_of[codes[in_rows]], owners[in_rows]
+    full_weights[cells], is_present[cells] = weights[in_rows], True
+
+    asked = pc.index_in(pc.list_flatten(texts), terms.dictionary).fill_null(-1).to_numpy()
+    for start, stop in pairwise([0, *np.cumsum(pc.list_value_length(texts).fill_null(0).to_numpy())]):
+        known = asked[start:stop][asked[start:stop] >= 0]
+        rows, rare = row_of[known[is_frequent[known]]], known[~is_frequent[known]]
+        sums, has_evidence = full_weights[rows].sum(axis=0, dtype=float), is_present[rows].any(axis=0)
+        entries = np.repeat(ends[rare] - sizes[rare].cumsum(), sizes[rare])
+        entries += np.arange(len(entries))
+        has_evidence[owners[entries]] = True
+        yield sums + np.bincount(owners[entries], weights[entries], len(labels)), has_evidence
+
+
+def _term_weights(counts: DataFrame, labels: DataFrame, all_texts: int, groups: Sequence[str]) -> DataFrame:
+    """Per group and label, its ``prior``, all ``terms`` that it occurs with, if any, and their ``weights``.
 
     A weight is a log likelihood ratio, times the probability that the term's rate under the label is no accident.
     """
-    counts = materialize(_by_term(examples).groupBy(*groups, "label", "term").agg(F.count("*").alias("hits")), "terms")
     hits, texts = F.col("hits"), F.col("texts")
     rate_elsewhere = (F.col("term_hits") - hits + 1) / (all_texts - texts + 2)
     rate, expected = (hits + SMOOTHING_TEXTS * rate_elsewhere) / (texts + SMOOTHING_TEXTS), texts * rate_elsewhere
     surprise = hits * F.log(hits / expected) - hits + expected
     weight = F.log(rate / rate_elsewhere) / (1 + ODDS_AGAINST * F.exp(-surprise))
-    return (
+    parts = (weight.cast("decimal(8, 4)") * WEIGHT_PARTS).cast("int")
+    entry = F.when(hits.isNotNull(), F.struct("term", parts.alias("parts")))
+    per_label = (
         join_summary(counts, counts.groupBy("term").agg(F.sum("hits").alias("term_hits")), "term")
-        .join(labels, [*groups, "label"])
-        .groupBy(*groups, "term")
-        # Decimals add up to the same sum in any order, so equal texts get equal predictions.
-        .agg(F.collect_list(F.struct("label", "texts", weight.cast("decimal(8, 4)").alias("weight"))).alias("weights"))
+        .join(labels, [*groups, "label"], "right")
+        .groupBy(*groups, "label")
+        .agg(F.log(F.max("texts")).alias("prior"), F.collect_list(entry).alias("all"))
     )
+    return per_label.withColumns({"terms": F.col("all.term"), "weights": F.col("all.parts")}).drop("all")
 
 
 def _by_term(texts: DataFrame) -> DataFrame:

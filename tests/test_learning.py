@@ -1,16 +1,21 @@
 """Models are judged on stories that they have not seen, and checked on stories that are unusual."""
 
+import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from newsloom.operators.classifier import predict_among_many
 from newsloom.plans.learning.labels import classify_story_sections, suggest_unknown_authors
 from newsloom.plans.learning.topics import cluster_story_topics
 from newsloom.statements import statement
-from tests.tables import query, record, tuples
+from tests.tables import frame, query, record, tuples
 
 AFTER_TRAINING = 40 * 24 * 3600
 LABELS = "SELECT split_part(url, '#', 1) AS story_url, arg_max(section_name, label_id) AS section FROM story_labels"
+EXAMPLES = "site long, label string, terms array<string>"
+TEXTS = "site long, number long, terms array<string>"
 
 
 def story(record_id, title, seconds=0, **fields):
@@ -95,6 +100,34 @@ def test_a_term_seen_once_and_a_term_of_six_labels_both_count(spark, land, job):
     assert rare == "Rare" != unseen and shared.startswith("L")
 
 
+def test_a_term_that_all_labels_share_does_not_fill_the_disk(spark):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    examples = frame(spark, [(1, f"L{n}", ["the", f"own{n}"]) for n in range(1000)], EXAMPLES)
+    texts, before = frame(spark, [(1, n, ["the", f"own{n}"]) for n in range(1000)], TEXTS), shuffle_files()
+    predictions = predict_among_many(examples, texts, ["site"])
+    assert [row[1:3] for row in tuples(predictions)] == [(n, f"L{n}") for n in range(1000)]
+    assert sum(file.stat().st_size for file in shuffle_files() - before) < 1_000_000
+
+
+def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark):
+    def some_terms():
+        return sorted({f"t{int(draw.paretovariate(0.4))}" for _ in range(draw.randrange(8))})
+
+    draw = random.Random(0)
+    known = [(draw.choice([1, 1, 2, None]), f"L{draw.randrange(30)}", some_terms()) for _ in range(200)]
+    examples = frame(spark, [*known, (3, "Wordless", [])], EXAMPLES)
+    asked = [(draw.choice([1, 1, 2, 3, 4, None]), n, some_terms()) for n in range(100)]
+    texts = frame(spark, [*asked, (1, 100, None)], TEXTS)
+    whole = tuples(predict_among_many(examples, texts, ["site"]))
+    assert tuples(predict_among_many(examples, texts, ["site"], block_terms=20)) == whole
+    assert len(whole) == 101
+    assert {row[2:] for row in whole if row[0] == 3} == {("Wordless", 1.0, "Wordless")}
+    assert {row[2:] for row in whole if row[0] in (4, None)} == {(None, None, None)}
+
+
 def test_without_labels_no_section_is_predicted(spark, land):
     assert tuples(classify_story_sections(spark, land(article_records=[story(1, "x")]))) == [("u1", None, None, None)]
 
