@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.urls import without_fragment
 from newsloom.operators.documents import is_readable, list_size, parse_documents
 from newsloom.operators.feed import story_sightings
+from newsloom.session import temporary_settings
 from newsloom.sinks.table import Table
 from newsloom.sinks.warehouse import ARCHIVE_SCHEMA, OPERATIONS_SCHEMA, Warehouse
 from newsloom.sources.tables import read_table
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 
 STORES = {"records": "article_records", "envelopes": "session_envelopes", "files": "session_files"}
 
+# A task rewrites few files at a time, since as Python strings they take many times their size.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def story_takedown(
     spark: SparkSession,
@@ -104,7 +108,8 @@ def _clear_files(archive: Table, stories: DataFrame) -> DataFrame:
     if affected:
         files, is_hit = archive.read(), F.col("file_id") == F.col("holder_id")
         rewritten = files.join(hits, is_hit).withColumn("payload", cleared("payload", "withdrawn"))
-        _rewrite(archive, files.join(hits, is_hit, "left_anti").unionByName(rewritten.select(files.columns)))
+        with temporary_settings(files.sparkSession, SMALL_BATCHES):
+            _rewrite(archive, files.join(hits, is_hit, "left_anti").unionByName(rewritten.select(files.columns)))
     return _report(contents(), hits)
 
 

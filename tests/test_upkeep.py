@@ -3,8 +3,10 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.plans.upkeep.retention import raw_page_retention
 from newsloom.plans.upkeep.salvage import salvage_cut_files, whole_part
@@ -79,6 +81,26 @@ def test_a_withdrawn_story_is_gone_from_all_stores(spark, land, warehouse):
     assert not story_takedown(spark, data_dir, output_dir=warehouse.root).where("removed > 0").count()
 
 
+def test_large_files_are_rewritten_a_few_at_a_time(spark, land, warehouse, monkeypatch):
+    def refusing_large_batches(function):
+        def checked(payloads: pa.Array, withdrawn: pa.Array) -> pa.Array:
+            if payloads.nbytes > 3_000_000:
+                raise MemoryError(f"A batch of {payloads.nbytes} bytes")
+            return function(payloads, withdrawn)
+
+        return arrow_udf(checked, "string")
+
+    arrow_udf = F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda _: refusing_large_batches)
+    articles = [article(url="withdrawn"), article(url="other", description="long " * 50_000)]
+    data_dir = land(
+        story_labels=[{"label_id": 1, "url": "withdrawn", "section_name": "politics"}],
+        session_files=[session_file(file_id, articles) for file_id in range(40)],
+    )
+    report = story_takedown(spark, data_dir, output_dir=warehouse.root)
+    assert tuples(report) == [("files", file_id, 1, 1, None, ["other"]) for file_id in range(40)]
+
+
 def test_a_rewritten_list_keeps_its_other_elements():
     assert without_stories('[null, {"url": "a#b"}, {"x": "é\\ud800"}]', ["a"]) == '[null, {"x": "é\\ud800"}]'
 
