@@ -102,14 +102,16 @@ def _clear_files(archive: Table, stories: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def cleared(payloads: pa.Array, withdrawn: pa.Array) -> pa.Array:
-        return pa.array(map(without_stories, payloads.to_pylist(), withdrawn.to_pylist()), pa.string())
+        """Null for a file that loses nothing. It is never decoded, but its bytes count towards the size of a batch."""
+        files = zip(payloads, withdrawn.to_pylist())
+        return pa.array((without_stories(text.as_py(), gone) if gone else None for text, gone in files), pa.string())
 
     hits, affected = _find(contents(), stories)
     if affected:
-        files, is_hit = archive.read(), F.col("file_id") == F.col("holder_id")
-        rewritten = files.join(hits, is_hit).withColumn("payload", cleared("payload", "withdrawn"))
+        files, payload = archive.read(), F.coalesce(cleared("payload", "withdrawn"), "payload")
+        rewritten = files.join(hits, F.col("file_id") == F.col("holder_id"), "left").withColumn("payload", payload)
         with temporary_settings(files.sparkSession, SMALL_BATCHES):
-            _rewrite(archive, files.join(hits, is_hit, "left_anti").unionByName(rewritten.select(files.columns)))
+            _rewrite(archive, rewritten.select(files.columns))
     return _report(contents(), hits)
 
 

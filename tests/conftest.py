@@ -4,7 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from newsloom.session import build_session, temporary_settings
 from newsloom.sinks.warehouse import Warehouse
@@ -77,6 +77,20 @@ def hot_keys(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def write_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan of every Parquet write during the test, by the path that it went to."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        with temporary_settings(writer._df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 def _samples(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)

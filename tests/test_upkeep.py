@@ -16,6 +16,7 @@ from newsloom.sinks.table import Table
 from tests.tables import article, fetch, record, session_file, tuples
 
 PAGES = [fetch(1, "home", "/#a", "outdated"), fetch(2, "home", "/", "é", seconds=1), fetch(3, "home", "/", None, 2)]
+WITHDRAWN = [{"label_id": 1, "url": "withdrawn", "section_name": "politics"}]
 
 
 def stored_text(warehouse):
@@ -101,6 +102,27 @@ def test_large_files_are_rewritten_a_few_at_a_time(spark, land, warehouse, monke
     assert tuples(report) == [("files", file_id, 1, 1, None, ["other"]) for file_id in range(40)]
 
 
+def test_changed_and_untouched_files_are_written_from_one_scan(spark, land, warehouse, write_plans):
+    files = [session_file(1, [article(url="withdrawn")]), session_file(2, [article()])]
+    story_takedown(spark, land(story_labels=WITHDRAWN, session_files=files), output_dir=warehouse.root)
+    archive = warehouse.table("archive", "session_files")
+    (folder,) = archive.folders()
+    assert write_plans[f"{archive.path}/{folder}"].count("payload:string") == 1
+
+
+def test_odd_files_beside_a_withdrawn_story(spark, land, warehouse):
+    # Made up for the test: missing, empty and cut-off payloads, a file that is stored twice and one without an id.
+    hit, spaced = '[{"url": "withdrawn"}, {"url": null}]', '[ {"url" :"\\u00e9"} ]'
+    untouched = [(None, hit), (1, None), (2, ""), (3, hit[:-1]), (4, spaced)]
+    files = [{"file_id": file_id, "payload": payload} for file_id, payload in [*untouched, (5, hit), (5, hit)]]
+    report = story_takedown(spark, land(story_labels=WITHDRAWN, session_files=files), output_dir=warehouse.root)
+    assert tuples(report, "holder_id", "removed", "remaining") == [
+        (None, 0, 2), (1, None, None), (2, None, None), (3, None, None), (4, 0, 1), (5, 2, 1), (5, 2, 1),
+    ]
+    stored = tuples(warehouse.table("archive", "session_files").read(), "file_id", "payload")
+    assert stored == untouched + [(5, '[{"url": null}]')] * 2
+
+
 def test_a_rewritten_list_keeps_its_other_elements():
     assert without_stories('[null, {"url": "a#b"}, {"x": "é\\ud800"}]', ["a"]) == '[null, {"x": "é\\ud800"}]'
 
