@@ -64,13 +64,20 @@ def take_down(warehouse: Warehouse, withdrawn: DataFrame) -> DataFrame:
 
 
 def _clear_records(archive: Table, stories: DataFrame) -> DataFrame:
-    def per_site(name: str) -> DataFrame:
-        return archive.read().groupBy(F.col("site_id").alias("holder_id")).agg(F.count("*").alias(name))
-
-    before, records = materialize(per_site("before"), "record-counts"), archive.read()
-    _rewrite(archive, records.join(stories, without_fragment("url") == F.col("story_url"), "left_anti"))
-    counts = before.join(per_site("remaining"), "holder_id", "left").fillna(0)
-    return counts.select("holder_id", (F.col("before") - F.col("remaining")).alias("removed"), "remaining")
+    """The old version is read once: the rewrite sets aside the site of each removed record, and nothing else of it."""
+    records, stays = archive.read(), F.col("stays")
+    joined = records.join(stories, without_fragment("url") == F.col("story_url"), "left")
+    marked = joined.select(*records.columns, F.col("story_url").isNull().alias("stays"))
+    blanked = marked.withColumns({name: F.when(stays, F.col(name)) for name in records.columns if name != "site_id"})
+    kept, removed = archive.stage_parts(blanked, [stays, ~stays])
+
+    per_site = kept.read().unionByName(removed.read()).groupBy(F.col("site_id").alias("holder_id"))
+    remaining = F.count(F.when(stays, F.col("site_id")))
+    counts = per_site.agg((F.count("*") - remaining).alias("removed"), remaining.alias("remaining"))
+    report = materialize(counts, "record-counts").fillna(0)
+    archive.publish(kept.without("stays"), replacing=archive.folders())
+    archive.discard_replaced()
+    return report
 
 
 def _clear_envelopes(archive: Table, stories: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from newsloom.plans.upkeep.salvage import salvage_cut_files, whole_part
 from newsloom.plans.upkeep.takedown import story_takedown, without_stories
 from newsloom.sinks import staging
 from newsloom.sinks.table import Table
+from newsloom.sources.tables import read_table
 from tests.tables import article, fetch, record, session_file, tuples
 
 PAGES = [fetch(1, "home", "/#a", "outdated"), fetch(2, "home", "/", "é", seconds=1), fetch(3, "home", "/", None, 2)]
@@ -123,6 +124,39 @@ def test_odd_files_beside_a_withdrawn_story(spark, land, warehouse):
     assert stored == untouched + [(5, '[{"url": null}]')] * 2
 
 
+def test_the_old_records_are_read_once_for_the_rewrite_and_the_counts(spark, land, warehouse, write_plans):
+    data_dir = land(story_labels=WITHDRAWN, article_records=[record(1, url="withdrawn"), record(2)])
+    old = warehouse.table("archive", "article_records").load(read_table(spark, data_dir, "article_records"))
+    assert tuples(story_takedown(spark, data_dir, output_dir=warehouse.root)) == [("records", 1, 1, 1, None, None)]
+    assert sum(plan.count(old.path) for plan in write_plans.values()) == 1
+
+
+def test_odd_records_are_counted_and_only_the_withdrawn_ones_go(spark, land, warehouse):
+    gone = {"url": "withdrawn#top", "title": "A withdrawn headline", "session_id": "withdrawn"}
+    kept = [record(1, url=None), record(2, url=""), record(3, url="#"), record(4), record(4), record(5, site_id=None)]
+    removed = [record(4, **gone), record(6, **gone), record(6, **gone), record(7, site_id=2, **gone)]
+    data_dir = land(story_labels=WITHDRAWN * 2, article_records=kept + removed)
+    report = story_takedown(spark, data_dir, output_dir=warehouse.root)
+    assert tuples(report, "holder_id", "removed", "remaining") == [(0, 1, 0), (1, 3, 5), (2, 1, 0)]
+    stored = warehouse.table("archive", "article_records").read()
+    assert stored.toArrow().sort_by("record_id").to_pylist() == kept
+    assert "withdrawn" not in stored_text(warehouse)
+
+
+def test_a_failed_takedown_leaves_the_records_as_they_were(spark, land, warehouse, monkeypatch):
+    def publish_unless_replacing(table, *loads, replacing=(), **options):
+        if replacing:
+            raise OSError("power cut")
+        return publish(table, *loads, **options)
+
+    publish = Table.publish
+    monkeypatch.setattr(Table, "publish", publish_unless_replacing)
+    data_dir = land(story_labels=WITHDRAWN, article_records=[record(1, url="withdrawn"), record(2, url="other")])
+    with pytest.raises(OSError):
+        story_takedown(spark, data_dir, output_dir=warehouse.root)
+    assert tuples(warehouse.table("archive", "article_records").read(), "url") == [("other",), ("withdrawn",)]
+
+
 def test_a_rewritten_list_keeps_its_other_elements():
     assert without_stories('[null, {"url": "a#b"}, {"x": "é\\ud800"}]', ["a"]) == '[null, {"x": "é\\ud800"}]'
 
