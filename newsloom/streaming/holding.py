stream_link_page_match: write settled links in the pass that matches them

Symptom: Each batch stored its matched links in a scratch copy, read that copy for the settled and again for the waiting links, and reread the pages to find the recent ones.
Evidence: On 0.05 GB these reads were 680,051 of 2,673,184 rows, and each of the 272,052 links was written twice.
Fix: The matching pass stages the settled links in their table and sets the few rows to hold aside. Links are still published before the held rows, so a restart finds the same state.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 540 -> 506 s, shuffle 0.49 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.97 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1526 -> 1411 s, shuffle 2.93 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 12.16 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 513 -> 498 s, shuffle 0.50 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.96 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import time_literal
+from newsloom.sinks.staging import Load
 from newsloom.sinks.table import Progress, Table
 from newsloom.storage import materialize_measured
 
@@ -20,13 +21,14 @@ class HoldingSink(NamedTuple):
     """Writes results to ``output`` once they are final, and keeps the rows of all others in ``held``.
 
     ``split`` is given all rows at hand and the value of their column ``time`` before which no more are expected, which
-    is ``disorder`` before the newest. It returns the final results, and the rows to hold.
+    is ``disorder`` before the newest. It returns the final results, which it may have staged for ``output`` already,
+    and the rows to hold.
     """
 
     output: Table
     held: Table
     time: str
-    split: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+    split: Callable[[DataFrame, Column], tuple[DataFrame | Load, DataFrame]]
     disorder: timedelta
 
     def store(self, batch: DataFrame, progress: Progress) -> None:
@@ -42,7 +44,8 @@ class HoldingSink(NamedTuple):
 
     def _settle(self, rows: DataFrame, complete_until: Column, progress: Progress) -> None:
         results, unfinished = self.split(rows, complete_until)
+        staged = results if isinstance(results, Load) else self.output.stage(results)
         # In this order, a batch that is repeated after a failure in between still finds the same rows held.
-        self.output.load(results, progress=progress)
+        self.output.publish(staged, progress=progress)
         self.held.load(unfinished, "replace", progress)
         self.output.compact()

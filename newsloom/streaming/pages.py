@@ -22,9 +22,9 @@ from newsloom.operators.pages import (
     with_story_pattern,
 )
 from newsloom.operators.running import max_before
+from newsloom.sinks.staging import Load
 from newsloom.sinks.warehouse import OPERATIONS_SCHEMA, SILVER_SCHEMA, Warehouse
 from newsloom.sources.tables import read_sites
-from newsloom.storage import materialize
 from newsloom.streaming.holding import HoldingSink
 from newsloom.streaming.runner import REPLAY_BATCHES, StreamJob
 
@@ -51,12 +51,15 @@ def stream_link_page_match(
     """
     wait = timedelta(seconds=wait_seconds)
 
-    def settle_links(events: DataFrame, complete_until: Column) -> tuple[DataFrame, DataFrame]:
-        links, is_expired = materialize(_match(events, wait), "links"), F.col("fetched_at") + wait < complete_until
+    def settle_links(events: DataFrame, complete_until: Column) -> tuple[Load, DataFrame]:
+        """One pass stages the settled links, and sets aside the waiting ones and the recent pages."""
+        is_expired = F.col("fetched_at") + wait < complete_until
         is_settled = is_expired | (F.col("page_fetched_at") < complete_until).eqNullSafe(True)
-        waiting_links = links.where(~is_settled).select(*_FETCH, "story_url")
-        recent_pages = events.where(F.col("description").isNotNull() & ~is_expired)
-        return _written(links.where(is_settled)), recent_pages.unionByName(waiting_links, allowMissingColumns=True)
+        is_held = F.when(_is_link(), ~is_settled).otherwise(~is_expired)
+        timeline = _match(events, wait).where(is_held | (_is_link() & is_settled))
+        rows = _written(timeline, F.when(is_held, F.struct(*events.columns)).alias("held"))
+        settled, held = matched.stage_parts(rows, [F.col("held").isNull(), F.col("held").isNotNull()])
+        return settled.without("held"), held.read().select("held.*")
 
     warehouse = Warehouse(spark, output_dir)
     matched = warehouse.table(SILVER_SCHEMA, "matched_links")
@@ -72,7 +75,9 @@ def stream_link_page_match(
         store=sink.store,
         flush=sink.flush,
     ).run(data_dir, inbox_dir, batches)
-    links = matched.read().unionByName(_written(_match(waiting.read(), wait))) if waiting.total() else matched.read()
+    links = matched.read()
+    if waiting.total():
+        links = links.unionByName(_written(_match(waiting.read(), wait).where(_is_link())))
     return links.drop("fetched_at")
 
 
@@ -89,12 +94,16 @@ def _events(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     return events.unionByName(fetches.select("fetched_at"), allowMissingColumns=True)
 
 
+def _is_link() -> Column:
+    return F.col("description").isNull()
+
+
 def _match(events: DataFrame, wait: timedelta) -> DataFrame:
-    """Give each link the next page on its timeline, found by reading time and ids backwards."""
-    is_link = F.col("description").isNull()
+    """The links and pages, each with the next page on its timeline, found by reading time and ids backwards."""
+    is_link = _is_link()
     time_left, ids_left = -epoch_micros("fetched_at"), F.bitwise_not("fetch_id")
     timeline = max_before(
-        events.where(F.col("story_url").isNotNull()),
+        events.where(F.col("story_url").isNotNull() | ~is_link),
         "next_page",
         F.when(~is_link, F.struct(time_left, ids_left, "fetched_at", "fetch_id", "description")),
         keys=["crawl_id", "story_url"],
@@ -102,14 +111,15 @@ def _match(events: DataFrame, wait: timedelta) -> DataFrame:
     )
     page = F.when(F.col("next_page.fetched_at") <= F.col("fetched_at") + wait, F.col("next_page"))
     of_page = (page[name].alias(f"page_{name}") for name in ("fetch_id", "fetched_at", "description"))
-    return timeline.where(is_link).select(*_FETCH, "story_url", *of_page)
+    return timeline.select(*events.columns, *of_page)
 
 
-def _written(links: DataFrame) -> DataFrame:
+def _written(links: DataFrame, *carried: Column) -> DataFrame:
     return links.select(
         F.col("fetch_id").alias("index_fetch_id"),
         "story_url",
         "page_fetch_id",
         F.coalesce("page_description", F.lit("")).alias("description"),
         "fetched_at",
+        *carried,
     )

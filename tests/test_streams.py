@@ -14,7 +14,18 @@ from newsloom.streaming.loads import stream_warehouse_load
 from newsloom.streaming.pages import stream_link_page_match
 from newsloom.streaming.runner import BATCH_BYTES_SETTING
 from tests.awkward import site
-from tests.tables import article, assert_same_rows, fetch, record, session_file, stated, tuples, write_rows
+from tests.tables import (
+    HOT_KEY_SETTINGS,
+    STORY,
+    article,
+    assert_same_rows,
+    fetch,
+    record,
+    session_file,
+    stated,
+    tuples,
+    write_rows,
+)
 
 HOUR = 3600
 STREAMS = [
@@ -115,6 +126,42 @@ def test_a_match_is_written_once_certain_and_failed_fetches_let_time_pass(delive
     assert written(fetch(4, "article", "/story/b", None, seconds=601)) == [(None,), (2,)]
 
 
+def test_matched_links_go_straight_to_their_table(deliver, warehouse, write_plans):
+    home, page = fetch(1, "home", "/", "<a href=/story/a><a href=/story/b>"), fetch(2, "article", "/story/a", "", 5)
+    deliver(stream_link_page_match, "crawl_pages", home, page, fetch(3, "article", "/story/c", "", seconds=6))
+    matched, waiting = warehouse.table("silver", "matched_links"), warehouse.table("operations", "waiting_events")
+    assert (matched.total(), waiting.total()) == (1, 3)
+    (matching,) = (path for path, plan in write_plans.items() if "Window" in plan)
+    assert matching.startswith(matched.path)
+    (holding,) = (plan for path, plan in write_plans.items() if path.startswith(waiting.path))
+    assert holding.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, HOT_KEY_SETTINGS], ids=["ordinary", "hot"])
+def test_which_odd_fetches_are_written_and_which_are_held(spark, deliver, warehouse, settings):
+    home = fetch(1, "home", "/", "<a href=/story/a><a href=/story/b><a>")
+    page = fetch(2, "article", "/story/a#top", "<meta name=description content=Found>", seconds=5)
+    odd = [
+        home | {"fetch_id": 3, "fetched_at": None},
+        page | {"fetch_id": 4, "fetched_at": None},
+        page | {"fetch_id": 5, "url": None},
+        fetch(6, "category", "/", "<a href=/story/a>") | {"crawl_id": None},
+        fetch(7, "article", "/story/a", "", seconds=1) | {"crawl_id": None},
+        fetch(8, "article", "/story/a", "", seconds=-HOUR),
+        fetch(9, "article", "/story/b", None, seconds=6),
+    ]
+    with temporary_settings(spark, settings):
+        links = deliver(stream_link_page_match, "crawl_pages", home, home, page, page, *odd)
+    a, b = f"{STORY}/a", f"{STORY}/b"
+    found, undescribed, unmatched = (1, a, 2, "Found"), (6, a, 7, ""), (1, b, None, "")
+    assert tuples(links) == [found, found, unmatched, unmatched, undescribed]
+    assert tuples(warehouse.table("silver", "matched_links").read().drop("fetched_at")) == [found, found, undescribed]
+    assert tuples(warehouse.table("operations", "waiting_events").read().drop("fetched_at")) == [
+        (1, 1, b, None), (1, 1, b, None), (2, 1, a, "Found"), (2, 1, a, "Found"), (5, 1, None, "Found"),
+        (7, None, a, ""),
+    ]
+
+
 def test_allowed_disorder_keeps_a_session_open_for_longer(deliver):
     deliver(stream_session_assembly, "article_records", record(0), record(2, 1200), disorder_seconds=600)
     deliveries = deliver(stream_session_assembly, "article_records", record(1, 600), disorder_seconds=600)
