stream_link_page_match: read a batch's html once for links and pages

Symptom: Each batch decoded its html, by far the largest column, twice: for the index pages and for the article pages.
Evidence: Both kinds share their Parquet row groups, so the filters skip nothing; the parsing stages read 452,623 rows for 150,843 fetches.
Fix: One scan gives the links of an index page or the description of an article. The clock keeps its own scan of the time column, so failed fetches still let links time out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 540 -> 506 s, shuffle 0.49 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.97 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1526 -> 1411 s, shuffle 2.93 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 12.16 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 513 -> 498 s, shuffle 0.50 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.96 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -34,9 +34,9 @@ def loaded_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     return loaded.where(F.col("page_kind").isin(*kinds)) if kinds else loaded
 
 
-def with_story_pattern(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """The rows of known sites, with the text that their site's story urls contain."""
-    return rows.join(sites.select("site_id", "story_pattern"), "site_id")
+def with_story_pattern(rows: DataFrame, sites: DataFrame, how: str = "inner") -> DataFrame:
+    """The rows of known sites, with the text that their site's story urls contain. A left join keeps the others too."""
+    return rows.join(sites.select("site_id", "story_pattern"), "site_id", how)
 
 
 def is_story(url: ColumnOrName) -> Column:
@@ -87,8 +87,8 @@ def linked_stories() -> Column:
     return F.filter(link_targets(), is_story)
 
 
-def with_metadata(pages: DataFrame) -> DataFrame:
-    """Add ``author_tag``, ``author`` and ``description`` from a page's meta tags.
+def with_metadata(pages: DataFrame, markup: ColumnOrName = "html") -> DataFrame:
+    """Add ``author_tag``, ``author`` and ``description`` from the meta tags in a page's ``markup``.
 
     The ``article:author`` property is only consulted when there is no ``author`` tag at all, not when that tag is
     empty. A failed fetch gets the same defaults as a page without tags.
@@ -100,7 +100,7 @@ def with_metadata(pages: DataFrame) -> DataFrame:
     by_name, by_property = first_tag("name", "author"), first_tag("property", "article:author")
     author_tag = F.when(by_name.isNotNull(), "name").when(by_property.isNotNull(), "property").otherwise("none")
     name = F.nullif(F.coalesce(by_name, by_property)["content"], F.lit(""))
-    return with_computed(pages, _tags=html.meta_tags("html", "name", "property", "content")).select(
+    return with_computed(pages, _tags=html.meta_tags(markup, "name", "property", "content")).select(
         *pages.columns,
         author_tag.alias("author_tag"),
         byline(trim(name)).alias("author"),

@@ -84,13 +84,17 @@ def stream_link_page_match(
 def _events(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per story link of an index page, and one with a ``description`` per loaded article page.
 
+    Both come from one scan of the html, and a page is parsed only for what its kind gives.
     Every fetch also gives a row with nothing but its time, so that failed fetches too let the waiting time run out.
     """
-    index_pages = with_story_pattern(loaded_pages(fetches, HOME, CATEGORY), sites)
-    links = index_pages.select(*_FETCH, F.explode(linked_stories()).alias("story_url"))
-    article_pages = with_metadata(loaded_pages(fetches, ARTICLE_PAGE))
-    pages = article_pages.select(*_FETCH, without_fragment("url").alias("story_url"), "description")
-    events = pages.unionByName(links, allowMissingColumns=True)
+    is_article, html = F.col("page_kind") == ARTICLE_PAGE, F.col("html")
+    described = with_metadata(loaded_pages(fetches, HOME, CATEGORY, ARTICLE_PAGE), F.when(is_article, html))
+    # An article counts on any site, and leaves its html behind in case the sites are joined by shuffle.
+    pages = with_story_pattern(described.withColumn("html", F.when(~is_article, html)), sites, "left")
+    links = F.when(F.col("story_pattern").isNotNull(), linked_stories())
+    stories = F.when(is_article, F.array(without_fragment("url"))).otherwise(links)
+    description = F.when(is_article, F.col("description")).alias("description")
+    events = pages.select(*_FETCH, F.explode(stories).alias("story_url"), description)
     return events.unionByName(fetches.select("fetched_at"), allowMissingColumns=True)
 
 

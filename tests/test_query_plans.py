@@ -12,6 +12,7 @@ from newsloom.session import temporary_settings
 from newsloom.sinks.intake import Intake
 from newsloom.sources import tables
 from newsloom.sources.tables import read_sites, read_table
+from newsloom.streaming.pages import _events
 
 JOBS = all_jobs()
 
@@ -71,6 +72,11 @@ def test_the_load_parses_a_file_once_for_rows_and_report(spark, sample_dir, plan
     assert plan_of(audited_silver_rows(documents, read_sites(spark, sample_dir), None)).count("from_json(") == 1
 
 
+def test_a_stream_reads_the_html_once_for_links_and_pages(spark, sample_dir, plan_of):
+    plan = plan_of(_events(read_table(spark, sample_dir, "crawl_pages"), read_sites(spark, sample_dir)))
+    assert len(re.findall("ReadSchema: .*html:string", plan)) == 1
+
+
 def test_only_needed_fields_of_nested_articles_are_read(spark, sample_dir, plan_of):
     assert "articles:array<struct<author:string>>" in plan_of(JOBS["known_author_counts"](spark, sample_dir))
 

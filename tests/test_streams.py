@@ -162,6 +162,23 @@ def test_which_odd_fetches_are_written_and_which_are_held(spark, deliver, wareho
     ]
 
 
+def test_only_index_pages_of_known_sites_give_links_and_only_articles_give_pages(spark, land):
+    html = "<meta name=description content=Found><a href=/story/a><a href=/story/b><a href=/story/c>"
+    fetches = [
+        fetch(1, "home", "/story/b", html),
+        fetch(2, "article", "/story/a", html, seconds=1) | {"site_id": None},
+        fetch(3, "sitemap", "/story/b", html, seconds=1),
+        fetch(4, None, "/story/b", html, seconds=1),
+        fetch(5, "article", "/story/c", "", seconds=1),
+        fetch(6, "category", "/", ""),
+        fetch(7, "category", "/", None),
+        *(fetch(8, "home", "/", html) | {"site_id": site_id} for site_id in (None, 2, 3)),
+    ]
+    data_dir = land(sites=[site(1), site(1), site(2) | {"story_pattern": None}], crawl_pages=fetches)
+    links = [(1, f"{STORY}/a", 2, "Found"), (1, f"{STORY}/b", None, ""), (1, f"{STORY}/c", 5, "")]
+    assert tuples(stream_link_page_match(spark, data_dir, batches=1)) == sorted(links * 2)
+
+
 def test_allowed_disorder_keeps_a_session_open_for_longer(deliver):
     deliver(stream_session_assembly, "article_records", record(0), record(2, 1200), disorder_seconds=600)
     deliveries = deliver(stream_session_assembly, "article_records", record(1, 600), disorder_seconds=600)
